@@ -27,10 +27,7 @@ class FileSystem:
         if not self.exists(folder):
             return []
         entries = self._fs.listStatus(self._path(folder))
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        # Joined in the JVM, because fetching the entries one by one costs a round trip each.
-        listing = self._java("org.apache.commons.lang3.StringUtils").join(paths, "\n")
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))

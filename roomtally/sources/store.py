@@ -226,4 +226,5 @@ def _column_types(schema: dict[str, Any]) -> dict[str, Any]:
 
 def _spread_by_day(rows: DataFrame, day: str) -> DataFrame:
     """Even ranges of days: a quiet day becomes one file and a busy day is shared by many tasks."""
-    return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), day, F.xxhash64("*"))
+    row_hash = F.xxhash64(*map(quoted, rows.columns))
+    return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), day, row_hash)

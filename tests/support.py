@@ -79,7 +79,7 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence[Any]])
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows that DuckDB gives for the statement."""
-    actual, expected = result.toArrow(), connect(data_dir).execute(sql).to_arrow_table()
+    actual, expected = result.toArrow(), connect(data_dir).sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_rows(actual, rows_of(expected))
 
