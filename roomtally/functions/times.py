@@ -57,6 +57,9 @@ def utc_instant(wall_time: ColumnOrName) -> Column:
 def add_units(instant: ColumnOrName, count: Column | int, unit: str) -> Column:
     """The instant ``count`` units later on the UTC calendar."""
     require_unit(unit)
+    if unit in FIXED_UNITS:
+        length = F.lit(microseconds(FIXED_UNITS[unit])).cast("bigint")
+        return F.timestamp_micros(F.unix_micros(instant) + length * count)
     return utc_instant(F.timestamp_add(unit, F.lit(count), utc_wall_time(instant)))
 
 

@@ -9,30 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally.learning.propensity import Feature, PropensityModel
-from roomtally.plans.staging import stg_ad_clicks, stg_ad_impressions
+from roomtally.plans.staging import RawTables
 
 TRAINED_UNTIL = datetime(2024, 2, 25, tzinfo=UTC)
 
-_HOUR_ANGLE = "pmod(floor(unix_seconds(event_timestamp) / 7200), 12) * pi() / 6"
-_DELAY_SECONDS = "unix_seconds(event_timestamp) - unix_seconds(shown_at)"
-
-# Numbers are rounded so that many examples share their features and can be merged.
-CLICK_FEATURES = (
-    Feature("placement", spread=0.8, buckets=1024),
-    Feature("partner_id", spread=0.25, buckets=2048),
-    Feature("hotel_name", spread=0.25, buckets=16384),
-    Feature("IF(bid_amount_usd > 0, round(ln(least(bid_amount_usd, 10)) * 3) / 3, 0)", spread=0.5),
-    Feature("bid_amount_usd = 0", spread=0.5),
-    Feature(f"sin({_HOUR_ANGLE})", spread=0.2),
-    Feature(f"cos({_HOUR_ANGLE})", spread=0.2),
+PLACEMENT = Feature("placement", "placement")
+PARTNER = Feature("partner", "partner_id", buckets=4096)
+HOTEL = Feature("hotel", "hotel_name", buckets=16384)
+BID_LEVEL = Feature("bid_level", "floor(log2(least(greatest(bid_amount_usd, 0.01), 8)))")
+TIME_OF_DAY = Feature("time_of_day", "pmod(floor(unix_seconds(event_timestamp) / 10800), 8)")
+CLICK_DELAY = Feature(
+    "click_delay",
+    "floor(log2(least(greatest(unix_seconds(event_timestamp) - unix_seconds(shown_at), 1), 256)))",
 )
 
-CONVERSION_FEATURES = (
-    Feature("placement", spread=0.5, buckets=1024),
-    Feature("partner_id", spread=0.3, buckets=2048),
-    Feature("hotel_name", spread=0.15, buckets=16384),
-    Feature(f"floor(log2(least(greatest({_DELAY_SECONDS}, 1), 256)))", spread=0.3, buckets=512),
-)
+CLICK_FEATURES = (PLACEMENT, PARTNER, BID_LEVEL, TIME_OF_DAY, HOTEL)
+CONVERSION_FEATURES = (PLACEMENT, PARTNER, CLICK_DELAY, HOTEL)
 
 
 def score_impressions(
@@ -59,16 +51,16 @@ def learn_click_probability(
     spark: SparkSession, data_dir: str, trained_until: datetime = TRAINED_UNTIL
 ) -> DataFrame:
     """``score_impressions`` over a folder of input tables."""
-    impressions, clicks = stg_ad_impressions(spark, data_dir), stg_ad_clicks(spark, data_dir)
-    return score_impressions(impressions, clicks, trained_until)
+    raw = RawTables.read(spark, data_dir)
+    return score_impressions(raw.stg_ad_impressions, raw.stg_ad_clicks, trained_until)
 
 
 def learn_booking_conversion(
     spark: SparkSession, data_dir: str, trained_until: datetime = TRAINED_UNTIL
 ) -> DataFrame:
     """``score_clicks`` over a folder of input tables."""
-    impressions, clicks = stg_ad_impressions(spark, data_dir), stg_ad_clicks(spark, data_dir)
-    return score_clicks(impressions, clicks, trained_until)
+    raw = RawTables.read(spark, data_dir)
+    return score_clicks(raw.impressions_for_clicks, raw.stg_ad_clicks, trained_until)
 
 
 def _score_later_rows(
@@ -76,4 +68,4 @@ def _score_later_rows(
 ) -> DataFrame:
     is_past = F.col("event_timestamp") < split
     model = PropensityModel.fit(examples.where(is_past), label, features)
-    return model.score(examples.where(~is_past), score)
+    return examples.where(~is_past).withColumn(score, model.probability())

@@ -1,104 +1,99 @@
-"""Logistic regression in which every feature states how large its effects are expected to be.
+"""A model of how likely an outcome is, in which each feature corrects the odds of those before.
 
-A hotel with ten clicks must not be trusted like a placement with a million. Each feature has a
-``spread``, the prior standard deviation of its effects on the log-odds. Scaling the feature by it
-turns one ridge penalty into that prior, so thin data is shrunk and ample data speaks for itself.
-Categories are hashed, so no vocabulary is gathered and unseen ones simply have no effect.
+For each category of a feature, the outcomes that occurred are set against those that the model so
+far expects. A hotel with ten clicks must not be trusted like a placement with a million, so every
+correction is shrunk by how thin its data is and by how much the feature's categories truly differ,
+which is estimated as in DerSimonian and Laird, "Meta-analysis in clinical trials" (1986). A feature
+that shows only noise thus drops out, and there is nothing to tune.
+
+Categories are hashed into a fixed number of buckets. That bounds the model's size whatever the
+data, and an unseen category simply corrects nothing.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct, FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.session import checkpoint
 
 # Scores keep this distance from 0 and 1, so that their log loss is always finite.
-PROBABILITY_MARGIN = 1e-6
+PROBABILITY_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
 class Feature:
-    """A model input given as SQL: a number, or with ``buckets`` a category hashed into so many."""
+    """A category given as SQL, and the number of buckets that its values are hashed into."""
 
+    name: str
     sql: str
-    spread: float
-    buckets: int | None = None
+    buckets: int = 1024
+
+    def bucket(self) -> Column:
+        return F.expr(f"CAST(pmod(xxhash64({self.sql}), {self.buckets}) AS INT) AS {self.name}")
 
 
 @dataclass(frozen=True)
 class PropensityModel:
-    """A fitted model. Without examples of both outcomes it only knows a smoothed base rate."""
+    """The overall log-odds, and what each bucket of each feature adds to them."""
 
-    features: Sequence[Feature]
-    base_rate: float
-    regression: PipelineModel | None
+    intercept: float
+    effects: dict[Feature, list[float]]
 
     @classmethod
     def fit(cls, examples: DataFrame, label: str, features: Sequence[Feature]) -> PropensityModel:
-        """Learn how likely the boolean ``label`` is.
+        """Learn how likely the boolean ``label`` is. List the most telling features first.
 
-        Examples with equal features are merged into one weighted row first, so the iterations run
-        over the distinct combinations and not over the whole history.
+        The examples are read once, into one row per combination of buckets. Each feature then
+        takes one aggregation of those rows.
         """
-        inputs = examples.selectExpr(f"CAST({label} AS DOUBLE) AS label", *_inputs(features))
-        cells = checkpoint(inputs.groupBy(*inputs.columns).agg(F.count("*").alias("weight")))
-        total, positives = cells.selectExpr(
-            "zeroifnull(sum(weight))", "zeroifnull(sum(weight * label))"
-        ).first()
-        base_rate = (positives + 1) / (total + 2)
-        if positives in (0, total):
-            return cls(features, base_rate, None)
-
-        encoder = _encoder(features)
-        regression = LogisticRegression(
-            weightCol="weight", regParam=1 / total, standardization=False, maxIter=50, tol=1e-5
-        ).fit(encoder.transform(cells))
-        return cls(features, base_rate, PipelineModel([encoder, regression]))
-
-    def score(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the probability, strictly between 0 and 1, as the column ``name``."""
-        if self.regression is None:
-            return rows.withColumn(name, F.lit(self.base_rate))
-        scored = self.regression.transform(rows.selectExpr("*", *_inputs(self.features)))
-        probability = vector_to_array(F.col("probability"))[1]
-        at_least = F.greatest(probability, F.lit(PROBABILITY_MARGIN))
-        bounded = F.least(at_least, F.lit(1 - PROBABILITY_MARGIN))
-        return scored.select(*rows.columns, bounded.alias(name))
-
-
-def _inputs(features: Sequence[Feature]) -> list[str]:
-    return [
-        f"CAST({feature.sql} AS {'STRING' if feature.buckets else 'DOUBLE'}) AS _input_{index}"
-        for index, feature in enumerate(features)
-    ]
-
-
-def _encoder(features: Sequence[Feature]) -> PipelineModel:
-    stages, blocks = [], []
-    for index, feature in enumerate(features):
-        column = f"_input_{index}"
-        if feature.buckets:
-            hashed = f"_hashed_{index}"
-            stages.append(
-                FeatureHasher(inputCols=[column], outputCol=hashed, numFeatures=feature.buckets)
+        cells = checkpoint(
+            examples.groupBy(*(feature.bucket() for feature in features)).agg(
+                F.count("*").alias("trials"), F.count_if(label).alias("successes")
             )
-            column = hashed
-        blocks.append(column)
-    spreads = np.concatenate([np.full(one.buckets or 1, one.spread) for one in features])
-    stages.append(VectorAssembler(inputCols=blocks, outputCol="_unscaled"))
-    stages.append(
-        ElementwiseProduct(
-            scalingVec=Vectors.dense(spreads), inputCol="_unscaled", outputCol="features"
         )
-    )
-    return PipelineModel(stages)
+        trials, successes = cells.selectExpr("sum(trials)", "sum(successes)").first()
+        model = cls(float(_logit(((successes or 0) + 1) / ((trials or 0) + 2))), {})
+        for feature in features if trials else ():
+            so_far = model._probability([F.col(known.name) for known in model.effects])
+            totals = cells.groupBy(feature.name).agg(
+                F.sum("trials"), F.sum("successes"), F.sum(F.col("trials") * so_far)
+            )
+            bucket, *counts = np.array(totals.collect()).T
+            effects = np.zeros(feature.buckets)
+            effects[bucket.astype(int)] = _shrunken_effects(*counts)
+            model = replace(model, effects={**model.effects, feature: effects.tolist()})
+        return model
+
+    def probability(self) -> Column:
+        """The score, strictly between 0 and 1, of any row that has the features' columns."""
+        return self._probability([feature.bucket() for feature in self.effects])
+
+    def _probability(self, buckets: Sequence[Column]) -> Column:
+        log_odds = F.lit(self.intercept)
+        for effects, bucket in zip(self.effects.values(), buckets):
+            # As JSON the list reaches Spark in one piece, and is folded into a constant there.
+            log_odds += F.get(F.from_json(F.lit(json.dumps(effects)), "ARRAY<DOUBLE>"), bucket)
+        return PROBABILITY_MARGIN + (1 - 2 * PROBABILITY_MARGIN) / (1 + F.exp(-log_odds))
+
+
+def _shrunken_effects(trials: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Each bucket's change in log-odds, from the expected rate part of the way to the observed."""
+    prior_rate = expected / trials
+    weight = expected * (1 - prior_rate)
+    beyond_chance = np.sum((observed - expected) ** 2 / weight) - (len(weight) - 1)
+    if len(weight) < 2 or beyond_chance <= 0:
+        return np.zeros(len(weight))
+    effect_variance = beyond_chance / (weight.sum() - np.sum(weight**2) / weight.sum())
+    trust = 1 - 1 / (1 + effect_variance * weight)
+    return _logit(prior_rate + trust * (observed - expected) / trials) - _logit(prior_rate)
+
+
+def _logit(rate: np.ndarray | float) -> np.ndarray:
+    rate = np.clip(rate, PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN)
+    return np.log(rate / (1 - rate))

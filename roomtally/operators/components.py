@@ -14,20 +14,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtally.session import checkpoint
+from roomtally.session import Limit, checkpoint
 
-# Once no more edges than this are left, one task finishes sooner than further shuffles would.
-FINISHING_EDGES = 200_000
+# Once contraction leaves no more edges than this, one task finishes sooner than more shuffles.
+FINISHING_EDGES = Limit("spark.roomtally.finishingEdges", 200_000)
 
 
-def connected_components(links: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, named after its least node, and its ``size``.
 
     ``links`` has two columns. Direction, repeats, nulls and links of a node to itself are ignored.
     """
     edges = _simple_edges(links)
     steps: list[DataFrame] = []
-    while edges.count() > finishing_edges:
+    while not steps or edges.count() > FINISHING_EDGES.of(links.sparkSession):
         leaders = checkpoint(_choose_leaders(edges, seed=len(steps)))
         steps.append(leaders)
         edges = _simple_edges(
@@ -36,7 +36,7 @@ def connected_components(links: DataFrame, finishing_edges: int = FINISHING_EDGE
             .select("low_leader", "high_leader")
         )
 
-    members = checkpoint(_finish(edges))
+    members = _finish(edges)
     for leaders in reversed(steps):
         followed = leaders.join(members.toDF("leader", "last_leader"), "leader", "left")
         members = checkpoint(
@@ -45,7 +45,8 @@ def connected_components(links: DataFrame, finishing_edges: int = FINISHING_EDGE
     components = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return members.join(components, "leader").drop("leader")
+    # Adaptive execution splits a giant component in this join only if no aggregate feeds it.
+    return members.join(checkpoint(components), "leader").drop("leader")
 
 
 def _simple_edges(links: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ class OrderedGroups:
         if hot is None:
             return cls(window, ordinary, None, 0)
         sliced = _slice(hot, keys, order, many_ties)
-        return cls(window, ordinary, sliced, sliced.rdd.getNumPartitions())
+        return cls(window, ordinary, sliced, max(sliced.rdd.getNumPartitions(), 1))
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add a column per scan. A later call may refer to the columns of an earlier one."""
@@ -97,7 +97,7 @@ class OrderedGroups:
             ordinary = _scan_within(ordinary, self.window, scans)
         if sliced is not None:
             in_slice = Window.partitionBy("_slice", "_group").orderBy("_place")
-            scanned = _scan_within(sliced, in_slice, scans)
+            scanned = _scan_within(sliced.repartitionById(self.slices, "_slice"), in_slice, scans)
             sliced = _carry_over(scanned, sliced, scans) if self.slices > 1 else scanned
         return replace(self, ordinary=ordinary, sliced=sliced)
 

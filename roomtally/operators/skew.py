@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtally.session import checkpoint, shuffle_partitions
+from roomtally.session import Limit, shuffle_partitions
 
-# No group with fewer rows than this setting is worth splitting.
-HOT_GROUP_ROWS_SETTING = "spark.roomtally.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 50_000
+# No group with fewer rows than this is worth splitting.
+HOT_GROUP_ROWS = Limit("spark.roomtally.hotGroupRows", 250_000)
 
 # How many of its rows the size estimate sees of a group that is just hot.
 _SAMPLED_ROWS_AT_LIMIT = 100
@@ -27,7 +26,7 @@ def split_hot_groups(
     knows roughly how many rows there are can save a count by passing ``row_count``.
     """
     spark = frame.sparkSession
-    least_rows = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    least_rows = HOT_GROUP_ROWS.of(spark)
     row_count = frame.count() if row_count is None else row_count
     if row_count <= least_rows:
         return frame, None
@@ -35,15 +34,10 @@ def split_hot_groups(
     most_groups = 2 * shuffle_partitions(spark)
     limit = max(least_rows, row_count / most_groups)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    group = F.struct(*keys)
-    sizes = frame.select(group.alias("_hot")).sample(fraction, seed=0).groupBy("_hot").count()
+    group = F.xxhash64(*keys)
+    sizes = frame.select(group.alias("group")).sample(fraction, seed=0).groupBy("group").count()
     largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    # Frozen, so that both sides are cut by the same list; the limit bounds its broadcast.
-    hot_keys = checkpoint(largest.limit(most_groups).select("_hot"))
-    if hot_keys.isEmpty():
+    hot = [row.group for row in largest.take(most_groups)]
+    if not hot:
         return frame, None
-    is_hot = group == F.col("_hot")
-    return (
-        frame.join(F.broadcast(hot_keys), is_hot, "left_anti"),
-        frame.join(F.broadcast(hot_keys), is_hot, "left_semi"),
-    )
+    return frame.where(~group.isin(hot)), frame.where(group.isin(hot))

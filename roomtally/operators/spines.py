@@ -13,9 +13,10 @@ from roomtally.functions.times import (
     FIXED_UNITS,
     MONTHS_PER_UNIT,
     add_units,
+    boundaries_between,
+    microseconds,
     require_unit,
     utc_day,
-    utc_wall_time,
 )
 
 
@@ -51,10 +52,14 @@ class Calendar:
     def period_of(self, instant: ColumnOrName) -> Column:
         """The start of the period that holds ``instant``, or null if none does."""
         instant, start = as_column(instant), F.lit(self.start)
-        elapsed = F.timestamp_diff(self.unit, utc_wall_time(start), utc_wall_time(instant))
-        # A month that is counted from a 31st can begin before a full month has elapsed.
-        following = self._start_of(elapsed + 1)
-        period = F.when(following <= instant, following).otherwise(self._start_of(elapsed))
+        if self.unit in FIXED_UNITS:
+            elapsed = F.unix_micros(instant) - F.unix_micros(start)
+            length = F.lit(microseconds(FIXED_UNITS[self.unit]))
+            period = self._start_of(F.call_function("div", elapsed, length))
+        else:
+            months = boundaries_between(utc_day(start), utc_day(instant), "month")
+            latest = F.floor(months / MONTHS_PER_UNIT[self.unit])
+            period = self._start_of(latest - (self._start_of(latest) > instant).cast("int"))
         return F.when((instant >= start) & (period < self.end), period)
 
     @property

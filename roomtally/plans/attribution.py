@@ -30,7 +30,7 @@ def attribute_clicks(raw: RawTables) -> DataFrame:
     # Most clicks have no booking. Their own ids spread them out, where null would pile them up.
     spread_key = F.coalesce("booking_id", "click_id")
     return (
-        clicks.join(raw.stg_ad_impressions, "impression_id")
+        clicks.join(raw.impressions_for_clicks, "impression_id")
         .join(bookings, (spread_key == F.col("known_booking_id")) & F.col("led_to_booking"), "left")
         .selectExpr(
             "click_id",
@@ -87,7 +87,7 @@ def credits_counted_once(raw: RawTables) -> DataFrame:
     claims = (
         clicks.where("led_to_booking")
         .select("booking_id", "event_timestamp", "click_id", "impression_id")
-        .join(raw.stg_ad_impressions.select("impression_id"), "impression_id")
+        .join(raw.impressions_for_clicks.select("impression_id"), "impression_id")
     )
     sales = (
         last_per_key(claims, ["booking_id"], ["event_timestamp", "click_id"])
@@ -97,15 +97,17 @@ def credits_counted_once(raw: RawTables) -> DataFrame:
     return traffic.unionByName(sales, allowMissingColumns=True)
 
 
-def ad_totals(impressions: DataFrame, credits: DataFrame, grain: Sequence[str]) -> DataFrame:
+def ad_totals(raw: RawTables, credits: DataFrame, grain: Sequence[str]) -> DataFrame:
     """``impressions``, ``clicks``, ``spend``, distinct ``bookings`` and ``revenue`` per group.
 
     ``grain`` names columns of the staged impressions, or ``report_date``, their UTC day.
     """
-    dated = impressions.withColumn("report_date", utc_day("event_timestamp"))
+    day = utc_day("event_timestamp")
+    dated = raw.stg_ad_impressions.withColumn("report_date", day)
     shown = dated.selectExpr(*grain, "1 AS impressions", "bid_amount_usd AS spend")
     clicked = (
-        dated.join(credits, "impression_id")
+        raw.impressions_for_clicks.withColumn("report_date", day)
+        .join(credits, "impression_id")
         .groupBy(*grain)
         .agg(
             F.expr("sum(clicks) AS clicks"),

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtally.plans.marts import FACT, HOTELS, PARTNERS, star_schema
-from roomtally.plans.staging import RawTables
+from roomtally.plans.staging import STAGED_ROWS, RawTables
 from roomtally.quality import (
     AcceptedRange,
     AcceptedValues,
@@ -18,17 +19,7 @@ from roomtally.quality import (
     Unique,
     run_checks,
 )
-from roomtally.sources.schemas import PAYMENT_METHODS, ROOM_TYPES
-
-# Broken keys would multiply rows in the joins, so these rules always stop a run.
-STRUCTURE_RULES = {
-    "bookings": [NotNull("booking_id"), Unique("booking_id"), NotNull("total_price_usd")],
-    "ad_impressions": [NotNull("impression_id"), Unique("impression_id")],
-    "ad_clicks": [NotNull("click_id"), Unique("click_id")],
-    "stg_bookings": [NotNull("booking_id"), Unique("booking_id")],
-    "stg_ad_impressions": [NotNull("impression_id"), Unique("impression_id")],
-    "stg_ad_clicks": [NotNull("click_id"), Unique("click_id")],
-}
+from roomtally.sources.schemas import PAYMENT_METHODS, PRIMARY_KEYS, ROOM_TYPES
 
 MART_RULES = {
     FACT: [
@@ -54,23 +45,32 @@ _KINDS = {
 def staging_suite(raw: RawTables, value_severity: str = "error") -> list[Check]:
     """The checks that decide whether the marts may be built.
 
-    Unknown values and clicks without an impression only blur the reports, so ``value_severity``
-    may lower them to warnings.
+    Broken keys would multiply rows in the joins, so they always stop a run. Unknown values and
+    clicks without an impression only blur the reports, so ``value_severity`` may lower them to
+    warnings.
     """
-    tables = {name: getattr(raw, name) for name in STRUCTURE_RULES}
-    value_rules = {
-        "stg_bookings": [
-            AcceptedValues("payment_method", PAYMENT_METHODS),
-            AcceptedValues("room_type", ROOM_TYPES),
-        ],
-        "stg_ad_clicks": [Relationships("impression_id", raw.stg_ad_impressions, "impression_id")],
-    }
-    return _checks(tables, STRUCTURE_RULES) + _checks(tables, value_rules, value_severity)
+    checks = []
+    for name, table in raw.by_name().items():
+        key_rules = [NotNull(PRIMARY_KEYS[name]), Unique(PRIMARY_KEYS[name])]
+        checks += _checks(name, table, key_rules)
+        # Staging drops rows but changes no key, so one shuffle of the keys serves both layers.
+        checks += _checks(f"stg_{name}", table, key_rules, where=STAGED_ROWS[name])
+    listed = [
+        AcceptedValues("payment_method", PAYMENT_METHODS),
+        AcceptedValues("room_type", ROOM_TYPES),
+    ]
+    linked = [Relationships("impression_id", raw.stg_ad_impressions, "impression_id")]
+    return [
+        *checks,
+        *_checks("bookings", raw.bookings, [NotNull("total_price_usd")]),
+        *_checks("stg_bookings", raw.stg_bookings, listed, severity=value_severity),
+        *_checks("stg_ad_clicks", raw.stg_ad_clicks, linked, severity=value_severity),
+    ]
 
 
 def mart_suite(marts: Mapping[str, DataFrame]) -> list[Check]:
     """The checks on the finished fact table and dimensions."""
-    return _checks(marts, MART_RULES)
+    return [check for name in MART_RULES for check in _checks(name, marts[name], MART_RULES[name])]
 
 
 def mart_check_names() -> list[str]:
@@ -92,14 +92,8 @@ def _check_name(table: str, rule: Rule) -> str:
     return f"{table}.{rule.column}.{_KINDS[type(rule)]}"
 
 
-def _checks(
-    tables: Mapping[str, DataFrame], rules: Mapping[str, list[Rule]], severity: str = "error"
-) -> list[Check]:
-    return [
-        Check(_check_name(table, rule), tables[table], rule, severity=severity)
-        for table in rules
-        for rule in rules[table]
-    ]
+def _checks(name: str, table: DataFrame, rules: Iterable[Rule], **options: Any) -> list[Check]:
+    return [Check(_check_name(name, rule), table, rule, **options) for rule in rules]
 
 
 def _outcomes(checks: list[Check]) -> DataFrame:

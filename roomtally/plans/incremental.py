@@ -6,16 +6,17 @@ and leaves the table equal to a full build. Both rewrite only the days that they
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from roomtally.functions.times import utc_day
+from roomtally.functions.times import utc_day, utc_instant
 from roomtally.operators.dedupe import upsert
+from roomtally.operators.lookups import columns_as_dict
 from roomtally.operators.union import union_all
 from roomtally.plans.marts import FACT, FACT_DAY, ad_performance
 from roomtally.plans.staging import RawTables
@@ -40,8 +41,8 @@ def merge_recent_days(store: TableStore, raw: RawTables, include_midnight: bool
     with store.update() as update:
         if FACT not in update:
             update.replace(FACT, ad_performance(raw), by_day=FACT_DAY)
-        elif stored_days := update.tables[FACT].days:
-            last_day = date.fromisoformat(stored_days[-1])
+        elif stored_days := update.days(FACT):
+            last_day = stored_days[-1]
             shown_at, midnight = F.col("event_timestamp"), _midnight(last_day)
             recent = shown_at >= midnight if include_midnight else shown_at > midnight
             changes = checkpoint(_performance_of(raw, recent))
@@ -61,12 +62,12 @@ def merge_late_data(store: TableStore, raw: RawTables) -> list[str]:
         arrivals, marks = _find_arrivals(raw, earlier or {})
         update.notes["load_marks"] = marks
         if earlier is None:
-            return update.replace(FACT, ad_performance(raw), by_day=FACT_DAY).days
-        days = [] if marks == earlier else _affected_days(raw, arrivals)
+            return update.replace(FACT, ad_performance(raw), by_day=FACT_DAY).days(FACT)
+        days = [] if marks == earlier else _affected_days(raw, arrivals, update.days(FACT))
         if not days:
             return []
         rows = _performance_of(raw, _shown_on(days))
-        return update.replace_days(FACT, rows, FACT_DAY, days).days
+        return update.replace_days(FACT, rows, FACT_DAY, days).days(FACT)
 
 
 def fct_ad_performance_incremental(
@@ -102,15 +103,16 @@ def _performance_of(raw: RawTables, impressions: Column) -> DataFrame:
     return ad_performance(replace(raw, ad_impressions=raw.ad_impressions.where(impressions)))
 
 
-def _midnight(day: date) -> datetime:
-    return datetime.combine(day, time(), UTC)
+def _midnight(day: str, days_later: int = 0) -> Column:
+    return utc_instant(F.lit(day).cast("date") + days_later)
 
 
-def _shown_on(days: Sequence[date]) -> Column:
+def _shown_on(days: Collection[str]) -> Column:
     """The plain time range is what a scan can skip files by; the list then picks the days."""
     shown_at = F.col("event_timestamp")
-    start, end = _midnight(min(days)), _midnight(max(days)) + timedelta(days=1)
-    return (shown_at >= start) & (shown_at < end) & utc_day(shown_at).isin(days)
+    in_range = (shown_at >= _midnight(min(days))) & (shown_at < _midnight(max(days), 1))
+    listed = F.split(F.lit(",".join(days)), ",").cast("array<date>")
+    return in_range & F.array_contains(listed, utc_day(shown_at))
 
 
 def _find_arrivals(
@@ -146,12 +148,20 @@ def _is_new(seen: LoadMark, present: Row) -> Column:
     return is_new | F.isnull("loaded_at") if present.undated != seen["undated"] else is_new
 
 
-def _affected_days(raw: RawTables, arrivals: RawTables) -> list[date]:
+def _affected_days(raw: RawTables, arrivals: RawTables, stored_days: Sequence[str]) -> set[str]:
     """The days of new impressions, and of impressions with a new click or a new booking."""
+    days = _days_of(arrivals.stg_ad_impressions)
+    other_days = set(stored_days) - days
+    if not other_days:
+        return days
     newly_booked = raw.stg_ad_clicks.join(arrivals.stg_bookings.select("booking_id"), "booking_id")
     clicked = union_all(
         clicks.select("impression_id") for clicks in (arrivals.stg_ad_clicks, newly_booked)
     )
-    revised = raw.stg_ad_impressions.join(clicked.distinct(), "impression_id", "left_semi")
-    affected = arrivals.stg_ad_impressions.unionByName(revised)
-    return [day for (day,) in affected.select(utc_day("event_timestamp")).distinct().collect()]
+    candidates = raw.impressions_for_clicks.where(_shown_on(other_days))
+    return days | _days_of(candidates.join(clicked.distinct(), "impression_id", "left_semi"))
+
+
+def _days_of(impressions: DataFrame) -> set[str]:
+    days = impressions.select(utc_day("event_timestamp").alias("day")).distinct()
+    return set(columns_as_dict(days.selectExpr("CAST(day AS STRING) AS day"))["day"])

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomtally.operators.dedupe import first_per_key
+from roomtally.operators.joins import narrow_to_keys
 from roomtally.session import checkpoint, run_concurrently
 from roomtally.sources.csv_lines import parse_csv_lines
 from roomtally.sources.inputs import read_table
-from roomtally.sources.schemas import declared_schema
+from roomtally.sources.schemas import PRIMARY_KEYS, declared_schema
 from roomtally.sources.store import TableStore, Update
 
 
@@ -30,33 +31,40 @@ class Delivery:
     """
 
     table: str
-    key: str
     number: str
     as_received: list[str]
     rows: DataFrame
 
 
+def rejects_table(table: str) -> str:
+    """The name of the table that holds the rows which loads of ``table`` rejected."""
+    return f"{table}_rejects"
+
+
 def screen_bookings(feed: DataFrame) -> Delivery:
     """Exported bookings; those with a null in a required column are rejected."""
     required = [field.name for field in declared_schema("bookings") if not field.nullable]
     reasons = " ".join(f"WHEN {name} IS NULL THEN '{name} is null'" for name in required)
     rows = feed.withColumn("reject_reason", F.expr(f"CASE {reasons} END"))
-    return Delivery("bookings", "booking_id", "feed_id", feed.columns, rows)
+    return Delivery("bookings", "feed_id", feed.columns, rows)
 
 
 def screen_impressions(lines: DataFrame) -> Delivery:
     """Partners' CSV impression lines; those that do not fit the table's types are rejected."""
     rows = parse_csv_lines(lines.where("feed = 'impressions'"), _line_schema("ad_impressions"))
-    return Delivery("ad_impressions", "impression_id", "line_id", lines.columns, checkpoint(rows))
+    return Delivery("ad_impressions", "line_id", lines.columns, checkpoint(rows))
 
 
 def screen_clicks(lines: DataFrame, impressions: DataFrame) -> Delivery:
     """Partners' CSV click lines; bad ones and those on unknown ``impressions`` are rejected."""
-    parsed = parse_csv_lines(lines.where("feed = 'clicks'"), _line_schema("ad_clicks"))
-    known = impressions.selectExpr("impression_id", "true AS is_known")
-    reason = F.coalesce("reject_reason", F.when(F.isnull("is_known"), "impression_id is unknown"))
-    rows = parsed.join(known, "impression_id", "left").withColumn("reject_reason", reason)
-    return Delivery("ad_clicks", "click_id", "line_id", lines.columns, checkpoint(rows))
+    parsed = checkpoint(parse_csv_lines(lines.where("feed = 'clicks'"), _line_schema("ad_clicks")))
+    readable = parsed.where("reject_reason IS NULL")
+    clicked = narrow_to_keys(impressions, "impression_id", readable.select("impression_id"))
+    known = clicked.selectExpr("impression_id", "true AS is_known")
+    reason = F.when(F.isnull("is_known"), "impression_id is unknown")
+    linked = readable.join(known, "impression_id", "left").withColumn("reject_reason", reason)
+    rows = checkpoint(linked.drop("is_known")).unionByName(parsed.dropna(subset="reject_reason"))
+    return Delivery("ad_clicks", "line_id", lines.columns, rows)
 
 
 def load(update: Update, delivery: Delivery, initial: DataFrame | None = None) -> None:
@@ -108,24 +116,24 @@ def _line_schema(table: str) -> StructType:
 
 
 def _insert_new(update: Update, delivery: Delivery, initial: DataFrame | None) -> None:
-    table, key = delivery.table, delivery.key
+    table, key = delivery.table, PRIMARY_KEYS[delivery.table]
     offered = (
         delivery.rows.where("reject_reason IS NULL")
         .withColumnRenamed("delivered_at", "loaded_at")
         .selectExpr(*declared_schema(table).names, delivery.number)
     )
     rows = first_per_key(offered, [key], ["loaded_at", delivery.number]).drop(delivery.number)
-    if table in update:
-        rows = rows.join(update.read(table), key, "left_anti")
-    elif initial is not None:
-        rows = initial.unionByName(rows.join(initial, key, "left_anti"))
+    stored = update.read(table) if table in update else initial
+    if stored is not None:
+        rows = rows.join(narrow_to_keys(stored, key, offered.select(key)), key, "left_anti")
+        if table not in update:
+            rows = stored.unionByName(rows)
     update.append(table, rows)
 
 
 def _set_aside(update: Update, delivery: Delivery) -> None:
-    table = f"{delivery.table}_rejects"
+    """Record each rejected row once, however often it is copied or delivered."""
+    table = rejects_table(delivery.table)
     rejected = delivery.rows.where("reject_reason IS NOT NULL")
-    if table in update:
-        recorded = update.read(table).select(delivery.number, "delivered_at").distinct()
-        rejected = rejected.join(recorded, recorded.columns, "left_anti")
-    update.append(table, rejected.selectExpr(*delivery.as_received, "reject_reason"))
+    records = rejected.selectExpr(*delivery.as_received, "reject_reason").distinct()
+    update.append(table, records.subtract(update.read(table)) if table in update else records)

@@ -37,7 +37,7 @@ def return_on_ad_spend(revenue: str = "revenue", spend: str = "spend") -> Column
 def performance_by(raw: RawTables, grain: Sequence[str]) -> DataFrame:
     """The fact table's counts and amounts at any grain, straight from the staged tables."""
     credits = credits_per_click(raw.stg_ad_clicks, raw.stg_bookings)
-    return ad_totals(raw.stg_ad_impressions, credits, grain)
+    return ad_totals(raw, credits, grain)
 
 
 def ad_performance(raw: RawTables) -> DataFrame:
@@ -65,7 +65,7 @@ def ad_performance_counted_once(raw: RawTables) -> DataFrame:
 
     Its spend and revenue add up to what was really paid and earned.
     """
-    totals = ad_totals(raw.stg_ad_impressions, credits_counted_once(raw), FACT_GRAIN)
+    totals = ad_totals(raw, credits_counted_once(raw), FACT_GRAIN)
     return totals.withColumn("roas", return_on_ad_spend())
 
 

@@ -13,10 +13,17 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtally.operators.joins import narrow_to_keys
 from roomtally.sources.inputs import read_table
 from roomtally.sources.store import TableStore
 
-RAW_TABLES = ("bookings", "ad_impressions", "ad_clicks")
+# The rows that staging keeps of each raw table.
+STAGED_ROWS = {
+    "bookings": "booking_id IS NOT NULL AND total_price_usd >= 0",
+    "ad_impressions": "impression_id IS NOT NULL AND bid_amount_usd >= 0",
+    "ad_clicks": "click_id IS NOT NULL",
+}
+RAW_TABLES = tuple(STAGED_ROWS)
 
 
 def clean_code(column: str) -> Column:
@@ -26,7 +33,7 @@ def clean_code(column: str) -> Column:
 
 def stage_bookings(bookings: DataFrame) -> DataFrame:
     """Bookings without a negative price, with clean text and their length in ``nights``."""
-    return bookings.where("booking_id IS NOT NULL AND total_price_usd >= 0").selectExpr(
+    return bookings.where(STAGED_ROWS["bookings"]).selectExpr(
         "booking_id",
         "event_timestamp",
         "user_id",
@@ -44,7 +51,7 @@ def stage_bookings(bookings: DataFrame) -> DataFrame:
 
 def stage_impressions(impressions: DataFrame) -> DataFrame:
     """Impressions without a negative bid, with clean text."""
-    return impressions.where("impression_id IS NOT NULL AND bid_amount_usd >= 0").selectExpr(
+    return impressions.where(STAGED_ROWS["ad_impressions"]).selectExpr(
         "impression_id",
         "event_timestamp",
         "partner_id",
@@ -59,7 +66,7 @@ def stage_impressions(impressions: DataFrame) -> DataFrame:
 
 def stage_clicks(clicks: DataFrame) -> DataFrame:
     """Clicks, flagged ``led_to_booking`` if they name a booking, whether or not it is known."""
-    return clicks.where("click_id IS NOT NULL").selectExpr(
+    return clicks.where(STAGED_ROWS["ad_clicks"]).selectExpr(
         "click_id",
         "impression_id",
         "event_timestamp",
@@ -108,6 +115,12 @@ class RawTables:
     def stg_ad_clicks(self) -> DataFrame:
         return stage_clicks(self.ad_clicks)
 
+    @cached_property
+    def impressions_for_clicks(self) -> DataFrame:
+        """The staged impressions to join with clicks; most that nobody clicked are left out."""
+        clicked = self.ad_clicks.select("impression_id")
+        return stage_impressions(narrow_to_keys(self.ad_impressions, "impression_id", clicked))
+
 
 def stg_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged bookings of a folder of input tables."""

@@ -12,6 +12,7 @@ from pyspark.sql.types import FractionalType
 
 from roomtally.functions.text import quoted
 from roomtally.operators.columns import columns_except
+from roomtally.operators.joins import unmatched
 from roomtally.quality.rule import Rule
 from roomtally.session import small_frame
 
@@ -33,8 +34,7 @@ class Relationships(Rule):
     def evidence(self, table: DataFrame) -> DataFrame:
         children = table.where(self.child_condition).where(F.isnotnull(self.column))
         parents = self.parent.where(self.parent_condition).select(self.parent_column)
-        keys = parents.toDF("_parent").distinct()
-        return children.join(keys, F.col(self.column) == F.col("_parent"), "left_anti")
+        return unmatched(children, self.column, parents)
 
     def violation(self) -> Column:
         return F.lit(True)

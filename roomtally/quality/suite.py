@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roomtally.functions.columns import as_condition
 from roomtally.operators.union import union_all
+from roomtally.quality.groups import Unique
 from roomtally.quality.rule import RowRule, Rule
 
 SEVERITIES = ("warn", "error")
@@ -48,27 +49,48 @@ class Check:
 def run_checks(checks: Sequence[Check]) -> DataFrame:
     """One row per check: ``check_name``, ``failures`` and ``status``.
 
-    Every check runs whatever the others find. Row rules on the same table share one scan.
+    Every check runs whatever the others find. A table's row rules and the uniqueness rules on one
+    of its columns share one scan and one shuffle, whatever their ``where``.
     """
     repeated = [name for name, uses in Counter(check.name for check in checks).items() if uses > 1]
     if repeated or not checks:
         raise ValueError(f"a suite needs checks with distinct names; repeated are {repeated}")
     results = []
-    sharing_a_scan: dict[int, list[Check]] = defaultdict(list)
+    by_table: dict[int, list[Check]] = defaultdict(list)
     for check in checks:
-        if isinstance(check.rule, RowRule) and check.measure is None:
-            sharing_a_scan[id(check.table)].append(check)
+        companions = by_table[id(check.table)]
+        if _can_share_a_pass(check, companions):
+            companions.append(check)
         else:
             measure = check.rule.measure() if check.measure is None else check.measure
             results.append(_grade(check.failing_rows(), [check], [measure]))
-    for group in sharing_a_scan.values():
-        results.append(_grade(group[0].table, group, [_count_violations(c) for c in group]))
-    return union_all(results)
+    return union_all([*results, *(_grade_together(group) for group in by_table.values() if group)])
 
 
-def _count_violations(check: Check) -> Column:
-    violation = check.rule.violation()
-    return F.count_if(violation if check.where is None else as_condition(check.where) & violation)
+def _unique_columns(checks: Sequence[Check]) -> set[str]:
+    return {check.rule.column for check in checks if isinstance(check.rule, Unique)}
+
+
+def _can_share_a_pass(check: Check, companions: Sequence[Check]) -> bool:
+    only_counts = isinstance(check.rule, RowRule | Unique) and check.measure is None
+    return only_counts and len(_unique_columns([check, *companions])) <= 1
+
+
+def _grade_together(checks: Sequence[Check]) -> DataFrame:
+    """Count each check's rows per value of the unique column, if any, and then its failures."""
+    counts, measures = [], []
+    for index, check in enumerate(checks):
+        name, rule = f"_count_{index}", check.rule
+        if isinstance(rule, Unique):
+            counted, measure = F.isnotnull(rule.column), F.count_if(F.col(name) > 1)
+        else:
+            counted, measure = rule.violation(), F.sum(name)
+        if check.where is not None:
+            counted = as_condition(check.where) & counted
+        counts.append(F.count_if(counted).alias(name))
+        measures.append(measure)
+    per_value = checks[0].table.groupBy(*_unique_columns(checks)).agg(*counts)
+    return _grade(per_value, checks, measures)
 
 
 def _grade(rows: DataFrame, checks: Sequence[Check], measures: Sequence[Column]) -> DataFrame:

@@ -16,7 +16,7 @@ from roomtally.plans.marts import (
     performance_by,
     return_on_ad_spend,
 )
-from roomtally.plans.staging import RawTables, stg_ad_clicks, stg_ad_impressions
+from roomtally.plans.staging import RawTables
 from roomtally.session import checkpoint
 
 
@@ -35,8 +35,8 @@ def partner_ctr_roas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def placement_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placements ranked by the distinct bookings that their clicks name; ties share a rank."""
-    credits = credits_per_click(stg_ad_clicks(spark, data_dir))
-    totals = ad_totals(stg_ad_impressions(spark, data_dir), credits, ["placement"])
+    raw = RawTables.read(spark, data_dir)
+    totals = ad_totals(raw, credits_per_click(raw.stg_ad_clicks), ["placement"])
     return with_rank(totals.drop("spend", "revenue"), "bookings", ["placement"])
 
 
@@ -46,7 +46,7 @@ def revenue_by_country_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = raw.stg_bookings.select("booking_id", "total_price_usd")
     hotels = checkpoint(
         raw.stg_ad_clicks.join(prices, "booking_id")
-        .join(raw.stg_ad_impressions, "impression_id")
+        .join(raw.impressions_for_clicks, "impression_id")
         .groupBy("country", "hotel_name")
         .agg(
             F.expr("count(*) AS converting_clicks"),

@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtally.operators.dedupe import first_per_key
 from roomtally.operators.ordered import with_position
 from roomtally.operators.union import union_all
 from roomtally.plans.staging import stg_bookings
 from roomtally.session import checkpoint
 from roomtally.sources.inputs import read_table
 from roomtally.sources.store import Snapshot
-from roomtally.streaming.events import LOG_ORDER, decode_messages, valid_events
 from roomtally.streaming.warehouse import (
     BOOKINGS,
     COUNTRY_STATS,
     HOTEL_STATS,
     PAYMENT_STATS,
     WAREHOUSE,
+    logged_bookings,
 )
 
 TOP_COUNTRY_DAYS = 10
@@ -86,7 +85,5 @@ def warehouse_report(spark: SparkSession, data_dir: str, output: str | None = No
 
 def stream_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the bookings that the warehouse takes from the log disagree with the batch table."""
-    events = valid_events(decode_messages(read_table(spark, data_dir, "booking_events")))
-    prices = events.select("booking_id", "total_price_usd", *LOG_ORDER)
-    streamed = first_per_key(prices, ["booking_id"], LOG_ORDER)
+    streamed = logged_bookings(read_table(spark, data_dir, "booking_events"), ["total_price_usd"])
     return reconcile_prices(streamed, stg_bookings(spark, data_dir))

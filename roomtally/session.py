@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -33,6 +34,18 @@ DEFAULT_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Limit:
+    """A size at which an operator changes its plan, but never its result."""
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The session's setting, or else the default."""
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Sequence
 
-from py4j.java_gateway import JavaClass
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,8 +14,7 @@ class FileSystem:
     """The Hadoop file system that serves ``location``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._jvm = spark._jvm
-        self._path = self._java("org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -22,12 +23,14 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
-    def list_names(self, folder: str) -> list[str]:
-        """The sorted names of a folder's entries; none if the folder is missing."""
-        if not self.exists(folder):
-            return []
-        entries = self._fs.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+    def list_names(self, folder: str, pattern: str) -> list[str]:
+        """The sorted names in a folder that match a glob pattern; none if the folder is missing."""
+        return [entry.getPath().getName() for entry in self._entries(folder, pattern)]
+
+    def last_match(self, folder: str, pattern: str) -> str | None:
+        """The path of the last of ``list_names``, found without fetching all the others."""
+        entries = self._entries(folder, pattern)
+        return f"{folder}/{entries[-1].getPath().getName()}" if len(entries) else None
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -55,5 +58,6 @@ class FileSystem:
         self._fs.mkdirs(self._path(path))
         self._fs.deleteOnExit(self._path(path))
 
-    def _java(self, class_name: str) -> JavaClass:
-        return getattr(self._jvm, class_name)
+    def _entries(self, folder: str, pattern: str) -> Sequence[JavaObject]:
+        literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+        return self._fs.globStatus(self._path(f"{literal_folder}/{pattern}")) or []

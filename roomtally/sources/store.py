@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -27,9 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomtally.functions.text import quoted
-from roomtally.session import scratch_dir, shuffle_partitions
+from roomtally.session import Limit, scratch_dir, shuffle_partitions
 from roomtally.sources.filesystem import FileSystem
 
+# So many appends to a table, or to one day of it, are merged into one folder.
+FOLDERS_PER_MERGE = Limit("spark.roomtally.foldersPerMerge", 32)
+
 # The folder name that Spark gives to a null partition value.
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -38,24 +42,30 @@ Day = date | str
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder of Parquet files, relative to its table."""
+    """A folder of Parquet files, relative to its table, and how often its rows were merged."""
 
     path: str
     day: str | None = None
     expires_us: int | None = None
+    merges: int = 0
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's schema, in Spark's JSON form, and the folders that hold its rows."""
+    """A table's schema in Spark's JSON form, the date column it is stored by, and its folders."""
 
     schema: dict[str, Any]
+    by_day: str | None
     folders: list[Folder]
 
     @property
-    def days(self) -> list[str]:
-        """The days that have rows, in order, if the table is stored by day."""
-        return sorted({folder.day for folder in self.folders if folder.day})
+    def layout(self) -> tuple:
+        """What all writes to one table must agree on."""
+        return {column["name"]: column["type"] for column in self.schema["fields"]}, self.by_day
+
+    def only(self, wanted: Callable[[Folder], bool]) -> Table:
+        """The part of the table that lies in the wanted folders."""
+        return Table(self.schema, self.by_day, list(filter(wanted, self.folders)))
 
 
 @dataclass
@@ -71,15 +81,18 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
+    def days(self, name: str) -> list[str]:
+        """The days on which a table that is stored by day has rows, in order."""
+        return sorted({folder.day for folder in self.tables[name].folders if folder.day})
+
     def read(self, name: str, days: Collection[Day] | None = None) -> DataFrame:
         """A table's rows, or with ``days`` only those days' rows."""
         if name not in self:
             raise LookupError(f"no table {name} has been published at {self.location}")
-        table = self.tables[name]
-        if days is not None:
-            wanted = set(map(str, days))
-            table = Table(table.schema, [part for part in table.folders if part.day in wanted])
-        return self._scan(name, table)
+        if days is None:
+            return self._scan(name, self.tables[name])
+        wanted = set(map(str, days))
+        return self._scan(name, self.tables[name].only(lambda folder: folder.day in wanted))
 
     def _scan(self, name: str, table: Table) -> DataFrame:
         root = f"{self.location}/{name}"
@@ -92,77 +105,74 @@ class Snapshot:
         return rows.selectExpr(*map(quoted, schema.names))
 
 
-@dataclass(frozen=True)
-class Written:
-    """The rows that one write added to a table."""
-
-    update: Update
-    name: str
-    table: Table
-
-    @property
-    def days(self) -> list[str]:
-        return self.table.days
-
-    def read(self) -> DataFrame:
-        return self.update._scan(self.name, self.table)
-
-
 class Update(Snapshot):
     """A snapshot that is being changed. It reads its own writes; nobody else sees them yet.
 
-    Different tables may be written from different threads. ``by_day`` names a date column by
-    which a table is stored, so that single days can be read and replaced.
+    Each write returns a snapshot of just the rows that it added. Different tables may be written
+    from different threads. ``by_day`` names a date column by which a table is stored, so that
+    single days can be read and replaced.
     """
 
-    def append(self, name: str, rows: DataFrame, by_day: str | None = None) -> Written:
+    def append(self, name: str, rows: DataFrame, by_day: str | None = None) -> Snapshot:
         """Add rows to a table, creating it if it is missing."""
-        return self._write(name, rows, keep=lambda folder: True, by_day=by_day)
+        return self._write(name, rows, by_day, keep=lambda folder: True)
 
-    def replace(self, name: str, rows: DataFrame, by_day: str | None = None) -> Written:
+    def replace(self, name: str, rows: DataFrame, by_day: str | None = None) -> Snapshot:
         """Make ``rows`` the whole table."""
-        return self._write(name, rows, keep=lambda folder: False, by_day=by_day)
+        return self._write(name, rows, by_day, keep=lambda folder: False)
 
     def replace_days(
         self, name: str, rows: DataFrame, by_day: str, days: Collection[Day]
-    ) -> Written:
+    ) -> Snapshot:
         """Take ``days`` out of a table and add ``rows``. Other days' files are not touched."""
         replaced = set(map(str, days))
-        return self._write(name, rows, lambda folder: folder.day not in replaced, by_day=by_day)
+        return self._write(name, rows, by_day, keep=lambda folder: folder.day not in replaced)
 
-    def append_expiring(self, name: str, rows: DataFrame, now_us: int, expires_us: int) -> Written:
+    def append_expiring(self, name: str, rows: DataFrame, now_us: int, expires_us: int) -> Snapshot:
         """Add rows that are useless from ``expires_us`` on, and let go of those that now are."""
-        return self._write(
-            name, rows, keep=lambda folder: folder.expires_us > now_us, expires_us=expires_us
+        return self._write(name, rows, None, lambda folder: folder.expires_us > now_us, expires_us)
+
+    def compact(self, name: str) -> None:
+        """Merge folders that appends have piled up, so that an endless stream leaves few files.
+
+        Only folders that were merged equally often are put together, so old rows are seldom copied.
+        """
+        table, most = self.tables[name], FOLDERS_PER_MERGE.of(self.spark)
+        peers = Counter((folder.day, folder.merges) for folder in table.folders)
+        crowded = [folder for folder in table.folders if peers[folder.day, folder.merges] >= most]
+        if not crowded:
+            return
+        merges = min(folder.merges for folder in crowded)
+        merged = {folder for folder in crowded if folder.merges == merges}
+        expiries = [folder.expires_us for folder in merged if folder.expires_us is not None]
+        self._write(
+            name,
+            self._scan(name, table.only(lambda folder: folder in merged)),
+            table.by_day,
+            keep=lambda folder: folder not in merged,
+            expires_us=max(expiries, default=None),
+            merges=merges + 1,
         )
 
     def _write(
         self,
         name: str,
         rows: DataFrame,
+        by_day: str | None,
         keep: Callable[[Folder], bool],
-        by_day: str | None = None,
         expires_us: int | None = None,
-    ) -> Written:
+        merges: int = 0,
+    ) -> Snapshot:
         schema = rows.schema.toNullable().jsonValue()
-        kept = list(filter(keep, self.tables[name].folders)) if name in self else []
-        if kept and _column_types(schema) != _column_types(self.tables[name].schema):
+        kept = self.tables[name].only(keep).folders if name in self else []
+        if kept and Table(schema, by_day, []).layout != self.tables[name].layout:
             raise ValueError(f"{rows.schema.simpleString()} does not fit the stored table {name}")
 
         write = f"write=v{self.version}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.location}/{name}/{write}"
-        if by_day:
-            _spread_by_day(rows, by_day).write.partitionBy(by_day).parquet(path)
-            entries = FileSystem(self.spark, path).list_names(path)
-            days = [entry.partition("=")[2] for entry in entries if entry.startswith(f"{by_day}=")]
-            added = [
-                Folder(f"{write}/{by_day}={day}", None if day == _NULL_DAY else day) for day in days
-            ]
-        else:
-            rows.write.parquet(path)
-            added = [Folder(write, expires_us=expires_us)]
-        self.tables[name] = Table(schema, kept + added)
-        return Written(self, name, Table(schema, added))
+        parts = _write_parquet(rows, f"{self.location}/{name}/{write}", by_day)
+        added = [Folder(write + part, day, expires_us, merges) for part, day in parts.items()]
+        self.tables[name] = Table(schema, by_day, kept + added)
+        return Snapshot(self.spark, self.location, tables={name: Table(schema, by_day, added)})
 
 
 class TableStore:
@@ -175,17 +185,15 @@ class TableStore:
 
     def snapshot(self) -> Snapshot:
         """The newest published version, which has no tables if nothing was published yet."""
-        names = self._files.list_names(f"{self.location}/_published")
-        versions = [int(name.partition(".")[0]) for name in names if not name.startswith(".")]
-        if not versions:
+        newest = self._files.last_match(f"{self.location}/_published", "[0-9]*.json")
+        if newest is None:
             return Snapshot(self.spark, self.location)
-        version = max(versions)
-        listing = json.loads(self._files.read_text(self._listing_path(version)))
+        listing = json.loads(self._files.read_text(newest))
         tables = {
-            name: Table(table["schema"], [Folder(**folder) for folder in table["folders"]])
+            name: Table(**table | {"folders": [Folder(**folder) for folder in table["folders"]]})
             for name, table in listing["tables"].items()
         }
-        return Snapshot(self.spark, self.location, version, tables, listing["notes"])
+        return Snapshot(self.spark, self.location, listing["version"], tables, listing["notes"])
 
     def read(self, name: str, days: Collection[Day] | None = None) -> DataFrame:
         """A table as last published, or with ``days`` only those days of it."""
@@ -195,14 +203,13 @@ class TableStore:
     def update(self) -> Iterator[Update]:
         """Change tables and notes, and publish all changes at once unless the block raises."""
         base = self.snapshot()
-        update = Update(
-            self.spark, self.location, base.version + 1, dict(base.tables), dict(base.notes)
-        )
+        version = base.version + 1
+        update = Update(self.spark, self.location, version, dict(base.tables), dict(base.notes))
         yield update
         if (update.tables, update.notes) != (base.tables, base.notes):
             tables = {name: asdict(table) for name, table in update.tables.items()}
-            listing = json.dumps({"tables": tables, "notes": update.notes})
-            self._files.create_text(self._listing_path(update.version), listing)
+            listing = json.dumps({"version": version, "tables": tables, "notes": update.notes})
+            self._files.create_text(f"{self.location}/_published/{version:010d}.json", listing)
 
     def unused_folders(self) -> list[str]:
         """The writes that no table uses any more: replaced, expired or left by a failed job."""
@@ -210,21 +217,26 @@ class TableStore:
         unused = []
         for name, table in snapshot.tables.items():
             used = {folder.path.partition("/")[0] for folder in table.folders}
-            for write in self._files.list_names(f"{self.location}/{name}"):
+            for write in self._files.list_names(f"{self.location}/{name}", "write=v*"):
                 version = int(write.removeprefix("write=v").partition("-")[0])
                 if write not in used and version <= snapshot.version:
                     unused.append(f"{self.location}/{name}/{write}")
         return unused
 
-    def _listing_path(self, version: int) -> str:
-        return f"{self.location}/_published/{version:010d}.json"
-
 
-def _column_types(schema: dict[str, Any]) -> dict[str, Any]:
-    return {column["name"]: column["type"] for column in schema["fields"]}
+def _write_parquet(rows: DataFrame, path: str, by_day: str | None) -> dict[str, str | None]:
+    """Write a new folder, and return the day of each part of it by that part's relative path."""
+    if by_day is None:
+        rows.write.parquet(path)
+        return {"": None}
+    _spread_by_day(rows, by_day).write.partitionBy(by_day).parquet(path)
+    parts = FileSystem(rows.sparkSession, path).list_names(path, f"{by_day}=*")
+    days = {f"/{part}": part.partition("=")[2] for part in parts}
+    return {part: None if day == _NULL_DAY else day for part, day in days.items()}
 
 
 def _spread_by_day(rows: DataFrame, day: str) -> DataFrame:
     """Even ranges of days: a quiet day becomes one file and a busy day is shared by many tasks."""
-    row_hash = F.xxhash64(*map(quoted, rows.columns))
-    return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), day, row_hash)
+    # A sum of doubles may come out differently when a lost task is redone; its row must not move.
+    exact = [quoted(name) for name, kind in rows.dtypes if kind not in ("float", "double")]
+    return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), day, F.xxhash64(*exact))

@@ -42,8 +42,8 @@ def record_snapshots(batch: Batch, update: Update) -> int:
     return batch.size
 
 
-ANALYTICS = Service("analytics-service", count_revenue)
-REVENUE_HISTORY = Service("revenue-history", record_snapshots)
+ANALYTICS = Service("analytics-service", count_revenue, columns=("hotel_name", "total_price_usd"))
+REVENUE_HISTORY = Service("revenue-history", record_snapshots, columns=ANALYTICS.columns)
 
 
 def stream_hotel_revenue(

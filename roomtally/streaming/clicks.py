@@ -1,29 +1,30 @@
 """Matching the click stream with the impression stream as both arrive.
 
 Either side may be days late and no match may be lost, so there is no watermark by which a built-in
-stream join could ever empty its state. Both sides wait in tables stored by day instead, and a batch
-reads only the days on which its own rows can have partners.
+stream join could ever empty its state. Both sides wait in a table stored by day instead, and a
+batch reads only the days on which its own rows can have partners.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-from functools import partial
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomtally.functions.times import microseconds, utc_day
+from roomtally.operators.joins import narrow_to_keys
+from roomtally.operators.lookups import column_values
+from roomtally.operators.union import union_all
 from roomtally.plans.staging import stage_clicks, stage_impressions
-from roomtally.session import run_concurrently
 from roomtally.sources.inputs import stream_table
 from roomtally.sources.store import TableStore, Update
 from roomtally.streaming.sinks import start_updating
 
 MATCHES = "matched_clicks"
-SEEN_IMPRESSIONS = "seen_impressions"
-SEEN_CLICKS = "seen_clicks"
+SEEN = "seen_ad_events"
 MAX_DELAY = timedelta(minutes=5)
 
 _SHARED = ("impression_id", "event_timestamp")
@@ -34,8 +35,9 @@ _CLICK = (*_SHARED, "click_id", "led_to_booking")
 def match_clicks(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     """The staged clicks made at or up to five minutes after their staged impression."""
     delay = F.unix_micros("event_timestamp") - F.unix_micros("shown_at")
+    clicked = narrow_to_keys(impressions, "impression_id", clicks.select("impression_id"))
     return (
-        clicks.join(impressions.withColumnRenamed("event_timestamp", "shown_at"), "impression_id")
+        clicks.join(clicked.withColumnRenamed("event_timestamp", "shown_at"), "impression_id")
         .withColumn("delay_us", delay)
         .where(F.col("delay_us").between(0, microseconds(MAX_DELAY)))
         .selectExpr(
@@ -71,27 +73,28 @@ def stream_click_attribution(
 
 
 def _match_batch(arrivals: DataFrame, update: Update) -> None:
-    arrivals = arrivals.withColumn("day", utc_day("event_timestamp")).persist()
-    try:
-        impressions = arrivals.where("click_id IS NULL").selectExpr(*_IMPRESSION, "day")
-        clicks = arrivals.where("click_id IS NOT NULL").selectExpr(*_CLICK, "day")
-        matches = match_clicks(impressions, clicks)
-        if MATCHES in update:
-            earlier_impressions = update.read(SEEN_IMPRESSIONS, _days_reached(clicks, -MAX_DELAY))
-            earlier_clicks = update.read(SEEN_CLICKS, _days_reached(impressions, MAX_DELAY))
-            matches = matches.union(match_clicks(earlier_impressions, clicks))
-            matches = matches.union(match_clicks(impressions, earlier_clicks))
-        writes = [
-            partial(update.append, MATCHES, matches),
-            partial(update.append, SEEN_IMPRESSIONS, impressions, by_day="day"),
-            partial(update.append, SEEN_CLICKS, clicks, by_day="day"),
+    before = replace(update, tables=dict(update.tables))
+    dated = arrivals.withColumn("day", utc_day("event_timestamp"))
+    new = update.append(SEEN, dated, by_day="day").read(SEEN)
+    impressions, clicks = _impressions(new), _clicks(new)
+    pairs = [(impressions, clicks)]
+    if SEEN in before:
+        pairs += [
+            (_impressions(before.read(SEEN, _days_reached(clicks, -MAX_DELAY))), clicks),
+            (impressions, _clicks(before.read(SEEN, _days_reached(impressions, MAX_DELAY)))),
         ]
-        run_concurrently(update.spark, writes)
-    finally:
-        arrivals.unpersist()
+    update.append(MATCHES, union_all(match_clicks(*pair) for pair in pairs))
 
 
-def _days_reached(rows: DataFrame, reach: timedelta) -> list[date]:
+def _impressions(events: DataFrame) -> DataFrame:
+    return events.where("click_id IS NULL").selectExpr(*_IMPRESSION)
+
+
+def _clicks(events: DataFrame) -> DataFrame:
+    return events.where("click_id IS NOT NULL").selectExpr(*_CLICK)
+
+
+def _days_reached(rows: DataFrame, reach: timedelta) -> list[str]:
     """The days of the rows' times, and of those times moved by ``reach``."""
-    days = F.array("day", utc_day(F.col("event_timestamp") + reach))
-    return [day for (day,) in rows.select(F.explode(days)).distinct().collect()]
+    days = F.array(utc_day("event_timestamp"), utc_day(F.col("event_timestamp") + reach))
+    return column_values(rows.select(F.explode(days.cast("array<string>")).alias("day")), "day")

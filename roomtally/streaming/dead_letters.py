@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtally.streaming.events import JSON_FORMAT
+from roomtally.streaming.events import JSON_FORMAT, invalid_messages
 
 DEAD_LETTERS = "dead_letters"
 
@@ -16,9 +16,7 @@ ENVELOPE_SCHEMA = "original_event STRING, error STRING, consumer STRING, failed_
 
 def dead_letters(decoded: DataFrame, consumers: Sequence[str]) -> DataFrame:
     """A JSON ``envelope`` per consumer for each invalid message, which has a ``handled_at``."""
-    failures = decoded.where("error IS NOT NULL").withColumn(
-        "consumer", F.explode(F.lit(list(consumers)))
-    )
+    failures = invalid_messages(decoded).withColumn("consumer", F.explode(F.lit(list(consumers))))
     content = F.expr("struct(payload AS original_event, error, consumer, handled_at AS failed_at)")
     return failures.select(
         "message_id", "received_at", "bad_fields", F.to_json(content, JSON_FORMAT).alias("envelope")

@@ -51,7 +51,7 @@ _SEAL = "roomtally_seal"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_malformed",
+    "columnNameOfCorruptRecord": "malformed",
 }
 
 
@@ -62,37 +62,46 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     that are missing, null, of the wrong type or out of range; it is null if the payload is not a
     JSON object. Extra fields are ignored, and of a repeated field the last counts.
     """
-    typed = _with_json_object(messages).selectExpr("*", *map(_typed_field, EVENT_FIELDS))
-    bad_fields = f"IF(_object IS NULL, NULL, {BAD_FIELDS}) AS bad_fields"
+    fields = ", ".join(["_object IS NOT NULL AS _is_object", *map(_typed_field, EVENT_FIELDS)])
+    # Filters are not pushed through a generator, so they cannot make Spark decode a field again.
+    typed = _with_json_object(messages).selectExpr("*", f"inline(array(struct({fields})))")
+    bad_fields = f"IF(_is_object, {BAD_FIELDS}, NULL) AS bad_fields"
     error = f"""
         CASE WHEN bad_fields IS NULL THEN '{NOT_AN_OBJECT}'
              WHEN bad_fields <> '' THEN '{SCHEMA_FAILURE}' || bad_fields
         END AS error
     """
     checked = typed.selectExpr("*", bad_fields).selectExpr("*", error)
-    return checked.drop("_object").withColumnRenamed("timestamp", "event_timestamp")
+    return checked.drop("_object", "_is_object").withColumnRenamed("timestamp", "event_timestamp")
 
 
 def valid_events(decoded: DataFrame) -> DataFrame:
     """The decoded messages that meet the schema, without their payload."""
-    return decoded.where("error IS NULL").drop("payload", "bad_fields", "error")
+    return decoded.where("bad_fields = ''").drop("payload", "bad_fields", "error")
+
+
+def invalid_messages(decoded: DataFrame) -> DataFrame:
+    """The decoded messages that do not meet the schema."""
+    return decoded.where("bad_fields IS DISTINCT FROM ''")
 
 
 def _with_json_object(messages: DataFrame) -> DataFrame:
     """Add ``_object``, the event's fields as variants, if the payload is exactly one JSON object.
 
     Spark stops reading after the first JSON value and would overlook trailing text. So the payload
-    is parsed inside a list that must go on with a seal and nothing else.
+    is parsed inside a list that must go on with a seal and nothing else. The seal is the payload's
+    own hash, which the payload cannot contain.
     """
     fields = ", ".join(f"{name} VARIANT" for name in EVENT_FIELDS)
-    schema = f"{_SEAL} ARRAY<STRUCT<{fields}, {_SEAL} BOOLEAN>>, _malformed STRING"
-    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), "payload", F.lit(f',{{"{_SEAL}":true}}]}}'))
-    document = F.from_json(sealed, schema, _STANDARD_JSON)
-    # Coming from a generator, the payload is parsed once however many filters refer to it.
-    parsed = messages.select("*", F.inline_outer(F.array(document)))
-    intact = f"_malformed IS NULL AND size({_SEAL}) = 2 AND get({_SEAL}, 1).{_SEAL}"
-    with_object = parsed.selectExpr("*", f"IF({intact}, get({_SEAL}, 0), NULL) AS _object")
-    return with_object.drop(_SEAL, "_malformed")
+    schema = f"{_SEAL} ARRAY<STRUCT<{fields}, {_SEAL} BIGINT>>, malformed STRING"
+    sealed = f"""concat('{{"{_SEAL}":[', payload, ',{{"{_SEAL}":', xxhash64(payload), '}}]}}')"""
+    parsed = messages.withColumn("_parsed", F.from_json(F.expr(sealed), schema, _STANDARD_JSON))
+    intact = f"""
+        _parsed.malformed IS NULL AND size(_parsed.{_SEAL}) = 2
+        AND get(_parsed.{_SEAL}, 1).{_SEAL} = xxhash64(payload)
+    """
+    found = f"IF({intact}, get(_parsed.{_SEAL}, 0), NULL) AS _object"
+    return parsed.selectExpr("*", found).drop("_parsed")
 
 
 def _typed_field(name: str) -> str:

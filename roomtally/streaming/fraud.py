@@ -31,8 +31,7 @@ _REASONS_AS_JSON = """
 
 def score_bookings(batch: Batch, update: Update, rule: FraudRule = FraudRule()) -> int:
     """Score each booking by its price and by its user's unbroken run of bookings."""
-    rows = LIVE_SCORES.accept(batch, update, ["user_id", "total_price_usd", "payment_method"])
-    rows = rows.withColumn("weight", F.lit(1))
+    rows = LIVE_SCORES.accept(batch, update).withColumn("weight", F.lit(1))
     if LIVE_SCORES.table in update:
         # A user's latest score stands in for the whole run of bookings that it ended.
         recent = LIVE_SCORES.recall(batch, update, "user_id", rule.velocity_window)
@@ -60,13 +59,13 @@ def score_bookings(batch: Batch, update: Update, rule: FraudRule = FraudRule())
         "payment_method",
         "clock AS scored_at",
     )
-    stored = update.append(SCORES, scores).read()
+    stored = update.append(SCORES, scores).read(SCORES)
     return LIVE_SCORES.remember(batch, update, stored.withColumnRenamed("scored_at", "clock"))
 
 
 def measure_velocity(batch: Batch, update: Update, rule: FraudRule = FraudRule()) -> int:
     """Count, at each booking, its user's bookings within the window that ends there."""
-    rows = COUNTED.accept(batch, update, ["user_id"])
+    rows = COUNTED.accept(batch, update)
     if COUNTED.table in update:
         recent = COUNTED.recall(batch, update, "user_id", rule.velocity_window)
         # Without a message id, remembered rows count but give no row of their own.
@@ -91,8 +90,12 @@ def measure_velocity(batch: Batch, update: Update, rule: FraudRule = FraudRule()
     return COUNTED.remember(batch, update, rows.where("message_id IS NOT NULL"))
 
 
-FRAUD = Service("fraud-detection-service", score_bookings)
-VELOCITY_MONITOR = Service("velocity-monitor", measure_velocity)
+FRAUD = Service(
+    "fraud-detection-service",
+    score_bookings,
+    columns=("booking_id", "user_id", "total_price_usd", "payment_method"),
+)
+VELOCITY_MONITOR = Service("velocity-monitor", measure_velocity, columns=("booking_id", "user_id"))
 
 
 def live_scores(tables: Snapshot, now: datetime | None = None) -> DataFrame:

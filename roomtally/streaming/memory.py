@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -10,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.functions.times import microseconds
+from roomtally.operators.joins import narrow_to_keys
 from roomtally.operators.suppression import suppress_repeats
 from roomtally.session import run_concurrently
 from roomtally.sources.store import Snapshot, Update
@@ -27,9 +27,9 @@ class BookingMemory:
     table: str
     period: timedelta
 
-    def accept(self, batch: Batch, update: Update, columns: Sequence[str]) -> DataFrame:
+    def accept(self, batch: Batch, update: Update) -> DataFrame:
         """The events whose booking was not accepted within the period, in this batch or before."""
-        rows = batch.events.selectExpr("booking_id", "clock", *LOG_ORDER, *columns)
+        rows = batch.events.drop("handled_at")
         if self.table in update:
             earlier = self.recall(batch, update, "booking_id", self.period)
             rows = rows.unionByName(earlier.select("booking_id", "clock"), allowMissingColumns=True)
@@ -37,9 +37,9 @@ class BookingMemory:
         return kept.where("message_id IS NOT NULL")
 
     def recall(self, batch: Batch, update: Update, key: str, within: timedelta) -> DataFrame:
-        """The rows that share ``key`` with the batch and precede it by less than ``within``."""
+        """The rows that precede the batch by less than ``within`` and may share its ``key``."""
         recent = update.read(self.table).where(_younger_than(within, batch.start_us))
-        return recent.join(batch.events.select(key).distinct(), key, "left_semi")
+        return narrow_to_keys(recent, key, batch.events.select(key), batch.size)
 
     def remember(self, batch: Batch, update: Update, accepted: DataFrame) -> int:
         """Add the accepted rows that outlive the batch, and return how many were accepted."""

@@ -21,7 +21,7 @@ SHOWN_ID_LENGTH = 8
 
 def send_confirmations(batch: Batch, update: Update) -> int:
     """Put a confirmation in the outbox for each booking that has had none for seven days."""
-    due = NOTIFIED.accept(batch, update, ["user_id", "hotel_name", "check_in_date"])
+    due = NOTIFIED.accept(batch, update)
     shown_id = F.substring("user_id", 1, SHOWN_ID_LENGTH)
     confirmations = due.select(
         "message_id",
@@ -30,11 +30,15 @@ def send_confirmations(batch: Batch, update: Update) -> int:
         F.col("clock").alias("sent_at"),
         F.format_string(CONFIRMATION, shown_id, "hotel_name", "check_in_date").alias("body"),
     )
-    sent = update.append(OUTBOX, confirmations).read()
+    sent = update.append(OUTBOX, confirmations).read(OUTBOX)
     return NOTIFIED.remember(batch, update, sent.selectExpr("booking_id", "sent_at AS clock"))
 
 
-NOTIFICATIONS = Service("notification-service", send_confirmations)
+NOTIFICATIONS = Service(
+    "notification-service",
+    send_confirmations,
+    columns=("booking_id", "user_id", "hotel_name", "check_in_date"),
+)
 
 
 def stream_notifications(

@@ -7,13 +7,12 @@ and an agency's user can make up much of the log.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomtally.session import run_concurrently, scratch_dir
@@ -21,7 +20,7 @@ from roomtally.sources.inputs import stream_table
 from roomtally.sources.messages import Topic
 from roomtally.sources.store import Snapshot, TableStore, Update
 from roomtally.streaming.dead_letters import DEAD_LETTERS, dead_letters
-from roomtally.streaming.events import decode_messages, valid_events
+from roomtally.streaming.events import EVENT_COLUMNS, decode_messages, valid_events
 from roomtally.streaming.sinks import start_updating
 
 
@@ -56,7 +55,8 @@ class Batch:
 class Service:
     """A named consumer with its own progress and tables in ``<root>/<name>``.
 
-    ``handle`` writes a batch's results and returns how many of its events it processed.
+    ``handle`` writes a batch's results and returns how many of its events it processed. It gets
+    only the event ``columns`` that the service names, which keeps a cached batch small.
 
     The clock is each message's ``received_at``, which makes results repeatable, or with
     ``wall_clock`` the time at which the message is handled. It never runs backwards: a message that
@@ -65,6 +65,7 @@ class Service:
 
     name: str
     handle: Callable[[Batch, Update], int]
+    columns: Sequence[str] = EVENT_COLUMNS
     wall_clock: bool = False
     dead_letter_topic: Topic | None = None
 
@@ -88,14 +89,8 @@ class Service:
 
     def process(self, messages: DataFrame, update: Update) -> None:
         """Apply one micro-batch of messages to the service's tables."""
-        clock = F.col("handled_at" if self.wall_clock else "received_at")
-        if "clock_us" in update.notes:
-            clock = F.greatest(clock, F.timestamp_micros(F.lit(update.notes["clock_us"])))
-        # Only dead letters need their payload, which is most of a message's size.
-        needed = {"clock": clock, "payload": F.expr("IF(error IS NULL, NULL, payload)")}
-
         with ExitStack() as cleanup:
-            decoded = _cached(decode_messages(messages).withColumns(needed), cleanup)
+            decoded = _cached(self._decode(messages, update), cleanup)
             total, invalid, start_us, end_us = decoded.selectExpr(
                 "count(*)", "count(error)", "unix_micros(min(clock))", "unix_micros(max(clock))"
             ).first()
@@ -112,10 +107,26 @@ class Service:
         added = Ledger(total, invalid, processed, batch.size - processed)
         update.notes["ledger"] = [sum(counts) for counts in zip(ledger_of(update), added)]
 
+    def _decode(self, messages: DataFrame, tables: Snapshot) -> DataFrame:
+        clock = "handled_at" if self.wall_clock else "received_at"
+        if "clock_us" in tables.notes:
+            clock = f"greatest({clock}, timestamp_micros({tables.notes['clock_us']}))"
+        return decode_messages(messages).selectExpr(
+            "message_id",
+            "received_at",
+            "handled_at",
+            f"{clock} AS clock",
+            *self.columns,
+            "bad_fields",
+            "error",
+            # Only dead letters need their payload, which is most of a message's size.
+            "IF(error IS NULL, NULL, payload) AS payload",
+        )
+
     def _set_aside(self, decoded: DataFrame, update: Update) -> None:
-        letters = update.append(DEAD_LETTERS, dead_letters(decoded, [self.name]))
+        added = update.append(DEAD_LETTERS, dead_letters(decoded, [self.name]))
         if self.dead_letter_topic:
-            self.dead_letter_topic.send(letters.read().select("envelope"))
+            self.dead_letter_topic.send(added.read(DEAD_LETTERS).select("envelope"))
 
 
 def ledger_of(tables: Snapshot) -> Ledger:

@@ -36,6 +36,8 @@ def start_updating(
                 raise RuntimeError(f"the tables at {location} do not belong to the saved progress")
             if batch_id > update.notes.get("batch_id", -1):
                 apply(rows, update)
+                for name in list(update.tables):
+                    update.compact(name)
                 update.notes.update(query_id=query_id, batch_id=batch_id)
 
     return _start(stream.writeStream.foreachBatch(process), location, every)

@@ -7,7 +7,7 @@ them. A booking whose time is unreadable is stored but belongs to no day.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
 
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from roomtally.functions.times import parse_instant, utc_day
 from roomtally.operators.dedupe import first_per_key
-from roomtally.session import run_concurrently
+from roomtally.operators.joins import unmatched
+from roomtally.session import checkpoint, run_concurrently
 from roomtally.sources.inputs import read_table
 from roomtally.sources.store import Day, TableStore, Update
 from roomtally.streaming.events import EVENT_COLUMNS, LOG_ORDER, decode_messages, valid_events
@@ -59,23 +60,29 @@ STATISTICS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def new_bookings(events: DataFrame, update: Update) -> DataFrame:
-    """The first event of each booking that is not stored yet, as a row of the bookings table."""
-    rows = events.selectExpr(*EVENT_COLUMNS, *LOG_ORDER, "handled_at AS ingested_at")
-    firsts = first_per_key(rows, ["booking_id"], LOG_ORDER)
-    if BOOKINGS in update:
-        # Narrowed to the batch's ids first, so that a small batch does not shuffle every stored id.
-        ids = events.select("booking_id").distinct()
-        known = update.read(BOOKINGS).join(ids, "booking_id", "left_semi")
-        firsts = firsts.join(known, "booking_id", "left_anti")
+def first_events(events: DataFrame) -> DataFrame:
+    """Each booking's first valid event in the log, with its ``stat_date``."""
+    firsts = first_per_key(events, ["booking_id"], LOG_ORDER)
     return firsts.withColumn(STAT_DATE, utc_day(parse_instant("event_timestamp")))
 
 
+def logged_bookings(log: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Those ``columns`` of the bookings that the warehouse would take from a log, in one batch."""
+    events = valid_events(decode_messages(log))
+    return first_events(events.selectExpr("booking_id", "event_timestamp", *LOG_ORDER, *columns))
+
+
 def refresh_statistics(
-    update: Update, days: Collection[Day], statistics: Iterable[str] = tuple(STATISTICS)
+    update: Update,
+    days: Collection[Day],
+    statistics: Iterable[str] = tuple(STATISTICS),
+    bookings: DataFrame | None = None,
 ) -> None:
-    """Replace ``days`` of the statistics tables from the stored bookings; no other day is read."""
-    bookings = update.read(BOOKINGS, days)
+    """Replace ``days`` of the statistics, from ``bookings`` or else from those days' stored ones."""
+    if bookings is None:
+        bookings = update.read(BOOKINGS, days)
+    else:
+        bookings = bookings.where(F.col(STAT_DATE).cast("string").isin(*map(str, days)))
     writes = [
         partial(update.replace_days, name, STATISTICS[name](bookings), STAT_DATE, days)
         for name in statistics
@@ -87,13 +94,16 @@ def warehouse_service(statistics: Collection[str] = tuple(STATISTICS)) -> Servic
     """The warehouse service, keeping the named statistics current and any it already stores."""
 
     def load_batch(batch: Batch, update: Update) -> int:
-        rows = batch.cached(new_bookings(batch.events, update))
-        touched_days = update.append(BOOKINGS, rows, by_day=STAT_DATE).days
+        events = batch.events.selectExpr(*EVENT_COLUMNS, *LOG_ORDER, "handled_at AS ingested_at")
+        rows = batch.cached(first_events(events))
+        if BOOKINGS in update:
+            stored_ids = update.read(BOOKINGS).select("booking_id")
+            rows = batch.cached(unmatched(rows, "booking_id", stored_ids, batch.size))
+        touched_days = update.append(BOOKINGS, rows, by_day=STAT_DATE).days(BOOKINGS)
         if kept := [name for name in STATISTICS if name in statistics or name in update]:
             # A table that earlier runs did not keep has to start with all days.
             complete = all(name in update for name in kept)
-            days = touched_days if complete else update.tables[BOOKINGS].days
-            refresh_statistics(update, days, kept)
+            refresh_statistics(update, touched_days if complete else update.days(BOOKINGS), kept)
         return rows.count()
 
     return Service("warehouse-service", load_batch)
@@ -138,27 +148,22 @@ def warehouse_refresh_day(
     day: date = DAY_TO_REFRESH,
     first_load_at: datetime = FIRST_LOAD_AT,
 ) -> DataFrame:
-    """Load the log in one batch, replace only ``day`` of the hotel statistics, and return them.
+    """Replace only ``day`` of the hotel statistics at ``output`` from the log, and return them.
 
-    If ``output`` has no statistics yet, all days are first stored as of ``first_load_at``.
+    If there are no statistics yet, all days are first stored as they stood at ``first_load_at``.
     """
     store, log = TableStore(spark, output), read_table(spark, data_dir, "booking_events")
+    dated = logged_bookings(log, ["hotel_name", "total_price_usd"]).dropna(subset=STAT_DATE)
+    bookings = checkpoint(dated.select(STAT_DATE, "received_at", "hotel_name", "total_price_usd"))
     if HOTEL_STATS not in store.snapshot():
         with store.update() as update:
-            _load_messages(update, log.where(F.col("received_at") < first_load_at))
-            refresh_statistics(update, update.tables[BOOKINGS].days, [HOTEL_STATS])
-        log = log.where(F.col("received_at") >= first_load_at)
+            received = bookings.where(F.col("received_at") < first_load_at)
+            update.replace(HOTEL_STATS, daily_hotel_stats(received), by_day=STAT_DATE)
     with store.update() as update:
-        _load_messages(update, log)
-        refresh_statistics(update, [day], [HOTEL_STATS])
+        refresh_statistics(update, [day], [HOTEL_STATS], bookings)
     return store.read(HOTEL_STATS)
 
 
-def _load_messages(update: Update, messages: DataFrame) -> None:
-    events = valid_events(decode_messages(messages)).withColumn("handled_at", F.current_timestamp())
-    update.append(BOOKINGS, new_bookings(events, update), by_day=STAT_DATE)
-
-
 def _daily_totals(bookings: DataFrame, dimension: str) -> DataFrame:
     return bookings.groupBy(STAT_DATE, dimension).agg(
         F.expr("count(*) AS booking_count"), F.expr("sum(total_price_usd) AS total_revenue")
