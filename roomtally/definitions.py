@@ -7,14 +7,28 @@ tests hold every job to its definition. ``${name}`` stands for another definitio
 from __future__ import annotations
 
 import re
+from functools import cache
 from importlib.resources import files
 
 
+def defined_names() -> list[str]:
+    """The jobs, and parts of jobs, that have a definition."""
+    return sorted(_texts())
+
+
 def sql_definition(name: str) -> str:
     """The complete statement for ``name``, over views that are named like the input tables."""
-    for package in files("roomtally").iterdir():
-        path = package / "sql" / f"{name}.sql"
-        if path.is_file():
-            text = path.read_text(encoding="utf-8")
-            return re.sub(r"\$\{(\w+)\}", lambda use: f"(\n{sql_definition(use[1])})", text)
-    raise LookupError(f"there is no SQL definition of {name}")
+    if name not in _texts():
+        raise LookupError(f"there is no SQL definition of {name}")
+    return re.sub(r"\$\{(\w+)\}", lambda use: f"(\n{sql_definition(use[1])})", _texts()[name])
+
+
+@cache
+def _texts() -> dict[str, str]:
+    folders = [package / "sql" for package in files("roomtally").iterdir()]
+    return {
+        path.name.removesuffix(".sql"): path.read_text(encoding="utf-8")
+        for folder in folders
+        if folder.is_dir()
+        for path in folder.iterdir()
+    }

@@ -47,6 +47,8 @@ def width_bucket(
     Unlike Spark's function of this name it does not go through doubles, so a decimal that lies
     exactly on an edge always lands in the upper bucket.
     """
-    value, low, high, buckets = as_column(value), F.lit(low), F.lit(high), F.lit(buckets)
+    value, high, buckets = as_column(value), F.lit(high), F.lit(buckets)
+    # Widened, since the distance between two 32-bit integers may not fit in one.
+    low = F.lit(low) + F.expr("0L")
     inside = F.floor((value - low) * buckets / (high - low)) + 1
     return F.when(value < low, 0).when(value >= high, buckets + 1).otherwise(inside).cast("int")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally.learning.propensity import Feature, PropensityModel
-from roomtally.plans.staging import RawTables
+from roomtally.plans.staging import AdTables
 
 TRAINED_UNTIL = datetime(2024, 2, 25, tzinfo=UTC)
 
@@ -50,17 +50,17 @@ def score_clicks(impressions: DataFrame, clicks: DataFrame, trained_until: datet
 def learn_click_probability(
     spark: SparkSession, data_dir: str, trained_until: datetime = TRAINED_UNTIL
 ) -> DataFrame:
-    """``score_impressions`` over a folder of input tables."""
-    raw = RawTables.read(spark, data_dir)
-    return score_impressions(raw.stg_ad_impressions, raw.stg_ad_clicks, trained_until)
+    """How likely each later impression is to be clicked, as learnt from the earlier ones."""
+    ads = AdTables.read(spark, data_dir)
+    return score_impressions(ads.stg_ad_impressions, ads.stg_ad_clicks, trained_until)
 
 
 def learn_booking_conversion(
     spark: SparkSession, data_dir: str, trained_until: datetime = TRAINED_UNTIL
 ) -> DataFrame:
-    """``score_clicks`` over a folder of input tables."""
-    raw = RawTables.read(spark, data_dir)
-    return score_clicks(raw.impressions_for_clicks, raw.stg_ad_clicks, trained_until)
+    """How likely each later click is to lead to a booking, as learnt from the earlier ones."""
+    ads = AdTables.read(spark, data_dir)
+    return score_clicks(ads.impressions_for_clicks, ads.stg_ad_clicks, trained_until)
 
 
 def _score_later_rows(

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from roomtally.functions.times import utc_day
 from roomtally.operators.dedupe import last_per_key
-from roomtally.plans.staging import RawTables
+from roomtally.plans.staging import AdTables, RawTables
 
 
 def attribute_clicks(raw: RawTables) -> DataFrame:
-    """Each click on a staged impression, with that impression and the booking it names, if known."""
+    """Each click on a staged impression, with that impression and its booking, if that is known."""
     clicks = raw.stg_ad_clicks.withColumnRenamed("event_timestamp", "click_timestamp")
     bookings = raw.stg_bookings.selectExpr(
         "booking_id AS known_booking_id",
@@ -97,16 +97,16 @@ def credits_counted_once(raw: RawTables) -> DataFrame:
     return traffic.unionByName(sales, allowMissingColumns=True)
 
 
-def ad_totals(raw: RawTables, credits: DataFrame, grain: Sequence[str]) -> DataFrame:
+def ad_totals(ads: AdTables, credits: DataFrame, grain: Sequence[str]) -> DataFrame:
     """``impressions``, ``clicks``, ``spend``, distinct ``bookings`` and ``revenue`` per group.
 
     ``grain`` names columns of the staged impressions, or ``report_date``, their UTC day.
     """
     day = utc_day("event_timestamp")
-    dated = raw.stg_ad_impressions.withColumn("report_date", day)
+    dated = ads.stg_ad_impressions.withColumn("report_date", day)
     shown = dated.selectExpr(*grain, "1 AS impressions", "bid_amount_usd AS spend")
     clicked = (
-        raw.impressions_for_clicks.withColumn("report_date", day)
+        ads.impressions_for_clicks.withColumn("report_date", day)
         .join(credits, "impression_id")
         .groupBy(*grain)
         .agg(
@@ -130,5 +130,5 @@ def ad_totals(raw: RawTables, credits: DataFrame, grain: Sequence[str]) -> DataF
 
 
 def click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``attribute_clicks`` over a folder of input tables."""
+    """Each click with its impression and, where there is one, the booking it led to."""
     return attribute_clicks(RawTables.read(spark, data_dir))

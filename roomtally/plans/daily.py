@@ -8,11 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtally.plans.gates import mart_check_names, mart_suite, staging_suite
-from roomtally.plans.marts import MARTS, publish_marts, star_schema
-from roomtally.plans.staging import RAW_TABLES, RawTables
+from roomtally.plans.marts import MARTS, FactBuild, publish_marts, rebuild_fact
+from roomtally.plans.staging import RawTables
 from roomtally.quality import Check, run_checks
 from roomtally.session import run_concurrently, small_frame
-from roomtally.sources.inputs import verify_table
 from roomtally.sources.store import TableStore
 
 
@@ -28,7 +27,12 @@ class Step(NamedTuple):
     status: str
 
 
-def run_daily(raw: RawTables, store: TableStore, value_severity: str = "error") -> list[Step]:
+def run_daily(
+    raw: RawTables,
+    store: TableStore,
+    value_severity: str = "error",
+    build_fact: FactBuild = rebuild_fact,
+) -> list[Step]:
     """Do the daily run and report every step of it.
 
     If a staging check fails, nothing is written and the earlier marts stay as they are. A failing
@@ -39,7 +43,7 @@ def run_daily(raw: RawTables, store: TableStore, value_severity: str = "error")
     if any(step.status == "fail" for step in steps):
         return steps + [Step(name, None, "skipped") for name in builds + mart_check_names()]
 
-    publish_marts(store, star_schema(raw))
+    publish_marts(store, raw, build_fact)
     published = store.snapshot()
     marts = {name: published.read(name) for name in MARTS}
     *sizes, mart_steps = run_concurrently(
@@ -62,9 +66,8 @@ def daily_run_warn_only(spark: SparkSession, data_dir: str, output: str | None =
 def _run_on_folder(
     spark: SparkSession, data_dir: str, output: str | None, value_severity: str
 ) -> DataFrame:
-    for table in RAW_TABLES:
-        verify_table(spark, data_dir, table)
-    steps = run_daily(RawTables.read(spark, data_dir), TableStore(spark, output), value_severity)
+    raw = RawTables.verified(spark, data_dir)
+    steps = run_daily(raw, TableStore(spark, output), value_severity)
     return small_frame(spark, steps, "step_name STRING, n BIGINT, status STRING")
 
 

@@ -56,11 +56,11 @@ def link_users(clicks: DataFrame, bookings: DataFrame) -> DataFrame:
 
 
 def fraud_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``score_history`` over a folder of input tables."""
+    """The fraud rule applied to the whole booking history, by event time."""
     return score_history(stg_bookings(spark, data_dir))
 
 
 def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``link_users`` over a folder of input tables, whatever the bookings' prices."""
+    """Groups of accounts that click for one another's bookings, whatever those cost."""
     clicks, bookings = (read_table(spark, data_dir, name) for name in ("ad_clicks", "bookings"))
     return link_users(clicks, bookings)

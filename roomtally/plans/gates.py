@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomtally.operators.union import union_tables
 from roomtally.plans.marts import FACT, HOTELS, PARTNERS, star_schema
 from roomtally.plans.staging import STAGED_ROWS, RawTables
 from roomtally.quality import (
@@ -88,6 +89,16 @@ def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _outcomes(mart_suite(star_schema(RawTables.read(spark, data_dir))))
 
 
+def repeated_mart_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys behind failing uniqueness checks of the marts, each with its number of rows."""
+    repeats = {
+        check.name: check.failing_rows().toDF("key", "n_records")
+        for check in mart_suite(star_schema(RawTables.read(spark, data_dir)))
+        if isinstance(check.rule, Unique)
+    }
+    return union_tables(repeats, source_column="check_name")
+
+
 def _check_name(table: str, rule: Rule) -> str:
     return f"{table}.{rule.column}.{_KINDS[type(rule)]}"
 

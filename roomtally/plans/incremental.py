@@ -18,10 +18,10 @@ from roomtally.functions.times import utc_day, utc_instant
 from roomtally.operators.dedupe import upsert
 from roomtally.operators.lookups import columns_as_dict
 from roomtally.operators.union import union_all
-from roomtally.plans.marts import FACT, FACT_DAY, ad_performance
+from roomtally.plans.marts import FACT, FACT_DAY, FactBuild, ad_performance, rebuild_fact
 from roomtally.plans.staging import RawTables
 from roomtally.session import checkpoint
-from roomtally.sources.store import TableStore
+from roomtally.sources.store import TableStore, Update
 
 FIRST_BUILD_AT = datetime(2024, 3, 1, 12, tzinfo=UTC)
 LATE_DATA_RUNS_AT = (datetime(2024, 2, 1, tzinfo=UTC), datetime(2024, 3, 1, tzinfo=UTC))
@@ -29,45 +29,45 @@ LATE_DATA_RUNS_AT = (datetime(2024, 2, 1, tzinfo=UTC), datetime(2024, 3, 1, tzin
 # What a run has seen of a raw table: its newest load time, and its rows with and without one.
 LoadMark = dict[str, Any]
 _NOTHING_SEEN: LoadMark = {"newest_us": None, "dated": 0, "undated": 0}
+_MARKS = "load_marks"
 
 
-def merge_recent_days(store: TableStore, raw: RawTables, include_midnight: bool = False) -> None:
-    """Merge in, on ``performance_key``, the days from the last stored one on.
+def merge_recent_days(update: Update, raw: RawTables, include_midnight: bool = False) -> list[str]:
+    """Merge in, on ``performance_key``, the days from the last stored one on; return those days.
 
     The first run builds the whole table. Later runs use the impressions after the midnight at which
     the last stored day began, or with ``include_midnight`` from that instant on. Older days do not
     get their late rows, and an empty table has no last day to go on from.
     """
-    with store.update() as update:
-        if FACT not in update:
-            update.replace(FACT, ad_performance(raw), by_day=FACT_DAY)
-        elif stored_days := update.days(FACT):
-            last_day = stored_days[-1]
-            shown_at, midnight = F.col("event_timestamp"), _midnight(last_day)
-            recent = shown_at >= midnight if include_midnight else shown_at > midnight
-            changes = checkpoint(_performance_of(raw, recent))
-            # The key includes the day, so only the last stored day can hold keys of the changes.
-            merged = upsert(update.read(FACT, [last_day]), changes, ["performance_key"])
-            update.replace_days(FACT, merged, FACT_DAY, [last_day])
-            update.notes.pop("load_marks", None)
-
-
-def merge_late_data(store: TableStore, raw: RawTables) -> list[str]:
+    update.notes.pop(_MARKS, None)
+    if FACT not in update:
+        return rebuild_fact(update, raw)
+    if not update.days(FACT):
+        return []
+    last_day = update.days(FACT)[-1]
+    shown_at, midnight = F.col("event_timestamp"), _midnight(last_day)
+    recent = shown_at >= midnight if include_midnight else shown_at > midnight
+    changes = checkpoint(_performance_of(raw, recent))
+    # The key includes the day, so only the last stored day can hold keys of the changes.
+    merged = upsert(update.read(FACT, [last_day]), changes, ["performance_key"])
+    return update.replace_days(FACT, merged, FACT_DAY, [last_day]).days(FACT)
+
+
+def merge_late_data(update: Update, raw: RawTables) -> list[str]:
     """Recompute every day that rows loaded since the last run bear on, and return those days.
 
     The raw tables must only grow. A run that finds nothing new writes nothing.
     """
-    with store.update() as update:
-        earlier = update.notes.get("load_marks")
-        arrivals, marks = _find_arrivals(raw, earlier or {})
-        update.notes["load_marks"] = marks
-        if earlier is None:
-            return update.replace(FACT, ad_performance(raw), by_day=FACT_DAY).days(FACT)
-        days = [] if marks == earlier else _affected_days(raw, arrivals, update.days(FACT))
-        if not days:
-            return []
-        rows = _performance_of(raw, _shown_on(days))
-        return update.replace_days(FACT, rows, FACT_DAY, days).days(FACT)
+    earlier = update.notes.get(_MARKS)
+    arrivals, marks = _find_arrivals(raw, earlier or {})
+    update.notes[_MARKS] = marks
+    if earlier is None:
+        return rebuild_fact(update, raw)
+    days = set() if marks == earlier else _affected_days(raw, arrivals, update.days(FACT))
+    if not days:
+        return []
+    rows = _performance_of(raw, _shown_on(days))
+    return update.replace_days(FACT, rows, FACT_DAY, days).days(FACT)
 
 
 def fct_ad_performance_incremental(
@@ -76,12 +76,11 @@ def fct_ad_performance_incremental(
     output: str | None = None,
     first_build_at: datetime = FIRST_BUILD_AT,
 ) -> DataFrame:
-    """The fact table after a first build as of ``first_build_at`` and one ``merge_recent_days``."""
-    store, raw = TableStore(spark, output), RawTables.read(spark, data_dir)
-    if FACT not in store.snapshot():
-        merge_recent_days(store, raw.as_of(first_build_at))
-    merge_recent_days(store, raw)
-    return store.read(FACT)
+    """Merge the recent days into the fact table at ``output`` and return it.
+
+    If there is no fact table yet, it is first built as it stood at ``first_build_at``.
+    """
+    return _catch_up(spark, data_dir, output, merge_recent_days, [first_build_at])
 
 
 def fct_late_data_merge(
@@ -90,12 +89,25 @@ def fct_late_data_merge(
     output: str | None = None,
     earlier_runs_at: Sequence[datetime] = LATE_DATA_RUNS_AT,
 ) -> DataFrame:
-    """The fact table after ``merge_late_data`` ran as of each earlier moment and once more now."""
+    """Correct every day of the fact table at ``output`` that late rows bear on, and return it.
+
+    If there is no fact table yet, the runs due at ``earlier_runs_at`` are first made up for.
+    """
+    return _catch_up(spark, data_dir, output, merge_late_data, earlier_runs_at)
+
+
+def _catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    merge: FactBuild,
+    earlier_runs_at: Sequence[datetime],
+) -> DataFrame:
     store, raw = TableStore(spark, output), RawTables.read(spark, data_dir)
-    if FACT not in store.snapshot():
-        for moment in sorted(earlier_runs_at):
-            merge_late_data(store, raw.as_of(moment))
-    merge_late_data(store, raw)
+    missed = [] if FACT in store.snapshot() else sorted(earlier_runs_at)
+    for tables in (*map(raw.as_of, missed), raw):
+        with store.update() as update:
+            merge(update, tables)
     return store.read(FACT)
 
 

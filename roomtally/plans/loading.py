@@ -7,7 +7,9 @@ Stored rows never change, so loading a delivery again changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from roomtally.operators.dedupe import first_per_key
 from roomtally.operators.joins import narrow_to_keys
+from roomtally.operators.union import union_tables
+from roomtally.plans.staging import RAW_TABLES
 from roomtally.session import checkpoint, run_concurrently
 from roomtally.sources.csv_lines import parse_csv_lines
 from roomtally.sources.inputs import read_table
@@ -75,39 +79,67 @@ def load(update: Update, delivery: Delivery, initial: DataFrame | None = None) -
     )
 
 
+def load_deliveries(store: TableStore, data_dir: str, tables: Collection[str] = RAW_TABLES) -> None:
+    """Load a folder's feeds into the raw ``tables``, keeping all of the loads or none.
+
+    A table that is not stored yet starts out as the folder's table of that name. Clicks are
+    screened against the impressions, so those are always loaded with them, and first.
+    """
+    read = partial(read_table, store.spark, data_dir)
+    with store.update() as update:
+
+        def add(delivery: Delivery) -> None:
+            load(update, delivery, None if delivery.table in update else read(delivery.table))
+
+        if "bookings" in tables:
+            add(screen_bookings(read("booking_feed")))
+        if "ad_impressions" in tables or "ad_clicks" in tables:
+            add(screen_impressions(read("ad_feed_lines")))
+        if "ad_clicks" in tables:
+            add(screen_clicks(read("ad_feed_lines"), update.read("ad_impressions")))
+
+
 def load_raw_bookings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the booking feed on top of the input's bookings; return the table at ``output``."""
-    store = TableStore(spark, output)
-    with store.update() as update:
-        delivery = screen_bookings(read_table(spark, data_dir, "booking_feed"))
-        load(update, delivery, initial=read_table(spark, data_dir, "bookings"))
-    return store.read("bookings")
+    return _load_one(spark, data_dir, output, "bookings")
 
 
 def load_raw_impressions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Load impression lines on top of the input's impressions; return the table at ``output``."""
-    store = TableStore(spark, output)
-    with store.update() as update:
-        _load_impressions(update, data_dir)
-    return store.read("ad_impressions")
+    return _load_one(spark, data_dir, output, "ad_impressions")
 
 
 def load_raw_clicks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load impression lines and then click lines, both or neither; return the clicks table."""
-    store = TableStore(spark, output)
-    with store.update() as update:
-        _load_impressions(update, data_dir)
-        lines = read_table(spark, data_dir, "ad_feed_lines")
-        delivery = screen_clicks(lines, update.read("ad_impressions"))
-        load(update, delivery, initial=read_table(spark, data_dir, "ad_clicks"))
-    return store.read("ad_clicks")
+    return _load_one(spark, data_dir, output, "ad_clicks")
+
+
+def load_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the loads: how many delivered rows each table would reject, for each reason."""
+    read = partial(read_table, spark, data_dir)
+    impressions = screen_impressions(read("ad_feed_lines"))
+    offered = impressions.rows.where("reject_reason IS NULL").select("impression_id")
+    known = read("ad_impressions").select("impression_id").union(offered).distinct()
+    deliveries = [
+        screen_bookings(read("booking_feed")),
+        impressions,
+        screen_clicks(read("ad_feed_lines"), known),
+    ]
+    reasons = union_tables(
+        {delivery.table: delivery.rows for delivery in deliveries},
+        include=["reject_reason"],
+        source_column="table_name",
+        where="reject_reason IS NOT NULL",
+    )
+    return reasons.groupBy("table_name", "reject_reason").agg(F.count("*").alias("n_rows"))
 
 
-def _load_impressions(update: Update, data_dir: str) -> None:
-    delivery = screen_impressions(read_table(update.spark, data_dir, "ad_feed_lines"))
-    load(update, delivery, initial=read_table(update.spark, data_dir, "ad_impressions"))
+def _load_one(spark: SparkSession, data_dir: str, output: str | None, table: str) -> DataFrame:
+    store = TableStore(spark, output)
+    load_deliveries(store, data_dir, [table])
+    return store.read(table)
 
 
 def _line_schema(table: str) -> StructType:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from roomtally.functions.keys import surrogate_key
 from roomtally.plans.attribution import ad_totals, credits_counted_once, credits_per_click
 from roomtally.plans.staging import RawTables, stg_ad_impressions, stg_bookings
 from roomtally.session import run_concurrently
-from roomtally.sources.store import TableStore
+from roomtally.sources.store import TableStore, Update
 
 FACT = "fct_ad_performance"
 HOTELS = "dim_hotels"
@@ -23,6 +23,9 @@ MARTS = (FACT, HOTELS, PARTNERS)
 FACT_DAY = "report_date"
 FACT_GRAIN = ("partner_id", "partner_name", "hotel_name", "country", "placement", FACT_DAY)
 
+# A way of bringing the stored fact table up to date. It returns the days that it wrote.
+FactBuild = Callable[[Update, RawTables], list[str]]
+
 
 def click_through_rate(clicks: str = "clicks", impressions: str = "impressions") -> Column:
     """Clicks per impression to four decimals; 0 without impressions."""
@@ -116,28 +119,37 @@ def partner_dimension(impressions: DataFrame) -> DataFrame:
     )
 
 
-def star_schema(raw: RawTables) -> dict[str, DataFrame]:
-    """All three marts by name."""
+def dimensions(raw: RawTables) -> dict[str, DataFrame]:
+    """Both dimensions by name."""
     return {
-        FACT: ad_performance(raw),
         HOTELS: hotel_dimension(raw.stg_bookings),
         PARTNERS: partner_dimension(raw.stg_ad_impressions),
     }
 
 
-def publish_marts(store: TableStore, marts: Mapping[str, DataFrame]) -> None:
-    """Write the marts side by side, and replace the earlier ones once all are complete."""
+def star_schema(raw: RawTables) -> dict[str, DataFrame]:
+    """All three marts by name."""
+    return {FACT: ad_performance(raw), **dimensions(raw)}
+
+
+def rebuild_fact(update: Update, raw: RawTables) -> list[str]:
+    """Replace the whole stored fact table, and return its days."""
+    return update.replace(FACT, ad_performance(raw), by_day=FACT_DAY).days(FACT)
+
+
+def publish_marts(store: TableStore, raw: RawTables, build_fact: FactBuild = rebuild_fact) -> None:
+    """Write the three marts side by side, and replace the earlier ones once all are complete."""
     with store.update() as update:
-        writes = [
-            partial(update.replace, name, rows, by_day=FACT_DAY if name == FACT else None)
-            for name, rows in marts.items()
-        ]
-        run_concurrently(store.spark, writes)
+        writes = [partial(update.replace, name, rows) for name, rows in dimensions(raw).items()]
+        run_concurrently(store.spark, [partial(build_fact, update, raw), *writes])
 
 
 def fct_ad_performance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the fact table in full, publish it at ``output`` and return it."""
-    return _publish_one(FACT, ad_performance(RawTables.read(spark, data_dir)), output)
+    store = TableStore(spark, output)
+    with store.update() as update:
+        rebuild_fact(update, RawTables.read(spark, data_dir))
+    return store.read(FACT)
 
 
 def dim_hotels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -151,11 +163,12 @@ def dim_partners(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def fct_ad_performance_counted_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``ad_performance_counted_once`` over a folder of input tables."""
+    """Daily ad performance in which no bid and no booking counts twice."""
     return ad_performance_counted_once(RawTables.read(spark, data_dir))
 
 
 def _publish_one(name: str, mart: DataFrame, output: str | None) -> DataFrame:
     store = TableStore(mart.sparkSession, output)
-    publish_marts(store, {name: mart})
+    with store.update() as update:
+        update.replace(name, mart)
     return store.read(name)

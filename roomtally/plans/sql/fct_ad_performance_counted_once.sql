@@ -6,7 +6,9 @@ WITH credited AS (
         PARTITION BY booking_id ORDER BY click_timestamp DESC, click_id DESC
     ) = 1
 ),
-sales AS (SELECT impression_id, count(*) AS n, sum(booking_revenue) AS usd FROM credited GROUP BY 1),
+sales AS (
+    SELECT impression_id, count(*) AS n, sum(booking_revenue) AS usd FROM credited GROUP BY 1
+),
 traffic AS (SELECT impression_id, count(*) AS n FROM ad_clicks GROUP BY 1),
 totals AS (
     SELECT partner_id, partner_name, hotel_name, country, placement,

@@ -1,4 +1,4 @@
--- The not-null and unique failures of the enclosing query's key_names (name) and keys (name, value).
+-- Not-null and unique failures of the enclosing query's key_names (name) and keys (name, value).
 WITH counts AS (SELECT name, value, count(*) AS n FROM keys GROUP BY ALL)
 SELECT name || '.not_null' AS check_name,
        coalesce(sum(n) FILTER (value IS NULL), 0)::BIGINT AS failures

@@ -6,15 +6,18 @@ all spaces becomes empty, not null.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, fields
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally.operators.joins import narrow_to_keys
-from roomtally.sources.inputs import read_table
+from roomtally.session import run_concurrently
+from roomtally.sources.inputs import read_table, verify_table
 from roomtally.sources.store import TableStore
 
 # The rows that staging keeps of each raw table.
@@ -77,35 +80,22 @@ def stage_clicks(clicks: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class RawTables:
-    """The three raw tables, with the staged view of each."""
+@dataclass(frozen=True, kw_only=True)
+class AdTables:
+    """The raw impressions and clicks, with the staged view of each."""
 
-    bookings: DataFrame
     ad_impressions: DataFrame
     ad_clicks: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> RawTables:
-        """The raw tables in a folder of input tables."""
-        return cls(*(read_table(spark, data_dir, name) for name in RAW_TABLES))
+    def of(cls, table_named: Callable[[str], DataFrame]) -> Self:
+        """The tables that a function gives for their names."""
+        return cls(**{table.name: table_named(table.name) for table in fields(cls)})
 
     @classmethod
-    def from_store(cls, store: TableStore) -> RawTables:
-        """The raw tables that the loaders last published."""
-        return cls(*map(store.snapshot().read, RAW_TABLES))
-
-    def by_name(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in RAW_TABLES}
-
-    def as_of(self, moment: datetime) -> RawTables:
-        """The tables as they stood just before ``moment``. Rows without a load time came later."""
-        earlier = F.col("loaded_at") < moment
-        return RawTables(*(table.where(earlier) for table in self.by_name().values()))
-
-    @cached_property
-    def stg_bookings(self) -> DataFrame:
-        return stage_bookings(self.bookings)
+    def read(cls, spark: SparkSession, data_dir: str) -> Self:
+        """The tables in a folder of input tables."""
+        return cls.of(partial(read_table, spark, data_dir))
 
     @cached_property
     def stg_ad_impressions(self) -> DataFrame:
@@ -117,11 +107,41 @@ class RawTables:
 
     @cached_property
     def impressions_for_clicks(self) -> DataFrame:
-        """The staged impressions to join with clicks; most that nobody clicked are left out."""
+        """The staged impressions to join with clicks; those that nobody clicked may be left out."""
         clicked = self.ad_clicks.select("impression_id")
         return stage_impressions(narrow_to_keys(self.ad_impressions, "impression_id", clicked))
 
 
+@dataclass(frozen=True, kw_only=True)
+class RawTables(AdTables):
+    """All three raw tables, with the staged view of each."""
+
+    bookings: DataFrame
+
+    @classmethod
+    def verified(cls, spark: SparkSession, location: str) -> Self:
+        """The raw tables that the loaders published at ``location``, or else its input tables.
+
+        Raises ``InputError`` at once if one is missing or lacks its declared schema.
+        """
+        published = TableStore(spark, location).snapshot()
+        if all(name in published for name in RAW_TABLES):
+            return cls.of(published.read)
+        run_concurrently(spark, [partial(verify_table, spark, location, n) for n in RAW_TABLES])
+        return cls.read(spark, location)
+
+    def by_name(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in RAW_TABLES}
+
+    def as_of(self, moment: datetime) -> Self:
+        """The tables as they stood just before ``moment``. Rows without a load time came later."""
+        return self.of(lambda name: getattr(self, name).where(F.col("loaded_at") < moment))
+
+    @cached_property
+    def stg_bookings(self) -> DataFrame:
+        return stage_bookings(self.bookings)
+
+
 def stg_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged bookings of a folder of input tables."""
     return stage_bookings(read_table(spark, data_dir, "bookings"))

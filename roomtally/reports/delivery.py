@@ -15,7 +15,7 @@ from roomtally.operators.spines import Calendar
 from roomtally.operators.union import union_all
 from roomtally.plans.attribution import ad_totals, credits_per_click
 from roomtally.plans.marts import click_through_rate
-from roomtally.plans.staging import RawTables, stage_impressions, stg_ad_impressions
+from roomtally.plans.staging import AdTables, stage_impressions, stg_ad_impressions
 from roomtally.sources.inputs import read_table
 
 KEY_PLACEMENTS = ("results_top", "property_page", "map_pin")
@@ -32,9 +32,9 @@ def partner_rolling_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Silent days between a partner's first and last day are listed too.
     """
-    raw = RawTables.read(spark, data_dir)
-    credits = credits_per_click(raw.stg_ad_clicks).where("clicks IS NOT NULL")
-    daily = ad_totals(raw, credits, ["partner_id", "report_date"])
+    ads = AdTables.read(spark, data_dir)
+    credits = credits_per_click(ads.stg_ad_clicks).where("clicks IS NOT NULL")
+    daily = ad_totals(ads, credits, ["partner_id", "report_date"])
 
     # A partner has one row per day by now, so the calendar bounds these windows.
     by_day = Window.partitionBy("partner_id").orderBy("report_date")

@@ -16,7 +16,7 @@ from roomtally.plans.marts import (
     performance_by,
     return_on_ad_spend,
 )
-from roomtally.plans.staging import RawTables
+from roomtally.plans.staging import AdTables, RawTables
 from roomtally.session import checkpoint
 
 
@@ -35,8 +35,8 @@ def partner_ctr_roas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def placement_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placements ranked by the distinct bookings that their clicks name; ties share a rank."""
-    raw = RawTables.read(spark, data_dir)
-    totals = ad_totals(raw, credits_per_click(raw.stg_ad_clicks), ["placement"])
+    ads = AdTables.read(spark, data_dir)
+    totals = ad_totals(ads, credits_per_click(ads.stg_ad_clicks), ["placement"])
     return with_rank(totals.drop("spend", "revenue"), "bookings", ["placement"])
 
 

@@ -1,16 +1,18 @@
-"""Reports on the streamed warehouse."""
+"""Reports on the streamed warehouse and on the log that feeds it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtally.functions.times import utc_day
 from roomtally.operators.ordered import with_position
 from roomtally.operators.union import union_all
 from roomtally.plans.staging import stg_bookings
 from roomtally.session import checkpoint
 from roomtally.sources.inputs import read_table
 from roomtally.sources.store import Snapshot
+from roomtally.streaming.events import decode_messages, invalid_messages
 from roomtally.streaming.warehouse import (
     BOOKINGS,
     COUNTRY_STATS,
@@ -87,3 +89,16 @@ def stream_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     """Where the bookings that the warehouse takes from the log disagree with the batch table."""
     streamed = logged_bookings(read_table(spark, data_dir, "booking_events"), ["total_price_usd"])
     return reconcile_prices(streamed, stg_bookings(spark, data_dir))
+
+
+def dead_letter_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many messages each field made invalid, so that producers know what to fix.
+
+    A message counts once for each of its bad fields, or as ``payload`` if it is no JSON object.
+    """
+    invalid = invalid_messages(decode_messages(read_table(spark, data_dir, "booking_events")))
+    cause = F.expr("explode(split(coalesce(bad_fields, 'payload'), ',')) AS cause")
+    causes = invalid.select(utc_day("received_at").alias("received_day"), cause, "message_id")
+    return causes.groupBy("received_day", "cause").agg(
+        F.expr("count(*) AS messages"), F.expr("min(message_id) AS example_message_id")
+    )

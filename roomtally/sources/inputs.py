@@ -18,6 +18,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(declared_schema(table)).parquet(_path(data_dir, table))
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether the folder has an input table of that name."""
+    return FileSystem(spark, data_dir).exists(_path(data_dir, table))
+
+
 def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table with whatever columns its files really have."""
     return spark.read.parquet(_path(data_dir, table))
@@ -42,9 +47,8 @@ def verify_table(spark: SparkSession, data_dir: str, table: str) -> None:
 
     Reading alone would not notice a missing column; it would come back as nulls.
     """
-    path = _path(data_dir, table)
-    if not FileSystem(spark, path).exists(path):
-        raise InputError(f"{table} is missing: nothing at {path}")
+    if not has_table(spark, data_dir, table):
+        raise InputError(f"{table} is missing: nothing at {_path(data_dir, table)}")
     found = dict(read_as_stored(spark, data_dir, table).dtypes)
     declared = {field.name: field.dataType.simpleString() for field in declared_schema(table)}
     problems = [

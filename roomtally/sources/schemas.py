@@ -10,7 +10,11 @@ from pyspark.sql.types import StructType
 ROOM_TYPES = ("Standard", "Deluxe", "Suite")
 PAYMENT_METHODS = ("credit_card", "paypal", "debit_card")
 
-PRIMARY_KEYS = {"bookings": "booking_id", "ad_impressions": "impression_id", "ad_clicks": "click_id"}
+PRIMARY_KEYS = {
+    "bookings": "booking_id",
+    "ad_impressions": "impression_id",
+    "ad_clicks": "click_id",
+}
 
 TABLES = {
     "bookings": """

@@ -153,6 +153,7 @@ class Update(Snapshot):
             expires_us=max(expiries, default=None),
             merges=merges + 1,
         )
+        self.compact(name)
 
     def _write(
         self,

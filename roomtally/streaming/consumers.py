@@ -26,20 +26,25 @@ from roomtally.streaming.sinks import append_available, await_all
 from roomtally.streaming.warehouse import BOOKINGS, WAREHOUSE
 
 SERVICES = (NOTIFICATIONS, FRAUD, ANALYTICS, WAREHOUSE)
-LIVE_INTERVAL = "1 second"
 
 
-def run_services(log: DataFrame, root: str, services: Sequence[Service] = SERVICES) -> None:
+def run_services(
+    log: DataFrame,
+    root: str,
+    services: Sequence[Service] = SERVICES,
+    dead_letter_topic: Topic | None = None,
+) -> None:
     """Catch all services up with a log, each on its own. One that fails holds up no other."""
-    await_all([service.start(log, root) for service in services])
+    configured = (replace(one, dead_letter_topic=dead_letter_topic) for one in services)
+    await_all([service.start(log, root) for service in configured])
 
 
 def start_live_services(
     log: DataFrame,
     root: str,
-    every: str = LIVE_INTERVAL,
-    dead_letter_topic: Topic | None = None,
+    every: str = "1 minute",
     services: Sequence[Service] = SERVICES,
+    dead_letter_topic: Topic | None = None,
 ) -> list[StreamingQuery]:
     """Start the services for good, with periods and scores that expire by the wall clock."""
     live = (replace(one, wall_clock=True, dead_letter_topic=dead_letter_topic) for one in services)
@@ -87,8 +92,8 @@ def stream_services_wall_clock(
 
     To keep them running on a broker, give ``start_live_services`` the stream of a ``Topic``.
     """
-    root = output or scratch_dir(spark)
-    queries = start_live_services(stream_table(spark, data_dir, "booking_events"), root)
+    root, log = output or scratch_dir(spark), stream_table(spark, data_dir, "booking_events")
+    queries = start_live_services(log, root, every="200 milliseconds")
     try:
         for query in queries:
             query.processAllAvailable()

@@ -21,12 +21,13 @@ EVENT_FIELDS = (
     "country_of_user",
 )
 PRICE = "total_price_usd"
+LISTED_VALUES = {"room_type": ROOM_TYPES, "payment_method": PAYMENT_METHODS}
 
 # The SQL condition that each field must meet.
-FIELD_RULES = {name: f"{name} IS NOT NULL" for name in EVENT_FIELDS} | {
-    "room_type": f"room_type IN {ROOM_TYPES}",
+FIELD_RULES = {
+    **{name: f"{name} IS NOT NULL" for name in EVENT_FIELDS},
+    **{name: f"{name} IN {values}" for name, values in LISTED_VALUES.items()},
     PRICE: f"{PRICE} >= 0",
-    "payment_method": f"payment_method IN {PAYMENT_METHODS}",
 }
 
 # SQL for the names of the fields that break their rule, in alphabetical order, joined by commas.
@@ -47,7 +48,6 @@ LOG_ORDER = ("received_at", "message_id")
 NOT_AN_OBJECT = "payload is not one JSON object"
 SCHEMA_FAILURE = "schema validation failed: "
 
-_SEAL = "roomtally_seal"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -86,27 +86,34 @@ def invalid_messages(decoded: DataFrame) -> DataFrame:
 
 
 def _with_json_object(messages: DataFrame) -> DataFrame:
-    """Add ``_object``, the event's fields as variants, if the payload is exactly one JSON object.
+    """Add ``_object``, the event's fields as parsed, if the payload is exactly one JSON object.
 
     Spark stops reading after the first JSON value and would overlook trailing text. So the payload
     is parsed inside a list that must go on with a seal and nothing else. The seal is the payload's
     own hash, which the payload cannot contain.
     """
-    fields = ", ".join(f"{name} VARIANT" for name in EVENT_FIELDS)
-    schema = f"{_SEAL} ARRAY<STRUCT<{fields}, {_SEAL} BIGINT>>, malformed STRING"
-    sealed = f"""concat('{{"{_SEAL}":[', payload, ',{{"{_SEAL}":', xxhash64(payload), '}}]}}')"""
-    parsed = messages.withColumn("_parsed", F.from_json(F.expr(sealed), schema, _STANDARD_JSON))
-    intact = f"""
-        _parsed.malformed IS NULL AND size(_parsed.{_SEAL}) = 2
-        AND get(_parsed.{_SEAL}, 1).{_SEAL} = xxhash64(payload)
+    fields = ", ".join(f"{name} {_parsed_type(name)}" for name in EVENT_FIELDS)
+    schema = f"items ARRAY<STRUCT<{fields}, seal STRING>>, malformed STRING"
+    sealed = F.expr("""concat('{"items":[', payload, ',{"seal":"', xxhash64(payload), '"}]}')""")
+    parsed = messages.withColumn("_parsed", F.from_json(sealed, schema, _STANDARD_JSON))
+    intact = """
+        _parsed.malformed IS NULL AND size(_parsed.items) = 2
+        AND get(_parsed.items, 1).seal = string(xxhash64(payload))
     """
-    found = f"IF({intact}, get(_parsed.{_SEAL}, 0), NULL) AS _object"
+    found = f"IF({intact}, get(_parsed.items, 0), NULL) AS _object"
     return parsed.selectExpr("*", found).drop("_parsed")
 
 
+def _parsed_type(name: str) -> str:
+    """Read as a string, any JSON value turns into text; only a variant remembers what it was."""
+    return "STRING" if name in LISTED_VALUES else "VARIANT"
+
+
 def _typed_field(name: str) -> str:
-    """SQL for a field's value if it has the right JSON type, else null."""
+    """SQL for a field's value, which breaks the field's rule if it has the wrong JSON type."""
     value = f"_object.{name}"
+    if name in LISTED_VALUES:
+        return f"{value} AS {name}"
     if name == PRICE:
         convertible = f"schema_of_variant({value}) IN ('STRING', 'BOOLEAN')"
         return f"IF({convertible}, NULL, try_cast({value} AS DOUBLE)) AS {name}"

@@ -78,7 +78,7 @@ def refresh_statistics(
     statistics: Iterable[str] = tuple(STATISTICS),
     bookings: DataFrame | None = None,
 ) -> None:
-    """Replace ``days`` of the statistics, from ``bookings`` or else from those days' stored ones."""
+    """Replace ``days`` of the statistics, from ``bookings`` or else from the stored ones."""
     if bookings is None:
         bookings = update.read(BOOKINGS, days)
     else:

@@ -1,27 +1,47 @@
-"""Helpers shared by the tests: table folders, the DuckDB connection and row comparison."""
+"""Helpers shared by the tests: sessions, small tables, DuckDB and row comparison."""
 
 from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from datetime import UTC, datetime
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from roomtally.operators.components import FINISHING_EDGES
+from roomtally.operators.joins import BROADCAST_KEYS
+from roomtally.operators.skew import HOT_GROUP_ROWS
 from roomtally.session import build_session
-from roomtally.sources.schemas import TABLES
+from roomtally.sources.schemas import TABLES, declared_schema
 
+Record = dict[str, Any]
 
-def local_session() -> SparkSession:
+# Under these settings a few rows take the paths that only very large tables otherwise take.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    HOT_GROUP_ROWS.setting: "5",
+    BROADCAST_KEYS.setting: "0",
+    FINISHING_EDGES.setting: "0",
+}
+
+NOON = datetime(2024, 1, 10, 12, tzinfo=UTC)
+
+
+def local_session(folder: Path) -> SparkSession:
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(folder),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # On a local disk, listing a few hundred folders directly beats starting a job for it.
@@ -30,42 +50,62 @@ def local_session() -> SparkSession:
     return build_session("local[*]", settings)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session of its own with these settings changed."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 def sample_dir(name: str) -> str:
     """One of the folders of sample tables."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view for each input table in the folder."""
-    connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
-    return connection
+def at(**offset: float) -> datetime:
+    """The instant that long after ``NOON``."""
+    return NOON + timedelta(**offset)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, Any]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def frame(spark: SparkSession, ddl: str, *rows: Sequence[Any]) -> DataFrame:
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def table_frame(spark: SparkSession, table: str, records: Iterable[Record]) -> DataFrame:
+    """Records as a frame with an input table's columns, all of them nullable."""
+    return spark.createDataFrame(_as_table(table, records), declared_schema(table).toNullable())
+
+
+def deliver(data_dir: Path, table: str, records: Iterable[Record]) -> None:
+    """Add one file with these records to an input table."""
+    folder = data_dir / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    draft = folder / f".{uuid.uuid4().hex}"
+    pq.write_table(_as_table(table, records), draft)
+    draft.rename(folder / f"{uuid.uuid4().hex}.parquet")
+
+
+def stored_records(data_dir: str, table: str) -> list[Record]:
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """What DuckDB gives for a statement over the folder's input tables."""
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            path = Path(data_dir) / f"{name}.parquet"
+            if path.exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows as tuples in a fixed order, with instants in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = [[_in_utc(value) for value in column.to_pylist()] for column in table.columns]
+    columns = [list(map(_in_utc, column.to_pylist())) for column in _as_arrow(result).columns]
     return _in_order(zip(*columns))
 
 
@@ -77,13 +117,21 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence[Any]])
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows that DuckDB gives for the statement."""
-    actual, expected = result.toArrow(), connect(data_dir).sql(sql).to_arrow_table()
+    actual, expected = _as_arrow(result), run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_rows(actual, rows_of(expected))
 
 
+def _as_table(table: str, records: Iterable[Record]) -> pa.Table:
+    return pa.Table.from_pylist(list(records), to_arrow_schema(declared_schema(table).toNullable()))
+
+
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, _type_name(field.type)) for field in table.schema]
 
