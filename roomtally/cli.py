@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -15,8 +16,8 @@ from roomtally.plans.marts import rebuild_fact
 from roomtally.plans.staging import RAW_TABLES, RawTables
 from roomtally.plans.views import register_views
 from roomtally.session import build_session
-from roomtally.sources.inputs import InputError, stream_table
-from roomtally.sources.messages import Topic, stream_message_files
+from roomtally.sources.inputs import InputError
+from roomtally.sources.messages import Topic, stream_log, stream_message_files
 from roomtally.sources.store import TableStore
 from roomtally.streaming.consumers import SERVICES, ledgers, run_services, start_live_services
 from roomtally.streaming.sinks import await_all
@@ -28,6 +29,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 after a failed check and 2 after unusable input."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("roomtally").setLevel(logging.INFO)
     try:
         return options.command(options) or 0
     except InputError as error:
@@ -64,7 +67,7 @@ def services(options: Namespace) -> None:
     elif options.messages:
         log = stream_message_files(spark, options.messages)
     else:
-        log = stream_table(spark, options.input, "booking_events")
+        log = stream_log(spark, options.input, options.files_per_batch)
     if options.every:
         live = start_live_services(log, options.output, options.every, chosen, dead_letter_topic)
         await_all(live)
@@ -140,6 +143,7 @@ def _parser() -> ArgumentParser:
     source.add_argument("--messages", help="folder of text files with one message per line")
     source.add_argument("--servers", help="addresses of a message broker")
     command.add_argument("--topic", default="booking-events", help="topic to read on the broker")
+    command.add_argument("--files-per-batch", type=int, help="for input files in log order")
     command.add_argument("--output", required=True, help="root of the services' tables")
     command.add_argument("--only", nargs="+", choices=[service.name for service in SERVICES])
     command.add_argument("--every", help="keep running by the wall clock, such as '1 minute'")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roomtally.session import Limit, shuffle_partitions
 
 # No group with fewer rows than this is worth splitting.
-HOT_GROUP_ROWS = Limit("spark.roomtally.hotGroupRows", 250_000)
+HOT_GROUP_ROWS = Limit("spark.roomtally.hotGroupRows", 50_000)
 
 # How many of its rows the size estimate sees of a group that is just hot.
 _SAMPLED_ROWS_AT_LIMIT = 100

@@ -18,7 +18,7 @@ from roomtally.functions.times import utc_day, utc_instant
 from roomtally.operators.dedupe import upsert
 from roomtally.operators.lookups import columns_as_dict
 from roomtally.operators.union import union_all
-from roomtally.plans.marts import FACT, FACT_DAY, FactBuild, ad_performance, rebuild_fact
+from roomtally.plans.marts import FACT, FACT_LAYOUT, FactBuild, ad_performance, rebuild_fact
 from roomtally.plans.staging import RawTables
 from roomtally.session import checkpoint
 from roomtally.sources.store import TableStore, Update
@@ -50,7 +50,7 @@ def merge_recent_days(update: Update, raw: RawTables, include_midnight: bool = F
     changes = checkpoint(_performance_of(raw, recent))
     # The key includes the day, so only the last stored day can hold keys of the changes.
     merged = upsert(update.read(FACT, [last_day]), changes, ["performance_key"])
-    return update.replace_days(FACT, merged, FACT_DAY, [last_day]).days(FACT)
+    return update.replace_days(FACT, merged, FACT_LAYOUT, [last_day]).days(FACT)
 
 
 def merge_late_data(update: Update, raw: RawTables) -> list[str]:
@@ -67,7 +67,7 @@ def merge_late_data(update: Update, raw: RawTables) -> list[str]:
     if not days:
         return []
     rows = _performance_of(raw, _shown_on(days))
-    return update.replace_days(FACT, rows, FACT_DAY, days).days(FACT)
+    return update.replace_days(FACT, rows, FACT_LAYOUT, days).days(FACT)
 
 
 def fct_ad_performance_incremental(

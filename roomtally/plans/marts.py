@@ -13,7 +13,7 @@ from roomtally.functions.keys import surrogate_key
 from roomtally.plans.attribution import ad_totals, credits_counted_once, credits_per_click
 from roomtally.plans.staging import RawTables, stg_ad_impressions, stg_bookings
 from roomtally.session import run_concurrently
-from roomtally.sources.store import TableStore, Update
+from roomtally.sources.store import ByDay, TableStore, Update
 
 FACT = "fct_ad_performance"
 HOTELS = "dim_hotels"
@@ -21,6 +21,7 @@ PARTNERS = "dim_partners"
 MARTS = (FACT, HOTELS, PARTNERS)
 
 FACT_DAY = "report_date"
+FACT_LAYOUT = ByDay(FACT_DAY)
 FACT_GRAIN = ("partner_id", "partner_name", "hotel_name", "country", "placement", FACT_DAY)
 
 # A way of bringing the stored fact table up to date. It returns the days that it wrote.
@@ -134,7 +135,7 @@ def star_schema(raw: RawTables) -> dict[str, DataFrame]:
 
 def rebuild_fact(update: Update, raw: RawTables) -> list[str]:
     """Replace the whole stored fact table, and return its days."""
-    return update.replace(FACT, ad_performance(raw), by_day=FACT_DAY).days(FACT)
+    return update.replace(FACT, ad_performance(raw), FACT_LAYOUT).days(FACT)
 
 
 def publish_marts(store: TableStore, raw: RawTables, build_fact: FactBuild = rebuild_fact) -> None:

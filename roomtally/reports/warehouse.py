@@ -10,7 +10,7 @@ from roomtally.operators.ordered import with_position
 from roomtally.operators.union import union_all
 from roomtally.plans.staging import stg_bookings
 from roomtally.session import checkpoint
-from roomtally.sources.inputs import read_table
+from roomtally.sources.messages import read_log
 from roomtally.sources.store import Snapshot
 from roomtally.streaming.events import decode_messages, invalid_messages
 from roomtally.streaming.warehouse import (
@@ -87,7 +87,7 @@ def warehouse_report(spark: SparkSession, data_dir: str, output: str | None = No
 
 def stream_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the bookings that the warehouse takes from the log disagree with the batch table."""
-    streamed = logged_bookings(read_table(spark, data_dir, "booking_events"), ["total_price_usd"])
+    streamed = logged_bookings(read_log(spark, data_dir), ["total_price_usd"])
     return reconcile_prices(streamed, stg_bookings(spark, data_dir))
 
 
@@ -96,7 +96,7 @@ def dead_letter_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A message counts once for each of its bad fields, or as ``payload`` if it is no JSON object.
     """
-    invalid = invalid_messages(decode_messages(read_table(spark, data_dir, "booking_events")))
+    invalid = invalid_messages(decode_messages(read_log(spark, data_dir)))
     cause = F.expr("explode(split(coalesce(bad_fields, 'payload'), ',')) AS cause")
     causes = invalid.select(utc_day("received_at").alias("received_day"), cause, "message_id")
     return causes.groupBy("received_day", "cause").agg(

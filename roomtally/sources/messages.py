@@ -1,4 +1,4 @@
-"""Live sources of booking messages, each in the shape of the ``booking_events`` table.
+"""Sources of booking messages, each in the shape of the ``booking_events`` table.
 
 The broker functions need Spark's ``spark-sql-kafka-0-10`` connector on the class path.
 """
@@ -11,11 +11,28 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtally.session import shuffle_partitions
+from roomtally.sources.inputs import read_table, stream_table
 
 # A message id packs the offset and the partition, so a topic may have up to this many partitions.
 MAX_TOPIC_PARTITIONS = 65_536
 
 
+def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A folder's ``booking_events``, ready to be decoded."""
+    log = read_table(spark, data_dir, "booking_events")
+    return _on_all_cores(log, stored=log)
+
+
+def stream_log(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """A folder's ``booking_events`` as a stream, ready to be decoded.
+
+    A batch takes all new files, whose order then does not matter. Limit it to ``files_per_batch``
+    only if the files were written in log order.
+    """
+    log = stream_table(spark, data_dir, "booking_events", files_per_batch)
+    return _on_all_cores(log, stored=read_table(spark, data_dir, "booking_events"))
+
+
 @dataclass(frozen=True)
 class Topic:
     """A topic on a message broker. ``options`` go to the connector as they are."""
@@ -62,3 +79,9 @@ def stream_message_files(spark: SparkSession, folder: str) -> DataFrame:
         "_metadata.file_modification_time AS received_at",
         "value AS payload",
     )
+
+
+def _on_all_cores(log: DataFrame, stored: DataFrame) -> DataFrame:
+    """Share out a log so small that its few row groups would leave cores idle while decoding."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return log.repartition(cores, "message_id") if stored.rdd.getNumPartitions() <= cores else log

@@ -15,6 +15,7 @@ time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator
@@ -24,11 +25,10 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomtally.functions.text import quoted
-from roomtally.session import Limit, scratch_dir, shuffle_partitions
+from roomtally.session import Limit, scratch_dir
 from roomtally.sources.filesystem import FileSystem
 
 # So many appends to a table, or to one day of it, are merged into one folder.
@@ -39,6 +39,25 @@ _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 Day = date | str
 
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class ByDay:
+    """The date column that a table is stored by, so that single days can be read and replaced.
+
+    Adaptive execution shares a busy day among many tasks. A summary that has few rows on any day
+    would get just one task for all its files, so it may name a number of ``writers`` instead.
+    """
+
+    column: str
+    writers: int | None = None
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        if self.writers:
+            return rows.repartition(self.writers, self.column)
+        return rows.hint("rebalance", self.column)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -52,16 +71,21 @@ class Folder:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's schema in Spark's JSON form, the date column it is stored by, and its folders."""
+    """A table's schema in Spark's JSON form, its layout and the folders that hold its rows."""
 
     schema: dict[str, Any]
-    by_day: str | None
+    by_day: ByDay | None
     folders: list[Folder]
 
-    @property
-    def layout(self) -> tuple:
-        """What all writes to one table must agree on."""
-        return {column["name"]: column["type"] for column in self.schema["fields"]}, self.by_day
+    @classmethod
+    def from_listing(cls, entry: dict[str, Any]) -> Table:
+        by_day = entry["by_day"] and ByDay(**entry["by_day"])
+        return cls(entry["schema"], by_day, [Folder(**folder) for folder in entry["folders"]])
+
+    def accepts(self, other: Table) -> bool:
+        """Whether the other's folders can be read as part of this table."""
+        own, others = ({f["name"]: f["type"] for f in t.schema["fields"]} for t in (self, other))
+        return own == others and bool(self.by_day) == bool(other.by_day)
 
     def only(self, wanted: Callable[[Folder], bool]) -> Table:
         """The part of the table that lies in the wanted folders."""
@@ -109,20 +133,19 @@ class Update(Snapshot):
     """A snapshot that is being changed. It reads its own writes; nobody else sees them yet.
 
     Each write returns a snapshot of just the rows that it added. Different tables may be written
-    from different threads. ``by_day`` names a date column by which a table is stored, so that
-    single days can be read and replaced.
+    from different threads.
     """
 
-    def append(self, name: str, rows: DataFrame, by_day: str | None = None) -> Snapshot:
+    def append(self, name: str, rows: DataFrame, by_day: ByDay | None = None) -> Snapshot:
         """Add rows to a table, creating it if it is missing."""
         return self._write(name, rows, by_day, keep=lambda folder: True)
 
-    def replace(self, name: str, rows: DataFrame, by_day: str | None = None) -> Snapshot:
+    def replace(self, name: str, rows: DataFrame, by_day: ByDay | None = None) -> Snapshot:
         """Make ``rows`` the whole table."""
         return self._write(name, rows, by_day, keep=lambda folder: False)
 
     def replace_days(
-        self, name: str, rows: DataFrame, by_day: str, days: Collection[Day]
+        self, name: str, rows: DataFrame, by_day: ByDay, days: Collection[Day]
     ) -> Snapshot:
         """Take ``days`` out of a table and add ``rows``. Other days' files are not touched."""
         replaced = set(map(str, days))
@@ -159,14 +182,14 @@ class Update(Snapshot):
         self,
         name: str,
         rows: DataFrame,
-        by_day: str | None,
+        by_day: ByDay | None,
         keep: Callable[[Folder], bool],
         expires_us: int | None = None,
         merges: int = 0,
     ) -> Snapshot:
         schema = rows.schema.toNullable().jsonValue()
         kept = self.tables[name].only(keep).folders if name in self else []
-        if kept and Table(schema, by_day, []).layout != self.tables[name].layout:
+        if kept and not self.tables[name].accepts(Table(schema, by_day, [])):
             raise ValueError(f"{rows.schema.simpleString()} does not fit the stored table {name}")
 
         write = f"write=v{self.version}-{uuid.uuid4().hex[:12]}"
@@ -190,10 +213,7 @@ class TableStore:
         if newest is None:
             return Snapshot(self.spark, self.location)
         listing = json.loads(self._files.read_text(newest))
-        tables = {
-            name: Table(**table | {"folders": [Folder(**folder) for folder in table["folders"]]})
-            for name, table in listing["tables"].items()
-        }
+        tables = {name: Table.from_listing(entry) for name, entry in listing["tables"].items()}
         return Snapshot(self.spark, self.location, listing["version"], tables, listing["notes"])
 
     def read(self, name: str, days: Collection[Day] | None = None) -> DataFrame:
@@ -211,6 +231,7 @@ class TableStore:
             tables = {name: asdict(table) for name, table in update.tables.items()}
             listing = json.dumps({"version": version, "tables": tables, "notes": update.notes})
             self._files.create_text(f"{self.location}/_published/{version:010d}.json", listing)
+            logger.info("published version %d at %s", version, self.location)
 
     def unused_folders(self) -> list[str]:
         """The writes that no table uses any more: replaced, expired or left by a failed job."""
@@ -225,19 +246,12 @@ class TableStore:
         return unused
 
 
-def _write_parquet(rows: DataFrame, path: str, by_day: str | None) -> dict[str, str | None]:
+def _write_parquet(rows: DataFrame, path: str, by_day: ByDay | None) -> dict[str, str | None]:
     """Write a new folder, and return the day of each part of it by that part's relative path."""
     if by_day is None:
         rows.write.parquet(path)
         return {"": None}
-    _spread_by_day(rows, by_day).write.partitionBy(by_day).parquet(path)
-    parts = FileSystem(rows.sparkSession, path).list_names(path, f"{by_day}=*")
+    by_day.arrange(rows).write.partitionBy(by_day.column).parquet(path)
+    parts = FileSystem(rows.sparkSession, path).list_names(path, f"{by_day.column}=*")
     days = {f"/{part}": part.partition("=")[2] for part in parts}
     return {part: None if day == _NULL_DAY else day for part, day in days.items()}
-
-
-def _spread_by_day(rows: DataFrame, day: str) -> DataFrame:
-    """Even ranges of days: a quiet day becomes one file and a busy day is shared by many tasks."""
-    # A sum of doubles may come out differently when a lost task is redone; its row must not move.
-    exact = [quoted(name) for name, kind in rows.dtypes if kind not in ("float", "double")]
-    return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), day, F.xxhash64(*exact))

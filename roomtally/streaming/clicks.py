@@ -20,7 +20,7 @@ from roomtally.operators.lookups import column_values
 from roomtally.operators.union import union_all
 from roomtally.plans.staging import stage_clicks, stage_impressions
 from roomtally.sources.inputs import stream_table
-from roomtally.sources.store import TableStore, Update
+from roomtally.sources.store import ByDay, TableStore, Update
 from roomtally.streaming.sinks import start_updating
 
 MATCHES = "matched_clicks"
@@ -75,7 +75,7 @@ def stream_click_attribution(
 def _match_batch(arrivals: DataFrame, update: Update) -> None:
     before = replace(update, tables=dict(update.tables))
     dated = arrivals.withColumn("day", utc_day("event_timestamp"))
-    new = update.append(SEEN, dated, by_day="day").read(SEEN)
+    new = update.append(SEEN, dated, ByDay("day")).read(SEEN)
     impressions, clicks = _impressions(new), _clicks(new)
     pairs = [(impressions, clicks)]
     if SEEN in before:

@@ -14,8 +14,7 @@ from roomtally.operators.reshape import pivot_columns
 from roomtally.operators.union import union_all
 from roomtally.plans.fraud import FraudRule
 from roomtally.session import scratch_dir, small_frame
-from roomtally.sources.inputs import stream_table
-from roomtally.sources.messages import Topic
+from roomtally.sources.messages import Topic, stream_log
 from roomtally.streaming.analytics import ANALYTICS
 from roomtally.streaming.dead_letters import DEAD_LETTERS, dead_letters, open_envelopes
 from roomtally.streaming.events import EVENT_COLUMNS, decode_messages, valid_events
@@ -81,7 +80,7 @@ def daily_outcomes(log: DataFrame, root: str) -> DataFrame:
 def stream_all_services(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Catch all four services up with the log and account for every message."""
     root = output or scratch_dir(spark)
-    run_services(stream_table(spark, data_dir, "booking_events"), root)
+    run_services(stream_log(spark, data_dir), root)
     return ledgers(spark, root)
 
 
@@ -92,7 +91,7 @@ def stream_services_wall_clock(
 
     To keep them running on a broker, give ``start_live_services`` the stream of a ``Topic``.
     """
-    root, log = output or scratch_dir(spark), stream_table(spark, data_dir, "booking_events")
+    root, log = output or scratch_dir(spark), stream_log(spark, data_dir)
     queries = start_live_services(log, root, every="200 milliseconds")
     try:
         for query in queries:
@@ -105,7 +104,7 @@ def stream_services_wall_clock(
 
 def stream_valid_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the log's new valid messages, decoded, to a table and return that table."""
-    events = valid_events(decode_messages(stream_table(spark, data_dir, "booking_events")))
+    events = valid_events(decode_messages(stream_log(spark, data_dir)))
     return append_available(events.selectExpr("message_id", "received_at", *EVENT_COLUMNS), output)
 
 
@@ -114,7 +113,7 @@ def stream_dead_letters(spark: SparkSession, data_dir: str, output: str | None =
 
     The services share the event schema, so one pass over the log serves for all of them.
     """
-    log = stream_table(spark, data_dir, "booking_events")
+    log = stream_log(spark, data_dir)
     decoded = decode_messages(log.withColumn("handled_at", F.current_timestamp()))
     letters = dead_letters(decoded, [service.name for service in SERVICES])
     return open_envelopes(append_available(letters, output))

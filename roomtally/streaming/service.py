@@ -7,6 +7,7 @@ and an agency's user can make up much of the log.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -16,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roomtally.session import run_concurrently, scratch_dir
-from roomtally.sources.inputs import stream_table
-from roomtally.sources.messages import Topic
+from roomtally.sources.messages import Topic, stream_log
 from roomtally.sources.store import Snapshot, TableStore, Update
 from roomtally.streaming.dead_letters import DEAD_LETTERS, dead_letters
 from roomtally.streaming.events import EVENT_COLUMNS, decode_messages, valid_events
 from roomtally.streaming.sinks import start_updating
 
+logger = logging.getLogger(__name__)
+
 
 class Ledger(NamedTuple):
     """What became of all the messages that a service has read."""
@@ -80,7 +82,7 @@ class Service:
     def catch_up(self, spark: SparkSession, data_dir: str, root: str | None = None) -> Snapshot:
         """Handle all new messages of a folder's ``booking_events`` and return the tables."""
         root = root or scratch_dir(spark)
-        self.start(stream_table(spark, data_dir, "booking_events"), root).awaitTermination()
+        self.start(stream_log(spark, data_dir), root).awaitTermination()
         return self.tables(spark, root)
 
     def tables(self, spark: SparkSession, root: str) -> Snapshot:
@@ -106,6 +108,7 @@ class Service:
 
         added = Ledger(total, invalid, processed, batch.size - processed)
         update.notes["ledger"] = [sum(counts) for counts in zip(ledger_of(update), added)]
+        logger.info("%s handled a batch: %s", self.name, added)
 
     def _decode(self, messages: DataFrame, tables: Snapshot) -> DataFrame:
         clock = "handled_at" if self.wall_clock else "received_at"

@@ -18,8 +18,8 @@ from roomtally.functions.times import parse_instant, utc_day
 from roomtally.operators.dedupe import first_per_key
 from roomtally.operators.joins import unmatched
 from roomtally.session import checkpoint, run_concurrently
-from roomtally.sources.inputs import read_table
-from roomtally.sources.store import Day, TableStore, Update
+from roomtally.sources.messages import read_log
+from roomtally.sources.store import ByDay, Day, TableStore, Update
 from roomtally.streaming.events import EVENT_COLUMNS, LOG_ORDER, decode_messages, valid_events
 from roomtally.streaming.service import Batch, Service
 
@@ -28,6 +28,7 @@ HOTEL_STATS = "daily_hotel_stats"
 PAYMENT_STATS = "payment_method_stats"
 COUNTRY_STATS = "country_stats"
 STAT_DATE = "stat_date"
+STATS_LAYOUT = ByDay(STAT_DATE, writers=16)
 
 FIRST_LOAD_AT = datetime(2024, 3, 1, 12, tzinfo=UTC)
 DAY_TO_REFRESH = date(2024, 3, 1)
@@ -84,7 +85,7 @@ def refresh_statistics(
     else:
         bookings = bookings.where(F.col(STAT_DATE).cast("string").isin(*map(str, days)))
     writes = [
-        partial(update.replace_days, name, STATISTICS[name](bookings), STAT_DATE, days)
+        partial(update.replace_days, name, STATISTICS[name](bookings), STATS_LAYOUT, days)
         for name in statistics
     ]
     run_concurrently(update.spark, writes)
@@ -99,7 +100,7 @@ def warehouse_service(statistics: Collection[str] = tuple(STATISTICS)) -> Servic
         if BOOKINGS in update:
             stored_ids = update.read(BOOKINGS).select("booking_id")
             rows = batch.cached(unmatched(rows, "booking_id", stored_ids, batch.size))
-        touched_days = update.append(BOOKINGS, rows, by_day=STAT_DATE).days(BOOKINGS)
+        touched_days = update.append(BOOKINGS, rows, ByDay(STAT_DATE)).days(BOOKINGS)
         if kept := [name for name in STATISTICS if name in statistics or name in update]:
             # A table that earlier runs did not keep has to start with all days.
             complete = all(name in update for name in kept)
@@ -152,13 +153,13 @@ def warehouse_refresh_day(
 
     If there are no statistics yet, all days are first stored as they stood at ``first_load_at``.
     """
-    store, log = TableStore(spark, output), read_table(spark, data_dir, "booking_events")
+    store, log = TableStore(spark, output), read_log(spark, data_dir)
     dated = logged_bookings(log, ["hotel_name", "total_price_usd"]).dropna(subset=STAT_DATE)
     bookings = checkpoint(dated.select(STAT_DATE, "received_at", "hotel_name", "total_price_usd"))
     if HOTEL_STATS not in store.snapshot():
         with store.update() as update:
             received = bookings.where(F.col("received_at") < first_load_at)
-            update.replace(HOTEL_STATS, daily_hotel_stats(received), by_day=STAT_DATE)
+            update.replace(HOTEL_STATS, daily_hotel_stats(received), STATS_LAYOUT)
     with store.update() as update:
         refresh_statistics(update, [day], [HOTEL_STATS], bookings)
     return store.read(HOTEL_STATS)

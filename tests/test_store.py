@@ -8,10 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from roomtally.sources.store import FOLDERS_PER_MERGE, TableStore
+from roomtally.sources.store import FOLDERS_PER_MERGE, ByDay, TableStore
 from tests.support import assert_rows, frame, session_with
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
+BY_DAY = ByDay("day")
 
 
 @pytest.fixture
@@ -65,10 +66,10 @@ def test_of_two_writers_the_later_fails(store):
 def test_replacing_days_leaves_the_files_of_other_days_alone(store):
     with store.update() as update:
         rows = days(store, (MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3), (None, 4))
-        update.append("sales", rows, by_day="day")
+        update.append("sales", rows, BY_DAY)
     monday_files = store.read("sales", [MONDAY]).inputFiles()
     with store.update() as update:
-        update.replace_days("sales", days(store, (TUESDAY, 5)), "day", [TUESDAY, WEDNESDAY])
+        update.replace_days("sales", days(store, (TUESDAY, 5)), BY_DAY, [TUESDAY, WEDNESDAY])
 
     assert_rows(store.read("sales"), [(MONDAY, 1), (TUESDAY, 5), (None, 4)])
     assert_rows(store.read("sales", [WEDNESDAY]), [])
@@ -77,23 +78,34 @@ def test_replacing_days_leaves_the_files_of_other_days_alone(store):
 
 
 def test_a_busy_day_is_written_by_many_tasks_and_a_quiet_one_by_one(store):
-    rows = store.spark.range(9000).selectExpr("DATE'2024-01-01' + int(id > 0) AS day", "id")
+    store.spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1000")
+    numbers = store.spark.range(9000, numPartitions=8)
+    rows = numbers.selectExpr("DATE'2024-01-01' + int(id > 0) AS day", "id")
     with store.update() as update:
-        update.append("sales", rows, by_day="day")
+        update.append("sales", rows, BY_DAY)
     assert len(store.read("sales", [MONDAY]).inputFiles()) == 1
     assert len(store.read("sales", [TUESDAY]).inputFiles()) == 8
 
 
+@pytest.mark.parametrize("by_day", [BY_DAY, ByDay("day", writers=4)])
+def test_small_days_are_one_file_each_however_many_shuffle_partitions_there_are(store, by_day):
+    store.spark.conf.set("spark.sql.shuffle.partitions", "2000")
+    rows = store.spark.range(900).selectExpr("DATE'2024-01-01' + int(id % 3) AS day", "id")
+    with store.update() as update:
+        update.append("sales", rows, by_day)
+    assert len(store.read("sales").inputFiles()) == 3
+
+
 def test_rows_that_do_not_fit_the_stored_table_are_refused(store):
     with store.update() as update:
         update.append("sales", days(store, (MONDAY, 1)))
         with pytest.raises(ValueError, match="does not fit"):
             update.append("sales", days(store).selectExpr("day", "string(n)"))
         with pytest.raises(ValueError, match="does not fit"):
-            update.append("sales", days(store), by_day="day")
+            update.append("sales", days(store), BY_DAY)
 
 
-@pytest.mark.parametrize("by_day", [None, "day"])
+@pytest.mark.parametrize("by_day", [None, BY_DAY])
 def test_compaction_keeps_all_rows_in_few_folders(store, by_day):
     with store.update() as update:
         for number in range(10):
