@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
+from functools import partial
+from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from roomtally.jobs import all_jobs, keeps_tables, summary
+from roomtally.functions.times import as_instant
+from roomtally.jobs import all_jobs, keeps_tables, settings_of, summary
 from roomtally.plans.daily import run_daily
 from roomtally.plans.incremental import merge_late_data, merge_recent_days
 from roomtally.plans.loading import load_deliveries
@@ -33,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("roomtally").setLevel(logging.INFO)
     try:
         return options.command(options) or 0
-    except InputError as error:
+    except (InputError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 
@@ -80,15 +85,19 @@ def jobs(options: Namespace) -> None:
     """List the jobs, reports and audits."""
     for name, job in all_jobs().items():
         print(f"{name:33}{summary(job)}")
+        if settings_of(job):
+            print(f"{'':33}settings: {', '.join(settings_of(job))}")
 
 
 def run(options: Namespace) -> None:
     """Run one job, report or audit."""
-    spark, job = build_session(), all_jobs()[options.job]
+    job = all_jobs()[options.job]
+    settings = dict(_setting(text, settings_of(job)) for text in options.set)
+    configured = partial(job, build_session(), options.input, **settings)
     if keeps_tables(job):
-        job(spark, options.input, options.output).show(options.rows, truncate=False)
+        configured(output=options.output).show(options.rows, truncate=False)
     else:
-        _deliver(job(spark, options.input), options)
+        _deliver(configured(), options)
 
 
 def sql(options: Namespace) -> None:
@@ -104,6 +113,25 @@ def unused(options: Namespace) -> None:
         print(folder)
 
 
+def _setting(text: str, defaults: Mapping[str, Any]) -> tuple[str, Any]:
+    name, _, value = text.partition("=")
+    if name not in defaults:
+        raise InputError(f"this job has no setting {name}, only {list(defaults)}")
+    try:
+        return name, _parse_like(defaults[name], value)
+    except ValueError as error:
+        raise InputError(f"cannot set {name}: {error}") from error
+
+
+def _parse_like(example: Any, text: str) -> Any:
+    """Lists are separated by commas, and times are ISO 8601, in UTC unless they name a zone."""
+    if isinstance(example, tuple):
+        return tuple(_parse_like(example[0], part) for part in text.split(",") if part)
+    if isinstance(example, datetime):
+        return as_instant(datetime.fromisoformat(text))
+    return date.fromisoformat(text) if isinstance(example, date) else type(example)(text)
+
+
 def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -154,6 +182,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name from the job list")
     command.add_argument("--input", required=True, help="folder of input tables")
     command.add_argument("--output", help="location of the job's tables, or a new result folder")
+    command.add_argument("--set", action="append", default=[], metavar="SETTING=VALUE")
     command.add_argument("--rows", type=int, default=30, help="rows to show")
 
     command = add(sql)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +33,13 @@ def microseconds(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def as_instant(moment: date) -> datetime:
+    """A Python time with a zone: UTC if it has none, and midnight if it is a plain date."""
+    if not isinstance(moment, datetime):
+        return datetime.combine(moment, time(), UTC)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def require_unit(unit: str) -> None:
     """Raise ``ValueError`` unless ``unit`` is a unit of time, from microsecond to year."""
     if unit not in FIXED_UNITS and unit not in MONTHS_PER_UNIT:
@@ -43,6 +51,12 @@ def utc_day(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
 
+def is_one_of_days(day: ColumnOrName, days: Iterable[date | str]) -> Column:
+    """Whether a date is among ``days``, which reach Spark in one piece however many they are."""
+    texts = ", ".join(f"'{one}'" for one in days)
+    return F.array_contains(F.expr(f"CAST(array({texts}) AS ARRAY<DATE>)"), as_column(day))
+
+
 def utc_wall_time(instant: ColumnOrName) -> Column:
     """What a clock in UTC shows at an instant, as a timestamp without time zone."""
     return F.timestamp_add("microsecond", F.unix_micros(instant), F.expr(_EPOCH))

@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -36,6 +37,12 @@ def keeps_tables(job: Job) -> bool:
     return "output" in _parameters(job)
 
 
+def settings_of(job: Job) -> dict[str, Any]:
+    """The job's further parameters, such as the day to refresh, with their defaults."""
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    return {one.name: one.default for one in parameters if one.name != "output"}
+
+
 def summary(job: Job) -> str:
     """What the job does, in one line."""
     return inspect.getdoc(job).partition("\n")[0].replace("``", "")

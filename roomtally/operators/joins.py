@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roomtally.session import Limit
 
 # The most keys whose 8-byte hashes are broadcast.
-BROADCAST_KEYS = Limit("spark.roomtally.broadcastKeys", 5_000_000)
+BROADCAST_KEYS = Limit("spark.roomtally.broadcastKeys", 2_000_000)
 
 
 def narrow_to_keys(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from roomtally.functions.times import (
     FIXED_UNITS,
     MONTHS_PER_UNIT,
     add_units,
+    as_instant,
     boundaries_between,
     microseconds,
     require_unit,
@@ -81,14 +82,8 @@ def date_spine(spark: SparkSession, unit: str, start: date, end: date) -> DataFr
     They are dates if ``start`` is a plain date and the unit is at least a day, else instants.
     """
     name = f"date_{unit}"
-    periods = Calendar(unit, _as_instant(start), _as_instant(end)).periods(spark, name)
+    periods = Calendar(unit, as_instant(start), as_instant(end)).periods(spark, name)
     within_days = unit in FIXED_UNITS and FIXED_UNITS[unit] < timedelta(days=1)
     if isinstance(start, datetime) or within_days:
         return periods
     return periods.withColumn(name, utc_day(name))
-
-
-def _as_instant(moment: date) -> datetime:
-    if not isinstance(moment, datetime):
-        return datetime.combine(moment, time(), UTC)
-    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)

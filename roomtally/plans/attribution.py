@@ -103,15 +103,18 @@ def ad_totals(ads: AdTables, credits: DataFrame, grain: Sequence[str]) -> DataFr
     ``grain`` names columns of the staged impressions, or ``report_date``, their UTC day.
     """
     day = utc_day("event_timestamp")
-    dated = ads.stg_ad_impressions.withColumn("report_date", day)
-    shown = dated.selectExpr(*grain, "1 AS impressions", "bid_amount_usd AS spend")
+    shown = (
+        ads.stg_ad_impressions.withColumn("report_date", day)
+        .groupBy(*grain)
+        .agg(F.expr("count(*) AS impressions"), F.expr("sum(bid_amount_usd) AS spend"))
+    )
     clicked = (
         ads.impressions_for_clicks.withColumn("report_date", day)
         .join(credits, "impression_id")
         .groupBy(*grain)
         .agg(
             F.expr("sum(clicks) AS clicks"),
-            F.expr("sum(extra_bids * bid_amount_usd) AS extra_spend"),
+            F.expr("sum(extra_bids * bid_amount_usd) AS spend"),
             F.expr("count(DISTINCT booking_id) AS bookings"),
             F.expr("sum(revenue) AS revenue"),
         )
@@ -122,7 +125,7 @@ def ad_totals(ads: AdTables, credits: DataFrame, grain: Sequence[str]) -> DataFr
         .agg(
             F.expr("sum(impressions) AS impressions"),
             F.expr("zeroifnull(sum(clicks)) AS clicks"),
-            F.expr("CAST(sum(spend) + zeroifnull(sum(extra_spend)) AS DECIMAL(20, 4)) AS spend"),
+            F.expr("CAST(sum(spend) AS DECIMAL(20, 4)) AS spend"),
             F.expr("zeroifnull(sum(bookings)) AS bookings"),
             F.expr("CAST(zeroifnull(sum(revenue)) AS DECIMAL(20, 2)) AS revenue"),
         )

@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from roomtally.functions.times import utc_day, utc_instant
+from roomtally.functions.times import is_one_of_days, utc_day, utc_instant
 from roomtally.operators.dedupe import upsert
 from roomtally.operators.lookups import columns_as_dict
 from roomtally.operators.union import union_all
@@ -123,8 +123,7 @@ def _shown_on(days: Collection[str]) -> Column:
     """The plain time range is what a scan can skip files by; the list then picks the days."""
     shown_at = F.col("event_timestamp")
     in_range = (shown_at >= _midnight(min(days))) & (shown_at < _midnight(max(days), 1))
-    listed = F.split(F.lit(",".join(days)), ",").cast("array<date>")
-    return in_range & F.array_contains(listed, utc_day(shown_at))
+    return in_range & is_one_of_days(utc_day(shown_at), days)
 
 
 def _find_arrivals(

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomtally.session import shuffle_partitions
 from roomtally.sources.inputs import read_table, stream_table
@@ -82,6 +83,10 @@ def stream_message_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _on_all_cores(log: DataFrame, stored: DataFrame) -> DataFrame:
-    """Share out a log so small that its few row groups would leave cores idle while decoding."""
+    """Share out a log whose few row groups would leave most cores idle while it is decoded."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return log.repartition(cores, "message_id") if stored.rdd.getNumPartitions() <= cores else log
+    tasks = stored.rdd.getNumPartitions()
+    if cores / 2 < tasks <= 2 * cores:
+        # Files are cut by size, but a row group goes to one task, so some tasks may get no rows.
+        tasks = stored.select(F.spark_partition_id()).distinct().count()
+    return log.repartition(cores, "message_id") if tasks <= cores / 2 else log

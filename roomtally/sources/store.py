@@ -46,7 +46,7 @@ logger = logging.getLogger(__name__)
 class ByDay:
     """The date column that a table is stored by, so that single days can be read and replaced.
 
-    Adaptive execution shares a busy day among many tasks. A summary that has few rows on any day
+    Adaptive execution shares a busy day among many tasks. A write that has few rows on any day
     would get just one task for all its files, so it may name a number of ``writers`` instead.
     """
 
@@ -234,15 +234,19 @@ class TableStore:
             logger.info("published version %d at %s", version, self.location)
 
     def unused_folders(self) -> list[str]:
-        """The writes that no table uses any more: replaced, expired or left by a failed job."""
+        """The folders that no table uses any more: replaced, expired or left by a failed job."""
         snapshot = self.snapshot()
         unused = []
         for name, table in snapshot.tables.items():
-            used = {folder.path.partition("/")[0] for folder in table.folders}
-            for write in self._files.list_names(f"{self.location}/{name}", "write=v*"):
-                version = int(write.removeprefix("write=v").partition("-")[0])
-                if write not in used and version <= snapshot.version:
-                    unused.append(f"{self.location}/{name}/{write}")
+            root, used = f"{self.location}/{name}", {folder.path for folder in table.folders}
+            used_writes = {path.partition("/")[0] for path in used}
+            for write in self._files.list_names(root, "write=v*"):
+                if write in used_writes:
+                    days = self._files.list_names(f"{root}/{write}", "*=*")
+                    parts = [f"{write}/{day}" for day in days]
+                    unused += [f"{root}/{part}" for part in parts if part not in used]
+                elif int(write.removeprefix("write=v").partition("-")[0]) <= snapshot.version:
+                    unused.append(f"{root}/{write}")
         return unused
 
 

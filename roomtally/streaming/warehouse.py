@@ -7,16 +7,18 @@ them. A booking whose time is unreadable is stored but belongs to no day.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtally.functions.times import parse_instant, utc_day
+from roomtally.functions.times import is_one_of_days, parse_instant, utc_day
 from roomtally.operators.dedupe import first_per_key
 from roomtally.operators.joins import unmatched
+from roomtally.operators.lookups import columns_as_dict
+from roomtally.operators.skew import HOT_GROUP_ROWS
 from roomtally.session import checkpoint, run_concurrently
 from roomtally.sources.messages import read_log
 from roomtally.sources.store import ByDay, Day, TableStore, Update
@@ -28,7 +30,7 @@ HOTEL_STATS = "daily_hotel_stats"
 PAYMENT_STATS = "payment_method_stats"
 COUNTRY_STATS = "country_stats"
 STAT_DATE = "stat_date"
-STATS_LAYOUT = ByDay(STAT_DATE, writers=16)
+SMALL_DAYS = ByDay(STAT_DATE, writers=16)
 
 FIRST_LOAD_AT = datetime(2024, 3, 1, 12, tzinfo=UTC)
 DAY_TO_REFRESH = date(2024, 3, 1)
@@ -73,41 +75,38 @@ def logged_bookings(log: DataFrame, columns: Sequence[str]) -> DataFrame:
     return first_events(events.selectExpr("booking_id", "event_timestamp", *LOG_ORDER, *columns))
 
 
-def refresh_statistics(
-    update: Update,
-    days: Collection[Day],
-    statistics: Iterable[str] = tuple(STATISTICS),
-    bookings: DataFrame | None = None,
-) -> None:
-    """Replace ``days`` of the statistics, from ``bookings`` or else from the stored ones."""
-    if bookings is None:
-        bookings = update.read(BOOKINGS, days)
-    else:
-        bookings = bookings.where(F.col(STAT_DATE).cast("string").isin(*map(str, days)))
-    writes = [
-        partial(update.replace_days, name, STATISTICS[name](bookings), STATS_LAYOUT, days)
-        for name in statistics
-    ]
-    run_concurrently(update.spark, writes)
+def refresh_days(update: Update, table: str, bookings: DataFrame, days: Collection[Day]) -> None:
+    """Replace ``days`` of a statistics table, from ``bookings`` that hold all of those days."""
+    rows = STATISTICS[table](bookings.where(is_one_of_days(STAT_DATE, days)))
+    update.replace_days(table, rows, SMALL_DAYS, days)
 
 
-def warehouse_service(statistics: Collection[str] = tuple(STATISTICS)) -> Service:
-    """The warehouse service, keeping the named statistics current and any it already stores."""
+def store_bookings(batch: Batch, update: Update, statistics: Collection[str]) -> int:
+    """Append the bookings that are not stored yet, and refresh the statistics of their days."""
+    events = batch.events.selectExpr(*EVENT_COLUMNS, *LOG_ORDER, "handled_at AS ingested_at")
+    new = batch.cached(first_events(events))
+    if BOOKINGS in update:
+        stored_ids = update.read(BOOKINGS).select("booking_id")
+        new = batch.cached(unmatched(new, "booking_id", stored_ids, batch.size))
+    per_day = columns_as_dict(new.groupBy(F.expr(f"string({STAT_DATE}) AS day")).count())
 
-    def load_batch(batch: Batch, update: Update) -> int:
-        events = batch.events.selectExpr(*EVENT_COLUMNS, *LOG_ORDER, "handled_at AS ingested_at")
-        rows = batch.cached(first_events(events))
-        if BOOKINGS in update:
-            stored_ids = update.read(BOOKINGS).select("booking_id")
-            rows = batch.cached(unmatched(rows, "booking_id", stored_ids, batch.size))
-        touched_days = update.append(BOOKINGS, rows, ByDay(STAT_DATE)).days(BOOKINGS)
-        if kept := [name for name in STATISTICS if name in statistics or name in update]:
+    kept = [name for name in STATISTICS if name in statistics or name in update]
+    days, bookings = set(per_day["day"]) - {None}, new
+    if kept and BOOKINGS in update:
+        if not all(name in update for name in kept):
             # A table that earlier runs did not keep has to start with all days.
-            complete = all(name in update for name in kept)
-            refresh_statistics(update, touched_days if complete else update.days(BOOKINGS), kept)
-        return rows.count()
+            days.update(update.days(BOOKINGS))
+        bookings = new.unionByName(update.read(BOOKINGS, days))
+
+    layout = SMALL_DAYS if batch.size <= HOT_GROUP_ROWS.of(update.spark) else ByDay(STAT_DATE)
+    refreshes = [partial(refresh_days, update, name, bookings, days) for name in kept]
+    run_concurrently(update.spark, [partial(update.append, BOOKINGS, new, layout), *refreshes])
+    return sum(per_day["count"])
 
-    return Service("warehouse-service", load_batch)
+
+def warehouse_service(statistics: Collection[str] = tuple(STATISTICS)) -> Service:
+    """The warehouse service, keeping the named statistics current and any it already stores."""
+    return Service("warehouse-service", partial(store_bookings, statistics=statistics))
 
 
 WAREHOUSE = warehouse_service()
@@ -159,9 +158,9 @@ def warehouse_refresh_day(
     if HOTEL_STATS not in store.snapshot():
         with store.update() as update:
             received = bookings.where(F.col("received_at") < first_load_at)
-            update.replace(HOTEL_STATS, daily_hotel_stats(received), STATS_LAYOUT)
+            update.replace(HOTEL_STATS, daily_hotel_stats(received), SMALL_DAYS)
     with store.update() as update:
-        refresh_statistics(update, [day], [HOTEL_STATS], bookings)
+        refresh_days(update, HOTEL_STATS, bookings, [day])
     return store.read(HOTEL_STATS)
 
 

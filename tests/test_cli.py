@@ -42,6 +42,20 @@ def test_jobs_are_listed_and_run_by_name(data_dir, capsys):
     assert "harbour_inn" in capsys.readouterr().out
 
 
+def test_a_jobs_settings_are_read_like_their_defaults(spark, data_dir):
+    span = ["--set", "start=2024-01-10T12:00", "--set", "end=2024-01-10T15:00+01:00"]
+    main(["run", "date_spine_fill", "--input", data_dir, "--output", f"{data_dir}/out", *span])
+    periods = spark.read.parquet(f"{data_dir}/out").select("grain", "impressions")
+    assert_rows(periods, [("hour", 1), ("hour", 0), ("day", 1), ("month", 1)])
+
+
+@pytest.mark.parametrize("setting", ["day=soon", "week=2024-03-01"])
+def test_a_bad_setting_is_refused(data_dir, capsys, setting):
+    with pytest.raises(SystemExit, match="2"):
+        main(["run", "warehouse_refresh_day", "--input", data_dir, "--set", setting])
+    assert setting.partition("=")[0] in capsys.readouterr().err
+
+
 def test_a_replaced_table_is_listed_as_unused(data_dir, capsys):
     for _ in range(2):
         main(["run", "dim_hotels", "--input", data_dir, "--output", f"{data_dir}/marts"])
@@ -56,7 +70,8 @@ def test_only_the_chosen_services_run(data_dir, capsys):
     assert "analytics-service" in printed and "warehouse-service" not in printed
 
 
-def test_missing_input_is_reported_without_a_stack_trace(spark, tmp_path, capsys):
+@pytest.mark.parametrize("command", [["daily"], ["run", "dim_hotels"]])
+def test_missing_input_is_reported_without_a_stack_trace(spark, tmp_path, capsys, command):
     with pytest.raises(SystemExit, match="2"):
-        main(["daily", "--input", str(tmp_path), "--output", str(tmp_path / "marts")])
-    assert "bookings is missing" in capsys.readouterr().err
+        main([*command, "--input", str(tmp_path), "--output", str(tmp_path / "marts")])
+    assert "bookings.parquet" in capsys.readouterr().err

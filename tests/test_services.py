@@ -144,6 +144,13 @@ def test_a_late_booking_replaces_only_its_own_day(spark, send, folders):
     assert tables.read(HOTEL_STATS, ["2024-01-05"]).inputFiles() == untouched
 
 
+def test_statistics_that_are_added_later_cover_the_earlier_days_too(spark, send, folders):
+    send((at(), event("b1", timestamp="2024-01-01T10:00:00Z")))
+    stream_warehouse_bookings(spark, *folders)
+    send((at(), event("b2", timestamp="2024-01-05T10:00:00Z")))
+    assert WAREHOUSE.catch_up(spark, *folders).days(HOTEL_STATS) == ["2024-01-01", "2024-01-05"]
+
+
 def test_refreshing_a_day_again_changes_nothing(spark, messy_dir, tmp_path):
     first = rows_of(warehouse_refresh_day(spark, messy_dir, str(tmp_path)))
     assert_rows(warehouse_refresh_day(spark, messy_dir, str(tmp_path)), first)

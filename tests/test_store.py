@@ -75,6 +75,8 @@ def test_replacing_days_leaves_the_files_of_other_days_alone(store):
     assert_rows(store.read("sales", [WEDNESDAY]), [])
     assert store.read("sales", [MONDAY]).inputFiles() == monday_files
     assert store.snapshot().days("sales") == ["2024-01-01", "2024-01-02"]
+    unused = [Path(path).name for path in store.unused_folders()]
+    assert unused == ["day=2024-01-02", "day=2024-01-03"]
 
 
 def test_a_busy_day_is_written_by_many_tasks_and_a_quiet_one_by_one(store):
