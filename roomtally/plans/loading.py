@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomtally.operators.dedupe import first_per_key
-from roomtally.operators.joins import narrow_to_keys
+from roomtally.operators.joins import narrow_to_keys, unmatched
 from roomtally.operators.union import union_tables
 from roomtally.plans.staging import RAW_TABLES
 from roomtally.session import checkpoint, run_concurrently
@@ -120,8 +120,9 @@ def load_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the loads: how many delivered rows each table would reject, for each reason."""
     read = partial(read_table, spark, data_dir)
     impressions = screen_impressions(read("ad_feed_lines"))
+    stored = read("ad_impressions").select("impression_id")
     offered = impressions.rows.where("reject_reason IS NULL").select("impression_id")
-    known = read("ad_impressions").select("impression_id").union(offered).distinct()
+    known = stored.union(unmatched(offered, "impression_id", stored).distinct())
     deliveries = [
         screen_bookings(read("booking_feed")),
         impressions,

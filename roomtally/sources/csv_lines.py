@@ -22,26 +22,33 @@ def parse_csv_lines(lines: DataFrame, schema: StructType, line: str = "line") ->
     Nothing is trimmed. An empty field is null, which only nullable columns may be. Times must be
     ISO 8601 ending in Z, and decimals must fit their type without rounding.
     """
-    record = rf"\A(?:(?:{_FIELD}),){{{len(schema) - 1}}}(?:{_FIELD})\z"
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    fields = F.when(F.col(line).rlike(record), F.transform(raw_fields, _unquote))
     # Coming from a generator, the fields are split once however many filters refer to them.
-    split = lines.withColumn("_fields", F.explode(F.array(fields)))
+    split = lines.withColumn("_fields", F.explode(F.array(_split_record(F.col(line)))))
+    is_record = F.array_size("_fields").eqNullSafe(len(schema))
 
     values = {}
-    reason = F.when(F.col("_fields").isNull(), f"not a CSV record of {len(schema)} fields")
+    reason = F.when(~is_record, f"not a CSV record of {len(schema)} fields")
     for index, column in enumerate(schema):
-        text = F.get("_fields", index)
-        value = values[column.name] = _typed(text, column.dataType)
+        text = F.nullif(F.get("_fields", index), F.lit(""))
+        values[column.name] = _typed(text, column.dataType)
         if not column.nullable:
             reason = reason.when(text.isNull(), f"{column.name} is empty")
-        reason = reason.when(text.isNotNull() & value.isNull(), f"{column.name} is malformed")
-    return split.withColumns({**values, "reject_reason": reason}).drop("_fields")
+        is_malformed = text.isNotNull() & F.isnull(column.name)
+        reason = reason.when(is_malformed, f"{column.name} is malformed")
+    return split.withColumns(values).withColumn("reject_reason", reason).drop("_fields")
+
+
+def _split_record(line: Column) -> Column:
+    """A line's fields, or null if its quoting is broken. Most lines have no quotes to look for."""
+    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(line.rlike(r'\A[^"\r\n]*+\z'), F.split(line, ",")).when(
+        line.rlike(rf"\A(?:(?:{_FIELD}),)*+(?:{_FIELD})\z"), F.transform(raw_fields, _unquote)
+    )
 
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def _typed(text: Column, data_type: DataType) -> Column:

@@ -82,10 +82,13 @@ class Table:
         by_day = entry["by_day"] and ByDay(**entry["by_day"])
         return cls(entry["schema"], by_day, [Folder(**folder) for folder in entry["folders"]])
 
+    @property
+    def column_types(self) -> dict[str, Any]:
+        return {column["name"]: column["type"] for column in self.schema["fields"]}
+
     def accepts(self, other: Table) -> bool:
         """Whether the other's folders can be read as part of this table."""
-        own, others = ({f["name"]: f["type"] for f in t.schema["fields"]} for t in (self, other))
-        return own == others and bool(self.by_day) == bool(other.by_day)
+        return self.column_types == other.column_types and bool(self.by_day) == bool(other.by_day)
 
     def only(self, wanted: Callable[[Folder], bool]) -> Table:
         """The part of the table that lies in the wanted folders."""

@@ -25,6 +25,13 @@ from roomtally.streaming.sinks import start_updating
 
 logger = logging.getLogger(__name__)
 
+# A batch's caches last for seconds, so they are not compressed, and they get no more partitions
+# than their rows need. Each stream has its own copy of the session, which alone is changed.
+CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 class Ledger(NamedTuple):
     """What became of all the messages that a service has read."""
@@ -77,7 +84,7 @@ class Service:
         stamped = log.selectExpr(
             "message_id", "received_at", "payload", "current_timestamp() AS handled_at"
         )
-        return start_updating(stamped, f"{root}/{self.name}", self.process, every)
+        return start_updating(stamped, f"{root}/{self.name}", self._process, every)
 
     def catch_up(self, spark: SparkSession, data_dir: str, root: str | None = None) -> Snapshot:
         """Handle all new messages of a folder's ``booking_events`` and return the tables."""
@@ -89,8 +96,10 @@ class Service:
         """The service's tables as of its last finished batch."""
         return TableStore(spark, f"{root}/{self.name}").snapshot()
 
-    def process(self, messages: DataFrame, update: Update) -> None:
+    def _process(self, messages: DataFrame, update: Update) -> None:
         """Apply one micro-batch of messages to the service's tables."""
+        for setting, value in CACHE_SETTINGS.items():
+            messages.sparkSession.conf.set(setting, value)
         with ExitStack() as cleanup:
             decoded = _cached(self._decode(messages, update), cleanup)
             total, invalid, start_us, end_us = decoded.selectExpr(

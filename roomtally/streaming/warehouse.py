@@ -30,6 +30,8 @@ HOTEL_STATS = "daily_hotel_stats"
 PAYMENT_STATS = "payment_method_stats"
 COUNTRY_STATS = "country_stats"
 STAT_DATE = "stat_date"
+
+# The layout of writes that have few rows on any day: all statistics, and small batches of bookings.
 SMALL_DAYS = ByDay(STAT_DATE, writers=16)
 
 FIRST_LOAD_AT = datetime(2024, 3, 1, 12, tzinfo=UTC)

@@ -107,7 +107,7 @@ class _Draw(random.Random):
     def or_null(self, value: Any, share: float = 0.1) -> Any:
         return None if self.random() < share else value
 
-    def reference(self, prefix: str, count: int) -> str:
+    def some_id(self, prefix: str, count: int) -> str:
         return self.skewed([_id(prefix, number) for number in range(count)])
 
     def instant(self, far_days: bool = True) -> datetime:
@@ -139,10 +139,10 @@ class _Draw(random.Random):
         delay = timedelta(seconds=self.choice([0, 1, 300, 300.000001, -1e-6]))
         return {
             "click_id": _id("c", number),
-            "impression_id": self.reference("i", 420),
+            "impression_id": self.some_id("i", 420),
             "event_timestamp": self.instant() + delay,
-            "user_id": self.choice([self.reference("u", 80), f"stranger{number}"]),
-            "booking_id": self.or_null(self.reference("b", 220), share=0.4),
+            "user_id": self.choice([self.some_id("u", 80), f"stranger{number}"]),
+            "booking_id": self.or_null(self.some_id("b", 220), share=0.4),
             "loaded_at": self.load_time(),
         }
 
@@ -151,7 +151,7 @@ class _Draw(random.Random):
         return {
             "booking_id": booking_id,
             "event_timestamp": self.instant(),
-            "user_id": self.reference("u", 80),
+            "user_id": self.some_id("u", 80),
             "hotel_name": self.skewed(HOTELS),
             "room_type": self.choice(ROOMS),
             "check_in_date": check_in,
@@ -166,14 +166,14 @@ class _Draw(random.Random):
         return _Draw(booking_id).booking(booking_id) | {"loaded_at": self.load_time()}
 
     def feed_row(self, number: int) -> Record:
-        booking_id = self.reference("b", 300)
+        booking_id = self.some_id("b", 300)
         offered = self.choice([self, _Draw(booking_id)]).booking(booking_id)
         holed = {name: self.or_null(value, share=0.04) for name, value in offered.items()}
         return {"feed_id": number, "delivered_at": self.instant()} | holed
 
     def message(self, number: int) -> Record:
         content = event(
-            self.reference("b", 240),
+            self.some_id("b", 240),
             timestamp=self.skewed(TIME_TEXTS),
             user_id=self.skewed(["🧳 agency with a long name", *map(str, range(12)), ""]),
             hotel_name=self.skewed(HOTELS),
@@ -193,10 +193,10 @@ class _Draw(random.Random):
         feed, time = self.choice(["impressions", "clicks"]), self.mostly(TIME_TEXTS)
         if feed == "impressions":
             texts = [self.mostly(values) for values in (PLACEMENTS, HOTELS, COUNTRIES, BID_TEXTS)]
-            fields = [self.reference("new", 60), time, *self.mostly(PARTNERS), *texts]
+            fields = [self.some_id("new", 60), time, *self.mostly(PARTNERS), *texts]
         else:
-            shown = self.reference(self.choice(["i", "new"]), 80)
-            fields = [self.reference("new", 200), shown, time, "guest", self.choice(["", "b7"])]
+            shown = self.some_id(self.choice(["i", "new"]), 80)
+            fields = [self.some_id("new", 200), shown, time, "guest", self.choice(["", "b7"])]
         fields[0] = self.mostly([fields[0], _id(feed[0], number)])
         line = ",".join(self.csv_field(field) for field in fields)
         broken = [f"{line},", line.rpartition(",")[0], f'x"{line}', f'"{line}', "", None]
@@ -216,7 +216,7 @@ class _Draw(random.Random):
         return {
             "visit_id": number,
             "visited_at": self.instant(),
-            "click_id": self.or_null(self.reference("c", 320), share=0.3),
+            "click_id": self.or_null(self.some_id("c", 320), share=0.3),
             "hotel_no": self.or_null(self.skewed(range(14))),
             "landing_url": self.skewed(URLS),
             "referrer_url": self.choice(URLS),

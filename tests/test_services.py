@@ -14,17 +14,23 @@ from pyspark.errors import StreamingQueryException
 
 from roomtally.definitions import sql_definition
 from roomtally.jobs import all_jobs
+from roomtally.reports.warehouse import summarise_warehouse
 from roomtally.session import run_concurrently
 from roomtally.sources.inputs import read_table, stream_table
 from roomtally.sources.store import FOLDERS_PER_MERGE, TableStore
 from roomtally.streaming.analytics import ANALYTICS, COUNTERS
 from roomtally.streaming.clicks import stream_click_attribution
-from roomtally.streaming.consumers import daily_outcomes, run_services, start_live_services
+from roomtally.streaming.consumers import (
+    daily_outcomes,
+    run_services,
+    start_live_services,
+    stream_all_services,
+)
 from roomtally.streaming.dead_letters import DEAD_LETTERS
 from roomtally.streaming.events import EVENT_COLUMNS
 from roomtally.streaming.fraud import FRAUD, live_scores, stream_fraud_scores
 from roomtally.streaming.notifications import NOTIFICATIONS, NOTIFIED, OUTBOX
-from roomtally.streaming.service import Ledger, ledger_of
+from roomtally.streaming.service import CACHE_SETTINGS, Ledger, ledger_of
 from roomtally.streaming.warehouse import (
     HOTEL_STATS,
     WAREHOUSE,
@@ -188,6 +194,12 @@ def test_tables_are_not_fed_again_from_the_start_if_the_progress_is_lost(spark,
         ANALYTICS.catch_up(spark, str(tmp_path), str(tmp_path))
 
 
+def test_a_service_leaves_the_callers_session_as_it_was(spark, send, folders):
+    send((at(), event("b1")))
+    ANALYTICS.catch_up(spark, *folders)
+    assert not CACHE_SETTINGS.keys() & spark.conf.getAll.keys()
+
+
 def test_a_failing_service_holds_up_no_other(spark, send, folders):
     data_dir, root = folders
     send((at(), event("b1")), (at(), event("b1")), (at(days=1), "cut off"))
@@ -201,6 +213,25 @@ def test_a_failing_service_holds_up_no_other(spark, send, folders):
     assert_rows(outcomes, [(date(2024, 1, 10), 0, 1, 1, 0, 1), (date(2024, 1, 11), 1, 0, 0, 0, 0)])
 
 
+def test_no_hostile_message_stops_a_service(spark, send, folders):
+    # Made up for the test: values at the limits of JSON, of Unicode and of the calendar.
+    valid = [
+        event("first day", timestamp="0001-01-01T00:00:00+18:00"),
+        event("last day", timestamp="9999-12-31T23:59:59-18:00"),
+        event("half an emoji", user_id="\ud83c", hotel_name="%s %d \0"),
+        event("huge", total_price_usd=1e308),
+        event("huge too", total_price_usd=1e308),
+    ]
+    invalid = ["[" * 100_000, '{"user_id":' * 100_000, '{"user_id":' + "9" * 5000 + "}"]
+    for _ in range(2):
+        send(*((at(), payload) for payload in valid + invalid))
+        ledgers = stream_all_services(spark, *folders)
+    assert_rows(ledgers.drop("consumer"), [(16, 6, 5, 5)] * 3 + [(16, 6, 10, 0)])
+    report = summarise_warehouse(WAREHOUSE.tables(spark, folders[1]))
+    per_day = report.where("section = 'payments'").selectExpr("string(stat_date)", "bookings")
+    assert_rows(per_day, [("0000-12-31", 1), ("2024-01-10", 3), ("+10000-01-01", 1)])
+
+
 def test_live_services_go_by_the_wall_clock_and_forward_dead_letters(spark, send, folders):
     data_dir, root = folders
     forwarded = []
