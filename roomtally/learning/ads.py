@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from roomtally.learning.propensity import Feature, PropensityModel
 from roomtally.plans.staging import AdTables
+from roomtally.session import checkpoint
 
 TRAINED_UNTIL = datetime(2024, 2, 25, tzinfo=UTC)
 
@@ -42,7 +43,10 @@ def score_clicks(impressions: DataFrame, clicks: DataFrame, trained_until: datet
     shown = impressions.selectExpr(
         "impression_id", "event_timestamp AS shown_at", "placement", "partner_id", "hotel_name"
     )
-    examples, label = clicks.join(shown, "impression_id"), "led_to_booking"
+    label = "led_to_booking"
+    outcomes = clicks.select("click_id", "impression_id", "event_timestamp", label)
+    # Training and scoring would otherwise each join all the impressions.
+    examples = checkpoint(outcomes.join(shown, "impression_id").drop("impression_id"))
     scored = _score_later_rows(examples, label, CONVERSION_FEATURES, trained_until, "p_booking")
     return scored.select("click_id", label, "p_booking")
 

@@ -40,12 +40,21 @@ def value_counts(
 
 
 def column_values(
-    frame: DataFrame | None, column: ColumnOrName, default: Sequence[Any] = (), **options: Any
+    frame: DataFrame | None,
+    column: ColumnOrName,
+    default: Sequence[Any] | None = None,
+    **options: Any,
 ) -> list[Any]:
-    """The values of ``value_counts`` as a list; ``default`` if there are none or no table."""
-    if frame is None:
-        return list(default)
-    return columns_as_dict(value_counts(frame, column, **options))["value"] or list(default)
+    """The values of ``value_counts`` as a list, or ``default`` if there are none.
+
+    None stands for a table that does not exist yet, which is an error unless there is a default.
+    """
+    if frame is not None:
+        found = columns_as_dict(value_counts(frame, column, **options))["value"]
+        return found or list(default or ())
+    if default is None:
+        raise LookupError(f"there is no table to take the values of {column} from, and no default")
+    return list(default)
 
 
 def single_value(frame: DataFrame, default: Any = None) -> Any:

@@ -21,7 +21,7 @@ from roomtally.operators.union import union_tables
 from roomtally.plans.staging import RAW_TABLES
 from roomtally.session import checkpoint, run_concurrently
 from roomtally.sources.csv_lines import parse_csv_lines
-from roomtally.sources.inputs import read_table
+from roomtally.sources.inputs import has_table, read_table
 from roomtally.sources.schemas import PRIMARY_KEYS, declared_schema
 from roomtally.sources.store import TableStore, Update
 
@@ -82,14 +82,15 @@ def load(update: Update, delivery: Delivery, initial: DataFrame | None = None) -
 def load_deliveries(store: TableStore, data_dir: str, tables: Collection[str] = RAW_TABLES) -> None:
     """Load a folder's feeds into the raw ``tables``, keeping all of the loads or none.
 
-    A table that is not stored yet starts out as the folder's table of that name. Clicks are
-    screened against the impressions, so those are always loaded with them, and first.
+    A table that is not stored yet starts out as the folder's table of that name, or else empty.
+    Clicks are screened against the impressions, so those are always loaded with them, and first.
     """
     read = partial(read_table, store.spark, data_dir)
     with store.update() as update:
 
         def add(delivery: Delivery) -> None:
-            load(update, delivery, None if delivery.table in update else read(delivery.table))
+            has_start = has_table(store.spark, data_dir, delivery.table)
+            load(update, delivery, initial=read(delivery.table) if has_start else None)
 
         if "bookings" in tables:
             add(screen_bookings(read("booking_feed")))

@@ -38,6 +38,8 @@ class BookingMemory:
 
     def recall(self, batch: Batch, update: Update, key: str, within: timedelta) -> DataFrame:
         """The rows that precede the batch by less than ``within`` and may share its ``key``."""
+        if within > self.period:
+            raise ValueError(f"{self.table} reaches back only {self.period}, not {within}")
         recent = update.read(self.table).where(_younger_than(within, batch.start_us))
         return narrow_to_keys(recent, key, batch.events.select(key), batch.size)
 

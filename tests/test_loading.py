@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
 
-from roomtally.plans.loading import load_deliveries, load_raw_bookings, rejects_table
+from roomtally.plans.loading import (
+    load_deliveries,
+    load_raw_bookings,
+    load_raw_clicks,
+    rejects_table,
+)
 from roomtally.plans.staging import RAW_TABLES
 from roomtally.sources.store import TableStore
 from tests.records import booking, impression
@@ -49,10 +54,26 @@ def test_loading_everything_again_changes_no_table(spark, messy_dir, tmp_path):
     assert {name: rows_of(store.read(name)) for name in names} == before
 
 
+def test_tables_start_out_empty_and_a_click_may_precede_its_impression(spark, tmp_path):
+    lines = [
+        ("clicks", "c1,i1,2024-01-10T12:00:00Z,guest,"),
+        ("clicks", "c2,i2,2024-01-10T12:00:00Z,guest,"),
+        ("impressions", "i1,2024-01-10T12:00:00Z,P1,Adwise,map_pin,Harbour Inn,Norland,1.5"),
+    ]
+    records = [
+        {"line_id": n, "feed": feed, "file_name": "a.csv", "delivered_at": at(days=n), "line": line}
+        for n, (feed, line) in enumerate(lines)
+    ]
+    deliver(tmp_path, "ad_feed_lines", records)
+    assert_rows(load_raw_clicks(spark, str(tmp_path)), [("c1", "i1", at(), "guest", None, at())])
+
+
 def test_impressions_are_not_kept_if_the_clicks_cannot_be_loaded(spark, tmp_path):
     deliver(tmp_path, "ad_impressions", [impression("i1")])
     deliver(tmp_path, "ad_feed_lines", [])
+    # Made up for the test: a table whose file is corrupt.
+    (tmp_path / "ad_clicks.parquet").write_text("this is not Parquet")
     store = TableStore(spark, str(tmp_path / "raw"))
-    with pytest.raises(AnalysisException, match="ad_clicks"):
+    with pytest.raises(Py4JJavaError, match="ad_clicks"):
         load_deliveries(store, str(tmp_path), ["ad_clicks"])
     assert not store.snapshot().tables

@@ -155,6 +155,8 @@ def test_column_values_are_ranked_and_fall_back_on_a_default(rooms):
     assert column_values(rooms, "size", order_by=F.min("price"), ascending=True, limit=1) == ["M"]
     assert column_values(rooms, "size", default=["none"], where="price > 99") == ["none"]
     assert column_values(None, "size", default=["none"]) == ["none"]
+    with pytest.raises(LookupError, match="no default"):
+        column_values(None, "size")
 
 
 def test_single_value_tells_a_null_value_from_no_row(rooms):

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from roomtally.jobs import all_jobs, keeps_tables
 from roomtally.operators.joins import BROADCAST_KEYS
 from roomtally.plans.attribution import click_attribution
-from roomtally.plans.gates import mart_checks, staging_checks
+from roomtally.plans.gates import mart_checks, staging_checks, staging_suite
+from roomtally.plans.marts import ad_performance
+from roomtally.plans.staging import RawTables
+from roomtally.quality import run_checks
 from roomtally.reports.audits import check_relationships_where
 from roomtally.reports.returns import partner_ctr_roas
 from roomtally.reports.warehouse import stream_batch_reconciliation
-from tests.support import AS_IF_LARGE, session_with
+from tests.support import AS_IF_LARGE, assert_rows, rows_of, session_with
 
 REPORTS = [name for name, job in all_jobs().items() if not keeps_tables(job)]
 
@@ -62,6 +66,22 @@ def test_the_mart_checks_compute_each_mart_once(spark, messy_dir, plan_of):
     assert len(scans(plan, "bookings")) == fact_and_hotel_dimension
 
 
+def test_bucketed_impressions_are_joined_and_checked_without_a_shuffle(
+    as_if_large, messy_dir, plan_of
+):
+    plain = RawTables.read(as_if_large, messy_dir)
+    plain.ad_impressions.write.bucketBy(8, "impression_id").saveAsTable("bucketed_impressions")
+    bucketed = replace(plain, ad_impressions=as_if_large.table("bucketed_impressions"))
+
+    def shuffles_saved(query):
+        before, after = (plan_of(query(raw)).count(") Exchange") for raw in (plain, bucketed))
+        return before - after
+
+    assert shuffles_saved(ad_performance) == 1
+    assert shuffles_saved(lambda raw: run_checks(staging_suite(raw))) == 2
+    assert_rows(ad_performance(bucketed), rows_of(ad_performance(plain)))
+
+
 def test_a_message_is_parsed_once(spark, messy_dir, plan_of):
     assert plan_of(stream_batch_reconciliation(spark, messy_dir)).count("from_json(") == 1
 
