@@ -10,7 +10,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from roomtally.functions.times import as_instant
 from roomtally.jobs import all_jobs, keeps_tables, settings_of, summary
@@ -44,12 +44,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def load(options: Namespace) -> None:
     """Load the delivered feeds into the raw tables."""
-    load_deliveries(TableStore(build_session(), options.output), options.input, options.tables)
+    load_deliveries(TableStore(_session(options), options.output), options.input, options.tables)
 
 
 def daily(options: Namespace) -> int:
     """Check the raw tables, then build and check the marts."""
-    spark = build_session()
+    spark = _session(options)
     steps = run_daily(
         RawTables.verified(spark, options.input),
         TableStore(spark, options.output),
@@ -63,7 +63,7 @@ def daily(options: Namespace) -> int:
 
 def services(options: Namespace) -> None:
     """Run the booking services over a message log."""
-    spark = build_session()
+    spark = _session(options)
     chosen = [service for service in SERVICES if not options.only or service.name in options.only]
     dead_letter_topic = None
     if options.servers:
@@ -93,7 +93,7 @@ def run(options: Namespace) -> None:
     """Run one job, report or audit."""
     job = all_jobs()[options.job]
     settings = dict(_setting(text, settings_of(job)) for text in options.set)
-    configured = partial(job, build_session(), options.input, **settings)
+    configured = partial(job, _session(options), options.input, **settings)
     if keeps_tables(job):
         configured(output=options.output).show(options.rows, truncate=False)
     else:
@@ -102,17 +102,21 @@ def run(options: Namespace) -> None:
 
 def sql(options: Namespace) -> None:
     """Query input tables, staged views and published tables."""
-    spark = build_session()
+    spark = _session(options)
     register_views(spark, *options.input)
     _deliver(spark.sql(options.statement), options)
 
 
 def unused(options: Namespace) -> None:
     """List the folders at a location that no published table uses any more."""
-    for folder in TableStore(build_session(), options.location).unused_folders():
+    for folder in TableStore(_session(options), options.location).unused_folders():
         print(folder)
 
 
+def _session(options: Namespace) -> SparkSession:
+    return build_session(settings=dict(text.partition("=")[::2] for text in options.conf))
+
+
 def _setting(text: str, defaults: Mapping[str, Any]) -> tuple[str, Any]:
     name, _, value = text.partition("=")
     if name not in defaults:
@@ -141,6 +145,9 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="roomtally", description=__doc__)
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(function: Callable[[Namespace], int | None]) -> ArgumentParser:

@@ -32,10 +32,11 @@ def suppress_repeats(
     Suppressed rows do not extend the period.
 
     A hot key cannot be cut into stretches of time, since each would wait for the one before. It is
-    cut by phase instead, the time modulo ``period``. A period ends at the phase at which it began,
-    so an accepted row either follows from an accepted row in its own band of phases, or is the
-    first row of its cycle in that band. Each band thus finds its few candidates on its own, their
-    number depending on the time span but not on the row count, and only these meet in one task.
+    cut by phase instead, the time modulo ``period``. Say the period is a day and one task gets the
+    key's rows from 09:00 to 09:10 of every day. Such a row can only be accepted if it is its day's
+    first in that band, or the first after a period that began in the band a day earlier. So the
+    task finds its candidates alone. Their number depends on the days but not on the rows, and only
+    they meet in one task, which decides among them.
     """
     period_us = microseconds(period)
     order = ["_micros", *tie_breakers]

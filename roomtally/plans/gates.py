@@ -60,12 +60,17 @@ def staging_suite(raw: RawTables, value_severity: str = "error") -> list[Check]:
         AcceptedValues("payment_method", PAYMENT_METHODS),
         AcceptedValues("room_type", ROOM_TYPES),
     ]
-    linked = [Relationships("impression_id", raw.stg_ad_impressions, "impression_id")]
+    has_impression = Relationships(
+        "impression_id",
+        raw.ad_impressions,
+        "impression_id",
+        parent_condition=STAGED_ROWS["ad_impressions"],
+    )
     return [
         *checks,
         *_checks("bookings", raw.bookings, [NotNull("total_price_usd")]),
         *_checks("stg_bookings", raw.stg_bookings, listed, severity=value_severity),
-        *_checks("stg_ad_clicks", raw.stg_ad_clicks, linked, severity=value_severity),
+        *_checks("stg_ad_clicks", raw.stg_ad_clicks, [has_impression], severity=value_severity),
     ]
 
 

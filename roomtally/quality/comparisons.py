@@ -31,10 +31,13 @@ class Relationships(Rule):
     child_condition: Column | str = "true"
     parent_condition: Column | str = "true"
 
+    def children(self, table: DataFrame) -> DataFrame:
+        """The rows of the table that need a parent."""
+        return table.where(self.child_condition).where(F.isnotnull(self.column))
+
     def evidence(self, table: DataFrame) -> DataFrame:
-        children = table.where(self.child_condition).where(F.isnotnull(self.column))
         parents = self.parent.where(self.parent_condition).select(self.parent_column)
-        return unmatched(children, self.column, parents)
+        return unmatched(self.children(table), self.column, parents)
 
     def violation(self) -> Column:
         return F.lit(True)

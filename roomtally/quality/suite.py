@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roomtally.functions.columns import as_condition
 from roomtally.operators.union import union_all
+from roomtally.quality.comparisons import Relationships
 from roomtally.quality.groups import Unique
 from roomtally.quality.rule import RowRule, Rule
 
@@ -19,7 +20,7 @@ SEVERITIES = ("warn", "error")
 
 @dataclass(frozen=True)
 class Check:
-    """A rule applied to a table, or to its rows that meet ``where``.
+    """A rule applied to the rows of a table that meet ``where``.
 
     The number of failures is the rule's own measure, or the aggregate ``measure`` over its failing
     rows. ``error_if`` and ``warn_if`` are the SQL that follows this number, such as ``> 10``. The
@@ -30,7 +31,7 @@ class Check:
     name: str
     table: DataFrame
     rule: Rule
-    where: Column | str | None = None
+    where: Column | str = "true"
     measure: Column | None = None
     severity: str = "error"
     warn_if: str = "!= 0"
@@ -42,15 +43,14 @@ class Check:
 
     def failing_rows(self) -> DataFrame:
         """The evidence behind the number of failures."""
-        rows = self.table if self.where is None else self.table.where(self.where)
-        return self.rule.failing_rows(rows)
+        return self.rule.failing_rows(self.table.where(self.where))
 
 
 def run_checks(checks: Sequence[Check]) -> DataFrame:
     """One row per check: ``check_name``, ``failures`` and ``status``.
 
-    Every check runs whatever the others find. A table's row rules and the uniqueness rules on one
-    of its columns share one scan and one shuffle, whatever their ``where``.
+    Every check runs whatever the others find. A table is scanned and shuffled once for its row
+    rules, the uniqueness of its key and the relationships to that key that are listed afterwards.
     """
     repeated = [name for name, uses in Counter(check.name for check in checks).items() if uses > 1]
     if repeated or not checks:
@@ -58,38 +58,50 @@ def run_checks(checks: Sequence[Check]) -> DataFrame:
     results = []
     by_table: dict[int, list[Check]] = defaultdict(list)
     for check in checks:
-        companions = by_table[id(check.table)]
-        if _can_share_a_pass(check, companions):
+        rule = check.rule
+        companions = by_table[id(rule.parent if isinstance(rule, Relationships) else check.table)]
+        if check.measure is None and _can_share_a_pass(rule, _key_of(companions)):
             companions.append(check)
         else:
-            measure = check.rule.measure() if check.measure is None else check.measure
+            measure = rule.measure() if check.measure is None else check.measure
             results.append(_grade(check.failing_rows(), [check], [measure]))
     return union_all([*results, *(_grade_together(group) for group in by_table.values() if group)])
 
 
-def _unique_columns(checks: Sequence[Check]) -> set[str]:
-    return {check.rule.column for check in checks if isinstance(check.rule, Unique)}
+def _key_of(checks: Sequence[Check]) -> str | None:
+    return next((check.rule.column for check in checks if isinstance(check.rule, Unique)), None)
 
 
-def _can_share_a_pass(check: Check, companions: Sequence[Check]) -> bool:
-    only_counts = isinstance(check.rule, RowRule | Unique) and check.measure is None
-    return only_counts and len(_unique_columns([check, *companions])) <= 1
+def _can_share_a_pass(rule: Rule, key: str | None) -> bool:
+    if isinstance(rule, Unique):
+        return key in (None, rule.column)
+    if isinstance(rule, Relationships):
+        return key == rule.parent_column
+    return isinstance(rule, RowRule)
 
 
 def _grade_together(checks: Sequence[Check]) -> DataFrame:
-    """Count each check's rows per value of the unique column, if any, and then its failures."""
-    counts, measures = [], []
+    """Count each check's rows per value of the key, if there is one, and then its failures."""
+    key = _key_of(checks)
+    counts, child_counts, measures = [], [], []
     for index, check in enumerate(checks):
-        name, rule = f"_count_{index}", check.rule
-        if isinstance(rule, Unique):
-            counted, measure = F.isnotnull(rule.column), F.count_if(F.col(name) > 1)
+        rule, rows, children = check.rule, f"_rows_{index}", f"_children_{index}"
+        if isinstance(rule, Relationships):
+            counted = as_condition(rule.parent_condition)
+            referring = rule.children(check.table.where(check.where))
+            child_counts.append(referring.groupBy(rule.column).count().toDF(key, children))
+            measures.append(F.sum(F.when(F.zeroifnull(rows) == 0, F.col(children))))
+        elif isinstance(rule, Unique):
+            counted = as_condition(check.where) & F.isnotnull(key)
+            measures.append(F.count_if(F.col(rows) > 1))
         else:
-            counted, measure = rule.violation(), F.sum(name)
-        if check.where is not None:
-            counted = as_condition(check.where) & counted
-        counts.append(F.count_if(counted).alias(name))
-        measures.append(measure)
-    per_value = checks[0].table.groupBy(*_unique_columns(checks)).agg(*counts)
+            counted = as_condition(check.where) & rule.violation()
+            measures.append(F.sum(rows))
+        counts.append(F.count_if(counted).alias(rows))
+
+    per_value = checks[0].table.groupBy([key] if key else []).agg(*counts)
+    for per_parent in child_counts:
+        per_value = per_value.join(per_parent, key, "full_outer")
     return _grade(per_value, checks, measures)
 
 

@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a skewed join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spare the impressions a sort where each partition of their clicks is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Keep the sketches of a few thousand groups in memory instead of sorting all their rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Unlike the default INT96, this type has the min/max statistics that time filters skip by.

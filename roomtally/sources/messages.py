@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from roomtally.session import shuffle_partitions
 from roomtally.sources.inputs import read_table, stream_table
 
+CONNECTOR = "kafka"
+
 # A message id packs the offset and the partition, so a topic may have up to this many partitions.
 MAX_TOPIC_PARTITIONS = 65_536
 
@@ -52,12 +54,12 @@ class Topic:
             "minPartitions": shuffle_partitions(spark),
             **self.options,
         }
-        return records_as_log(spark.readStream.format("kafka").options(**options).load())
+        return records_as_log(spark.readStream.format(CONNECTOR).options(**options).load())
 
     def send(self, texts: DataFrame) -> None:
         """Send the one text column of ``texts``; each row arrives at least once."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        texts.toDF("value").write.format("kafka").options(**options).mode("append").save()
+        texts.toDF("value").write.format(CONNECTOR).options(**options).mode("append").save()
 
 
 def records_as_log(records: DataFrame) -> DataFrame:

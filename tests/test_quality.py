@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -207,6 +208,22 @@ def test_a_suite_applies_filters_measures_severities_and_thresholds(values):
     assert_rows(run_checks(checks), expected)
 
 
+def test_relationships_count_the_same_when_they_share_their_parents_pass(spark, values):
+    rows = [(1, False), (2, True), (2, None), (None, True)]
+    parents = frame(spark, "no BIGINT, open BOOLEAN", *rows)
+    to_any = quality.Relationships("n", parents, "no")
+    checks = [
+        Check("key", parents, quality.Unique("no")),
+        Check("to_any", values, to_any),
+        Check("filtered", values, to_any, where="n < 5"),
+        Check("to_open", values, replace(to_any, parent_condition="open")),
+        Check("filled", parents, quality.NotNull("no")),
+    ]
+    expected = [(check.name, check.failing_rows().count()) for check in checks]
+    assert [count for _, count in expected] == [1, 1, 0, 3, 1]
+    assert_rows(run_checks(checks).drop("status"), expected)
+
+
 def test_badly_declared_checks_are_refused(values):
     check = Check("twice", values, quality.NotNull("n"))
     with pytest.raises(ValueError, match="twice"):

@@ -54,10 +54,8 @@ def test_nothing_is_broadcast_beyond_the_size_limits(as_if_large, messy_dir, pla
         assert "Broadcast" not in plan_of(job(as_if_large, messy_dir))
 
 
-def test_the_key_checks_of_both_layers_share_one_scan(spark, messy_dir, plan_of):
-    key_checks_and_relationship = 2
-    plan = plan_of(staging_checks(spark, messy_dir))
-    assert len(scans(plan, "ad_impressions")) == key_checks_and_relationship
+def test_all_staging_checks_share_one_scan_of_the_impressions(spark, messy_dir, plan_of):
+    assert len(scans(plan_of(staging_checks(spark, messy_dir)), "ad_impressions")) == 1
 
 
 def test_the_mart_checks_compute_each_mart_once(spark, messy_dir, plan_of):
@@ -78,7 +76,7 @@ def test_bucketed_impressions_are_joined_and_checked_without_a_shuffle(
         return before - after
 
     assert shuffles_saved(ad_performance) == 1
-    assert shuffles_saved(lambda raw: run_checks(staging_suite(raw))) == 2
+    assert shuffles_saved(lambda raw: run_checks(staging_suite(raw))) == 1
     assert_rows(ad_performance(bucketed), rows_of(ad_performance(plain)))
 
 
