@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -72,5 +73,5 @@ def group_by_leading(frame: DataFrame, count: int) -> GroupedData:
 def label_matches(frame: DataFrame, label: str, conditions: Mapping[str, Column]) -> DataFrame:
     """Each row once per condition it meets, with that condition's name in ``label``; one scan."""
     met = [F.when(condition, name) for name, condition in conditions.items()]
-    matching = frame.where(F.coalesce(*met).isNotNull())
+    matching = frame.where(reduce(operator.or_, conditions.values()))
     return matching.withColumn(label, F.explode(F.array(*met))).where(F.col(label).isNotNull())

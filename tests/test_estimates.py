@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from roomtally.learning.ads import TRAINED_UNTIL, learn_booking_conversion, lear
 from roomtally.learning.propensity import Feature, PropensityModel
 from roomtally.reports.delivery import BID_QUANTILES, approx_bid_quantiles
 from roomtally.reports.stays import approx_unique_guests
+from tests.records import click, impression
 from tests.support import assert_rows, deliver, frame, rows_of, sample_dir, stored_records
 
 
@@ -107,6 +110,29 @@ def test_scores_are_proper_probabilities_on_odd_tables(spark, messy_dir, empty_d
     assert_rows(job(spark, empty_dir), [])
 
 
+def test_a_planted_partner_effect_is_found_among_odd_rows(spark, tmp_path):
+    draw, chances = random.Random(0), {"good": 0.4, "": 0.2, "poor 🏨": 0.05}
+    impressions = [
+        impression(
+            str(number),
+            draw.choice(["0", "0.5", "999999.9999"]),
+            partner_id=draw.choice(list(chances)),
+            hotel_name=draw.choice(["", "\t", f"seen once {number}"]),
+            event_timestamp=TRAINED_UNTIL + timedelta(minutes=number - 3000),
+        )
+        for number in range(4000)
+    ]
+    truth = {row["impression_id"]: chances[row["partner_id"]] for row in impressions}
+    clicked = [key for key, chance in truth.items() if draw.random() < chance]
+    deliver(tmp_path, "ad_impressions", impressions)
+    deliver(tmp_path, "ad_clicks", [click(f"{key}.{n}", key) for key in clicked for n in range(2)])
+
+    scores = rows_of(learn_click_probability(spark, str(tmp_path)))
+    best_possible = log_loss((happened, truth[key]) for key, happened, _ in scores)
+    assert len(scores) == 1000
+    assert log_loss(row[1:] for row in scores) < 1.02 * best_possible
+
+
 def test_clicks_on_scored_impressions_do_not_influence_the_scores(spark, messy_dir, tmp_path):
     impressions = stored_records(messy_dir, "ad_impressions")
     past = {row["impression_id"] for row in impressions if row["event_timestamp"] < TRAINED_UNTIL}

@@ -14,7 +14,7 @@ from roomtally.plans.gates import mart_checks, staging_checks, staging_suite
 from roomtally.plans.marts import ad_performance
 from roomtally.plans.staging import RawTables
 from roomtally.quality import run_checks
-from roomtally.reports.audits import check_relationships_where
+from roomtally.reports.audits import check_accepted_range, check_relationships_where
 from roomtally.reports.returns import partner_ctr_roas
 from roomtally.reports.warehouse import stream_batch_reconciliation
 from tests.support import AS_IF_LARGE, assert_rows, rows_of, session_with
@@ -49,6 +49,11 @@ def test_filters_and_columns_reach_the_impression_scans(spark, messy_dir, plan_o
         assert "GreaterThanOrEqual(bid_amount_usd" in scan and "hotel_name" not in scan
 
 
+def test_a_range_audit_lets_the_scan_skip_rows_in_range(spark, messy_dir, plan_of):
+    (scan,) = scans(plan_of(check_accepted_range(spark, messy_dir)), "ad_impressions")
+    assert "LessThan(bid_amount_usd" in scan
+
+
 def test_nothing_is_broadcast_beyond_the_size_limits(as_if_large, messy_dir, plan_of):
     for job in (click_attribution, staging_checks, mart_checks):
         assert "Broadcast" not in plan_of(job(as_if_large, messy_dir))

@@ -25,6 +25,7 @@ from roomtally.streaming.consumers import (
     run_services,
     start_live_services,
     stream_all_services,
+    stream_services_wall_clock,
 )
 from roomtally.streaming.dead_letters import DEAD_LETTERS
 from roomtally.streaming.events import EVENT_COLUMNS
@@ -45,6 +46,7 @@ from tests.support import (
     at,
     deliver,
     rows_of,
+    run_sql,
     session_with,
     stored_records,
 )
@@ -253,6 +255,21 @@ def test_live_services_go_by_the_wall_clock_and_forward_dead_letters(spark, send
     assert len(forwarded) == 1 and '"original_event":"cut off"' in forwarded[0][0]
 
 
+def test_by_the_wall_clock_every_redelivery_in_a_backlog_is_recent(spark, messy_dir):
+    messages = len(stored_records(messy_dir, "booking_events"))
+    ids = run_sql(sql_definition("stream_valid_events"), messy_dir)["booking_id"].to_pylist()
+    valid, distinct = len(ids), len(set(ids))
+    expected = [
+        (ANALYTICS.name, messages, messages - valid, valid, 0),
+        *(
+            (service.name, messages, messages - valid, distinct, valid - distinct)
+            for service in (NOTIFICATIONS, FRAUD, WAREHOUSE)
+        ),
+    ]
+    assert_rows(stream_services_wall_clock(spark, messy_dir), expected)
+    assert not spark.streams.active
+
+
 def test_clicks_match_whichever_side_arrives_first(either_size, tmp_path, folders):
     def shown(impression_id, minute):
         return impression(impression_id, event_timestamp=at(hours=12, minutes=minute))
