@@ -1,9 +1,9 @@
 """Linking clicks to the impressions behind them and the bookings that followed.
 
 Impressions outnumber clicks by far, and any impression or booking may draw a large share of the
-clicks. So clicks are reduced to credits per impression before they meet the impressions, clicks
-without a booking never enter the join with bookings, and the joins are inner ones, of which
-adaptive execution can split either side.
+clicks. So for totals, clicks are reduced to credits per impression before they meet the
+impressions, and clicks without a booking never enter the join with bookings. In every join the
+clicks are on a side that adaptive execution can split.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from roomtally.plans.staging import AdTables, RawTables
 def attribute_clicks(raw: RawTables) -> DataFrame:
     """Each click on a staged impression, with that impression and its booking, if that is known."""
     clicks = raw.stg_ad_clicks.withColumnRenamed("event_timestamp", "click_timestamp")
-    bookings = raw.stg_bookings.selectExpr(
+    bookings = raw.bookings_for_clicks.selectExpr(
         "booking_id AS known_booking_id",
         "total_price_usd AS booking_revenue",
         "room_type",
@@ -91,7 +91,7 @@ def credits_counted_once(raw: RawTables) -> DataFrame:
     )
     sales = (
         last_per_key(claims, ["booking_id"], ["event_timestamp", "click_id"])
-        .join(raw.stg_bookings, "booking_id")
+        .join(raw.bookings_for_clicks, "booking_id")
         .selectExpr("impression_id", "booking_id", "total_price_usd AS revenue")
     )
     return traffic.unionByName(sales, allowMissingColumns=True)

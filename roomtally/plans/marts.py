@@ -40,7 +40,7 @@ def return_on_ad_spend(revenue: str = "revenue", spend: str = "spend") -> Column
 
 def performance_by(raw: RawTables, grain: Sequence[str]) -> DataFrame:
     """The fact table's counts and amounts at any grain, straight from the staged tables."""
-    credits = credits_per_click(raw.stg_ad_clicks, raw.stg_bookings)
+    credits = credits_per_click(raw.stg_ad_clicks, raw.bookings_for_clicks)
     return ad_totals(raw, credits, grain)
 
 

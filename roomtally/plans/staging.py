@@ -108,8 +108,14 @@ class AdTables:
     @cached_property
     def impressions_for_clicks(self) -> DataFrame:
         """The staged impressions to join with clicks; those that nobody clicked may be left out."""
-        clicked = self.ad_clicks.select("impression_id")
-        return stage_impressions(narrow_to_keys(self.ad_impressions, "impression_id", clicked))
+        return stage_impressions(self._named_by_clicks(self.ad_impressions, "impression_id"))
+
+    @cached_property
+    def _click_count(self) -> int:
+        return self.ad_clicks.count()
+
+    def _named_by_clicks(self, table: DataFrame, key: str) -> DataFrame:
+        return narrow_to_keys(table, key, self.ad_clicks.select(key).dropna(), self._click_count)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -141,6 +147,11 @@ class RawTables(AdTables):
     def stg_bookings(self) -> DataFrame:
         return stage_bookings(self.bookings)
 
+    @cached_property
+    def bookings_for_clicks(self) -> DataFrame:
+        """The staged bookings to join with clicks; those that no click names may be left out."""
+        return stage_bookings(self._named_by_clicks(self.bookings, "booking_id"))
+
 
 def stg_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged bookings of a folder of input tables."""

@@ -43,7 +43,7 @@ def placement_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_country_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue from clicks per advertised hotel, and its share of the hotel's country."""
     raw = RawTables.read(spark, data_dir)
-    prices = raw.stg_bookings.select("booking_id", "total_price_usd")
+    prices = raw.bookings_for_clicks.select("booking_id", "total_price_usd")
     hotels = checkpoint(
         raw.stg_ad_clicks.join(prices, "booking_id")
         .join(raw.impressions_for_clicks, "impression_id")
