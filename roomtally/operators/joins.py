@@ -11,6 +11,15 @@ from roomtally.session import Limit
 BROADCAST_KEYS = Limit("spark.roomtally.broadcastKeys", 2_000_000)
 
 
+def broadcast_if_small(frame: DataFrame, row_count: int, keys_per_row: int = 1) -> DataFrame:
+    """Broadcast a counted frame if it is within ``BROADCAST_KEYS``; else leave it to be shuffled.
+
+    ``keys_per_row`` is the width of a row, in 8-byte keys.
+    """
+    small = row_count * keys_per_row <= BROADCAST_KEYS.of(frame.sparkSession)
+    return F.broadcast(frame) if small else frame
+
+
 def narrow_to_keys(
     table: DataFrame, key: str, keys: DataFrame, key_count: int | None = None
 ) -> DataFrame:

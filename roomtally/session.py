@@ -19,6 +19,7 @@ from roomtally.sources.filesystem import FileSystem
 T = TypeVar("T")
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -99,6 +100,22 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for large frames: as Parquet, which is compressed and read by column.
+
+    Nothing will need the shuffles behind the table again, so Spark is told to free them at once.
+    """
+    spark = frame.sparkSession
+    path = f"{scratch_dir(spark)}/rows"
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], ddl: str) -> DataFrame:
     """A handful of rows, such as the steps of a run, as a frame that needs no Python worker."""
     schema = StructType.fromDDL(ddl)
