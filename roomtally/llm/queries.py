@@ -10,15 +10,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally.llm.decontamination import find_contamination
-from roomtally.llm.documents import read_documents
+from roomtally.llm.documents import in_fold, read_documents
+from roomtally.llm.language_id import fit_languages, identify_languages
+from roomtally.llm.licenses import scan_licenses
+from roomtally.llm.lm_scoring import fit_language_model, score_documents
 from roomtally.llm.mixing import mix_sources
 from roomtally.llm.pii import find_pii
 from roomtally.llm.pii_kinds import STANDARD_KINDS
 from roomtally.llm.quality import BASE_RULES, first_broken, judge_quality, plan_cascade
 from roomtally.llm.simhash import near_duplicate_groups
+from roomtally.llm.substrings import remove_repeats
+from roomtally.llm.toxicity import fit_toxicity, score_toxicity
 from roomtally.sources.inputs import read_as_stored
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from ``labels`` with a fifth of the documents held out.
+
+    Documents labelled toxic are the positives. The other labels only tell the class prior.
+    """
+    docs, held_out = read_documents(spark, data_dir), in_fold(5, 0)
+    labels = read_as_stored(spark, data_dir, "labels").where(~held_out)
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    model = fit_toxicity(docs.where(~held_out), labels.where("toxic = 1"), prior)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every draw of a document in a mix of the corpus's size that evens out its sources."""
     return mix_sources(read_documents(spark, data_dir)).select(
@@ -41,6 +60,21 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *report, base_failed, "kept")
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and where it has the four commonest plain names."""
+    base = F.filter("matches", lambda match: match.base)
+    return scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        _size(base).alias("n_base"),
+        F.array_min(base.start).alias("first_word"),
+        F.array_max(base.start).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base.label)), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document are ten-word passages of ``benchmark``, and of which items."""
     benchmark = read_as_stored(spark, data_dir, "benchmark")
@@ -74,5 +108,41 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log-probability under a model learnt with a seventh of them held out."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(7, 2)
+    model = fit_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.total).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of twenty words that stand earlier."""
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's closest language, learnt with a fifth held out, and if it is rejected."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(5, 0)
+    return identify_languages(docs, fit_languages(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("closest_language").alias("lang_pred"),
+        F.col("confidence").alias("score"),
+        "cross_entropy",
+        (F.col("language") != F.col("closest_language")).alias("rejected"),
+    )
+
+
 def _size(values: Column) -> Column:
     return F.size(values).cast("bigint")
