@@ -9,7 +9,7 @@ from roomtally.functions.columns import ColumnOrName, as_column
 
 # The text between a key's fields, and the text that stands for a null field.
 KEY_SEPARATOR = "-"
-NULL_MARKER = "_surrogate_key_null_"
+NULL_MARKER = "_dbt_utils_surrogate_key_null_"
 
 
 def surrogate_key(*fields: ColumnOrName, null_as: str = NULL_MARKER) -> Column:

@@ -108,7 +108,7 @@ def test_surrogate_key_tells_null_from_empty_text_unless_told_not_to(check):
         ddl,
         ("é", day, md5("é-2024-01-05")),
         ("", day, md5("-2024-01-05")),
-        (None, day, md5("_surrogate_key_null_-2024-01-05")),
+        (None, day, md5("_dbt_utils_surrogate_key_null_-2024-01-05")),
     )
     check(surrogate_key("a", "b", null_as=""), ddl, (None, None, md5("-")), ("", None, md5("-")))
     with pytest.raises(ValueError):
