@@ -1,7 +1,7 @@
 """Small results that parameterise other queries: value lists, single values and column lists.
 
-Whatever gathers a result in one place states how large it may be, and fails beyond that instead of
-cutting it short.
+These gather a whole result in one place. A caller that expects it to be small may say so with
+``max_rows``, and then gets an error instead of a larger one.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from roomtally.functions.columns import ColumnOrName, as_column
 
-MAX_GATHERED_ROWS = 100_000
-
 
 def value_counts(
     frame: DataFrame,
@@ -63,16 +61,16 @@ def single_value(frame: DataFrame, default: Any = None) -> Any:
     return default if row is None else row[0]
 
 
-def columns_as_dict(frame: DataFrame, max_rows: int = MAX_GATHERED_ROWS) -> dict[str, list[Any]]:
+def columns_as_dict(frame: DataFrame, max_rows: int | None = None) -> dict[str, list[Any]]:
     """A small result as one Python list per column, in row order."""
-    rows = frame.take(max_rows + 1)
-    if len(rows) > max_rows:
+    rows = frame.collect() if max_rows is None else frame.take(max_rows + 1)
+    if max_rows is not None and len(rows) > max_rows:
         raise ValueError(f"the result has more than {max_rows} rows")
     return {name: [row[index] for row in rows] for index, name in enumerate(frame.columns)}
 
 
 def columns_as_arrays(
-    frame: DataFrame, order: Sequence[ColumnOrName], max_rows: int = MAX_GATHERED_ROWS
+    frame: DataFrame, order: Sequence[ColumnOrName], max_rows: int | None = None
 ) -> DataFrame:
     """A small result as one row with an array per column, in ascending ``order``.
 
@@ -80,7 +78,10 @@ def columns_as_arrays(
     """
     entry = F.struct(F.struct(*order).alias("order"), F.struct("*").alias("row"))
     entries = F.sort_array(F.collect_list(entry))
-    too_many = F.raise_error(f"the result has more than {max_rows} rows")
-    checked = F.when(F.count("*") > max_rows, too_many).otherwise(entries)
-    gathered = frame.limit(max_rows + 1).agg(checked["row"].alias("rows"))
+    rows = frame
+    if max_rows is not None:
+        too_many = F.raise_error(f"the result has more than {max_rows} rows")
+        entries = F.when(F.count("*") > max_rows, too_many).otherwise(entries)
+        rows = frame.limit(max_rows + 1)
+    gathered = rows.agg(entries["row"].alias("rows"))
     return gathered.select(*(F.col("rows")[name].alias(name) for name in frame.columns))

@@ -179,6 +179,12 @@ def test_gathering_too_many_rows_fails_instead_of_cutting_them_short(rooms):
         columns_as_arrays(rooms, ["price"], max_rows=4).collect()
 
 
+def test_results_of_any_size_are_gathered_unless_a_limit_is_named(spark):
+    numbers = spark.range(100_001)
+    assert len(columns_as_dict(numbers)["id"]) == 100_001
+    assert columns_as_arrays(numbers, ["id"]).selectExpr("size(id)").first()[0] == 100_001
+
+
 def test_generate_series(spark):
     assert_rows(generate_series(spark, 3), [(1,), (2,), (3,)])
     with pytest.raises(ValueError):
