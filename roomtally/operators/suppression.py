@@ -1,7 +1,9 @@
 """Suppressing repeats of a key for a period after each accepted row.
 
 Whether a row is accepted depends on which earlier rows were, which no window function can express.
-So Spark partitions and sorts the rows, and a small loop streams over them in constant memory.
+A key's first period is the exception, and most keys have no other: its first row is accepted and
+the rest are not. Spark settles that itself. Only the rows after it are partitioned and sorted for a
+small loop, which streams over them in constant memory.
 """
 
 from __future__ import annotations
@@ -11,10 +13,11 @@ from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtally.functions.times import microseconds
+from roomtally.operators.dedupe import first_per_key
 from roomtally.operators.skew import split_hot_groups
 
 
@@ -42,10 +45,20 @@ def suppress_repeats(
     order = ["_micros", *tie_breakers]
     timed = frame.withColumn("_micros", F.unix_micros(clock))
     rows, hot = split_hot_groups(timed, [key], row_count)
+    in_order = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    places = {"_place": F.count("*").over(in_order), "_first": F.first("_micros").over(in_order)}
+    placed, is_later = rows.withColumns(places), F.col("_micros") - F.col("_first") >= period_us
+    firsts, later = (placed.where(wanted).drop(*places) for wanted in ("_place = 1", is_later))
     if hot is not None:
-        bands = hot.repartitionByRange(key, F.pmod("_micros", F.lit(period_us)), *order)
-        rows = rows.unionByName(_keep_due(bands, key, order, period_us, start_every_cycle=True))
-    return _keep_due(rows.repartition(key), key, order, period_us).drop("_micros")
+        hot_firsts = first_per_key(hot, [key], order)
+        # There are at most twice as many hot keys as shuffle partitions.
+        starts = F.broadcast(hot_firsts.select(key, "_micros").toDF("_key", "_first"))
+        hot_later = hot.join(starts, F.col(key).eqNullSafe(F.col("_key")) & is_later, "left_semi")
+        bands = hot_later.repartitionByRange(key, F.pmod("_micros", F.lit(period_us)), *order)
+        firsts = firsts.unionByName(hot_firsts)
+        later = later.unionByName(_keep_due(bands, key, order, period_us, start_every_cycle=True))
+    due = _keep_due(later.repartition(key), key, order, period_us)
+    return firsts.unionByName(due).drop("_micros")
 
 
 def _keep_due(

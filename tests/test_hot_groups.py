@@ -111,6 +111,16 @@ def test_repeats_are_suppressed_from_the_last_accepted_row(either_size, rows):
     assert_rows(kept, expected)
 
 
+def test_keys_within_one_period_never_reach_the_python_loop(either_size, rows, monkeypatch):
+    looped = []
+    monkeypatch.setattr(
+        "roomtally.operators.suppression._keep_due",
+        lambda later, *_, **__: looped.extend(later.collect()) or later,
+    )
+    kept = suppress_repeats(frame(either_size, DDL, *rows), "key", "at", 100_000 * PERIOD, ["id"])
+    assert kept.count() == len({row[0] for row in rows}) and not looped
+
+
 def test_a_streak_restarts_after_a_pause(either_size, rows):
     latest, expected = {}, []
     for key, now, number, _ in rows:
