@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,3 +18,11 @@ def as_column(column: ColumnOrName) -> Column:
 def as_condition(condition: Column | str) -> Column:
     """``condition`` itself, or the SQL text as an expression."""
     return F.expr(condition) if isinstance(condition, str) else condition
+
+
+def any_of(conditions: Sequence[str]) -> str:
+    """SQL conditions joined by OR in a balanced tree, so that thousands nest only a few deep."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else "false"
+    half = len(conditions) // 2
+    return f"({any_of(conditions[:half])} OR {any_of(conditions[half:])})"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -57,6 +57,16 @@ def is_one_of_days(day: ColumnOrName, days: Iterable[date | str]) -> Column:
     return F.array_contains(F.expr(f"CAST(array({texts}) AS ARRAY<DATE>)"), as_column(day))
 
 
+def falls_on(instant: ColumnOrName, days: Collection[str]) -> Column:
+    """Whether an instant is on one of the UTC days. A scan can skip files by their whole range."""
+    if not days:
+        return F.lit(False)
+    first, last = (F.lit(day).cast("date") for day in (min(days), max(days)))
+    time = as_column(instant)
+    in_range = (time >= utc_instant(first)) & (time < utc_instant(last + 1))
+    return in_range & is_one_of_days(utc_day(time), days)
+
+
 def utc_wall_time(instant: ColumnOrName) -> Column:
     """What a clock in UTC shows at an instant, as a timestamp without time zone."""
     return F.timestamp_add("microsecond", F.unix_micros(instant), F.expr(_EPOCH))

@@ -34,6 +34,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Unlike the default INT96, this type has the min/max statistics that time filters skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Listing a season's day folders directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the Python call site of every column slows down the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Together the services generate more classes per micro-batch than the default cache holds, and

@@ -27,11 +27,6 @@ class FileSystem:
         """The sorted names in a folder that match a glob pattern; none if the folder is missing."""
         return [entry.getPath().getName() for entry in self._entries(folder, pattern)]
 
-    def last_match(self, folder: str, pattern: str) -> str | None:
-        """The path of the last of ``list_names``, found without fetching all the others."""
-        entries = self._entries(folder, pattern)
-        return f"{folder}/{entries[-1].getPath().getName()}" if len(entries) else None
-
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from roomtally.sources.filesystem import FileSystem
 from roomtally.sources.schemas import declared_schema
+from roomtally.sources.store import TableStore
 
 
 class InputError(Exception):
@@ -14,7 +15,10 @@ class InputError(Exception):
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table, read with its declared schema."""
+    """An input table with its declared schema, or the table that loads have published there."""
+    published = TableStore(spark, data_dir).snapshot()
+    if table in published:
+        return published.read(table)
     return spark.read.schema(declared_schema(table)).parquet(_path(data_dir, table))
 
 
@@ -61,16 +65,17 @@ def verify_table(spark: SparkSession, data_dir: str, table: str) -> None:
 
 
 def read_seed(
-    spark: SparkSession, path: str, column_types: dict[str, str] | None = None
+    spark: SparkSession, path: str, column_types: dict[str, str] | None = None, infer: bool = True
 ) -> DataFrame:
     """A hand-kept CSV file with a header. Types are inferred unless ``column_types`` names them.
 
-    A value that does not fit its column's type is an error, and an empty cell is null.
+    Without ``infer`` the other columns are text, exactly as written. A value that does not fit its
+    column's type is an error, and an empty cell is null.
     """
     options = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
     overrides = column_types or {}
     schema = StructType()
-    for field in spark.read.csv(path, inferSchema=True, **options).schema:
+    for field in spark.read.csv(path, inferSchema=infer, **options).schema:
         override = overrides.get(field.name)
         schema.add(field.name, StructType.fromDDL(override) if override else field.dataType)
     return spark.read.csv(path, schema=schema, **options)

@@ -5,9 +5,11 @@ The broker functions need Spark's ``spark-sql-kafka-0-10`` connector on the clas
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,14 +28,19 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _on_all_cores(log, stored=log)
 
 
-def stream_log(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """A folder's ``booking_events`` as a stream, ready to be decoded.
+def stream_log(
+    spark: SparkSession,
+    data_dir: str,
+    files_per_batch: int | None = None,
+    table: str = "booking_events",
+) -> DataFrame:
+    """A folder's message log as a stream, ready to be decoded.
 
     A batch takes all new files, whose order then does not matter. Limit it to ``files_per_batch``
     only if the files were written in log order.
     """
-    log = stream_table(spark, data_dir, "booking_events", files_per_batch)
-    return _on_all_cores(log, stored=read_table(spark, data_dir, "booking_events"))
+    log = stream_table(spark, data_dir, table, files_per_batch)
+    return _on_all_cores(log, stored=read_table(spark, data_dir, table))
 
 
 @dataclass(frozen=True)
@@ -74,14 +81,32 @@ def records_as_log(records: DataFrame) -> DataFrame:
 
 
 def stream_message_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of text files, one message per line, each received when its file was written."""
-    return spark.readStream.text(folder).selectExpr(
-        "xxhash64(_metadata.file_name, value) AS message_id",
+    """A folder of text files, one message per line, each received when its file was written.
+
+    Ids rise with the lines of a file. Each task counts its lines on from a hash of the file's name
+    plus the byte at which its part starts; no part has more lines than bytes.
+    """
+
+    # Nested, so that it is sent by value and executors need not have this package installed.
+    def count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted: dict[int, int] = {}
+        for batch in batches:
+            starts = batch["message_id"].to_numpy()
+            ids = starts.copy()
+            for start in np.unique(starts).tolist():
+                lines, before = np.flatnonzero(starts == start), counted.get(start, 0)
+                ids[lines] += before + np.arange(len(lines))
+                counted[start] = before + len(lines)
+            yield batch.set_column(0, "message_id", pa.array(ids))
+
+    parts = spark.readStream.text(folder).selectExpr(
+        "shiftright(xxhash64(_metadata.file_path), 1) + _metadata.file_block_start AS message_id",
         "CAST(NULL AS BIGINT) AS topic_partition",
         "CAST(NULL AS BIGINT) AS topic_offset",
         "_metadata.file_modification_time AS received_at",
         "value AS payload",
     )
+    return parts.mapInArrow(count_lines, parts.schema)
 
 
 def _on_all_cores(log: DataFrame, stored: DataFrame) -> DataFrame:

@@ -107,6 +107,11 @@ TABLES = {
     """,
 }
 
+# The log as a reader got it, and a second raw layer with the deliveries that follow it.
+TABLES["batched_events"] = f"{TABLES['booking_events']}, batch_no INT NOT NULL"
+TABLES |= {f"vetted_{name}": TABLES[name] for name in PRIMARY_KEYS}
+TABLES |= {f"next_{name}": TABLES[name] for name in ("booking_feed", "ad_feed_lines")}
+
 
 @cache
 def declared_schema(table: str) -> StructType:

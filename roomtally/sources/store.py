@@ -20,11 +20,12 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomtally.functions.text import quoted
@@ -34,6 +35,12 @@ from roomtally.sources.filesystem import FileSystem
 # So many appends to a table, or to one day of it, are merged into one folder.
 FOLDERS_PER_MERGE = Limit("spark.roomtally.foldersPerMerge", 32)
 
+# A row with this column is no longer read once its table's clock has reached that time.
+EXPIRES_AT = "expires_at"
+
+# Sorted tables have small pages, since a lookup reads one whole page for each value.
+_SORTED_PAGE_ROWS = 1000
+
 # The folder name that Spark gives to a null partition value.
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -47,13 +54,16 @@ class ByDay:
     """The date column that a table is stored by, so that single days can be read and replaced.
 
     Adaptive execution shares a busy day among many tasks. A write that has few rows on any day
-    would get just one task for all its files, so it may name a number of ``writers`` instead.
+    would get just one task for all its files, so it may name a number of ``writers`` instead. If the
+    day is computed ``of`` other columns, it only names the folders and is no column of the table.
     """
 
     column: str
     writers: int | None = None
+    of: Column | None = None
 
     def arrange(self, rows: DataFrame) -> DataFrame:
+        rows = rows if self.of is None else rows.withColumn(self.column, self.of)
         if self.writers:
             return rows.repartition(self.writers, self.column)
         return rows.hint("rebalance", self.column)
@@ -74,13 +84,14 @@ class Table:
     """A table's schema in Spark's JSON form, its layout and the folders that hold its rows."""
 
     schema: dict[str, Any]
-    by_day: ByDay | None
+    day_column: str | None
+    sorted_by: str | None
     folders: list[Folder]
+    clock_us: int | None = None
 
     @classmethod
     def from_listing(cls, entry: dict[str, Any]) -> Table:
-        by_day = entry["by_day"] and ByDay(**entry["by_day"])
-        return cls(entry["schema"], by_day, [Folder(**folder) for folder in entry["folders"]])
+        return cls(**entry | {"folders": [Folder(**folder) for folder in entry["folders"]]})
 
     @property
     def column_types(self) -> dict[str, Any]:
@@ -88,11 +99,11 @@ class Table:
 
     def accepts(self, other: Table) -> bool:
         """Whether the other's folders can be read as part of this table."""
-        return self.column_types == other.column_types and bool(self.by_day) == bool(other.by_day)
+        return self.column_types == other.column_types and self.day_column == other.day_column
 
     def only(self, wanted: Callable[[Folder], bool]) -> Table:
         """The part of the table that lies in the wanted folders."""
-        return Table(self.schema, self.by_day, list(filter(wanted, self.folders)))
+        return replace(self, folders=list(filter(wanted, self.folders)))
 
 
 @dataclass
@@ -121,14 +132,16 @@ class Snapshot:
         wanted = set(map(str, days))
         return self._scan(name, self.tables[name].only(lambda folder: folder.day in wanted))
 
-    def _scan(self, name: str, table: Table) -> DataFrame:
+    def _scan(self, name: str, table: Table, also_day: str | None = None) -> DataFrame:
         root = f"{self.location}/{name}"
         schema = StructType.fromJson(table.schema)
-        reader = self.spark.read.schema(schema)
+        reader = self.spark.read.schema(schema.add(also_day, "date") if also_day else schema)
         if not table.folders:
             return reader.parquet().limit(0)
         paths = [f"{root}/{folder.path}" for folder in table.folders]
         rows = reader.option("basePath", root).parquet(*paths)
+        if table.clock_us is not None and EXPIRES_AT in schema.names:
+            rows = rows.where(f"{EXPIRES_AT} > timestamp_micros({table.clock_us})")
         return rows.selectExpr(*map(quoted, schema.names))
 
 
@@ -139,9 +152,14 @@ class Update(Snapshot):
     from different threads.
     """
 
-    def append(self, name: str, rows: DataFrame, by_day: ByDay | None = None) -> Snapshot:
-        """Add rows to a table, creating it if it is missing."""
-        return self._write(name, rows, by_day, keep=lambda folder: True)
+    def append(
+        self, name: str, rows: DataFrame, by_day: ByDay | None = None, sorted_by: str | None = None
+    ) -> Snapshot:
+        """Add rows to a table, creating it if it is missing.
+
+        Filters on the column that the rows are ``sorted_by`` skip most of the table.
+        """
+        return self._write(name, rows, by_day, lambda folder: True, sorted_by=sorted_by)
 
     def replace(self, name: str, rows: DataFrame, by_day: ByDay | None = None) -> Snapshot:
         """Make ``rows`` the whole table."""
@@ -156,7 +174,9 @@ class Update(Snapshot):
 
     def append_expiring(self, name: str, rows: DataFrame, now_us: int, expires_us: int) -> Snapshot:
         """Add rows that are useless from ``expires_us`` on, and let go of those that now are."""
-        return self._write(name, rows, None, lambda folder: folder.expires_us > now_us, expires_us)
+        added = self._write(name, rows, None, lambda folder: folder.expires_us > now_us, expires_us)
+        self.tables[name] = replace(self.tables[name], clock_us=now_us)
+        return added
 
     def compact(self, name: str) -> None:
         """Merge folders that appends have piled up, so that an endless stream leaves few files.
@@ -171,14 +191,18 @@ class Update(Snapshot):
         merges = min(folder.merges for folder in crowded)
         merged = {folder for folder in crowded if folder.merges == merges}
         expiries = [folder.expires_us for folder in merged if folder.expires_us is not None]
+        day = table.day_column
+        computed_day = None if day in table.column_types else day
         self._write(
             name,
-            self._scan(name, table.only(lambda folder: folder in merged)),
-            table.by_day,
+            self._scan(name, table.only(lambda folder: folder in merged), computed_day),
+            day and ByDay(day, of=computed_day and F.col(day)),
             keep=lambda folder: folder not in merged,
             expires_us=max(expiries, default=None),
             merges=merges + 1,
+            sorted_by=table.sorted_by,
         )
+        self.tables[name] = replace(table, folders=self.tables[name].folders)
         self.compact(name)
 
     def _write(
@@ -189,17 +213,18 @@ class Update(Snapshot):
         keep: Callable[[Folder], bool],
         expires_us: int | None = None,
         merges: int = 0,
+        sorted_by: str | None = None,
     ) -> Snapshot:
-        schema = rows.schema.toNullable().jsonValue()
+        shape = Table(rows.schema.toNullable().jsonValue(), by_day and by_day.column, sorted_by, [])
         kept = self.tables[name].only(keep).folders if name in self else []
-        if kept and not self.tables[name].accepts(Table(schema, by_day, [])):
+        if kept and not merges and not self.tables[name].accepts(shape):
             raise ValueError(f"{rows.schema.simpleString()} does not fit the stored table {name}")
 
         write = f"write=v{self.version}-{uuid.uuid4().hex[:12]}"
-        parts = _write_parquet(rows, f"{self.location}/{name}/{write}", by_day)
+        parts = _write_parquet(rows, f"{self.location}/{name}/{write}", by_day, sorted_by)
         added = [Folder(write + part, day, expires_us, merges) for part, day in parts.items()]
-        self.tables[name] = Table(schema, by_day, kept + added)
-        return Snapshot(self.spark, self.location, tables={name: Table(schema, by_day, added)})
+        self.tables[name] = replace(shape, folders=kept + added)
+        return Snapshot(self.spark, self.location, tables={name: replace(shape, folders=added)})
 
 
 class TableStore:
@@ -209,13 +234,14 @@ class TableStore:
         self.spark = spark
         self.location = (location or scratch_dir(spark)).rstrip("/")
         self._files = FileSystem(spark, self.location)
+        self._newest_seen = 0
 
     def snapshot(self) -> Snapshot:
         """The newest published version, which has no tables if nothing was published yet."""
-        newest = self._files.last_match(f"{self.location}/_published", "[0-9]*.json")
-        if newest is None:
+        newest = self._newest_version()
+        if not newest:
             return Snapshot(self.spark, self.location)
-        listing = json.loads(self._files.read_text(newest))
+        listing = json.loads(self._files.read_text(self._listing_path(newest)))
         tables = {name: Table.from_listing(entry) for name, entry in listing["tables"].items()}
         return Snapshot(self.spark, self.location, listing["version"], tables, listing["notes"])
 
@@ -233,7 +259,7 @@ class TableStore:
         if (update.tables, update.notes) != (base.tables, base.notes):
             tables = {name: asdict(table) for name, table in update.tables.items()}
             listing = json.dumps({"version": version, "tables": tables, "notes": update.notes})
-            self._files.create_text(f"{self.location}/_published/{version:010d}.json", listing)
+            self._files.create_text(self._listing_path(version), listing)
             logger.info("published version %d at %s", version, self.location)
 
     def unused_folders(self) -> list[str]:
@@ -252,13 +278,35 @@ class TableStore:
                     unused.append(f"{root}/{write}")
         return unused
 
+    def _listing_path(self, version: int) -> str:
+        return f"{self.location}/_published/{version:010d}.json"
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes in doubling steps find the last of them."""
+        version, step = self._newest_seen, 1
+        while step:
+            if self._files.exists(self._listing_path(version + step)):
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        self._newest_seen = version
+        return version
+
 
-def _write_parquet(rows: DataFrame, path: str, by_day: ByDay | None) -> dict[str, str | None]:
+def _write_parquet(
+    rows: DataFrame, path: str, by_day: ByDay | None, sorted_by: str | None
+) -> dict[str, str | None]:
     """Write a new folder, and return the day of each part of it by that part's relative path."""
+    day = [by_day.column] if by_day else []
+    rows = by_day.arrange(rows) if by_day else rows
+    writer = rows.write
+    if sorted_by:
+        ranged = rows if by_day else rows.repartitionByRange(sorted_by)
+        writer = ranged.sortWithinPartitions(*day, sorted_by).write
+        writer = writer.option("parquet.page.row.count.limit", _SORTED_PAGE_ROWS)
+    writer.parquet(path, partitionBy=day or None)
     if by_day is None:
-        rows.write.parquet(path)
         return {"": None}
-    by_day.arrange(rows).write.partitionBy(by_day.column).parquet(path)
     parts = FileSystem(rows.sparkSession, path).list_names(path, f"{by_day.column}=*")
     days = {f"/{part}": part.partition("=")[2] for part in parts}
     return {part: None if day == _NULL_DAY else day for part, day in days.items()}

@@ -1,30 +1,33 @@
 """Matching the click stream with the impression stream as both arrive.
 
 Either side may be days late and no match may be lost, so there is no watermark by which a built-in
-stream join could ever empty its state. Both sides wait in a table stored by day instead, and a
-batch reads only the days on which its own rows can have partners.
+stream join could ever empty its state. Each side waits in a table stored by day and sorted by time
+instead, and a batch reads only the stretches of time in which its own rows can have partners.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roomtally.functions.columns import any_of
 from roomtally.functions.times import microseconds, utc_day
 from roomtally.operators.joins import narrow_to_keys
-from roomtally.operators.lookups import column_values
 from roomtally.operators.union import union_all
 from roomtally.plans.staging import stage_clicks, stage_impressions
+from roomtally.session import run_concurrently
 from roomtally.sources.inputs import stream_table
-from roomtally.sources.store import ByDay, TableStore, Update
+from roomtally.sources.store import ByDay, Snapshot, TableStore, Update
 from roomtally.streaming.sinks import start_updating
 
 MATCHES = "matched_clicks"
-SEEN = "seen_ad_events"
+SHOWN = "seen_impressions"
+CLICKED = "seen_clicks"
 MAX_DELAY = timedelta(minutes=5)
 
 _SHARED = ("impression_id", "event_timestamp")
@@ -72,29 +75,37 @@ def stream_click_attribution(
     return store.read(MATCHES)
 
 
+def within_reach(tables: Snapshot, name: str, rows: DataFrame, reach: timedelta) -> DataFrame:
+    """The part of a stored side that lies between the rows' times and those moved by ``reach``."""
+    time = F.unix_micros("event_timestamp")
+    ends = F.array(time, time + microseconds(reach))
+    days = F.explode(F.transform(ends, lambda end: utc_day(F.timestamp_micros(end)).cast("string")))
+    reached = rows.select(days.alias("day"), ends.alias("ends")).groupBy("day")
+    spans = reached.agg(F.min(F.array_min("ends")), F.max(F.array_max("ends"))).collect()
+    in_span = [
+        f"event_timestamp BETWEEN timestamp_micros({low}) AND timestamp_micros({high})"
+        for _, low, high in spans
+    ]
+    return tables.read(name, [span.day for span in spans]).where(any_of(in_span))
+
+
 def _match_batch(arrivals: DataFrame, update: Update) -> None:
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        layout = ByDay("day", of=utc_day("event_timestamp"))
+        return update.append(name, rows, layout, sorted_by="event_timestamp").read(name)
+
     before = replace(update, tables=dict(update.tables))
-    dated = arrivals.withColumn("day", utc_day("event_timestamp"))
-    new = update.append(SEEN, dated, ByDay("day")).read(SEEN)
-    impressions, clicks = _impressions(new), _clicks(new)
+    impressions, clicks = run_concurrently(
+        update.spark,
+        [
+            partial(store, SHOWN, arrivals.where("click_id IS NULL").selectExpr(*_IMPRESSION)),
+            partial(store, CLICKED, arrivals.where("click_id IS NOT NULL").selectExpr(*_CLICK)),
+        ],
+    )
     pairs = [(impressions, clicks)]
-    if SEEN in before:
+    if SHOWN in before:
         pairs += [
-            (_impressions(before.read(SEEN, _days_reached(clicks, -MAX_DELAY))), clicks),
-            (impressions, _clicks(before.read(SEEN, _days_reached(impressions, MAX_DELAY)))),
+            (within_reach(before, SHOWN, clicks, -MAX_DELAY), clicks),
+            (impressions, within_reach(before, CLICKED, impressions, MAX_DELAY)),
         ]
     update.append(MATCHES, union_all(match_clicks(*pair) for pair in pairs))
-
-
-def _impressions(events: DataFrame) -> DataFrame:
-    return events.where("click_id IS NULL").selectExpr(*_IMPRESSION)
-
-
-def _clicks(events: DataFrame) -> DataFrame:
-    return events.where("click_id IS NOT NULL").selectExpr(*_CLICK)
-
-
-def _days_reached(rows: DataFrame, reach: timedelta) -> list[str]:
-    """The days of the rows' times, and of those times moved by ``reach``."""
-    days = F.array(utc_day("event_timestamp"), utc_day(F.col("event_timestamp") + reach))
-    return column_values(rows.select(F.explode(days.cast("array<string>")).alias("day")), "day")

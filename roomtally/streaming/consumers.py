@@ -17,7 +17,7 @@ from roomtally.session import scratch_dir, small_frame
 from roomtally.sources.messages import Topic, stream_log
 from roomtally.streaming.analytics import ANALYTICS
 from roomtally.streaming.dead_letters import DEAD_LETTERS, dead_letters, open_envelopes
-from roomtally.streaming.events import EVENT_COLUMNS, decode_messages, valid_events
+from roomtally.streaming.events import EVENT_COLUMNS, decode_messages, field_errors, valid_events
 from roomtally.streaming.fraud import FRAUD, SCORES
 from roomtally.streaming.notifications import NOTIFICATIONS, OUTBOX
 from roomtally.streaming.service import Service, ledger_of
@@ -45,7 +45,7 @@ def start_live_services(
     services: Sequence[Service] = SERVICES,
     dead_letter_topic: Topic | None = None,
 ) -> list[StreamingQuery]:
-    """Start the services for good, with periods and scores that expire by the wall clock."""
+    """Start the services for good. Once past the backlog, they go by the wall clock."""
     live = (replace(one, wall_clock=True, dead_letter_topic=dead_letter_topic) for one in services)
     return [service.start(log, root, every) for service in live]
 
@@ -117,3 +117,15 @@ def stream_dead_letters(spark: SparkSession, data_dir: str, output: str | None =
     decoded = decode_messages(log.withColumn("handled_at", F.current_timestamp()))
     letters = dead_letters(decoded, [service.name for service in SERVICES])
     return open_envelopes(append_available(letters, output))
+
+
+def stream_field_errors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Tell producers why each field of a refused message is bad, from the stored dead letters.
+
+    A field is ``missing``, of the ``wrong_type``, ``not_allowed`` or ``out_of_range``. A payload
+    that is ``not_an_object`` has no field.
+    """
+    log = stream_log(spark, data_dir)
+    decoded = decode_messages(log.withColumn("handled_at", F.current_timestamp()))
+    letters = append_available(dead_letters(decoded, ["producer-feedback"]), output)
+    return field_errors(open_envelopes(letters)).select("message_id", "field", "reason")

@@ -15,7 +15,7 @@ ENVELOPE_SCHEMA = "original_event STRING, error STRING, consumer STRING, failed_
 
 
 def dead_letters(decoded: DataFrame, consumers: Sequence[str]) -> DataFrame:
-    """A JSON ``envelope`` per consumer for each invalid message, which has a ``handled_at``."""
+    """A JSON ``envelope`` per consumer for each message with an error and a ``handled_at``."""
     failures = invalid_messages(decoded).withColumn("consumer", F.explode(F.lit(list(consumers))))
     content = F.expr("struct(payload AS original_event, error, consumer, handled_at AS failed_at)")
     return failures.select(
@@ -23,8 +23,8 @@ def dead_letters(decoded: DataFrame, consumers: Sequence[str]) -> DataFrame:
     )
 
 
-def open_envelopes(letters: DataFrame) -> DataFrame:
-    """Dead letters with their envelopes' fields as columns."""
+def open_envelopes(letters: DataFrame, *also: str) -> DataFrame:
+    """Dead letters with their envelopes' fields as columns, and ``also`` those other columns."""
     opened = letters.withColumn("envelope", F.from_json("envelope", ENVELOPE_SCHEMA, JSON_FORMAT))
     return opened.selectExpr(
         "message_id",
@@ -33,4 +33,5 @@ def open_envelopes(letters: DataFrame) -> DataFrame:
         "bad_fields",
         "envelope.error",
         "envelope.failed_at",
+        *also,
     )

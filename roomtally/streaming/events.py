@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomtally.functions.text import quoted
 from roomtally.sources.schemas import PAYMENT_METHODS, ROOM_TYPES
 
 # The fields of an event. All are required; the price is a JSON number and the rest are strings.
@@ -48,74 +51,102 @@ LOG_ORDER = ("received_at", "message_id")
 NOT_AN_OBJECT = "payload is not one JSON object"
 SCHEMA_FAILURE = "schema validation failed: "
 
+# Read as text, any JSON value looks like a string. So before a payload is parsed, this mark is put
+# at the start of each of its real strings, the fields' names included.
+STRING_MARK = "$"
+_JSON_STRING = r'"((?:[^"\\]++|\\[\s\S])*+"?)'
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "malformed",
 }
 
+# Changes a field before it is checked: takes and returns its marked name and its marked value.
+Repair = Callable[[Column, Column], tuple[Column, Column]]
+
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, repair: Repair | None = None) -> DataFrame:
     """Add the event's columns to each message, with ``bad_fields`` and an ``error``.
 
     ``error`` is null exactly for valid messages. ``bad_fields`` lists, alphabetically, the fields
-    that are missing, null, of the wrong type or out of range; it is null if the payload is not a
-    JSON object. Extra fields are ignored, and of a repeated field the last counts.
+    that are missing, null, of the wrong type or out of range, and the error gives the reason for
+    each; it is null if the payload is not a JSON object. Extra fields are ignored, and of a
+    repeated field the last counts.
     """
-    fields = ", ".join(["_object IS NOT NULL AS _is_object", *map(_typed_field, EVENT_FIELDS)])
+    parsed = _with_json_fields(messages)
+    if repair:
+        repaired = F.transform("_fields", lambda field: F.struct(*repair(field.key, field.value)))
+        parsed = parsed.withColumn("_fields", repaired.cast(parsed.schema["_fields"].dataType))
     # Filters are not pushed through a generator, so they cannot make Spark decode a field again.
-    typed = _with_json_object(messages).selectExpr("*", f"inline(array(struct({fields})))")
-    bad_fields = f"IF(_is_object, {BAD_FIELDS}, NULL) AS bad_fields"
+    listed = parsed.selectExpr("*", "inline(array(struct(_fields.key, _fields.value))) AS (_k, _v)")
+    places = [f"int(array_position(_k, '{STRING_MARK}{n}')) AS _at_{n}" for n in EVENT_FIELDS]
     error = f"""
         CASE WHEN bad_fields IS NULL THEN '{NOT_AN_OBJECT}'
-             WHEN bad_fields <> '' THEN '{SCHEMA_FAILURE}' || bad_fields
+             WHEN bad_fields <> '' THEN '{SCHEMA_FAILURE}'
+                  || concat_ws(', ', {", ".join(map(_complaint, sorted(EVENT_FIELDS)))})
         END AS error
     """
-    checked = typed.selectExpr("*", bad_fields).selectExpr("*", error)
-    return checked.drop("_object", "_is_object").withColumnRenamed("timestamp", "event_timestamp")
+    return (
+        listed.selectExpr("*", *places)
+        .selectExpr("*", *map(_typed_field, EVENT_FIELDS))
+        .selectExpr("*", f"explode(array(IF(_k IS NULL, NULL, {BAD_FIELDS}))) AS bad_fields")
+        .selectExpr(*map(quoted, messages.columns), *EVENT_FIELDS, "bad_fields", error)
+        .withColumnRenamed("timestamp", "event_timestamp")
+    )
 
 
 def valid_events(decoded: DataFrame) -> DataFrame:
-    """The decoded messages that meet the schema, without their payload."""
-    return decoded.where("bad_fields = ''").drop("payload", "bad_fields", "error")
+    """The decoded messages that have no error, without their payload."""
+    return decoded.where("error IS NULL").drop("payload", "bad_fields", "error")
 
 
 def invalid_messages(decoded: DataFrame) -> DataFrame:
-    """The decoded messages that do not meet the schema."""
-    return decoded.where("bad_fields IS DISTINCT FROM ''")
+    """The decoded messages that have an error."""
+    return decoded.where("error IS NOT NULL")
+
+
+def field_errors(refused: DataFrame) -> DataFrame:
+    """Each refused message once for every ``field`` and ``reason`` that its ``error`` gives."""
+    reasons = f"str_to_map(substring(error, {len(SCHEMA_FAILURE) + 1}), ', ', ': ')"
+    listed = f"explode_outer(IF(bad_fields IS NULL, NULL, {reasons})) AS (field, reason)"
+    per_field = refused.where("bad_fields IS DISTINCT FROM ''").selectExpr("*", listed)
+    return per_field.fillna({"reason": "not_an_object"})
 
 
-def _with_json_object(messages: DataFrame) -> DataFrame:
-    """Add ``_object``, the event's fields as parsed, if the payload is exactly one JSON object.
+def _with_json_fields(messages: DataFrame) -> DataFrame:
+    """Add ``_fields``, marked and from last to first, if the payload is exactly one JSON object.
 
     Spark stops reading after the first JSON value and would overlook trailing text. So the payload
     is parsed inside a list that must go on with a seal and nothing else. The seal is the payload's
     own hash, which the payload cannot contain.
     """
-    fields = ", ".join(f"{name} {_parsed_type(name)}" for name in EVENT_FIELDS)
-    schema = f"items ARRAY<STRUCT<{fields}, seal STRING>>, malformed STRING"
-    sealed = F.expr("""concat('{"items":[', payload, ',{"seal":"', xxhash64(payload), '"}]}')""")
+    marked = F.regexp_replace("payload", _JSON_STRING, f'"\\{STRING_MARK}$1')
+    seal = F.expr("""concat(',{"seal":"', xxhash64(payload), '"}]}')""")
+    sealed = F.concat(F.lit('{"items":['), marked, seal)
+    schema = "items ARRAY<MAP<STRING, STRING>>, malformed STRING"
     parsed = messages.withColumn("_parsed", F.from_json(sealed, schema, _STANDARD_JSON))
     intact = """
         _parsed.malformed IS NULL AND size(_parsed.items) = 2
-        AND get(_parsed.items, 1).seal = string(xxhash64(payload))
+        AND get(_parsed.items, 1)['seal'] = string(xxhash64(payload))
     """
-    found = f"IF({intact}, get(_parsed.items, 0), NULL) AS _object"
-    return parsed.selectExpr("*", found).drop("_parsed")
-
-
-def _parsed_type(name: str) -> str:
-    """Read as a string, any JSON value turns into text; only a variant remembers what it was."""
-    return "STRING" if name in LISTED_VALUES else "VARIANT"
+    found = f"IF({intact}, reverse(map_entries(get(_parsed.items, 0))), NULL) AS _fields"
+    return parsed.selectExpr("*", found)
 
 
 def _typed_field(name: str) -> str:
-    """SQL for a field's value, which breaks the field's rule if it has the wrong JSON type."""
-    value = f"_object.{name}"
-    if name in LISTED_VALUES:
-        return f"{value} AS {name}"
+    """SQL for a field's value, which is null if it is absent or has the wrong JSON type."""
+    value = f"get(_v, _at_{name} - 1)"
     if name == PRICE:
-        convertible = f"schema_of_variant({value}) IN ('STRING', 'BOOLEAN')"
-        return f"IF({convertible}, NULL, try_cast({value} AS DOUBLE)) AS {name}"
-    # Any variant can be cast to text, but only a JSON string can be cast to binary.
-    return f"CAST(try_cast({value} AS BINARY) AS STRING) AS {name}"
+        # The parser puts quotes around a number that is too large for a double.
+        return f"""try_cast(btrim({value}, '"') AS DOUBLE) AS {name}"""
+    return f"IF(startswith({value}, '{STRING_MARK}'), substring({value}, 2), NULL) AS {name}"
+
+
+def _complaint(name: str) -> str:
+    """SQL for what is wrong with a field, or null."""
+    wrong = "'not_allowed'"
+    if name not in LISTED_VALUES:
+        wrong = f"IF({name} IS NULL, 'wrong_type', 'out_of_range')"
+    return f"IF({FIELD_RULES[name]}, NULL, '{name}: ' || IF(_at_{name} = 0, 'missing', {wrong}))"

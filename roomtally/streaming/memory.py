@@ -12,7 +12,7 @@ from roomtally.functions.times import microseconds
 from roomtally.operators.joins import narrow_to_keys
 from roomtally.operators.suppression import suppress_repeats
 from roomtally.session import run_concurrently
-from roomtally.sources.store import Snapshot, Update
+from roomtally.sources.store import EXPIRES_AT, Snapshot, Update
 from roomtally.streaming.events import LOG_ORDER
 from roomtally.streaming.service import Batch
 
@@ -21,7 +21,8 @@ from roomtally.streaming.service import Batch
 class BookingMemory:
     """A table of accepted events, each forgotten ``period`` after its ``clock`` time.
 
-    A batch writes only its own rows, and whole earlier writes leave the table as they expire.
+    A batch writes only its own rows, and whole earlier writes leave the table as they expire. Each
+    row has its ``expires_at``, and no reader sees it once the service has got that far.
     """
 
     table: str
@@ -45,7 +46,9 @@ class BookingMemory:
 
     def remember(self, batch: Batch, update: Update, accepted: DataFrame) -> int:
         """Add the accepted rows that outlive the batch, and return how many were accepted."""
+        expiry = F.timestamp_micros(F.unix_micros("clock") + microseconds(self.period))
         alive = accepted.where(_younger_than(self.period, batch.end_us))
+        alive = alive.withColumn(EXPIRES_AT, expiry)
         expires_us = batch.end_us + microseconds(self.period)
         count, _ = run_concurrently(
             update.spark,
@@ -57,11 +60,9 @@ class BookingMemory:
         return count
 
     def alive(self, tables: Snapshot, now: datetime | None = None) -> DataFrame:
-        """The rows, with their ``expires_at``, that hold at ``now`` or by the service's clock."""
-        expiry = F.timestamp_micros(F.unix_micros("clock") + microseconds(self.period))
-        reached = F.timestamp_micros(F.lit(tables.notes.get("clock_us", 0)))
-        rows = tables.read(self.table).withColumn("expires_at", expiry)
-        return rows.where(F.col("expires_at") > (reached if now is None else now))
+        """The rows that hold by the service's clock, and at ``now`` if that is given."""
+        rows = tables.read(self.table)
+        return rows if now is None else rows.where(F.col(EXPIRES_AT) > now)
 
 
 def _younger_than(age: timedelta, now_us: int) -> Column:

@@ -8,12 +8,15 @@ and an agency's user can make up much of the log.
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomtally.session import run_concurrently, scratch_dir
@@ -67,9 +70,14 @@ class Service:
     ``handle`` writes a batch's results and returns how many of its events it processed. It gets
     only the event ``columns`` that the service names, which keeps a cached batch small.
 
-    The clock is each message's ``received_at``, which makes results repeatable, or with
-    ``wall_clock`` the time at which the message is handled. It never runs backwards: a message that
-    turns up in a later batch than younger ones takes effect at the time already reached.
+    ``prepare`` first adds to the decoded messages whatever has to be worked out one by one. A
+    message to which it gives an ``error`` becomes a dead letter and never reaches ``handle``.
+
+    The clock is each message's ``received_at``, which makes results repeatable. With ``wall_clock``
+    that holds only for the backlog, and messages that come in after the start count from when they
+    are handled. The clock never runs backwards: a message that turns up in a later batch than
+    younger ones takes effect at the time already reached. A log that records which batch each
+    message came in is handled in those batches if it names its ``batch_column``.
     """
 
     name: str
@@ -77,14 +85,21 @@ class Service:
     columns: Sequence[str] = EVENT_COLUMNS
     wall_clock: bool = False
     dead_letter_topic: Topic | None = None
+    prepare: Callable[[DataFrame], DataFrame] | None = None
+    batch_column: str | None = None
 
     def start(self, log: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: to the log's present end, or on and on at intervals."""
         # Taken in the stream, this time is saved with the progress and so survives a replay.
         stamped = log.selectExpr(
-            "message_id", "received_at", "payload", "current_timestamp() AS handled_at"
+            "message_id",
+            "received_at",
+            "payload",
+            "current_timestamp() AS handled_at",
+            *filter(None, [self.batch_column]),
         )
-        return start_updating(stamped, f"{root}/{self.name}", self._process, every)
+        process = partial(self._process, started_us=time.time_ns() // 1000)
+        return start_updating(stamped, f"{root}/{self.name}", process, every, self.batch_column)
 
     def catch_up(self, spark: SparkSession, data_dir: str, root: str | None = None) -> Snapshot:
         """Handle all new messages of a folder's ``booking_events`` and return the tables."""
@@ -96,12 +111,12 @@ class Service:
         """The service's tables as of its last finished batch."""
         return TableStore(spark, f"{root}/{self.name}").snapshot()
 
-    def _process(self, messages: DataFrame, update: Update) -> None:
+    def _process(self, messages: DataFrame, update: Update, started_us: int) -> None:
         """Apply one micro-batch of messages to the service's tables."""
         for setting, value in CACHE_SETTINGS.items():
             messages.sparkSession.conf.set(setting, value)
         with ExitStack() as cleanup:
-            decoded = _cached(self._decode(messages, update), cleanup)
+            decoded = _cached(self._decode(messages, update, started_us), cleanup)
             total, invalid, start_us, end_us = decoded.selectExpr(
                 "count(*)", "count(error)", "unix_micros(min(clock))", "unix_micros(max(clock))"
             ).first()
@@ -119,11 +134,13 @@ class Service:
         update.notes["ledger"] = [sum(counts) for counts in zip(ledger_of(update), added)]
         logger.info("%s handled a batch: %s", self.name, added)
 
-    def _decode(self, messages: DataFrame, tables: Snapshot) -> DataFrame:
-        clock = "handled_at" if self.wall_clock else "received_at"
+    def _decode(self, messages: DataFrame, tables: Snapshot, started_us: int) -> DataFrame:
+        clock = "received_at"
+        if self.wall_clock:
+            clock = f"IF(received_at < timestamp_micros({started_us}), received_at, handled_at)"
         if "clock_us" in tables.notes:
             clock = f"greatest({clock}, timestamp_micros({tables.notes['clock_us']}))"
-        return decode_messages(messages).selectExpr(
+        decoded = decode_messages(messages).selectExpr(
             "message_id",
             "received_at",
             "handled_at",
@@ -131,9 +148,11 @@ class Service:
             *self.columns,
             "bad_fields",
             "error",
-            # Only dead letters need their payload, which is most of a message's size.
-            "IF(error IS NULL, NULL, payload) AS payload",
+            "payload",
         )
+        prepared = self.prepare(decoded) if self.prepare else decoded
+        # Only dead letters need their payload, which is most of a message's size.
+        return prepared.withColumn("payload", F.expr("IF(error IS NULL, NULL, payload)"))
 
     def _set_aside(self, decoded: DataFrame, update: Update) -> None:
         added = update.append(DEAD_LETTERS, dead_letters(decoded, [self.name]))

@@ -6,12 +6,14 @@ is there and ends; with an interval such as ``"10 seconds"`` it runs until it is
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from roomtally.operators.lookups import column_values
 from roomtally.session import scratch_dir
 from roomtally.sources.store import TableStore, Update
 
@@ -21,24 +23,28 @@ def start_updating(
     location: str,
     apply: Callable[[DataFrame, Update], None],
     every: str | None = None,
+    batch_column: str | None = None,
 ) -> StreamingQuery:
     """Let ``apply`` change the tables at ``location`` for each micro-batch.
 
     A batch's outputs, state and number are published in one step. So a batch that Spark replays
-    after a stop has either left no trace, or is complete and is skipped.
+    after a stop has either left no trace, or is complete and is skipped. With a ``batch_column``,
+    each of its values in a micro-batch is a batch of its own, in ascending order.
     """
+    store = TableStore(stream.sparkSession, location)
 
     def process(rows: DataFrame, batch_id: int) -> None:
-        spark = rows.sparkSession
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with TableStore(spark, location).update() as update:
-            if update.notes.get("query_id", query_id) != query_id:
-                raise RuntimeError(f"the tables at {location} do not belong to the saved progress")
-            if batch_id > update.notes.get("batch_id", -1):
-                apply(rows, update)
-                for name in list(update.tables):
-                    update.compact(name)
-                update.notes.update(query_id=query_id, batch_id=batch_id)
+        store.spark = rows.sparkSession
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        for number, part in enumerate(_parts(rows, batch_column)):
+            with store.update() as update:
+                if update.notes.get("query_id", query_id) != query_id:
+                    raise RuntimeError(f"the tables at {location} do not match the saved progress")
+                if [batch_id, number] > update.notes.get("batch", []):
+                    apply(part, update)
+                    for name in list(update.tables):
+                        update.compact(name)
+                    update.notes.update(query_id=query_id, batch=[batch_id, number])
 
     return _start(stream.writeStream.foreachBatch(process), location, every)
 
@@ -69,6 +75,14 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
         raise ExceptionGroup("some streaming queries failed", failures)
 
 
+def _parts(rows: DataFrame, column: str | None) -> Iterator[DataFrame]:
+    values = column_values(rows, column, order_by=F.min(column), ascending=True) if column else []
+    if not values:
+        yield rows
+    for value in values:
+        yield rows.where(F.col(column).eqNullSafe(value))
+
+
 def _start(writer: DataStreamWriter, location: str, every: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{location}/_progress").start()

@@ -3,6 +3,9 @@
 Bookings and statistics are stored by ``stat_date``, the UTC day of the event's own time. Statistics
 are recomputed from the stored bookings instead of being incremented, so no redelivery can distort
 them. A booking whose time is unreadable is stored but belongs to no day.
+
+Producers choose that time, and a faulty one can name any day. So only days near a message's arrival
+get a folder of their own. All others share one, in which they still count under their true date.
 """
 
 from __future__ import annotations
@@ -14,48 +17,74 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtally.functions.columns import any_of
 from roomtally.functions.times import is_one_of_days, parse_instant, utc_day
 from roomtally.operators.dedupe import first_per_key
 from roomtally.operators.joins import unmatched
-from roomtally.operators.lookups import columns_as_dict
+from roomtally.operators.lookups import column_values, columns_as_dict
 from roomtally.operators.skew import HOT_GROUP_ROWS
-from roomtally.session import checkpoint, run_concurrently
-from roomtally.sources.messages import read_log
-from roomtally.sources.store import ByDay, Day, TableStore, Update
+from roomtally.session import Limit, run_concurrently
+from roomtally.sources.store import ByDay, Day, Snapshot, TableStore, Update
 from roomtally.streaming.events import EVENT_COLUMNS, LOG_ORDER, decode_messages, valid_events
 from roomtally.streaming.service import Batch, Service
 
 BOOKINGS = "bookings"
+BOOKING_IDS = "booking_ids"
 HOTEL_STATS = "daily_hotel_stats"
 PAYMENT_STATS = "payment_method_stats"
 COUNTRY_STATS = "country_stats"
 STAT_DATE = "stat_date"
 
-# The layout of writes that have few rows on any day: all statistics, and small batches of bookings.
-SMALL_DAYS = ByDay(STAT_DATE, writers=16)
+# The days before and after its arrival that a booking may date from and get its day's folder, and
+# the day that names the folder of all others.
+NEAR_DAYS = (-366, 7)
+FAR_OFF = "9999-12-31"
+
+# Up to so many ids are looked up in the pages that could hold them; for more, all ids are scanned.
+LOOKED_UP_IDS = Limit("spark.roomtally.lookedUpIds", 2000)
+
+# Parquet gets a longer list of values only as the range that they span.
+_IDS_PER_LIST = 10
+
+# Tasks for writes that have few rows on any day: all statistics, and small batches of bookings.
+_SMALL_DAY_WRITERS = 16
 
 FIRST_LOAD_AT = datetime(2024, 3, 1, 12, tzinfo=UTC)
 DAY_TO_REFRESH = date(2024, 3, 1)
 
 
-def daily_hotel_stats(bookings: DataFrame) -> DataFrame:
+def booking_cells(bookings: DataFrame) -> DataFrame:
+    """Dated bookings added up just finely enough for all statistics, which then share one scan."""
+    dimensions = [STAT_DATE, "hotel_name", "payment_method", "country_of_user"]
+    return (
+        bookings.dropna(subset=STAT_DATE)
+        .groupBy(*dimensions)
+        .agg(
+            F.expr("count(*) AS bookings"),
+            F.expr("sum(total_price_usd) AS revenue"),
+            F.expr("max(total_price_usd) AS max_price"),
+        )
+    )
+
+
+def daily_hotel_stats(cells: DataFrame) -> DataFrame:
     """Booking count, revenue, mean price and top price per day and hotel."""
-    return bookings.groupBy(STAT_DATE, "hotel_name").agg(
-        F.expr("count(*) AS total_bookings"),
-        F.expr("sum(total_price_usd) AS total_revenue"),
-        F.expr("avg(total_price_usd) AS avg_price"),
-        F.expr("max(total_price_usd) AS max_price"),
+    return cells.groupBy(STAT_DATE, "hotel_name").agg(
+        F.expr("sum(bookings) AS total_bookings"),
+        F.expr("sum(revenue) AS total_revenue"),
+        F.expr("sum(revenue) / sum(bookings) AS avg_price"),
+        F.expr("max(max_price) AS max_price"),
     )
 
 
-def payment_method_stats(bookings: DataFrame) -> DataFrame:
+def payment_method_stats(cells: DataFrame) -> DataFrame:
     """Booking count and revenue per day and payment method."""
-    return _daily_totals(bookings, "payment_method")
+    return _daily_totals(cells, "payment_method")
 
 
-def country_stats(bookings: DataFrame) -> DataFrame:
+def country_stats(cells: DataFrame) -> DataFrame:
     """Booking count and revenue per day and guest's country."""
-    return _daily_totals(bookings.withColumnRenamed("country_of_user", "country"), "country")
+    return _daily_totals(cells.withColumnRenamed("country_of_user", "country"), "country")
 
 
 STATISTICS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -77,33 +106,70 @@ def logged_bookings(log: DataFrame, columns: Sequence[str]) -> DataFrame:
     return first_events(events.selectExpr("booking_id", "event_timestamp", *LOG_ORDER, *columns))
 
 
-def refresh_days(update: Update, table: str, bookings: DataFrame, days: Collection[Day]) -> None:
-    """Replace ``days`` of a statistics table, from ``bookings`` that hold all of those days."""
-    rows = STATISTICS[table](bookings.where(is_one_of_days(STAT_DATE, days)))
-    update.replace_days(table, rows, SMALL_DAYS, days)
+def refresh_days(update: Update, table: str, cells: DataFrame, folders: Collection[Day]) -> None:
+    """Replace the statistics of the days in ``cells``, which covers all bookings of those days.
 
+    ``folders`` are those of the days that have a folder of their own.
+    """
+    rows = STATISTICS[table](cells)
+    if table in update and FAR_OFF in update.days(table):
+        refreshed = rows.select(STAT_DATE).distinct()
+        rows = rows.unionByName(update.read(table, [FAR_OFF]).join(refreshed, STAT_DATE, "anti"))
+    folder = F.when(is_one_of_days(STAT_DATE, folders), F.col(STAT_DATE))
+    layout = ByDay("day", _SMALL_DAY_WRITERS, of=folder.otherwise(F.to_date(F.lit(FAR_OFF))))
+    update.replace_days(table, rows, layout, [*folders, FAR_OFF])
 
-def store_bookings(batch: Batch, update: Update, statistics: Collection[str]) -> int:
-    """Append the bookings that are not stored yet, and refresh the statistics of their days."""
+
+def new_bookings(batch: Batch, tables: Snapshot) -> DataFrame:
+    """The first event of each booking in the batch that the warehouse does not have yet."""
     events = batch.events.selectExpr(*EVENT_COLUMNS, *LOG_ORDER, "handled_at AS ingested_at")
-    new = batch.cached(first_events(events))
-    if BOOKINGS in update:
-        stored_ids = update.read(BOOKINGS).select("booking_id")
-        new = batch.cached(unmatched(new, "booking_id", stored_ids, batch.size))
-    per_day = columns_as_dict(new.groupBy(F.expr(f"string({STAT_DATE}) AS day")).count())
-
-    kept = [name for name in STATISTICS if name in statistics or name in update]
-    days, bookings = set(per_day["day"]) - {None}, new
+    firsts = batch.cached(first_events(events))
+    if BOOKINGS not in tables:
+        return firsts
+    stored = tables.read(BOOKING_IDS)
+    if batch.size <= LOOKED_UP_IDS.of(tables.spark):
+        hashes = [str(value) for (value,) in firsts.select(F.xxhash64("booking_id")).collect()]
+        lists = (hashes[at : at + _IDS_PER_LIST] for at in range(0, len(hashes), _IDS_PER_LIST))
+        stored = stored.where(any_of([f"id_hash IN ({', '.join(some)})" for some in lists]))
+    return batch.cached(unmatched(firsts, "booking_id", stored.select("booking_id"), batch.size))
+
+
+def add_bookings(new: DataFrame, update: Update, statistics: Collection[str]) -> int:
+    """Append new bookings, refresh the statistics of their days, and return how many they are."""
+    is_far = ~F.datediff(STAT_DATE, utc_day("received_at")).between(*NEAR_DAYS)
+    folder = F.when(is_far, F.to_date(F.lit(FAR_OFF))).otherwise(F.col(STAT_DATE))
+    per_folder = columns_as_dict(new.groupBy(folder.cast("string").alias("day")).count())
+    count, folders = sum(per_folder["count"]), set(per_folder["day"]) - {None}
+
+    kept, bookings = [name for name in STATISTICS if name in statistics or name in update], new
     if kept and BOOKINGS in update:
-        if not all(name in update for name in kept):
+        if all(name in update for name in kept):
+            stored, folders = _stored_on_days_of(new, update, folders)
+        else:
             # A table that earlier runs did not keep has to start with all days.
-            days.update(update.days(BOOKINGS))
-        bookings = new.unionByName(update.read(BOOKINGS, days))
+            stored, folders = update.read(BOOKINGS), {*folders, *update.days(BOOKINGS)}
+        bookings = new.unionByName(stored)
+
+    writers = _SMALL_DAY_WRITERS if count <= HOT_GROUP_ROWS.of(update.spark) else None
+    ids = new.select(F.xxhash64("booking_id").alias("id_hash"), "booking_id")
+    cells = booking_cells(bookings).persist()
+    try:
+        run_concurrently(
+            update.spark,
+            [
+                partial(update.append, BOOKINGS, new, ByDay("day", writers, of=folder)),
+                partial(update.append, BOOKING_IDS, ids, sorted_by="id_hash"),
+                *(partial(refresh_days, update, name, cells, folders) for name in kept),
+            ],
+        )
+    finally:
+        cells.unpersist()
+    return count
 
-    layout = SMALL_DAYS if batch.size <= HOT_GROUP_ROWS.of(update.spark) else ByDay(STAT_DATE)
-    refreshes = [partial(refresh_days, update, name, bookings, days) for name in kept]
-    run_concurrently(update.spark, [partial(update.append, BOOKINGS, new, layout), *refreshes])
-    return sum(per_day["count"])
+
+def store_bookings(batch: Batch, update: Update, statistics: Collection[str]) -> int:
+    """Append the bookings that are not stored yet, and refresh the statistics of their days."""
+    return add_bookings(new_bookings(batch, update), update, statistics)
 
 
 def warehouse_service(statistics: Collection[str] = tuple(STATISTICS)) -> Service:
@@ -150,23 +216,40 @@ def warehouse_refresh_day(
     day: date = DAY_TO_REFRESH,
     first_load_at: datetime = FIRST_LOAD_AT,
 ) -> DataFrame:
-    """Replace only ``day`` of the hotel statistics at ``output`` from the log, and return them.
+    """Replace only ``day`` of the hotel statistics at ``output``, and return them.
 
-    If there are no statistics yet, all days are first stored as they stood at ``first_load_at``.
+    The bookings there are first caught up with the log, and then only that day of them is read. If
+    there are no statistics yet, all days are first stored as they stood at ``first_load_at``.
     """
-    store, log = TableStore(spark, output), read_log(spark, data_dir)
-    dated = logged_bookings(log, ["hotel_name", "total_price_usd"]).dropna(subset=STAT_DATE)
-    bookings = checkpoint(dated.select(STAT_DATE, "received_at", "hotel_name", "total_price_usd"))
+    store = TableStore(spark, output)
+    warehouse = warehouse_service([]).catch_up(spark, data_dir, store.location)
+    folders = set(warehouse.days(BOOKINGS))
     if HOTEL_STATS not in store.snapshot():
         with store.update() as update:
-            received = bookings.where(F.col("received_at") < first_load_at)
-            update.replace(HOTEL_STATS, daily_hotel_stats(received), SMALL_DAYS)
+            received = warehouse.read(BOOKINGS).where(F.col("received_at") < first_load_at)
+            refresh_days(update, HOTEL_STATS, booking_cells(received), folders)
     with store.update() as update:
-        refresh_days(update, HOTEL_STATS, bookings, [day])
+        bookings = warehouse.read(BOOKINGS, [day, FAR_OFF]).where(f"{STAT_DATE} = DATE'{day}'")
+        refresh_days(update, HOTEL_STATS, booking_cells(bookings), folders & {str(day)})
     return store.read(HOTEL_STATS)
 
 
-def _daily_totals(bookings: DataFrame, dimension: str) -> DataFrame:
-    return bookings.groupBy(STAT_DATE, dimension).agg(
-        F.expr("count(*) AS booking_count"), F.expr("sum(total_price_usd) AS total_revenue")
+def _stored_on_days_of(
+    new: DataFrame, tables: Snapshot, folders: set[str]
+) -> tuple[DataFrame, set[str]]:
+    """The stored bookings of the days of ``new``, and ``folders`` with all that those days have."""
+    days, stored_folders = new.select(STAT_DATE).distinct(), tables.days(BOOKINGS)
+    if FAR_OFF in folders:
+        # A booking that comes years late belongs to a day that once got a folder.
+        known = days.where(is_one_of_days(STAT_DATE, stored_folders))
+        folders = folders.union(column_values(known, F.col(STAT_DATE).cast("string")))
+    stored = tables.read(BOOKINGS, folders - {FAR_OFF})
+    if FAR_OFF in stored_folders:
+        stored = stored.unionByName(tables.read(BOOKINGS, [FAR_OFF]).join(days, STAT_DATE, "semi"))
+    return stored, folders
+
+
+def _daily_totals(cells: DataFrame, dimension: str) -> DataFrame:
+    return cells.groupBy(STAT_DATE, dimension).agg(
+        F.expr("sum(bookings) AS booking_count"), F.expr("sum(revenue) AS total_revenue")
     )

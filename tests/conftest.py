@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 
 from roomtally.sources.schemas import TABLES
 from tests.messy_tables import messy_tables
+from tests.records import message
 from tests.support import AS_IF_LARGE, deliver, local_session, session_with
 
 
@@ -40,3 +41,18 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     for table in TABLES:
         deliver(folder, table, [])
     return str(folder)
+
+
+@pytest.fixture
+def send(spark, tmp_path):
+    """Adds ``(received_at, payload)`` pairs to the log in ``tmp_path`` as one file."""
+    numbers = iter(range(1_000_000))
+    return lambda *pairs: deliver(
+        tmp_path, "booking_events", [message(next(numbers), *pair) for pair in pairs]
+    )
+
+
+@pytest.fixture
+def folders(tmp_path):
+    """The input folder ``tmp_path`` and an output location."""
+    return str(tmp_path), str(tmp_path / "out")

@@ -44,8 +44,6 @@ def local_session(folder: Path) -> SparkSession:
         "spark.sql.warehouse.dir": str(folder),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
-        # On a local disk, listing a few hundred folders directly beats starting a job for it.
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     }
     return build_session("local[*]", settings)
 
@@ -60,6 +58,8 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
 def sample_dir(name: str) -> str:
     """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -4,16 +4,22 @@ from __future__ import annotations
 
 import json
 import random
+import re
 from datetime import UTC, datetime
 
 from roomtally.sources.messages import stream_message_files
 from roomtally.sources.schemas import PAYMENT_METHODS, ROOM_TYPES
-from roomtally.streaming.consumers import SERVICES, stream_dead_letters, stream_valid_events
+from roomtally.streaming.consumers import (
+    SERVICES,
+    stream_dead_letters,
+    stream_field_errors,
+    stream_valid_events,
+)
 from roomtally.streaming.events import EVENT_COLUMNS, EVENT_FIELDS, decode_messages, valid_events
 from roomtally.streaming.publishing import publish_booking_events
 from roomtally.streaming.sinks import append_available
 from tests.records import event, message
-from tests.support import NOON, assert_rows, deliver, frame, rows_of, stored_records
+from tests.support import NOON, assert_rows, deliver, frame, rows_of, session_with, stored_records
 
 GOOD = json.dumps(event())
 
@@ -27,6 +33,10 @@ ODD_PAYLOADS = [
     *(GOOD[:-1] + tail for tail in (',"user_id":7}', ',"user_id":null}', ',"user_id":"last"}')),
     *(GOOD[:-1] + tail for tail in (',"seal":"x"}', ',"x":{"user_id":1,"user_id":2}}')),
     *(GOOD[:-1] + tail for tail in (',"malformed":"x"}', ',"user\\u005fid":"escaped"}')),
+    '{"user_id":{"a":1,"a":2},' + GOOD[1:],
+    *(GOOD[:-1] + tail for tail in (',"user_id":{"a":1,"a":2}}', ',"x":' + "7" * 1500 + "}")),
+    *(GOOD.replace('"guest"', odd) for odd in ('"$"', '"a\\\\"', '"a\\"', '"' + '\\"' * 99999)),
+    GOOD.replace("100.0", "1e400"),
     '{"user_id":7,"room_type":[1],"total_price_usd":"x",' + GOOD[1:],
     *(GOOD.replace("100.0", price) for price in ("0", "-0", "-0.0", "1e2", "1E-400", "9" * 50)),
     *(GOOD.replace("100.0", price) for price in ("-1e-2", '"5"', '"NaN"', "true", "[5]", "{}")),
@@ -96,7 +106,9 @@ def test_every_message_is_passed_on_or_dead_lettered_once_across_a_stop(spark, t
     ]
     assert_rows(letters.drop("error", "failed_at"), expected)
     for bad, error, failed_at in rows_of(letters.select("bad_fields", "error", "failed_at")):
-        assert error == f"schema validation failed: {bad}" if bad else error
+        with_reasons = r": \w+, ".join((bad or "").split(","))
+        assert re.fullmatch(rf"schema validation failed: {with_reasons}: \w+", error) or not bad
+        assert error
         assert started <= failed_at <= datetime.now(UTC)
 
 
@@ -123,3 +135,30 @@ def test_published_bookings_come_back_from_the_stream_unchanged(spark, messy_dir
     expected = [values(text) for text in sent.values() if bad_fields(text) == ""]
     assert expected
     assert_rows(received.select(*EVENT_COLUMNS), expected)
+
+
+def test_each_bad_field_has_its_reason(spark, send, folders):
+    faulty = event(user_id=None, hotel_name=7, room_type=None, total_price_usd=-1)
+    del faulty["payment_method"]
+    send((NOON, faulty), (NOON, event(total_price_usd="5")), (NOON, "[]"), (NOON, event()))
+    expected = [
+        (0, "user_id", "wrong_type"),
+        (0, "hotel_name", "wrong_type"),
+        (0, "room_type", "not_allowed"),
+        (0, "total_price_usd", "out_of_range"),
+        (0, "payment_method", "missing"),
+        (1, "total_price_usd", "wrong_type"),
+        (2, None, "not_an_object"),
+    ]
+    assert_rows(stream_field_errors(spark, *folders), expected)
+
+
+def test_message_ids_follow_the_lines_of_a_file_that_many_tasks_read(spark, tmp_path):
+    small_parts = {
+        "spark.sql.files.maxPartitionBytes": "500",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    lines = [str(number % 100) * (number % 3) for number in range(1000)]
+    (tmp_path / "messages.txt").write_text("\n".join(lines) + "\n")
+    log = append_available(stream_message_files(session_with(spark, small_parts), str(tmp_path)))
+    assert list(dict(rows_of(log.select("message_id", "payload"))).values()) == lines

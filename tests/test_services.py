@@ -14,12 +14,13 @@ from pyspark.errors import StreamingQueryException
 
 from roomtally.definitions import sql_definition
 from roomtally.jobs import all_jobs
+from roomtally.plans.views import register_views
 from roomtally.reports.warehouse import summarise_warehouse
 from roomtally.session import run_concurrently
 from roomtally.sources.inputs import read_table, stream_table
 from roomtally.sources.store import FOLDERS_PER_MERGE, TableStore
 from roomtally.streaming.analytics import ANALYTICS, COUNTERS
-from roomtally.streaming.clicks import stream_click_attribution
+from roomtally.streaming.clicks import MAX_DELAY, SHOWN, stream_click_attribution, within_reach
 from roomtally.streaming.consumers import (
     daily_outcomes,
     run_services,
@@ -29,28 +30,34 @@ from roomtally.streaming.consumers import (
 )
 from roomtally.streaming.dead_letters import DEAD_LETTERS
 from roomtally.streaming.events import EVENT_COLUMNS
-from roomtally.streaming.fraud import FRAUD, live_scores, stream_fraud_scores
+from roomtally.streaming.fraud import FRAUD, SCORES, live_scores, stream_fraud_scores
 from roomtally.streaming.notifications import NOTIFICATIONS, NOTIFIED, OUTBOX
 from roomtally.streaming.service import CACHE_SETTINGS, Ledger, ledger_of
 from roomtally.streaming.warehouse import (
+    BOOKINGS,
+    FAR_OFF,
     HOTEL_STATS,
+    LOOKED_UP_IDS,
     WAREHOUSE,
     stream_warehouse_bookings,
     warehouse_refresh_day,
 )
-from tests.records import click, event, impression, message
+from tests.records import click, event, impression
 from tests.support import (
     AS_IF_LARGE,
     assert_matches_sql,
     assert_rows,
     at,
     deliver,
+    frame,
     rows_of,
     run_sql,
     session_with,
     stored_records,
 )
 
+AS_IF_BUSY = AS_IF_LARGE | {LOOKED_UP_IDS.setting: "0"}
+
 STATEFUL_JOBS = [
     "stream_notifications",
     "stream_fraud_scores",
@@ -62,21 +69,7 @@ STATEFUL_JOBS = [
 ]
 
 
-@pytest.fixture
-def send(spark, tmp_path):
-    """Adds ``(received_at, payload)`` pairs to the log in ``tmp_path`` as one file."""
-    numbers = iter(range(1_000_000))
-    return lambda *pairs: deliver(
-        tmp_path, "booking_events", [message(next(numbers), *pair) for pair in pairs]
-    )
-
-
-@pytest.fixture
-def folders(tmp_path):
-    return str(tmp_path), str(tmp_path / "out")
-
-
-@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["small", "as_if_large"])
+@pytest.mark.parametrize("settings", [{}, AS_IF_BUSY], ids=["small", "as_if_large"])
 def test_results_do_not_depend_on_where_the_log_is_cut(spark, messy_dir, tmp_path, settings):
     session = session_with(spark, settings | {FOLDERS_PER_MERGE.setting: "3"})
     log = stored_records(messy_dir, "booking_events")
@@ -120,7 +113,7 @@ def test_a_booking_is_forgotten_after_seven_days(spark, send, folders):
     send((at(days=6), event("b1")), (at(days=7), event("b2")))
     tables = NOTIFICATIONS.catch_up(spark, *folders)
 
-    assert_rows(tables.read(NOTIFIED.table), [("b2", at(days=7))])
+    assert_rows(tables.read(NOTIFIED.table), [("b2", at(days=7), at(days=14))])
     body = "Booking confirmed for user 01234567... at Harbour Inn checking in 2024-02-01"
     assert_rows(tables.read(OUTBOX).where("booking_id = 'b1'").select("body"), [(body,)])
 
@@ -159,6 +152,51 @@ def test_statistics_that_are_added_later_cover_the_earlier_days_too(spark, send,
     assert WAREHOUSE.catch_up(spark, *folders).days(HOTEL_STATS) == ["2024-01-01", "2024-01-05"]
 
 
+def test_any_number_of_event_days_is_stored_and_counted_in_few_folders(spark, send, folders):
+    days = [date(3000, 1, 1) + timedelta(days=number) for number in range(100_001)]
+    send(*((at(), event(str(day), timestamp=f"{day}T10:00:00Z")) for day in days))
+    WAREHOUSE.catch_up(spark, *folders)
+    send((at(), event("again", timestamp="3000-01-01T10:00:00Z")), (at(), event("today")))
+    tables = WAREHOUSE.catch_up(spark, *folders)
+
+    counts = tables.read(HOTEL_STATS).groupBy("total_bookings").count()
+    assert_rows(counts, [(1, 100_001), (2, 1)])
+    assert tables.days(BOOKINGS) == tables.days(HOTEL_STATS) == ["2024-01-10", FAR_OFF]
+
+
+def test_a_day_counts_once_wherever_its_bookings_are_stored(spark, send, folders):
+    for number, arrival in enumerate([at(days=-30), at(), at(days=900)], 1):
+        send((arrival, event(f"b{number}")))
+        stats = WAREHOUSE.catch_up(spark, *folders).read(HOTEL_STATS)
+        assert_rows(stats.select("stat_date", "total_bookings"), [(date(2024, 1, 10), number)])
+
+
+def test_refreshing_a_stored_day_reads_neither_the_log_nor_other_days(spark, send, tmp_path):
+    refresh = partial(warehouse_refresh_day, spark, str(tmp_path), str(tmp_path / "out"))
+    send((at(), event("b1")), (at(), event("b2", timestamp="2024-01-05T10:00:00Z")))
+    refresh()
+    # Corrupted on purpose, so that reading any of these files would fail.
+    for pattern in ("booking_events.parquet/*", "out/*/bookings/*/day=2024-01-05/*.parquet"):
+        (path,) = tmp_path.glob(pattern)
+        path.write_text("unreadable")
+    send((at(), event("b3")))
+    assert_rows(refresh(day=date(2024, 1, 10)).select("total_bookings"), [(1,), (2,)])
+
+
+def test_sql_on_the_stored_scores_sees_one_live_row_per_booking(spark, send, folders):
+    session = session_with(spark, {FOLDERS_PER_MERGE.setting: "3"})
+    batches = [
+        [(at(), event("b1", total_price_usd=900)), (at(hours=20), event("b2"))],
+        [(at(hours=25), event("b1"))],
+        [(at(hours=26), event("b3"))],
+    ]
+    for number, batch in enumerate(batches):
+        send(*batch)
+        register_views(session, FRAUD.catch_up(session, *folders).location)
+        found = session.sql("SELECT risk, expires_at FROM live_scores WHERE booking_id = 'b1'")
+        assert_rows(found, [("LOW", at(hours=49)) if number else ("HIGH", at(hours=24))])
+
+
 def test_refreshing_a_day_again_changes_nothing(spark, messy_dir, tmp_path):
     first = rows_of(warehouse_refresh_day(spark, messy_dir, str(tmp_path)))
     assert_rows(warehouse_refresh_day(spark, messy_dir, str(tmp_path)), first)
@@ -238,12 +276,13 @@ def test_live_services_go_by_the_wall_clock_and_forward_dead_letters(spark, send
     data_dir, root = folders
     forwarded = []
     topic = Mock(send=lambda envelopes: forwarded.extend(rows_of(envelopes)))
-    send((at(), event("b1")))
+    next_month = datetime.now(UTC) + timedelta(days=30)
+    send((datetime.now(UTC), event("b1")))
     log = stream_table(spark, data_dir, "booking_events")
     (query,) = start_live_services(log, root, "100 milliseconds", [FRAUD], topic)
     try:
         query.processAllAvailable()
-        send((at(days=30), event("b1")), (at(days=30), "cut off"))
+        send((next_month, event("b1")), (next_month, "cut off"))
         query.processAllAvailable()
     finally:
         query.stop()
@@ -255,18 +294,11 @@ def test_live_services_go_by_the_wall_clock_and_forward_dead_letters(spark, send
     assert len(forwarded) == 1 and '"original_event":"cut off"' in forwarded[0][0]
 
 
-def test_by_the_wall_clock_every_redelivery_in_a_backlog_is_recent(spark, messy_dir):
-    messages = len(stored_records(messy_dir, "booking_events"))
-    ids = run_sql(sql_definition("stream_valid_events"), messy_dir)["booking_id"].to_pylist()
-    valid, distinct = len(ids), len(set(ids))
-    expected = [
-        (ANALYTICS.name, messages, messages - valid, valid, 0),
-        *(
-            (service.name, messages, messages - valid, distinct, valid - distinct)
-            for service in (NOTIFICATIONS, FRAUD, WAREHOUSE)
-        ),
-    ]
-    assert_rows(stream_services_wall_clock(spark, messy_dir), expected)
+def test_live_services_work_off_a_backlog_by_its_own_times(spark, messy_dir, tmp_path):
+    ledgers = stream_services_wall_clock(spark, messy_dir, str(tmp_path))
+    assert_matches_sql(ledgers, sql_definition("stream_all_services"), messy_dir)
+    scores = FRAUD.tables(spark, str(tmp_path)).read(SCORES).drop("payment_method", "scored_at")
+    assert_matches_sql(scores, sql_definition("stream_fraud_scores"), messy_dir)
     assert not spark.streams.active
 
 
@@ -289,3 +321,18 @@ def test_clicks_match_whichever_side_arrives_first(either_size, tmp_path, folder
         matches = stream_click_attribution(either_size, *folders)
     expected = [("early", 300_000_000), ("late", 300_000_000), ("together", 0)]
     assert_rows(matches.select("click_id", "delay_us"), expected)
+
+
+def test_a_batch_of_clicks_reads_only_the_minutes_that_it_can_reach(spark, tmp_path, capsys):
+    times = [at(days=-1), at(minutes=-6), at(minutes=-5), at(), at(minutes=1)]
+    deliver(tmp_path, "ad_impressions", [impression(str(t), event_timestamp=t) for t in times])
+    deliver(tmp_path, "ad_clicks", [])
+    store = TableStore(spark)
+    stream_click_attribution(spark, str(tmp_path), store.location)
+
+    clicks = frame(spark, "event_timestamp TIMESTAMP", [at()])
+    reached = within_reach(store.snapshot(), SHOWN, clicks, -MAX_DELAY)
+    assert_rows(reached.select("event_timestamp"), zip(times[2:4]))
+    reached.explain("formatted")
+    assert "GreaterThanOrEqual(event_timestamp" in capsys.readouterr().out
+    assert len(reached.inputFiles()) == 1

@@ -7,7 +7,9 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from roomtally.sources.filesystem import FileSystem
 from roomtally.sources.store import FOLDERS_PER_MERGE, ByDay, TableStore
 from tests.support import assert_rows, frame, session_with
 
@@ -125,3 +127,31 @@ def test_merged_rows_expire_with_the_last_of_them(store):
         assert update.read("seen").count() == 4
         update.append_expiring("seen", days(store), now_us=12, expires_us=22)
     assert_rows(store.read("seen"), [(MONDAY, 11)])
+
+
+def test_a_busy_day_is_compacted_by_many_tasks_after_a_small_write(store):
+    store.spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1000")
+    monday = F.lit(MONDAY)
+    with store.update() as update:
+        for rows, writers in [(9000, None), (9000, None), (1, 4)]:
+            update.append("sales", store.spark.range(rows), ByDay("day", writers, of=monday))
+        update.compact("sales")
+    merged = store.read("sales", [MONDAY])
+    assert len(store.snapshot().tables["sales"].folders) == 1 < len(merged.inputFiles())
+    assert (merged.columns, merged.count()) == (["id"], 18_001)
+
+
+def test_a_sorted_table_stays_sorted_when_it_is_compacted(store):
+    with store.update() as update:
+        for start in (2, 1, 0):
+            update.append("ids", store.spark.range(start, 30, 3), sorted_by="id")
+        update.compact("ids")
+    assert [row.id for row in store.read("ids").collect()] == list(range(30))
+
+
+def test_the_newest_version_is_found_without_listing_the_others(store, monkeypatch):
+    monkeypatch.delattr(FileSystem, "_entries")
+    for version in range(1, 40):
+        with store.update() as update:
+            update.notes["count"] = version
+        assert TableStore(store.spark, store.location).snapshot().version == version
