@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roomtally.functions.columns import ColumnOrName, as_column
 from roomtally.functions.text import quoted, slugify_name
 from roomtally.operators.columns import columns_except
+from roomtally.operators.lookups import column_values
 
 
 def pivot_columns(
@@ -43,6 +44,30 @@ def pivot_columns(
     return cells
 
 
+def pivot_on_found_values(
+    frame: DataFrame, keys: Sequence[str], column: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Row counts per group for every non-null value of ``column``, and each new column's value.
+
+    The columns go by falling count and then by value, and are named by the value's slug. While that
+    is empty or taken, the column's position is appended. An empty cell is 0.
+    """
+    values, taken = {}, {"", *map(str.lower, keys)}
+    for position, value in enumerate(column_values(frame, column, where=F.isnotnull(column)), 1):
+        name = slugify_name(str(value))
+        while name in taken:
+            name = f"{name}_{position}"
+        taken.add(name)
+        values[name] = value
+
+    # A group's counts are gathered in a map, since an aggregate per value tests each row for each.
+    counts = frame.groupBy(*keys, F.col(column).alias("_value")).agg(F.count("*").alias("_rows"))
+    entry = F.when(F.isnotnull("_value"), F.struct("_value", "_rows"))
+    groups = counts.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("_counts"))
+    cells = [F.zeroifnull(F.col("_counts")[value]).alias(name) for name, value in values.items()]
+    return groups.select(*keys, *cells), values
+
+
 def unpivot(
     frame: DataFrame,
     keep: Sequence[str] = (),

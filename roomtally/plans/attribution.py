@@ -2,20 +2,39 @@
 
 Impressions outnumber clicks by far, and any impression or booking may draw a large share of the
 clicks. So for totals, clicks are reduced to credits per impression before they meet the
-impressions, and clicks without a booking never enter the join with bookings. In every join the
-clicks are on a side that adaptive execution can split.
+impressions, which are then read and joined once. Clicks without a booking never enter the join with
+bookings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally.functions.times import utc_day
 from roomtally.operators.dedupe import last_per_key
+from roomtally.operators.joins import broadcast_if_small
+from roomtally.operators.skew import HOT_GROUP_ROWS, split_hot_groups
 from roomtally.plans.staging import AdTables, RawTables
+from roomtally.session import checkpoint
+
+# What a click's credits add to a broadcast at most, in 8-byte keys.
+_KEYS_PER_CLICK = 16
+
+
+@dataclass(frozen=True)
+class Credits:
+    """What clicks earn and cost.
+
+    ``sales`` has the ``revenue`` of each ``booking_id`` that is credited to an ``impression_id``.
+    With ``bid_per_click``, each click after an impression's first costs its bid again.
+    """
+
+    sales: DataFrame
+    bid_per_click: bool
 
 
 def attribute_clicks(raw: RawTables) -> DataFrame:
@@ -53,15 +72,12 @@ def attribute_clicks(raw: RawTables) -> DataFrame:
     )
 
 
-def credits_per_click(clicks: DataFrame, bookings: DataFrame | None = None) -> DataFrame:
+def credits_per_click(clicks: DataFrame, bookings: DataFrame | None = None) -> Credits:
     """What clicks add to their impressions when every click counts in full.
 
     Each click after an impression's first costs its bid again, and each click earns the whole price
     of the booking it names. Without ``bookings`` there is no revenue, and no join to find it.
     """
-    traffic = clicks.groupBy("impression_id").agg(
-        F.expr("count(*) AS clicks"), F.expr("count(*) - 1 AS extra_bids")
-    )
     claims = (
         clicks.where("led_to_booking")
         .groupBy("impression_id", "booking_id")
@@ -72,20 +88,16 @@ def credits_per_click(clicks: DataFrame, bookings: DataFrame | None = None) -> D
     else:
         priced = claims.join(bookings, "booking_id", "left")
     sales = priced.selectExpr("impression_id", "booking_id", "claims * total_price_usd AS revenue")
-    return traffic.unionByName(sales, allowMissingColumns=True)
+    return Credits(sales, bid_per_click=True)
 
 
-def credits_counted_once(raw: RawTables) -> DataFrame:
+def credits_counted_once(raw: RawTables) -> Credits:
     """What clicks add to their impressions when nothing may count twice.
 
     A bid is spent once, and a known booking goes to its last click on a staged impression.
     """
-    clicks = raw.stg_ad_clicks
-    traffic = clicks.groupBy("impression_id").agg(
-        F.expr("count(*) AS clicks"), F.expr("0 AS extra_bids")
-    )
     claims = (
-        clicks.where("led_to_booking")
+        raw.stg_ad_clicks.where("led_to_booking")
         .select("booking_id", "event_timestamp", "click_id", "impression_id")
         .join(raw.impressions_for_clicks.select("impression_id"), "impression_id")
     )
@@ -94,42 +106,47 @@ def credits_counted_once(raw: RawTables) -> DataFrame:
         .join(raw.bookings_for_clicks, "booking_id")
         .selectExpr("impression_id", "booking_id", "total_price_usd AS revenue")
     )
-    return traffic.unionByName(sales, allowMissingColumns=True)
+    return Credits(sales, bid_per_click=False)
 
 
-def ad_totals(ads: AdTables, credits: DataFrame, grain: Sequence[str]) -> DataFrame:
-    """``impressions``, ``clicks``, ``spend``, distinct ``bookings`` and ``revenue`` per group.
+def ad_totals(
+    ads: AdTables, credits: Credits, grain: Sequence[str], count_bookings: bool = True
+) -> DataFrame:
+    """``impressions``, ``clicks``, ``spend``, distinct ``bookings`` if asked, and ``revenue``.
 
     ``grain`` names columns of the staged impressions, or ``report_date``, their UTC day.
     """
-    day = utc_day("event_timestamp")
-    shown = (
-        ads.stg_ad_impressions.withColumn("report_date", day)
-        .groupBy(*grain)
-        .agg(F.expr("count(*) AS impressions"), F.expr("sum(bid_amount_usd) AS spend"))
-    )
-    clicked = (
-        ads.impressions_for_clicks.withColumn("report_date", day)
-        .join(credits, "impression_id")
-        .groupBy(*grain)
-        .agg(
-            F.expr("sum(clicks) AS clicks"),
-            F.expr("sum(extra_bids * bid_amount_usd) AS spend"),
-            F.expr("count(DISTINCT booking_id) AS bookings"),
-            F.expr("sum(revenue) AS revenue"),
-        )
-    )
-    return (
-        shown.unionByName(clicked, allowMissingColumns=True)
-        .groupBy(*grain)
-        .agg(
-            F.expr("sum(impressions) AS impressions"),
-            F.expr("zeroifnull(sum(clicks)) AS clicks"),
-            F.expr("CAST(sum(spend) AS DECIMAL(20, 4)) AS spend"),
-            F.expr("zeroifnull(sum(bookings)) AS bookings"),
-            F.expr("CAST(zeroifnull(sum(revenue)) AS DECIMAL(20, 2)) AS revenue"),
-        )
-    )
+    clicks, hot = ads.stg_ad_clicks.selectExpr("impression_id", "1 AS clicks"), None
+    if count_bookings:
+        # Each sale stays a row of its own beside its impression's, to bring its booking along.
+        sales = credits.sales
+        if ads.click_count > HOT_GROUP_ROWS.of(sales.sparkSession):
+            sales, hot = split_hot_groups(checkpoint(sales), ["impression_id"], ads.click_count)
+        traffic = clicks.groupBy("impression_id").agg(F.expr("sum(clicks) AS clicks"))
+        credited = traffic.unionByName(sales, allowMissingColumns=True)
+        is_impression, bookings = "booking_id IS NULL", ["count(DISTINCT booking_id) AS bookings"]
+    else:
+        both = clicks.unionByName(credits.sales, allowMissingColumns=True).groupBy("impression_id")
+        credited = both.agg(F.expr("sum(clicks) AS clicks"), F.expr("sum(revenue) AS revenue"))
+        is_impression, bookings = "true", []
+
+    shown = ads.stg_ad_impressions.withColumn("report_date", utc_day("event_timestamp"))
+    credited = broadcast_if_small(credited, ads.click_count, _KEYS_PER_CLICK)
+    joined = shown.join(credited, "impression_id", "left")
+    if hot is not None:
+        # A left join cannot split the few impressions with very many sales, so they go to those.
+        ids = F.broadcast(hot.select("impression_id").distinct())
+        sold = checkpoint(shown.join(ids, "impression_id", "left_semi")).join(hot, "impression_id")
+        joined = joined.unionByName(sold, allowMissingColumns=True)
+    bids = "coalesce(clicks, 1)" if credits.bid_per_click else "1"
+    totals = [
+        f"count_if({is_impression}) AS impressions",
+        "zeroifnull(sum(clicks)) AS clicks",
+        f"CAST(sum(IF({is_impression}, {bids}, 0) * bid_amount_usd) AS DECIMAL(20, 4)) AS spend",
+        *bookings,
+        "CAST(zeroifnull(sum(revenue)) AS DECIMAL(20, 2)) AS revenue",
+    ]
+    return joined.groupBy(*grain).agg(*map(F.expr, totals))
 
 
 def click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

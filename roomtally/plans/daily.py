@@ -3,16 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
+from decimal import Decimal
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomtally.operators.union import union_all
 from roomtally.plans.gates import mart_check_names, mart_suite, staging_suite
-from roomtally.plans.marts import MARTS, FactBuild, publish_marts, rebuild_fact
-from roomtally.plans.staging import RawTables
+from roomtally.plans.incremental import merge_recent_days
+from roomtally.plans.loading import Intake, load_deliveries
+from roomtally.plans.marts import FACT, MARTS, FactBuild, publish_marts, rebuild_fact
+from roomtally.plans.staging import RAW_TABLES, RawTables
 from roomtally.quality import Check, run_checks
 from roomtally.session import run_concurrently, small_frame
-from roomtally.sources.store import TableStore
+from roomtally.sources.store import Snapshot, TableStore
+
+DELIVERIES_CUT_AT = (datetime(2024, 3, 12, tzinfo=UTC),)
+
+# A stretch of time that ends where it begins.
+_NO_DELIVERIES = (datetime(1970, 1, 1, tzinfo=UTC),) * 2
+
+_STEP_COLUMNS = "step_name STRING, n BIGINT, status STRING"
 
 
 class Step(NamedTuple):
@@ -53,6 +66,38 @@ def run_daily(
     return steps + [Step(name, size, "built") for name, size in zip(builds, sizes)] + mart_steps
 
 
+def load_and_merge(spark: SparkSession, data_dir: str, output: str, intake: Intake) -> list[Step]:
+    """One normal day: load the new deliveries, then do the gated run with the fact table merged.
+
+    Raw tables and marts are both kept at ``output``. What was loaded stays if a check fails.
+    """
+    store = TableStore(spark, output)
+    load_deliveries(store, data_dir, intake=intake)
+    return run_daily(RawTables.verified(spark, output), store, build_fact=merge_recent_days)
+
+
+def daily_run_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cut_at: Sequence[datetime] = DELIVERIES_CUT_AT,
+    table_prefix: str = "vetted_",
+    feed_prefix: str = "next_",
+) -> DataFrame:
+    """Several normal days in a row: every step of each, with the totals that are stored after it.
+
+    The first run only takes over the starting tables. The others load the feeds, cut at ``cut_at``.
+    """
+    store, rows = TableStore(spark, output), []
+    for run_no, window in enumerate([_NO_DELIVERIES, *pairwise([None, *sorted(cut_at), None])], 1):
+        intake = Intake(table_prefix, feed_prefix, *window)
+        steps = load_and_merge(spark, data_dir, store.location, intake)
+        totals = _stored_totals(store.snapshot())
+        rows += [(run_no, *step, *totals) for step in steps]
+    amounts = "raw_rows BIGINT, fact_spend DECIMAL(20, 4), fact_revenue DECIMAL(20, 2)"
+    return small_frame(spark, rows, f"run_no INT, {_STEP_COLUMNS}, {amounts}")
+
+
 def daily_run_gated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The daily run from ``data_dir`` to ``output``; any staging failure stops it."""
     return _run_on_folder(spark, data_dir, output, value_severity="error")
@@ -68,7 +113,16 @@ def _run_on_folder(
 ) -> DataFrame:
     raw = RawTables.verified(spark, data_dir)
     steps = run_daily(raw, TableStore(spark, output), value_severity)
-    return small_frame(spark, steps, "step_name STRING, n BIGINT, status STRING")
+    return small_frame(spark, steps, _STEP_COLUMNS)
+
+
+def _stored_totals(published: Snapshot) -> tuple[int, Decimal, Decimal]:
+    """The rows of the raw tables, and the fact table's spend and revenue."""
+    raw_rows = union_all(published.read(name).select() for name in RAW_TABLES).count()
+    if FACT not in published:
+        return raw_rows, Decimal(), Decimal()
+    sums = published.read(FACT).selectExpr("zeroifnull(sum(spend))", "zeroifnull(sum(revenue))")
+    return raw_rows, *sums.first()
 
 
 def _check_steps(checks: Sequence[Check]) -> list[Step]:

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtally.operators.union import union_tables
-from roomtally.plans.marts import FACT, HOTELS, PARTNERS, star_schema
+from roomtally.plans.marts import FACT, HOTELS, PARTNERS, Marts
 from roomtally.plans.staging import STAGED_ROWS, RawTables
 from roomtally.quality import (
     AcceptedRange,
@@ -74,7 +74,7 @@ def staging_suite(raw: RawTables, value_severity: str = "error") -> list[Check]:
     ]
 
 
-def mart_suite(marts: Mapping[str, DataFrame]) -> list[Check]:
+def mart_suite(marts: Marts | Mapping[str, DataFrame]) -> list[Check]:
     """The checks on the finished fact table and dimensions."""
     return [check for name in MART_RULES for check in _checks(name, marts[name], MART_RULES[name])]
 
@@ -90,15 +90,15 @@ def staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of each mart check on the marts that these inputs would give; writes no mart."""
-    return _outcomes(mart_suite(star_schema(RawTables.read(spark, data_dir))))
+    """The outcome of each mart check on the stored marts, or on those the inputs would give."""
+    return _outcomes(mart_suite(Marts.at(spark, data_dir)))
 
 
 def repeated_mart_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys behind failing uniqueness checks of the marts, each with its number of rows."""
     repeats = {
         check.name: check.failing_rows().toDF("key", "n_records")
-        for check in mart_suite(star_schema(RawTables.read(spark, data_dir)))
+        for check in mart_suite(Marts.at(spark, data_dir))
         if isinstance(check.rule, Unique)
     }
     return union_tables(repeats, source_column="check_name")

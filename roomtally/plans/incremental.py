@@ -6,29 +6,34 @@ and leaves the table equal to a full build. Both rewrite only the days that they
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally.functions.times import is_one_of_days, utc_day, utc_instant
 from roomtally.operators.dedupe import upsert
-from roomtally.operators.lookups import columns_as_dict
+from roomtally.operators.joins import narrow_to_keys
+from roomtally.operators.lookups import column_values
 from roomtally.operators.union import union_all
-from roomtally.plans.marts import FACT, FACT_LAYOUT, FactBuild, ad_performance, rebuild_fact
-from roomtally.plans.staging import RawTables
+from roomtally.plans.marts import (
+    FACT,
+    FACT_DAY,
+    FACT_LAYOUT,
+    FactBuild,
+    ad_performance,
+    rebuild_fact,
+)
+from roomtally.plans.staging import RAW_TABLES, RawTables
 from roomtally.session import checkpoint
 from roomtally.sources.store import TableStore, Update
 
 FIRST_BUILD_AT = datetime(2024, 3, 1, 12, tzinfo=UTC)
 LATE_DATA_RUNS_AT = (datetime(2024, 2, 1, tzinfo=UTC), datetime(2024, 3, 1, tzinfo=UTC))
 
-# What a run has seen of a raw table: its newest load time, and its rows with and without one.
-LoadMark = dict[str, Any]
-_NOTHING_SEEN: LoadMark = {"newest_us": None, "dated": 0, "undated": 0}
+# What a run has seen: for each raw table and event day, a mark that changes when the day grows.
+LoadMarks = dict[str, dict[str, int | str]]
 _MARKS = "load_marks"
 
 
@@ -45,9 +50,13 @@ def merge_recent_days(update: Update, raw: RawTables, include_midnight: bool = F
     if not update.days(FACT):
         return []
     last_day = update.days(FACT)[-1]
-    shown_at, midnight = F.col("event_timestamp"), _midnight(last_day)
+    impressions = raw.ad_impressions
+    if raw.published:
+        days = [day for day in raw.published.days("ad_impressions") if day >= last_day]
+        impressions = raw.on_days("ad_impressions", days)
+    shown_at, midnight = F.col("event_timestamp"), utc_instant(F.lit(last_day).cast("date"))
     recent = shown_at >= midnight if include_midnight else shown_at > midnight
-    changes = checkpoint(_performance_of(raw, recent))
+    changes = _performance_of(raw, impressions.where(recent))
     # The key includes the day, so only the last stored day can hold keys of the changes.
     merged = upsert(update.read(FACT, [last_day]), changes, ["performance_key"])
     return update.replace_days(FACT, merged, FACT_LAYOUT, [last_day]).days(FACT)
@@ -56,18 +65,23 @@ def merge_recent_days(update: Update, raw: RawTables, include_midnight: bool = F
 def merge_late_data(update: Update, raw: RawTables) -> list[str]:
     """Recompute every day that rows loaded since the last run bear on, and return those days.
 
-    The raw tables must only grow. A run that finds nothing new writes nothing.
+    The raw tables must only grow. Load times play no part, so they may be tied, backdated or null:
+    a run finds the event days that have grown, recomputes the days that their rows bear on, and
+    writes those that come out differently. A run that finds nothing new writes nothing.
     """
-    earlier = update.notes.get(_MARKS)
-    arrivals, marks = _find_arrivals(raw, earlier or {})
+    earlier, marks = update.notes.get(_MARKS), _load_marks(raw)
     update.notes[_MARKS] = marks
     if earlier is None:
         return rebuild_fact(update, raw)
-    days = set() if marks == earlier else _affected_days(raw, arrivals, update.days(FACT))
-    if not days:
+    grown = {name: set(dict(marks[name].items() - earlier[name].items())) for name in marks}
+    suspects = grown["ad_impressions"] | _days_clicked(raw, grown, set(marks["ad_impressions"]))
+    if not suspects:
         return []
-    rows = _performance_of(raw, _shown_on(days))
-    return update.replace_days(FACT, rows, FACT_LAYOUT, days).days(FACT)
+    rows = _performance_of(raw, raw.on_days("ad_impressions", suspects))
+    days = _days_that_differ(rows, update.read(FACT, suspects))
+    if days:
+        update.replace_days(FACT, rows.where(is_one_of_days(FACT_DAY, days)), FACT_LAYOUT, days)
+    return sorted(days)
 
 
 def fct_ad_performance_incremental(
@@ -103,7 +117,7 @@ def _catch_up(
     merge: FactBuild,
     earlier_runs_at: Sequence[datetime],
 ) -> DataFrame:
-    store, raw = TableStore(spark, output), RawTables.read(spark, data_dir)
+    store, raw = TableStore(spark, output), RawTables.verified(spark, data_dir)
     missed = [] if FACT in store.snapshot() else sorted(earlier_runs_at)
     for tables in (*map(raw.as_of, missed), raw):
         with store.update() as update:
@@ -111,68 +125,61 @@ def _catch_up(
     return store.read(FACT)
 
 
-def _performance_of(raw: RawTables, impressions: Column) -> DataFrame:
-    return ad_performance(replace(raw, ad_impressions=raw.ad_impressions.where(impressions)))
+def _performance_of(raw: RawTables, impressions: DataFrame) -> DataFrame:
+    return checkpoint(ad_performance(raw.for_impressions(impressions)))
 
 
-def _midnight(day: str, days_later: int = 0) -> Column:
-    return utc_instant(F.lit(day).cast("date") + days_later)
-
-
-def _shown_on(days: Collection[str]) -> Column:
-    """The plain time range is what a scan can skip files by; the list then picks the days."""
-    shown_at = F.col("event_timestamp")
-    in_range = (shown_at >= _midnight(min(days))) & (shown_at < _midnight(max(days), 1))
-    return in_range & is_one_of_days(utc_day(shown_at), days)
-
-
-def _find_arrivals(
-    raw: RawTables, earlier: Mapping[str, LoadMark]
-) -> tuple[RawTables, dict[str, LoadMark]]:
-    """The rows that may be new since the ``earlier`` marks, and the marks for the next run."""
-    tables = raw.by_name()
-    seen = {name: earlier.get(name, _NOTHING_SEEN) for name in tables}
-    summaries = union_all(
-        table.agg(
-            F.lit(name).alias("name"),
-            F.expr("unix_micros(max(loaded_at)) AS newest_us"),
-            F.expr("count(loaded_at) AS dated"),
-            F.expr("count_if(loaded_at IS NULL) AS undated"),
-            F.count_if(_loaded_after(seen[name])).alias("newer"),
-        )
-        for name, table in tables.items()
+def _load_marks(raw: RawTables) -> LoadMarks:
+    """The last folder of each day if the loaders list them, which takes no scan; else its rows."""
+    if raw.published:
+        folders = {name: raw.published.tables[name].folders for name in RAW_TABLES}
+        return {name: {one.day: one.path for one in folders[name] if one.day} for name in folders}
+    counts = union_all(
+        table.groupBy(F.lit(name).alias("name"), _event_day()).count()
+        for name, table in raw.by_name().items()
     )
-    present = {row.name: row for row in summaries.collect()}
-    arrivals = {name: tables[name].where(_is_new(seen[name], present[name])) for name in tables}
-    marks = {name: {key: row[key] for key in _NOTHING_SEEN} for name, row in present.items()}
-    return RawTables(**arrivals), marks
-
-
-def _loaded_after(mark: LoadMark) -> Column:
-    return F.col("loaded_at") > F.timestamp_micros(F.lit(mark["newest_us"]).cast("bigint"))
+    marks: LoadMarks = {name: {} for name in RAW_TABLES}
+    for name, day, rows in counts.dropna().collect():
+        marks[name][day] = rows
+    return marks
 
 
-def _is_new(seen: LoadMark, present: Row) -> Column:
-    """Load times single out the new rows, unless the counts show that some were backdated."""
-    backdated = present.dated != seen["dated"] + present.newer
-    is_new = F.isnotnull("loaded_at") if backdated else _loaded_after(seen)
-    return is_new | F.isnull("loaded_at") if present.undated != seen["undated"] else is_new
+def _days_clicked(raw: RawTables, grown: dict[str, set[str]], all_days: set[str]) -> set[str]:
+    """The days of the impressions whose clicks, or those clicks' bookings, may be new.
 
-
-def _affected_days(raw: RawTables, arrivals: RawTables, stored_days: Sequence[str]) -> set[str]:
-    """The days of new impressions, and of impressions with a new click or a new booking."""
-    days = _days_of(arrivals.stg_ad_impressions)
-    other_days = set(stored_days) - days
-    if not other_days:
-        return days
-    newly_booked = raw.stg_ad_clicks.join(arrivals.stg_bookings.select("booking_id"), "booking_id")
-    clicked = union_all(
-        clicks.select("impression_id") for clicks in (arrivals.stg_ad_clicks, newly_booked)
-    )
-    candidates = raw.impressions_for_clicks.where(_shown_on(other_days))
-    return days | _days_of(candidates.join(clicked.distinct(), "impression_id", "left_semi"))
-
-
-def _days_of(impressions: DataFrame) -> set[str]:
-    days = impressions.select(utc_day("event_timestamp").alias("day")).distinct()
-    return set(columns_as_dict(days.selectExpr("CAST(day AS STRING) AS day"))["day"])
+    Most clicks follow on their impression's day, so the other days are read only for the rest.
+    """
+    if all_days <= grown["ad_impressions"] or not grown["ad_clicks"] | grown["bookings"]:
+        return set()
+    clicks = raw.on_days("ad_clicks", grown["ad_clicks"])
+    if grown["bookings"]:
+        booked = raw.on_days("bookings", grown["bookings"]).select("booking_id")
+        likely = narrow_to_keys(raw.ad_clicks, "booking_id", booked)
+        clicks = clicks.unionByName(likely.join(booked, "booking_id", "left_semi"))
+
+    wanted, found = checkpoint(clicks.select("impression_id").distinct()), {None}
+    near = all_days & set().union(*grown.values())
+    for days in (near, all_days - near):
+        if days and None in found:
+            located = _with_day_shown(raw, wanted, days)
+            found = found - {None} | set(column_values(located, "day"))
+            wanted = located.where("day IS NULL").drop("day")
+    return found - {None}
+
+
+def _with_day_shown(raw: RawTables, ids: DataFrame, days: Collection[str]) -> DataFrame:
+    shown = narrow_to_keys(raw.on_days("ad_impressions", days), "impression_id", ids)
+    dated = shown.select("impression_id", _event_day())
+    return checkpoint(ids.join(dated, "impression_id", "left"))
+
+
+def _days_that_differ(rows: DataFrame, stored: DataFrame) -> list[str]:
+    """No row repeats on either side, so the hashes of a day cancel out only if it is the same."""
+    day = F.col(FACT_DAY).cast("string").alias("day")
+    hashed = rows.unionByName(stored).select(day, F.xxhash64(*rows.columns).alias("hash"))
+    left_over = hashed.groupBy("day").agg(F.bit_xor("hash").alias("hash")).where("hash <> 0")
+    return [row.day for row in left_over.collect()]
+
+
+def _event_day() -> Column:
+    return utc_day("event_timestamp").cast("string").alias("day")

@@ -2,19 +2,22 @@
 
 A load rejects what breaks the table's constraints, ignores ids that are already stored, and inserts
 the earliest delivery of each new id. Rejected rows go to ``<table>_rejects`` with their reason.
-Stored rows never change, so loading a delivery again changes nothing.
+Stored rows never change, so loading a delivery again changes nothing. The tables are stored by the
+UTC day of their events, so that later jobs can read single days and see which have grown.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roomtally.functions.times import utc_day
 from roomtally.operators.dedupe import first_per_key
 from roomtally.operators.joins import narrow_to_keys, unmatched
 from roomtally.operators.union import union_tables
@@ -23,7 +26,7 @@ from roomtally.session import checkpoint, run_concurrently
 from roomtally.sources.csv_lines import parse_csv_lines
 from roomtally.sources.inputs import has_table, read_table
 from roomtally.sources.schemas import PRIMARY_KEYS, declared_schema
-from roomtally.sources.store import TableStore, Update
+from roomtally.sources.store import ByDay, TableStore, Update
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,26 @@ class Delivery:
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class Intake:
+    """Which of a folder's tables a load reads, and which of their deliveries.
+
+    The prefixes stand before the usual names of the starting tables and of the feeds. Only rows
+    delivered from ``since`` on and before ``until`` are offered.
+    """
+
+    table_prefix: str = ""
+    feed_prefix: str = ""
+    since: datetime | None = None
+    until: datetime | None = None
+
+    def feed(self, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+        """The rows of a feed that are on offer."""
+        rows = read_table(spark, data_dir, self.feed_prefix + name)
+        rows = rows.where(F.col("delivered_at") >= self.since) if self.since else rows
+        return rows.where(F.col("delivered_at") < self.until) if self.until else rows
+
+
 def rejects_table(table: str) -> str:
     """The name of the table that holds the rows which loads of ``table`` rejected."""
     return f"{table}_rejects"
@@ -79,25 +102,37 @@ def load(update: Update, delivery: Delivery, initial: DataFrame | None = None) -
     )
 
 
-def load_deliveries(store: TableStore, data_dir: str, tables: Collection[str] = RAW_TABLES) -> None:
+def load_deliveries(
+    store: TableStore,
+    data_dir: str,
+    tables: Collection[str] = RAW_TABLES,
+    intake: Intake = Intake(),
+) -> None:
     """Load a folder's feeds into the raw ``tables``, keeping all of the loads or none.
 
     A table that is not stored yet starts out as the folder's table of that name, or else empty.
     Clicks are screened against the impressions, so those are always loaded with them, and first.
     """
-    read = partial(read_table, store.spark, data_dir)
+    spark = store.spark
+    feed = partial(intake.feed, spark, data_dir)
     with store.update() as update:
 
         def add(delivery: Delivery) -> None:
-            has_start = has_table(store.spark, data_dir, delivery.table)
-            load(update, delivery, initial=read(delivery.table) if has_start else None)
+            start = intake.table_prefix + delivery.table
+            has_start = has_table(spark, data_dir, start)
+            load(update, delivery, read_table(spark, data_dir, start) if has_start else None)
+
+        def add_bookings() -> None:
+            if "bookings" in tables:
+                add(screen_bookings(feed("booking_feed")))
+
+        def add_ads() -> None:
+            if "ad_impressions" in tables or "ad_clicks" in tables:
+                add(screen_impressions(feed("ad_feed_lines")))
+            if "ad_clicks" in tables:
+                add(screen_clicks(feed("ad_feed_lines"), update.read("ad_impressions")))
 
-        if "bookings" in tables:
-            add(screen_bookings(read("booking_feed")))
-        if "ad_impressions" in tables or "ad_clicks" in tables:
-            add(screen_impressions(read("ad_feed_lines")))
-        if "ad_clicks" in tables:
-            add(screen_clicks(read("ad_feed_lines"), update.read("ad_impressions")))
+        run_concurrently(spark, [add_bookings, add_ads])
 
 
 def load_raw_bookings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -162,7 +197,8 @@ def _insert_new(update: Update, delivery: Delivery, initial: DataFrame | None) -
         rows = rows.join(narrow_to_keys(stored, key, offered.select(key)), key, "left_anti")
         if table not in update:
             rows = stored.unionByName(rows)
-    update.append(table, rows)
+    update.append(table, rows, ByDay("event_day", of=utc_day("event_timestamp")))
+    update.compact(table)
 
 
 def _set_aside(update: Update, delivery: Delivery) -> None:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from roomtally.functions.keys import surrogate_key
 from roomtally.plans.attribution import ad_totals, credits_counted_once, credits_per_click
 from roomtally.plans.staging import RawTables, stg_ad_impressions, stg_bookings
 from roomtally.session import run_concurrently
-from roomtally.sources.store import ByDay, TableStore, Update
+from roomtally.sources.store import ByDay, Snapshot, TableStore, Update
 
 FACT = "fct_ad_performance"
 HOTELS = "dim_hotels"
@@ -38,10 +39,10 @@ def return_on_ad_spend(revenue: str = "revenue", spend: str = "spend") -> Column
     return rounded_ratio(revenue, spend, 2).cast("decimal(20,2)")
 
 
-def performance_by(raw: RawTables, grain: Sequence[str]) -> DataFrame:
+def performance_by(raw: RawTables, grain: Sequence[str], count_bookings: bool = False) -> DataFrame:
     """The fact table's counts and amounts at any grain, straight from the staged tables."""
     credits = credits_per_click(raw.stg_ad_clicks, raw.bookings_for_clicks)
-    return ad_totals(raw, credits, grain)
+    return ad_totals(raw, credits, grain, count_bookings)
 
 
 def ad_performance(raw: RawTables) -> DataFrame:
@@ -51,7 +52,7 @@ def ad_performance(raw: RawTables) -> DataFrame:
     hotel name in two countries repeats it; the mart checks report that.
     """
     key = surrogate_key("partner_id", "hotel_name", "placement", FACT_DAY)
-    return performance_by(raw, FACT_GRAIN).select(
+    return performance_by(raw, FACT_GRAIN, count_bookings=True).select(
         key.alias("performance_key"),
         *FACT_GRAIN,
         "impressions",
@@ -128,9 +129,40 @@ def dimensions(raw: RawTables) -> dict[str, DataFrame]:
     }
 
 
-def star_schema(raw: RawTables) -> dict[str, DataFrame]:
-    """All three marts by name."""
-    return {FACT: ad_performance(raw), **dimensions(raw)}
+@dataclass(frozen=True)
+class Marts:
+    """The marts at a location, for reports: the stored ones, or else what its raw tables give."""
+
+    published: Snapshot
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> Marts:
+        """The marts as of the location's newest version."""
+        return cls(TableStore(spark, location).snapshot())
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name in self.published:
+            return self.published.read(name)
+        return ad_performance(self._raw) if name == FACT else dimensions(self._raw)[name]
+
+    def performance_by(self, grain: Sequence[str]) -> DataFrame:
+        """``impressions``, ``clicks``, ``spend`` and ``revenue`` at a coarser grain."""
+        if FACT not in self.published:
+            return performance_by(self._raw, grain)
+        return (
+            self[FACT]
+            .groupBy(*grain)
+            .agg(
+                F.expr("sum(impressions) AS impressions"),
+                F.expr("sum(clicks) AS clicks"),
+                F.expr("CAST(sum(spend) AS DECIMAL(20, 4)) AS spend"),
+                F.expr("CAST(sum(revenue) AS DECIMAL(20, 2)) AS revenue"),
+            )
+        )
+
+    @cached_property
+    def _raw(self) -> RawTables:
+        return RawTables.read(self.published.spark, self.published.location)
 
 
 def rebuild_fact(update: Update, raw: RawTables) -> list[str]:

@@ -6,8 +6,8 @@ all spaces becomes empty, not null.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, fields
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, fields, replace
 from datetime import datetime
 from functools import cached_property, partial
 from typing import Self
@@ -15,10 +15,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtally.functions.times import falls_on
 from roomtally.operators.joins import narrow_to_keys
-from roomtally.session import run_concurrently
+from roomtally.session import checkpoint, run_concurrently
 from roomtally.sources.inputs import read_table, verify_table
-from roomtally.sources.store import TableStore
+from roomtally.sources.store import Snapshot, TableStore
 
 # The rows that staging keeps of each raw table.
 STAGED_ROWS = {
@@ -90,7 +91,8 @@ class AdTables:
     @classmethod
     def of(cls, table_named: Callable[[str], DataFrame]) -> Self:
         """The tables that a function gives for their names."""
-        return cls(**{table.name: table_named(table.name) for table in fields(cls)})
+        names = [field.name for field in fields(cls) if field.name in RAW_TABLES]
+        return cls(**{name: table_named(name) for name in names})
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
@@ -111,18 +113,22 @@ class AdTables:
         return stage_impressions(self._named_by_clicks(self.ad_impressions, "impression_id"))
 
     @cached_property
-    def _click_count(self) -> int:
+    def click_count(self) -> int:
         return self.ad_clicks.count()
 
     def _named_by_clicks(self, table: DataFrame, key: str) -> DataFrame:
-        return narrow_to_keys(table, key, self.ad_clicks.select(key).dropna(), self._click_count)
+        return narrow_to_keys(table, key, self.ad_clicks.select(key).dropna(), self.click_count)
 
 
 @dataclass(frozen=True, kw_only=True)
 class RawTables(AdTables):
-    """All three raw tables, with the staged view of each."""
+    """All three raw tables, with the staged view of each.
+
+    ``published`` is where the loaders keep them, if these are those whole tables.
+    """
 
     bookings: DataFrame
+    published: Snapshot | None = None
 
     @classmethod
     def verified(cls, spark: SparkSession, location: str) -> Self:
@@ -132,7 +138,7 @@ class RawTables(AdTables):
         """
         published = TableStore(spark, location).snapshot()
         if all(name in published for name in RAW_TABLES):
-            return cls.of(published.read)
+            return replace(cls.of(published.read), published=published)
         run_concurrently(spark, [partial(verify_table, spark, location, n) for n in RAW_TABLES])
         return cls.read(spark, location)
 
@@ -143,6 +149,19 @@ class RawTables(AdTables):
         """The tables as they stood just before ``moment``. Rows without a load time came later."""
         return self.of(lambda name: getattr(self, name).where(F.col("loaded_at") < moment))
 
+    def on_days(self, name: str, days: Collection[str]) -> DataFrame:
+        """The rows of a raw table whose event lies on one of these UTC days."""
+        if self.published:
+            return self.published.read(name, days)
+        return getattr(self, name).where(falls_on("event_timestamp", days))
+
+    def for_impressions(self, impressions: DataFrame) -> RawTables:
+        """The tables with only these raw impressions and the clicks on them."""
+        ids = impressions.select("impression_id")
+        likely = narrow_to_keys(self.ad_clicks, "impression_id", ids)
+        clicks = checkpoint(likely.join(ids, "impression_id", "left_semi"))
+        return RawTables(ad_impressions=impressions, ad_clicks=clicks, bookings=self.bookings)
+
     @cached_property
     def stg_bookings(self) -> DataFrame:
         return stage_bookings(self.bookings)

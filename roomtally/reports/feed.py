@@ -13,12 +13,21 @@ from roomtally.functions.keys import surrogate_key
 from roomtally.functions.times import boundaries_between, utc_day
 from roomtally.operators.columns import empty_to_null
 from roomtally.operators.dedupe import last_per_key
-from roomtally.operators.reshape import group_by_leading, pivot_columns
-from roomtally.sources.inputs import read_table
+from roomtally.operators.joins import broadcast_if_small
+from roomtally.operators.reshape import group_by_leading, pivot_columns, pivot_on_found_values
+from roomtally.quality import ColumnsEqual
+from roomtally.session import small_frame
+from roomtally.sources.inputs import read_seed, read_table
 from roomtally.sources.schemas import PAYMENT_METHODS
 
 STAY_FIELDS = ("user_id", "hotel_name", "check_in_date", "total_price_usd")
 
+# The catalogue's numbers are labels, and its coordinates may be written without a point.
+CATALOGUE_TYPES = {"hotel_no": "string", "latitude": "double", "longitude": "double"}
+
+# The width of a hotel in the catalogue, in 8-byte keys.
+_KEYS_PER_HOTEL = 16
+
 
 def blanks_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed with empty text turned into null; text made of white space stays."""
@@ -81,5 +90,33 @@ def group_by_leading_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pivot_discovered_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows per room type, with a column for each country found, returned cell by cell."""
+    wide, values = pivot_on_found_values(_feed(spark, data_dir), ["room_type"], "country")
+    names = wide.columns[1:]
+    header = [(position, name, values[name]) for position, name in enumerate(names, 1)]
+    columns = small_frame(spark, header, "position INT, column_name STRING, value STRING")
+    cells = wide.select("room_type", F.posexplode(F.array(*names).cast("array<bigint>")))
+    named = cells.join(columns, F.col("pos") + 1 == F.col("position"))
+    return named.selectExpr("room_type", *columns.columns, "col AS n_rows")
+
+
+def countries_unlike_catalogue(feed: DataFrame, seed_path: str) -> DataFrame:
+    """The feed rows whose country is not the one that a CSV catalogue has for their hotel.
+
+    A name that the catalogue lacks or lists several times says nothing, so its rows pass.
+    """
+    seed = read_seed(feed.sparkSession, seed_path, CATALOGUE_TYPES, infer=False)
+    listed_once = seed.groupBy("hotel_name").agg(F.count("*").alias("n")).where("n = 1")
+    hotels = seed.join(listed_once, "hotel_name", "semi").withColumnRenamed("country", "expected")
+    pairs = feed.selectExpr("feed_id", "hotel_name", "country AS actual").join(
+        broadcast_if_small(hotels, seed.count(), _KEYS_PER_HOTEL), "hotel_name"
+    )
+    failing = ColumnsEqual("actual", "expected").failing_rows(pairs)
+    return failing.select(
+        "feed_id", "hotel_no", "hotel_name", "latitude", "longitude", "actual", "expected"
+    )
+
+
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "booking_feed")

@@ -1,4 +1,8 @@
-"""What the ad money brought in: by partner, placement, hotel and country."""
+"""What the ad money brought in: by partner, placement, hotel and country.
+
+Each report takes a folder of input tables or a location to which tables were published. Where the
+marts are stored there, those reports that can be answered from them read nothing else.
+"""
 
 from __future__ import annotations
 
@@ -7,22 +11,27 @@ from pyspark.sql import functions as F
 
 from roomtally.functions.arithmetic import safe_divide
 from roomtally.operators.ordered import with_position, with_rank
+from roomtally.operators.union import union_tables
 from roomtally.plans.attribution import ad_totals, credits_per_click
+from roomtally.plans.gates import mart_checks
+from roomtally.plans.loading import load_deliveries
 from roomtally.plans.marts import (
+    FACT,
     FACT_GRAIN,
-    ad_performance,
+    HOTELS,
+    Marts,
     click_through_rate,
-    hotel_dimension,
-    performance_by,
+    publish_marts,
     return_on_ad_spend,
 )
 from roomtally.plans.staging import AdTables, RawTables
 from roomtally.session import checkpoint
+from roomtally.sources.store import TableStore
 
 
 def partner_ctr_roas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click-through rate and return on ad spend per partner, as ratios of the partner's totals."""
-    return performance_by(RawTables.read(spark, data_dir), ["partner_id"]).select(
+    return Marts.at(spark, data_dir).performance_by(["partner_id"]).select(
         "partner_id",
         "impressions",
         "clicks",
@@ -68,7 +77,7 @@ def scale_or_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     ``cut``, and one that costs nothing has no action.
     """
     pair = ["partner_id", "placement"]
-    totals = performance_by(RawTables.read(spark, data_dir), pair)
+    totals = Marts.at(spark, data_dir).performance_by(pair)
     pairs = checkpoint(totals.select(*pair, "spend", "revenue", return_on_ad_spend().alias("roas")))
     overall = pairs.selectExpr("sum(revenue) AS revenue", "sum(spend) AS spend")
     action = "CASE WHEN spend > 0 THEN IF(roas >= overall_roas, 'scale', 'cut') END AS action"
@@ -83,14 +92,14 @@ def roas_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the fact table, numbered from the best return on ad spend to the worst."""
     columns = [*FACT_GRAIN, "spend", "revenue", "roas"]
     ties = ["report_date", "partner_id", "partner_name", "hotel_name", "country", "placement"]
-    fact = ad_performance(RawTables.read(spark, data_dir)).selectExpr(*columns)
+    fact = Marts.at(spark, data_dir)[FACT].selectExpr(*columns)
     return with_position(fact, [F.desc("roas"), *ties]).selectExpr("position", *columns)
 
 
 def hotel_ad_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booked or advertised hotel's ad results beside its revenue from all bookings."""
-    raw, hotel = RawTables.read(spark, data_dir), ["hotel_name", "country"]
-    both = hotel_dimension(raw.stg_bookings).join(performance_by(raw, hotel), hotel, "full_outer")
+    marts, hotel = Marts.at(spark, data_dir), ["hotel_name", "country"]
+    both = marts[HOTELS].join(marts.performance_by(hotel), hotel, "full_outer")
     results = both.selectExpr(
         *hotel,
         "hotel_id",
@@ -100,3 +109,15 @@ def hotel_ad_share(spark: SparkSession, data_dir: str) -> DataFrame:
         "zeroifnull(revenue) AS ad_revenue",
     )
     return results.withColumn("ad_share", safe_divide("ad_revenue", "total_revenue"))
+
+
+def reports_on_stored_output(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load the deliveries, store the marts, and stack four reports on them, each under its name."""
+    store = TableStore(spark, output)
+    load_deliveries(store, data_dir)
+    publish_marts(store, RawTables.verified(spark, store.location))
+    reports = (roas_leaderboard, scale_or_cut, hotel_ad_share, mart_checks)
+    results = {report.__name__: report(spark, store.location) for report in reports}
+    return union_tables(results, source_column="report")

@@ -90,7 +90,18 @@ def test_late_rows_correct_just_the_days_they_bear_on(spark, store):
     assert run() == [] and store.snapshot().version == version
 
     clicks.append(click("backdated", "i4", loaded_at=at(days=-9)))
-    assert "2024-01-14" in run()
+    assert run() == ["2024-01-14"]
+    for loaded_at in (at(days=9), at(days=-9), None):
+        impressions.append(shown_on(3, str(loaded_at)) | {"loaded_at": loaded_at})
+        assert run() == ["2024-01-13"]
+
+
+def test_a_merge_of_one_day_takes_only_that_days_clicks(either_size):
+    impressions = [shown_on(day, f"i{day}") for day in range(3)]
+    clicks = [click(f"c{day}", f"i{day}") for day in range(3)]
+    raw = raw_tables(either_size, [], impressions, clicks)
+    one_day = raw.for_impressions(raw.on_days("ad_impressions", ["2024-01-11"]))
+    assert_rows(one_day.ad_clicks.select("click_id"), [("c1",)])
 
 
 def test_a_failed_merge_is_made_up_for_by_the_next(spark, store):

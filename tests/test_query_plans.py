@@ -17,10 +17,17 @@ from roomtally.quality import run_checks
 from roomtally.reports.audits import check_accepted_range, check_relationships_where
 from roomtally.reports.returns import partner_ctr_roas
 from roomtally.reports.warehouse import stream_batch_reconciliation
+from tests.records import click, impression, raw_tables
 from tests.support import AS_IF_LARGE, assert_rows, rows_of, session_with
 
 REPORTS = [name for name, job in all_jobs().items() if not keeps_tables(job)]
 
+ANY_SKEW = AS_IF_LARGE | {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+}
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -92,12 +99,19 @@ def test_a_message_is_parsed_once(spark, messy_dir, plan_of):
 @pytest.mark.parametrize("job", [click_attribution, check_relationships_where])
 @pytest.mark.parametrize("broadcast_keys", ["0", "1000"])
 def test_joins_on_a_hot_key_are_split(spark, messy_dir, plan_of, job, broadcast_keys):
-    any_skew = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
-        BROADCAST_KEYS.setting: broadcast_keys,
-    }
-    result = job(session_with(spark, AS_IF_LARGE | any_skew), messy_dir)
+    session = session_with(spark, ANY_SKEW | {BROADCAST_KEYS.setting: broadcast_keys})
+    result = job(session, messy_dir)
     result.collect()
     assert "skew=true" in plan_of(result)
+
+
+def test_totals_read_the_impressions_once(either_size, messy_dir, plan_of):
+    assert len(scans(plan_of(partner_ctr_roas(either_size, messy_dir)), "ad_impressions")) == 1
+
+
+def test_an_impression_with_very_many_sales_is_split_in_the_fact_join(spark, plan_of):
+    clicks = [click(f"c{n}", f"i{n % 3 and n}", f"b{n}") for n in range(600)]
+    shown = [impression(f"i{n}") for n in range(600)]
+    fact = ad_performance(raw_tables(session_with(spark, ANY_SKEW), [], shown, clicks))
+    assert [(row.impressions, row.clicks, row.bookings) for row in fact.collect()] == [(600,) * 3]
+    assert "Join(skew=true) Inner" in plan_of(fact)
