@@ -96,7 +96,7 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None
 
 
 def _gated_rules(text: Column, signatures: Sequence[Signature]) -> Column:
-    """The rules whose keywords the text has. They are data, so the plan is as small for any number."""
+    """The rules whose keywords the text has. Rules are data, so more do not enlarge the plan."""
     by_keyword: dict[str, list[dict]] = {}
     for number, signature in enumerate(signatures):
         numbered = signature.pattern.replace(" ", r"(?:@\d+ )")

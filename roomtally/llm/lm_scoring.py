@@ -2,8 +2,8 @@
 
 Tokens are the lower-cased words between white space, and one end token per text. Null and empty
 texts have only that. The most frequent tokens are the symbols of a log-bilinear model. All others
-share one symbol, whose probability is divided among them, and a single unseen token, by their counts
-plus one. So probabilities sum to 1 over the whole vocabulary.
+share one symbol, whose probability is divided among them, and a single unseen token, by their
+counts plus one. So probabilities sum to 1 over the whole vocabulary.
 
 Every training token is counted and trained on. Each task trains a copy of the model on its own
 documents, and the copies are averaged. A task that is run again gives the same copy, but another
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from roomtally.llm.arrays import as_lists, sums
 from roomtally.llm.chunks import Columns, chunks, count_in_texts, per_text, utf8
+from roomtally.llm.documents import with_fields
 from roomtally.llm.log_bilinear import LogBilinear, train
 from roomtally.llm.words import LOWER_SPLIT_AT_SPACE, Words, places_in
 from roomtally.session import materialize
@@ -148,14 +149,15 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     log_rare_total = np.log10(model.rare_total)
     ddl = "n_tokens bigint, log_counts double, score double, unlisted array<binary>"
-    scored = docs.select("doc_id", per_text(score_listed, ddl).alias("own")).select("doc_id", "own.*")
+    scored = with_fields(docs.select("doc_id", "text"), per_text(score_listed, ddl)).drop("text")
     # Row numbers would differ if a task were run again, so they are stored before they are used.
     row = {"row": F.monotonically_increasing_id(), "n_unlisted": F.size("unlisted")}
     scored = materialize(scored.withColumns(row))
 
     # Unlisted tokens were scored as unseen, and their true counts correct that.
-    unlisted = scored.select("row", F.explode("unlisted").alias("token")).join(model.counts, "token")
-    corrections = unlisted.groupBy("row").agg(
+    unlisted = scored.select("row", F.explode("unlisted").alias("token"))
+    per_row = unlisted.join(model.counts, "token").groupBy("row")
+    corrections = per_row.agg(
         F.count("*").alias("n_found"), F.sum(F.log10(F.col("n") + 1)).alias("correction")
     )
     correction, n_tokens = F.coalesce("correction", F.lit(0.0)), F.col("n_tokens")

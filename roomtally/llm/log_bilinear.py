@@ -130,7 +130,7 @@ class LogBilinear:
         return tokens, np.append(places[by_class], classes), bounds_of(sizes)
 
     def _groups(self, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Decisions in rows of one node: their tokens and outputs, the nodes, each token's slots."""
+        """Decisions in rows of one node: tokens, outputs, the nodes, and each token's slots."""
         tokens, choices, bounds = self._decisions(symbols)
         groups = -(-np.diff(bounds) // _SHARING)
         places = ranges(bounds_of(groups)[:-1] * _SHARING, np.diff(bounds))
@@ -157,7 +157,7 @@ def train(
     learning_rate: float,
     random: np.random.Generator,
 ) -> tuple[int, Weights]:
-    """One pass of Adagrad over chunks of symbols with their bounds: the tokens seen, new weights."""
+    """One pass of Adagrad over chunks of symbols and bounds: the tokens seen, and new weights."""
     model = LogBilinear(model.log_priors, [part.copy() for part in model.weights])
     energies = [np.ones_like(part) for part in model.weights]
     # All tokens bear on the positions' matrices, so those take smaller steps.

@@ -49,7 +49,7 @@ def find_repeats(docs: DataFrame, window_words: int = 20, anchor_words: int = 8)
 
 
 def remove_repeats(docs: DataFrame, window_words: int = 20, anchor_words: int = 8) -> DataFrame:
-    """Add ``n_words``, ``n_removed`` and ``kept_text``: the words in no repeat, joined by spaces."""
+    """Add ``n_words``, ``n_removed`` and ``kept_text``: the other words, joined by spaces."""
 
     def cut(texts: list[bytes], spans: pa.ListArray) -> Columns:
         words = Words.of(texts, SPLIT_AT_SPACE)
@@ -112,8 +112,8 @@ def _stretches(anchors: DataFrame, window_words: int) -> DataFrame:
         F.expr("earliest.byte_start AS source_byte_start"),
         F.expr("earliest.byte_start + earliest.byte_size AS source_byte_end"),
     )
-    starts, ends = ["byte_start", "source_start", "source_byte_start"], ["byte_end", "source_byte_end"]
-    extent = [F.min(name).alias(name) for name in starts] + [F.max(name).alias(name) for name in ends]
+    extent = [F.min(name).alias(name) for name in seeds.columns if name.endswith("_start")]
+    extent += [F.max(name).alias(name) for name in seeds.columns if name.endswith("_end")]
     return _chained(seeds, window_words - 1, *extent)
 
 

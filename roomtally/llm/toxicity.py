@@ -6,8 +6,8 @@ as the risk on unlabelled text, less the part that its toxic share, the class pr
 When that estimate falls below zero the model is overfitting, and the step is taken back up instead.
 
 The model is linear in the densities of words and word stems, so that a stray word in a long text
-counts for little. It is fitted on a sample of at most ``max_examples`` documents of each kind. Spark
-selects the features and measures them, so that only a small sparse matrix leaves the cluster.
+counts for little. It is fitted on a sample of at most ``max_examples`` documents of each kind.
+Spark selects the features and measures them, so that only a small sparse matrix leaves the cluster.
 
 Only the text decides a score. Null and empty texts get the score of a text without any feature.
 Copies of a text count once when features are selected, and each in the risk. Without toxic examples

@@ -53,7 +53,8 @@ def test_spans_and_items_of_odd_rows(spark):
     item = prose("item", 12)
     head, tail = " ".join(item.split()[:6]), " ".join(item.split()[6:])
     benchmark = frame(spark, BENCHMARK, (10, item), (9, item), (9, item), (None, "orphan words"))
-    texts = [f"{prose(0, 200_000)} {item.upper()}!", head, tail, "Orphan, words x orphan words", None]
+    long = f"{prose(0, 200_000)} {item.upper()}!"
+    texts = [long, head, tail, "Orphan, words x orphan words", None]
     found = find_contamination(documents(spark, texts).coalesce(1), benchmark).orderBy("doc_id")
     assert [(list(map(tuple, row.hit_spans)), row.item_ids) for row in found.collect()] == [
         ([(200_000, 200_012)], ["10", "9"]),
@@ -65,7 +66,8 @@ def test_spans_and_items_of_odd_rows(spark):
 
 
 def test_a_benchmark_in_shards_gives_the_same_result(spark, corpus_dir):
-    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet").withColumnRenamed("lang", "further")
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    docs = docs.withColumnRenamed("lang", "further")
     benchmark = spark.read.parquet(f"{corpus_dir}/benchmark.parquet")
     whole = find_contamination(docs, benchmark)
     assert_rows(find_contamination(docs, benchmark, shard_bytes=4000), rows_of(whole))

@@ -89,6 +89,7 @@ def test_a_very_long_text_is_judged_whole(spark, two_languages):
 
 def test_ties_go_to_the_first_language_and_no_model_determines_nothing(spark):
     tied = fit_languages(frame(spark, SCHEMA, ("same", "b"), ("same", "a"), (None, "c")))
-    for identifier, expected in [(tied, ("a", 0.5)), (fit_languages(frame(spark, SCHEMA)), ("und", 0))]:
+    untaught = fit_languages(frame(spark, SCHEMA))
+    for identifier, expected in [(tied, ("a", 0.5)), (untaught, ("und", 0))]:
         found = identify_languages(documents(spark, ["same"]), identifier)
         assert_rows(found.select("language", "confidence"), [expected])

@@ -34,16 +34,18 @@ def unigram_scores(training, texts) -> list[tuple]:
 def random_network() -> LogBilinear:
     draw = np.random.default_rng(0)
     start = LogBilinear.untrained(draw.integers(1, 9, (4, 4)), context=2, dimensions=3, seed=0)
-    return LogBilinear(start.log_priors, [draw.normal(0, 0.5, part.shape) for part in start.weights])
+    weights = [draw.normal(0, 0.5, part.shape) for part in start.weights]
+    return LogBilinear(start.log_priors, weights)
 
 
 def test_counts_are_exact_and_the_model_beats_them_on_held_out_text(spark, corpus_dir):
     texts = texts_by_id(corpus_dir)
     training = [text for doc_id, text in texts.items() if fold(doc_id, 7) != 2]
     total = sum(len(tokens_of(text)) for text in training)
+    unigram = unigram_scores(training, texts.values())
     expected = [
         (doc_id, fold(doc_id, 7) == 2, n_tokens, n_known, total, score)
-        for doc_id, (n_tokens, n_known, score) in zip(texts, unigram_scores(training, texts.values()))
+        for doc_id, (n_tokens, n_known, score) in zip(texts, unigram)
     ]
     scored = language_model_scores(spark, corpus_dir).toArrow()
     assert_rows(scored.drop_columns(["score", "perplexity"]), expected)
@@ -86,7 +88,7 @@ def test_word_order_is_learnt(spark):
     model = fit_language_model(documents(spark, training).coalesce(2), Design(classes=8))
     in_order = " ".join(phrases)
     texts = [in_order, " ".join(in_order.split()[::-1])]
-    forwards, backwards = score_documents(documents(spark, texts), model).orderBy("doc_id").collect()
+    forwards, backwards = sorted(score_documents(documents(spark, texts), model).collect())
     assert forwards.base_score == pytest.approx(backwards.base_score)
     assert forwards.perplexity < 8 and backwards.perplexity > 40
 
@@ -98,7 +100,8 @@ def test_an_untrained_model_is_the_unigram_model_however_few_tokens_are_listed(e
     model = fit_language_model(documents(either_size, training), design)
     docs = frame(either_size, "doc_id bigint, text string", *((None, text) for text in texts))
     scored = score_documents(docs, model).toArrow()
-    assert_rows(scored.select(["n_tokens", "n_known", "base_score"]), unigram_scores(training, texts))
+    counted = scored.select(["n_tokens", "n_known", "base_score"])
+    assert_rows(counted, unigram_scores(training, texts))
     assert scored["score"].to_pylist() == pytest.approx(scored["base_score"].to_pylist(), rel=1e-5)
 
 

@@ -35,7 +35,7 @@ JOBS = [
 ]
 
 OPERATORS = {
-    "toxicity": lambda docs: score_toxicity(docs, fit_toxicity(docs, docs.where("doc_id > 8"), 0.2)),
+    "toxicity": lambda docs: score_toxicity(docs, fit_toxicity(docs, docs[docs.doc_id > 8], 0.2)),
     "mixing": mix_sources,
     "simhash": near_duplicate_groups,
     "quality": lambda docs: judge_quality(docs, STANDARD_RULES, ["n_words"]),

@@ -23,7 +23,8 @@ MASKED = {
     "4111 1111 1111 1111 or 4111-1111-1111-1112": "[CARD] or 4111-1111-1111-1112",
     "ring +1 (212) 555-0142 now": "ring [PHONE] now",
     "+1 (212) 555-0142 4111111111111111": "[NANP] [PAN]",
-    "GB82 WEST 1234 5698 7654 32, GB83 WEST 1234 5698 7654 32": "[IBAN], GB83 WEST 1234 5698 7654 32",
+    "GB82 WEST 1234 5698 7654 32": "[IBAN]",
+    "GB83 WEST 1234 5698 7654 32": "GB83 WEST 1234 5698 7654 32",
     "from 2001:db8::8a2e:370:7334 at 12:30:45": "from [IPV6] at 12:30:45",
     "12345678Z, 12345678A": "[DNI], 12345678A",
     "NIR 1 84 12 76 451 089 46": "NIR [NIR]",
@@ -72,7 +73,7 @@ def test_the_sample_equals_plain_patterns(spark, corpus_dir):
 
 
 def test_jumbled_pieces_equal_plain_patterns(spark, tmp_path):
-    pieces = [*"@..-_+ ()é🙂a10", "x.y", "@b.c", "1.2", "255.", "0256", "4111111111111111", "55501"]
+    pieces = [*"@..-_+ ()é🙂a10", "x.y", "@b.c", "1.2", "255.", "0256", "4" + "1" * 15, "55501"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(pieces, k=40)) for _ in range(4000)]
     assert_equals_plain_patterns(spark, write_corpus(spark, tmp_path, document_rows(texts)))

@@ -57,8 +57,8 @@ def test_bit_sliced_counters_find_exactly_the_close_pairs(radius):
     prints = clustered_prints(300) + [5, 5]
     stops = np.where(np.arange(len(prints)) < 70, 70, len(prints))
     found = close_pairs(np.array(prints).view(np.uint64), stops, radius)
-    pairs = combinations(range(len(prints)), 2)
-    expected = [(i, j) for i, j in pairs if j < stops[i] and distance(prints[i], prints[j]) <= radius]
+    pairs = [(i, j) for i, stop in enumerate(stops) for j in range(i + 1, stop)]
+    expected = [(i, j) for i, j in pairs if distance(prints[i], prints[j]) <= radius]
     assert sorted(zip(*found)) == expected
 
 
