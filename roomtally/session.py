@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -44,6 +47,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_cleanup_lock = threading.Lock()
+_cleanup_users: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -109,12 +115,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{scratch_dir(spark)}/rows"
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with _freeing_shuffles(spark):
         frame.write.parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -130,3 +132,17 @@ def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) ->
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the setting on until the last of the session's concurrent users is done."""
+    with _cleanup_lock:
+        earlier_values = _cleanup_users.setdefault(spark, [])
+        earlier_values.append(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier_values.pop())

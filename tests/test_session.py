@@ -10,7 +10,9 @@ import pytest
 
 from roomtally.session import (
     CHECKPOINT_DIR_SETTING,
+    SHUFFLE_CLEANUP_SETTING,
     checkpoint,
+    materialize,
     run_concurrently,
     scratch_dir,
     shared_dir,
@@ -52,3 +54,12 @@ def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
         run_concurrently(spark, [fail, lambda: failed.wait(10) and finished.set()])
     assert finished.is_set()
     assert run_concurrently(spark, [spark.range(1).count, spark.range(2).count]) == [1, 2]
+
+
+def test_materialized_frames_are_shared_files_and_leave_the_session_as_it_was(spark):
+    session = session_with(spark, {SHUFFLE_CLEANUP_SETTING: "false"})
+    counts = session.range(10).selectExpr("id % 2 AS odd").groupBy("odd").count()
+    for stored in run_concurrently(session, [lambda: materialize(counts)] * 4):
+        assert_rows(stored, [(0, 5), (1, 5)])
+        assert all(Path(shared_dir(session)).name in path for path in stored.inputFiles())
+    assert session.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
