@@ -33,8 +33,8 @@ def partner_rolling_week(spark: SparkSession, data_dir: str) -> DataFrame:
     Silent days between a partner's first and last day are listed too.
     """
     ads = AdTables.read(spark, data_dir)
-    credits = credits_per_click(ads.stg_ad_clicks).where("clicks IS NOT NULL")
-    daily = ad_totals(ads, credits, ["partner_id", "report_date"])
+    credits = credits_per_click(ads.stg_ad_clicks)
+    daily = ad_totals(ads, credits, ["partner_id", "report_date"], count_bookings=False)
 
     # A partner has one row per day by now, so the calendar bounds these windows.
     by_day = Window.partitionBy("partner_id").orderBy("report_date")
