@@ -70,6 +70,17 @@ def document_rows(texts: Iterable[str | None]) -> list[tuple]:
     ]
 
 
+# Names that the operators use for columns of their own.
+CLASHING = """
+    score n_words n_tokens kept labels matches fingerprint component_id identity fields plan epoch
+    weight position key n count row own token draw toxic confirmed set_aside language repeats spans
+    variant start end item_id digest pii_spans surplus _fields dotted.name
+""".split()
+
+ODD_ROWS = document_rows([*ODD_TEXTS, prose(0, 40), prose(0, 40), prose(1, 40)])
+ODD_ROWS += [ODD_ROWS[-1], (None, prose(2, 30), None, None, None), (None, None, None, None, None)]
+
+
 def write_corpus(
     spark: SparkSession,
     folder: Path,

@@ -18,7 +18,8 @@ from roomtally.llm.quality import STANDARD_RULES, judge_quality
 from roomtally.llm.simhash import near_duplicate_groups
 from roomtally.llm.substrings import remove_repeats
 from roomtally.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, document_rows, prose, write_corpus
+from roomtally.session import run_concurrently
+from tests.llm.corpus import CLASHING, DOCUMENTS, ODD_ROWS, write_corpus
 from tests.support import assert_rows, frame, rows_of
 
 JOBS = [
@@ -47,34 +48,30 @@ OPERATORS = {
     "languages": lambda docs: identify_languages(docs, fit_languages(docs)),
 }
 
-CLASHING = """
-    score n_words n_tokens kept labels matches fingerprint component_id identity fields plan epoch
-    weight position key n count row own token draw toxic confirmed set_aside language repeats spans
-    variant start end item_id digest pii_spans surplus _fields dotted.name
-""".split()
 
-ROWS = document_rows([*ODD_TEXTS, prose(0, 40), prose(0, 40), prose(1, 40)])
-ROWS += [ROWS[-1], (None, prose(2, 30), None, None, None), (None, None, None, None, None)]
+def row_counts(spark, data_dir: str) -> dict:
+    """Each job's number of rows. They run side by side, since each leaves most cores idle."""
+    runs = [lambda job=job: len(job(spark, data_dir).collect()) for job in JOBS]
+    return dict(zip(JOBS, run_concurrently(spark, runs)))
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_empty_tables_give_no_rows(spark, tmp_path, job):
-    assert job(spark, write_corpus(spark, tmp_path)).collect() == []
+def test_empty_tables_give_no_rows(spark, tmp_path):
+    assert row_counts(spark, write_corpus(spark, tmp_path)) == dict.fromkeys(JOBS, 0)
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_tables_of_nulls_give_a_row_per_document(spark, tmp_path, job):
+def test_tables_of_nulls_give_a_row_per_document(spark, tmp_path):
     data_dir = write_corpus(spark, tmp_path, [(None,) * 5] * 2, [(None,) * 2], [(None,) * 3])
-    assert len(job(spark, data_dir).collect()) == (0 if job is queries.source_mix else 2)
+    assert row_counts(spark, data_dir) == dict.fromkeys(JOBS, 2) | {queries.source_mix: 0}
 
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_extra_columns_change_nothing(spark, name):
-    docs = frame(spark, DOCUMENTS, *ROWS).coalesce(2)
-    plain = OPERATORS[name](docs).toArrow()
-    crowded = OPERATORS[name](docs.withColumns({column: F.lit("extra") for column in CLASHING}))
+    docs = frame(spark, DOCUMENTS, *ODD_ROWS).coalesce(2)
+    extended = docs.withColumns({column: F.lit("extra") for column in CLASHING})
+    runs = [lambda rows=rows: OPERATORS[name](rows).toArrow() for rows in (docs, extended)]
+    plain, crowded = run_concurrently(spark, runs)
     assert_rows(crowded.select(plain.column_names), rows_of(plain))
-    assert name == "mixing" or len(plain) == len(ROWS)
+    assert name == "mixing" or len(plain) == len(ODD_ROWS)
 
 
 @pytest.mark.parametrize("job", [queries.quality_verdicts, queries.license_labels])

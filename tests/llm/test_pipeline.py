@@ -4,8 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, document_rows, prose, write_corpus
-from tests.llm.test_odd_input import CLASHING, ROWS
+from tests.llm.corpus import (
+    CLASHING,
+    DOCUMENTS,
+    ODD_ROWS,
+    ODD_TEXTS,
+    document_rows,
+    prose,
+    write_corpus,
+)
 from tests.support import assert_rows, frame, rows_of
 
 ITEM = prose("item", 15)
@@ -49,6 +56,6 @@ def test_empty_tables_give_an_empty_mix(spark, tmp_path):
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
 def test_stages_take_odd_rows_and_pass_extra_columns_on(spark, data_dir, name, stage):
-    docs, extra = frame(spark, DOCUMENTS, *ROWS), {column: F.lit("extra") for column in CLASHING}
+    docs, extra = frame(spark, DOCUMENTS, *ODD_ROWS), {column: F.lit("extra") for column in CLASHING}
     expected = rows_of(stage(spark, docs, data_dir).withColumns(extra))
     assert_rows(stage(spark, docs.withColumns(extra), data_dir), expected)
