@@ -2,7 +2,8 @@
 
 A document is rejected by the first rule it breaks, and later rules never see it. Which documents
 are kept does not depend on the order of the rules, but the cost does. So each rule is tried on a
-sample, and the rules that reject the most documents per second go first.
+sample, and the rules that reject the most documents per second go first. Only the cutting of a text
+into words and lines, which most rules need, is done once ahead of them.
 
 Words are runs of anything but ASCII white space. Null and empty texts have none, so all their
 measures are 0 and the standard rules reject them. Every row is judged alone and nothing is
@@ -14,51 +15,70 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtally.llm.documents import let
+from roomtally.llm.documents import let, with_fields
 
 REPEAT_WINDOW = 8
 
+_SAMPLE_TASKS = 8
+
 # Differences below this are lost in the scheduling time of a job.
 _LEAST_SECONDS = 0.005
 
 Measures = Callable[[str], Column]
 
 
-def _count(pattern: str) -> Callable[[Column], Column]:
-    return lambda text: F.regexp_count(text, F.lit(pattern))
-
+def _parts() -> Column:
+    """What measures are taken from: the words, the lines that have one, and the ``residue``.
 
-def _length_without(pattern: str) -> Callable[[Column], Column]:
-    return lambda text: F.length(F.regexp_replace(text, pattern, ""))
+    That is the text without white space and the letters a to z. It is short, so the patterns that
+    count capitals, symbols and the like have little to read.
+    """
+    text = F.coalesce("text", F.lit(""))
+    return F.struct(
+        F.regexp_extract_all(text, F.lit(r"\S+"), 0).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
+        F.regexp_replace(text, r"[a-z\s]+", "").alias("residue"),
+    )
 
 
-def _count_lines(pattern: str) -> Callable[[Column], Column]:
-    return lambda text: F.size(_lines(text, pattern))
+def _count(pattern: str) -> Callable[[Column], Column]:
+    return lambda parts: F.regexp_count(parts.residue, F.lit(pattern))
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+def _surplus(values: Column) -> Column:
+    """How many elements equal an earlier one."""
+    return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _lines(text: Column, pattern: str = r"\S") -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(pattern))
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window, made by doubling the length of what is hashed."""
 
+    def doubled(hashes: Column, length: int) -> Column:
+        count = F.size(hashes) - length
+        halves = (F.slice(hashes, start, count) for start in (1, 1 + length))
+        return F.zip_with(*halves, lambda left, right: F.xxhash64(left, right))
 
-def _surplus(values: Column) -> Column:
-    """How many elements equal an earlier one."""
-    return F.size(values) - F.size(F.array_distinct(values))
+    hashes, length = words, 1
+    while length < REPEAT_WINDOW:
+        step = min(length, REPEAT_WINDOW - length)
+        hashes, length = let(hashes, partial(doubled, length=step)), length + step
+    return hashes
 
 
 def _words_in_repeats(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once."""
-    windows = F.transform(
-        F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1)),
-        lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)),
-    )
+    """How many words lie in a window that occurs more than once.
+
+    The windows themselves are built and compared only in a text where two of their hashes agree.
+    """
+
+    def window_at(start: Column) -> Column:
+        window = F.array_join(F.slice(words, start, REPEAT_WINDOW), " ")
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def repeated_starts(ranked: Column) -> Column:
         def has_twin(one: Column, place: Column) -> Column:
@@ -73,28 +93,28 @@ def _words_in_repeats(words: Column) -> Column:
         )
         return F.aggregate(added, F.lit(0), lambda total, count: total + count)
 
-    def in_repeats(windows: Column) -> Column:
-        numbered = F.transform(
-            windows, lambda window, start: F.struct(window.alias("window"), start.alias("start"))
-        )
-        starts = let(F.sort_array(numbered), repeated_starts)
-        return F.when(_surplus(windows) > 0, let(starts, coverage)).otherwise(0)
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1)), window_at)
+    may_repeat = (F.size(words) > REPEAT_WINDOW) & (let(_window_hashes(words), _surplus) > 0)
+    starts = let(F.sort_array(windows), repeated_starts)
+    return F.when(may_repeat, let(starts, coverage)).otherwise(0)
+
 
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, in_repeats)).otherwise(0)
+def _is_bullet(line: Column) -> Column:
+    return F.regexp_like(F.substring(F.ltrim(line), 1, 2), F.lit(r"[-*•‣◦]\s"))
 
 
 MEASURES: dict[str, Callable[[Column], Column]] = {
-    "n_words": _count(r"\S+"),
-    "n_distinct_words": lambda text: F.size(F.array_distinct(_words(text))),
-    "n_repeat_words": lambda text: let(_words(text), _words_in_repeats),
-    "word_chars": _length_without(r"\s"),
-    "n_letters": _length_without(r"[^\p{L}\p{M}]"),
+    "n_words": lambda parts: F.size(parts.words),
+    "n_distinct_words": lambda parts: F.size(F.array_distinct(parts.words)),
+    "n_repeat_words": lambda parts: _words_in_repeats(parts.words),
+    "word_chars": lambda parts: F.length(F.array_join(parts.words, "")),
+    "n_non_letters": _count(r"[^\p{L}\p{M}]"),
     "n_capitals": _count(r"\p{Lu}"),
     "n_symbols": _count("[#*$%&|<>]"),
-    "n_undecodable": lambda text: F.length(text) - F.length(F.replace(text, F.lit("�"))),
-    "n_lines": _count_lines(r"\S"),
-    "n_dup_lines": lambda text: let(_lines(text), _surplus),
-    "n_bullet_lines": _count_lines(r"^\s*+[-*•‣◦]\s"),
+    "n_undecodable": _count(r"\uFFFD"),
+    "n_lines": lambda parts: F.size(parts.lines),
+    "n_dup_lines": lambda parts: _surplus(parts.lines),
+    "n_bullet_lines": lambda parts: F.size(F.filter(parts.lines, _is_bullet)),
 }
 
 
@@ -129,7 +149,7 @@ STANDARD_RULES = (
     Rule("repeated_lines", _share_above("n_dup_lines", 0.5, "n_lines")),
     Rule("bullet_list", _share_above("n_bullet_lines", 0.9, "n_lines", at_least=5)),
     Rule("broken_encoding", _share_above("n_undecodable", 0.01, "word_chars")),
-    Rule("few_letters", lambda m: 2 * m("n_letters") < m("word_chars")),
+    Rule("few_letters", _share_above("n_non_letters", 0.5, "word_chars")),
     Rule("word_length", lambda m: _mean_word_length_outside(m, 2, 15)),
     Rule("small_vocabulary", lambda m: m("n_distinct_words") < F.sqrt(m("n_words"))),
 )
@@ -146,7 +166,8 @@ def plan_cascade(
     """
     share = min(1.0, sample_rows / max(docs.count(), 1))
     tasks = docs.sparkSession.sparkContext.defaultParallelism
-    sample = docs.select("text").sample(share, seed=0).repartition(min(tasks, 8)).cache()
+    texts = docs.select("text").sample(share, seed=0).repartition(min(tasks, _SAMPLE_TASKS))
+    sample = texts.select(_parts().alias("parts")).cache()
 
     def trial(rejects: Column) -> tuple[float, float]:
         query = sample.agg(F.avg(F.when(rejects, 1).otherwise(0)))
@@ -154,8 +175,8 @@ def plan_cascade(
         return query.first()[0] or 0.0, time.perf_counter() - began
 
     try:
-        idle = min(trial(F.isnull("text"))[1] for _ in range(2))
-        trials = [trial(rule.rejects(_measure)) for rule in rules]
+        idle = min(trial(F.isnull("parts.words"))[1] for _ in range(2))
+        trials = [trial(rule.rejects(partial(_measure, sample.parts))) for rule in rules]
     finally:
         sample.unpersist()
     estimated = [
@@ -165,36 +186,43 @@ def plan_cascade(
     return sorted(estimated, key=lambda rule: (-rule.rejected_share / rule.seconds, rule.seconds))
 
 
-def first_broken(cascade: Sequence[Rule], measured: Sequence[str] = ()) -> Column:
-    """The name of the first rule that rejects a row's text, or null.
-
-    Measures named in ``measured`` are taken from the columns of that name.
-    """
-
-    def measure(name: str) -> Column:
-        return F.col(name) if name in measured else _measure(name)
-
-    verdicts = [F.when(rule.rejects(measure), rule.name) for rule in cascade]
-    # Inside ``let``, Spark cannot hoist measures that rules share in front of the whole cascade.
-    return let(F.lit(0), lambda _: F.coalesce(*verdicts, F.lit(None).cast("string")))
+def first_broken(cascade: Sequence[Rule], measures: Measures) -> Column:
+    """The name of the first rule that rejects a text with these measures, or null."""
+    verdicts = [F.when(rule.rejects(measures), rule.name) for rule in cascade]
+    return F.coalesce(*verdicts, F.lit(None).cast("string"))
 
 
 def judge_quality(
     docs: DataFrame, cascade: Sequence[Rule], report: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``kept``, ``rejected_by`` and the measures in ``report``, which all rows then get."""
-    measured = docs.withColumns({name: _measure(name) for name in report})
-    judged = measured.withColumn("rejected_by", first_broken(cascade, report))
+    judged = with_fields(docs, _verdict(cascade, report))
     return judged.withColumn("kept", F.isnull("rejected_by"))
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """The rows that break no rule, unchanged."""
-    return docs.where(first_broken(plan_cascade(docs, rules)).isNull())
+    return docs.where(_verdict(plan_cascade(docs, rules), ()).rejected_by.isNull())
+
+
+def _verdict(cascade: Sequence[Rule], report: Sequence[str]) -> Column:
+    """Inside ``let``, Spark cannot hoist what rules share in front of the whole cascade."""
+
+    def judge(parts: Column, reported: Column) -> Column:
+        def measure(name: str) -> Column:
+            return reported[name] if name in report else _measure(parts, name)
+
+        return reported.withField("rejected_by", first_broken(cascade, measure))
+
+    def measure_and_judge(parts: Column) -> Column:
+        reported = F.struct(*(_measure(parts, name).alias(name) for name in report))
+        return let(reported, partial(judge, parts))
+
+    return let(_parts(), measure_and_judge)
 
 
-def _measure(name: str) -> Column:
-    return MEASURES[name](F.coalesce("text", F.lit(""))).cast("bigint")
+def _measure(parts: Column, name: str) -> Column:
+    return MEASURES[name](parts).cast("bigint")
 
 
 def _mean_word_length_outside(m: Measures, least: float, most: float) -> Column:

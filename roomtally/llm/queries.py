@@ -55,7 +55,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measures, whether it is too short or repetitive, and if it is kept."""
     docs = read_documents(spark, data_dir)
     report = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    base_failed = first_broken(BASE_RULES, report).isNotNull().alias("base_failed")
+    base_failed = first_broken(BASE_RULES, F.col).isNotNull().alias("base_failed")
     judged = judge_quality(docs, plan_cascade(docs), report)
     return judged.select("doc_id", *report, base_failed, "kept")
 
@@ -76,7 +76,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document are ten-word passages of ``benchmark``, and of which items."""
+    """How many words of each document are in ten-word passages of ``benchmark``, and whose."""
     benchmark = read_as_stored(spark, data_dir, "benchmark")
     return find_contamination(read_documents(spark, data_dir), benchmark).select(
         "doc_id",
