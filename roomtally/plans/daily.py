@@ -66,13 +66,15 @@ def run_daily(
     return steps + [Step(name, size, "built") for name, size in zip(builds, sizes)] + mart_steps
 
 
-def load_and_merge(spark: SparkSession, data_dir: str, output: str, intake: Intake) -> list[Step]:
-    """One normal day: load the new deliveries, then do the gated run with the fact table merged.
+def load_and_merge(
+    spark: SparkSession, deliveries: str, output: str, intake: Intake = Intake()
+) -> list[Step]:
+    """One normal day: load a folder of deliveries, then do the gated run and merge the facts.
 
     Raw tables and marts are both kept at ``output``. What was loaded stays if a check fails.
     """
     store = TableStore(spark, output)
-    load_deliveries(store, data_dir, intake=intake)
+    load_deliveries(store, deliveries, intake=intake)
     return run_daily(RawTables.verified(spark, output), store, build_fact=merge_recent_days)
 
 

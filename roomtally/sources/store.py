@@ -54,8 +54,8 @@ class ByDay:
     """The date column that a table is stored by, so that single days can be read and replaced.
 
     Adaptive execution shares a busy day among many tasks. A write that has few rows on any day
-    would get just one task for all its files, so it may name a number of ``writers`` instead. If the
-    day is computed ``of`` other columns, it only names the folders and is no column of the table.
+    would get just one task for all its files, so it may name a number of ``writers`` instead. If
+    the day is computed ``of`` other columns, it only names the folders and is not read back.
     """
 
     column: str

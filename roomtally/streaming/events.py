@@ -82,10 +82,10 @@ def decode_messages(messages: DataFrame, repair: Repair | None = None) -> DataFr
     # Filters are not pushed through a generator, so they cannot make Spark decode a field again.
     listed = parsed.selectExpr("*", "inline(array(struct(_fields.key, _fields.value))) AS (_k, _v)")
     places = [f"int(array_position(_k, '{STRING_MARK}{n}')) AS _at_{n}" for n in EVENT_FIELDS]
+    complaints = ", ".join(map(_complaint, sorted(EVENT_FIELDS)))
     error = f"""
         CASE WHEN bad_fields IS NULL THEN '{NOT_AN_OBJECT}'
-             WHEN bad_fields <> '' THEN '{SCHEMA_FAILURE}'
-                  || concat_ws(', ', {", ".join(map(_complaint, sorted(EVENT_FIELDS)))})
+             WHEN bad_fields <> '' THEN '{SCHEMA_FAILURE}' || concat_ws(', ', {complaints})
         END AS error
     """
     return (
@@ -119,17 +119,16 @@ def _with_json_fields(messages: DataFrame) -> DataFrame:
     """Add ``_fields``, marked and from last to first, if the payload is exactly one JSON object.
 
     Spark stops reading after the first JSON value and would overlook trailing text. So the payload
-    is parsed inside a list that must go on with a seal and nothing else. The seal is the payload's
-    own hash, which the payload cannot contain.
+    is parsed inside a list that must go on with a seal and nothing else. The seal's name has no
+    mark, so the payload cannot imitate it.
     """
     marked = F.regexp_replace("payload", _JSON_STRING, f'"\\{STRING_MARK}$1')
-    seal = F.expr("""concat(',{"seal":"', xxhash64(payload), '"}]}')""")
-    sealed = F.concat(F.lit('{"items":['), marked, seal)
+    sealed = F.concat(F.lit('{"items":['), marked, F.lit(',{"seal":""}]}'))
     schema = "items ARRAY<MAP<STRING, STRING>>, malformed STRING"
     parsed = messages.withColumn("_parsed", F.from_json(sealed, schema, _STANDARD_JSON))
     intact = """
         _parsed.malformed IS NULL AND size(_parsed.items) = 2
-        AND get(_parsed.items, 1)['seal'] = string(xxhash64(payload))
+        AND get(_parsed.items, 1)['seal'] IS NOT NULL
     """
     found = f"IF({intact}, reverse(map_entries(get(_parsed.items, 0))), NULL) AS _fields"
     return parsed.selectExpr("*", found)

@@ -51,7 +51,6 @@ from tests.support import (
     deliver,
     frame,
     rows_of,
-    run_sql,
     session_with,
     stored_records,
 )
