@@ -13,7 +13,7 @@ those of a bounded number of frequent tokens, and the others are joined.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -35,18 +35,23 @@ RARE = 0
 
 _LONGEST_LISTED_BYTES = 48
 
+# The copies of the model are added up in so many slices, each by any task.
+_SLICES = 1024
+_SLICE_COLUMNS = "slice bigint, numbers binary"
+
 
 @dataclass(frozen=True)
 class Design:
     """The size of a model and how it is trained.
 
-    It has ``classes ** 2`` symbols. Training passes once over the corpus, in ``phases`` disjoint
-    parts, and averages after each. Tasks are given the counts of ``listed_tokens`` tokens.
+    It has ``classes ** 2`` symbols, whose vectors have ``dimensions`` numbers with the bias.
+    Training passes once over the corpus, in ``phases`` disjoint parts, and averages after each.
+    Tasks are given the counts of ``listed_tokens`` tokens.
     """
 
     classes: int = 128
     context: int = 3
-    dimensions: int = 15
+    dimensions: int = 16
     phases: int = 3
     learning_rate: float = 0.2
     listed_tokens: int = 200_000
@@ -201,20 +206,28 @@ def _trained(
         seen, weights = train(network, symbols, design.learning_rate, random)
         if seen:
             weighted = np.concatenate([[1], *(part.ravel() for part in weights)]) * seen
-            yield pa.record_batch({"weighted": [weighted.astype(np.float32).tobytes()]})
-
-    sizes = np.cumsum([part.size for part in network.weights])
-    copies = docs.select(utf8().alias("text")).mapInArrow(train_copy, "weighted binary").rdd
-    # The depth lets no task add up more than about 64 copies.
-    depth = max(2, int(np.ceil(np.log(max(copies.getNumPartitions(), 1)) / np.log(64))))
-    total = copies.treeAggregate(
-        0.0,
-        lambda total, copy: total + np.frombuffer(copy.weighted, np.float32).astype(float),
-        np.add,
-        depth,
-    )
-    if np.ndim(total) == 0:
+            yield _as_slices(enumerate(np.array_split(weighted, _SLICES)))
+
+    copies = docs.select(utf8().alias("text")).mapInArrow(train_copy, _SLICE_COLUMNS)
+    slices = sorted(copies.repartition("slice").mapInArrow(_add_slices, _SLICE_COLUMNS).collect())
+    if not slices:
         return network
-    means = np.split((total[1:] / total[0]).astype(np.float32), sizes[:-1])
+    total = np.frombuffer(b"".join(row.numbers for row in slices), np.float32)
+    means = np.split(total[1:] / total[0], np.cumsum([part.size for part in network.weights]))
     shaped = [mean.reshape(part.shape) for mean, part in zip(means, network.weights)]
     return replace(network, weights=shaped)
+
+
+def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for place, numbers in zip(*batch.to_pydict().values()):
+            totals[place] = totals.get(place, np.float64()) + np.frombuffer(numbers, np.float32)
+    if totals:
+        yield _as_slices(totals.items())
+
+
+def _as_slices(slices: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    places, parts = zip(*slices)
+    numbers = [part.astype(np.float32).tobytes() for part in parts]
+    return pa.record_batch({"slice": places, "numbers": numbers})

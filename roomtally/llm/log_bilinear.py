@@ -24,7 +24,10 @@ NOISE_DRAWS = 8
 # So many decisions at one node share their noise, which turns its scores into a matrix product.
 _SHARING = 32
 _ROWS_PER_PRODUCT = 1024
-_BATCH_TOKENS = (1024, 32_768)
+_BATCH_TOKENS = (1024, 16_384)
+
+# Scores are held within so many bits either way, so that their powers stay finite and positive.
+_SCORE_BITS = 100
 
 Weights = list[np.ndarray]
 
@@ -44,12 +47,14 @@ class LogBilinear:
     @classmethod
     def untrained(cls, counts: np.ndarray, context: int, dimensions: int, seed: int) -> LogBilinear:
         """The unigram model of ``counts``, a square with a row for each class."""
+        if dimensions % 2:
+            raise ValueError("dimensions must be even")
         side, random = len(counts), np.random.default_rng(seed)
         nodes = np.vstack([counts, counts.sum(1)]) + 1e-30
         weights = [
             random.normal(0, 0.1, (side * side + 1, dimensions)),
-            np.tile(np.eye(dimensions), (context, 1)),
-            np.zeros((nodes.size, dimensions + 1)),
+            np.tile(np.eye(dimensions, dimensions - 1), (context, 1)),
+            np.zeros((nodes.size, dimensions)),
         ]
         log_priors = np.log(nodes / nodes.sum(1, keepdims=True))
         return cls(log_priors.astype(np.float32), [part.astype(np.float32) for part in weights])
@@ -76,15 +81,16 @@ class LogBilinear:
         tokens, choices, bounds = self._decisions(symbols)
         outputs = self.weights[2].reshape(*self.log_priors.shape, -1).copy()
         outputs[:, :, -1] += self.log_priors
-        logs = np.empty(len(tokens), np.float32)
+        outputs /= np.log(2)
+        bits = np.empty(len(tokens), np.float32)
         for node, vectors in enumerate(outputs):
             for start in range(bounds[node], bounds[node + 1], _ROWS_PER_PRODUCT):
                 rows = slice(start, min(start + _ROWS_PER_PRODUCT, bounds[node + 1]))
                 scores = vectors @ predictions.take(tokens[rows], axis=0).T
-                scores -= scores.max(0)
+                scores.clip(-_SCORE_BITS, _SCORE_BITS, out=scores)
                 chosen = scores[choices[rows], np.arange(scores.shape[1])]
-                logs[rows] = chosen - np.log(np.exp(scores, out=scores).sum(0))
-        return np.bincount(tokens, logs, len(symbols))
+                bits[rows] = chosen - np.log2(np.exp2(scores, out=scores).sum(0))
+        return np.bincount(tokens, bits, len(symbols)) * np.log(2)
 
     def gradients(
         self, symbols: np.ndarray, contexts: np.ndarray, random: np.random.Generator
@@ -98,8 +104,9 @@ class LogBilinear:
         asked = predictions.take(tokens, axis=0)
         true_vectors, noise_vectors = outputs.take(true, axis=0), outputs.take(noise, axis=0)
         # The frequency in a score cancels against that of the noise, which leaves these odds.
-        pull = 1 - _share_of_data(np.einsum("gsd,gsd->gs", asked, true_vectors))[:, :, None]
-        push = _share_of_data(asked @ noise_vectors.transpose(0, 2, 1))
+        pull = 1 - _share_of_data(np.einsum("gsd,gsd->gs", asked, true_vectors))
+        pull = np.repeat(pull, outputs.shape[1]).reshape(asked.shape)
+        push = _share_of_data(asked @ noise_vectors.transpose(0, 2, 1).copy())
 
         by_decision = (pull * true_vectors - push @ noise_vectors).reshape(tokens.size, -1)
         by_token = (by_decision.take(slots[0], axis=0) + by_decision.take(slots[1], axis=0))[:, :-1]
@@ -117,7 +124,7 @@ class LogBilinear:
         """
         inputs, mixing, _ = self.weights
         history = inputs.take(contexts, axis=0).reshape(len(contexts), -1)
-        predictions = np.ones((len(contexts) + 1, inputs.shape[1] + 1), inputs.dtype)
+        predictions = np.ones((len(contexts) + 1, inputs.shape[1]), inputs.dtype)
         predictions[:-1, :-1], predictions[-1] = history @ mixing, 0
         return history, predictions
 
@@ -187,9 +194,12 @@ def _share_of_data(scores: np.ndarray) -> np.ndarray:
 
 
 def _sum_rows(vectors: np.ndarray, rows: np.ndarray, like: np.ndarray) -> np.ndarray:
-    """A matrix of the shape of ``like``, in which each vector is added to its row."""
-    width = like.shape[1]
-    total = np.zeros_like(like)
-    cells = rows.reshape(-1, 1) * width + np.arange(width)
-    np.add.at(total.ravel(), cells.ravel(), vectors.ravel())
-    return total
+    """A matrix of the shape of ``like``, in which each vector is added to its row.
+
+    ``at`` pays by the element, so neighbouring numbers are added as one complex number.
+    """
+    pairs = np.ascontiguousarray(vectors).view(f"c{2 * like.itemsize}").ravel()
+    total = np.zeros(like.size // 2, pairs.dtype)
+    cells = np.arange(total.size).reshape(len(like), -1).take(rows.ravel(), axis=0)
+    np.add.at(total, cells.ravel(), pairs)
+    return total.view(like.dtype).reshape(like.shape)

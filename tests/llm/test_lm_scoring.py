@@ -33,7 +33,7 @@ def unigram_scores(training, texts) -> list[tuple]:
 
 def random_network() -> LogBilinear:
     draw = np.random.default_rng(0)
-    start = LogBilinear.untrained(draw.integers(1, 9, (4, 4)), context=2, dimensions=3, seed=0)
+    start = LogBilinear.untrained(draw.integers(1, 9, (4, 4)), context=2, dimensions=4, seed=0)
     weights = [draw.normal(0, 0.5, part.shape) for part in start.weights]
     return LogBilinear(start.log_priors, weights)
 
