@@ -27,7 +27,7 @@ class Kind:
     confirms: Callable[[str], bool]
     score: float
     supporting: str
-    opposing: str = "invoice|order|reference|serial|isbn|sku|tracking"
+    opposing: str = "invoice|order|receipt|serial|isbn|sku|tracking"
     certain: bool = False
 
 

@@ -68,6 +68,8 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_partitioning(spark):
 
 
 def test_a_lone_source_is_drawn_once_without_its_empty_texts(spark):
-    rows = [(1, "a b", "s"), (1, "a b", "s"), (None, "c", "s"), (2, " ", "s"), (3, None, "other")]
+    rows = [(1, "a b", "s"), (1, "a b", "s"), (None, "c " * 200_000, "s")]
+    rows += [(2, " ", "s"), (3, None, "other")]
     mixed = mix_sources(frame(spark, SCHEMA, *rows))
     assert_rows(mixed.select("doc_id", "text", "source"), rows[:3])
+    assert_rows(mixed.select("n_tokens"), [(2,), (2,), (200_000,)])

@@ -56,6 +56,8 @@ def test_empty_tables_give_an_empty_mix(spark, tmp_path):
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
 def test_stages_take_odd_rows_and_pass_extra_columns_on(spark, data_dir, name, stage):
-    docs, extra = frame(spark, DOCUMENTS, *ODD_ROWS), {column: F.lit("extra") for column in CLASHING}
+    docs = frame(spark, DOCUMENTS, *ODD_ROWS, (99, prose(9, 100_000), "en", "long", 0))
+    extra = {column: F.lit("extra") for column in CLASHING}
     expected = rows_of(stage(spark, docs, data_dir).withColumns(extra))
+    assert expected[-1][:2] == (99, prose(9, 100_000))
     assert_rows(stage(spark, docs.withColumns(extra), data_dir), expected)
