@@ -8,7 +8,9 @@ The benchmark goes to every task, so its size is measured first. One that exceed
 searched for shard by shard, with the same result.
 
 Null texts have no words, on either side. Items that share an id count as one. An item without an id
-marks words as hit but is not listed. Repeated documents are each returned.
+marks words as hit but is not listed. Repeated documents are each returned. Texts of any length are
+searched whole, and an empty benchmark hits nothing. Other columns pass through unless an added one
+has their name.
 """
 
 from __future__ import annotations

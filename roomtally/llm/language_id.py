@@ -6,7 +6,9 @@ those of training documents that were set aside, and an untypically high one is
 
 The models are counted over all labelled documents, and only the text decides a prediction. A text
 without a letter, null included, is undetermined, as is every text if there was nothing to learn
-from. Of languages that tie, the first in alphabetical order wins.
+from. Of languages that tie, the first in alphabetical order wins. Texts of any length are scored
+whole, repeated rows each count, and an empty table gives no rows. Other columns pass through unless
+an added one has their name.
 """
 
 from __future__ import annotations

@@ -8,7 +8,9 @@ Detections that overlap are resolved in two steps. Of those that start at one wo
 highest priority stays, then the longest, then that of the earlier rule. It is then suppressed by
 any other such that overlaps it with a higher priority, or contains it with the same.
 
-Every row is scanned alone and nothing is shuffled. Null and empty texts have no detections.
+Every row is scanned alone and nothing is shuffled. Null and empty texts have no detections. Texts
+of any length are scanned whole, repeated rows get the same result, and an empty table gives no
+rows. Other columns pass through unless an added one has their name.
 """
 
 from __future__ import annotations

@@ -8,9 +8,11 @@ A source's weight is its share of the token budget. Its documents are dealt into
 epoch walks them in a new seeded permutation until the budget is spent. So all documents of a source
 are drawn equally often, give or take one, and its budget is met to within half a document.
 
-Tokens are words between white space. A null source is a source like any other. Texts without
-tokens are never drawn. Rows that repeat both id and text are drawn together. The result depends on
-the seed but not on how the input is partitioned.
+Tokens are words between white space. A null source is a source like any other. Texts without tokens
+are never drawn. Rows that repeat both id and text are drawn together. The result depends on the
+seed but not on how the input is partitioned. Sources of equal size get equal weights, a text of any
+length is drawn whole, and an empty table gives no rows. Other columns pass through unless an added
+one has their name.
 """
 
 from __future__ import annotations

@@ -4,7 +4,9 @@ Regular expressions propose spans, checksums and range checks confirm them, and
 span adjust its score. Matches of a kind are leftmost and do not overlap; one that fails its check
 is dropped and not retried. Offsets count code points, and ``end`` is excluded.
 
-Every row is handled alone and nothing is shuffled. Null and empty texts have no spans.
+Every row is handled alone and nothing is shuffled. Null and empty texts have no spans. Texts of any
+length are searched whole, repeated rows get the same spans, and an empty table gives no rows. Other
+columns pass through unless an added one has their name.
 """
 
 from __future__ import annotations

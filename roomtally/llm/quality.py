@@ -7,7 +7,8 @@ into words and lines, which most rules need, is done once ahead of them.
 
 Words are runs of anything but ASCII white space. Null and empty texts have none, so all their
 measures are 0 and the standard rules reject them. Every row is judged alone and nothing is
-shuffled; repeated rows get the same verdict.
+shuffled; repeated rows get the same verdict. Texts of any length are measured whole, an empty table
+gives no rows, and other columns pass through unless an added one has their name.
 """
 
 from __future__ import annotations

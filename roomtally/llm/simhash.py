@@ -6,6 +6,8 @@ Documents are linked if their fingerprints differ in at most ``radius`` bits, an
 that links connect. Texts without words, null included, have the fingerprint 0 and so form a group.
 
 Copies are reduced to one fingerprint before the search, and no step lists the pairs of a group.
+Texts of any length are hashed whole, an empty table gives no rows, and other columns play no part
+whatever their names.
 """
 
 from __future__ import annotations
