@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from roomtally.llm.arrays import as_lists, sums
 from roomtally.llm.chunks import Columns, chunks, count_in_texts, per_text, utf8
 from roomtally.llm.documents import with_fields
 from roomtally.llm.log_bilinear import LogBilinear, train
-from roomtally.llm.words import LOWER_SPLIT_AT_SPACE, Words, places_in
+from roomtally.llm.words import LOWER_SPLIT_AT_SPACE, Words
 from roomtally.session import materialize
 
 # No word is empty, so this cannot be mistaken for one.
@@ -80,20 +81,26 @@ class Tokens:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The listed tokens by falling count. The first ``size - 1`` have a symbol of their own."""
+    """The places of listed tokens, by falling count. The first ``size - 1`` have a symbol each."""
 
-    listed: pa.Array
+    listed: dict[bytes, int]
     counts: np.ndarray
     size: int
 
     def ranks(self, tokens: Tokens) -> np.ndarray:
         """Each token's place in the list, or the list's length."""
-        return places_in(tokens.distinct, self.listed)[tokens.numbers]
+        places = map(self.listed.get, tokens.distinct.to_numpy(False), repeat(len(self.listed)))
+        return np.fromiter(places, np.int32, len(tokens.distinct)).take(tokens.numbers)
 
     def symbols(self, ranks: np.ndarray) -> np.ndarray:
         """The symbol for each place in the list."""
         return np.where(ranks < min(self.size - 1, len(self.listed)), ranks + 1, RARE)
 
+    def of_symbols_only(self) -> Vocabulary:
+        """A smaller list that gives the same symbols."""
+        own = self.size - 1
+        return Vocabulary(dict(islice(self.listed.items(), own)), self.counts[:own], self.size)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -121,7 +128,7 @@ def fit_language_model(docs: DataFrame, design: Design = Design()) -> LanguageMo
     network = LogBilinear.untrained(square, design.context, design.dimensions, design.seed)
     for phase in range(design.phases):
         part = docs.where(F.pmod(F.xxhash64("text"), F.lit(design.phases)) == phase)
-        network = _trained(network, vocabulary, part, design, phase)
+        network = _trained(network, vocabulary.of_symbols_only(), part, design, phase)
     return LanguageModel(network, vocabulary, counts, total, types, rare_total)
 
 
@@ -190,8 +197,8 @@ def _vocabulary(counts: DataFrame, design: Design) -> Vocabulary:
     least = by_count["n"][last].as_py() if last < len(by_count) else 0
     frequent = short.where(F.col("n") >= least).orderBy(F.desc("n"), "token")
     listed = frequent.limit(design.listed_tokens).toArrow()
-    tokens = listed["token"].combine_chunks().cast(pa.binary())
-    return Vocabulary(tokens, listed["n"].to_numpy(), design.classes**2)
+    places = {token: place for place, token in enumerate(listed["token"].to_pylist())}
+    return Vocabulary(places, listed["n"].to_numpy(), design.classes**2)
 
 
 def _trained(

@@ -16,22 +16,40 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from roomtally.llm.arrays import bounds_of, ranges
 
 NOISE_DRAWS = 8
 
-# So many decisions at one node share their noise, which turns its scores into a matrix product.
+# So many tokens of one class share their noise, which turns its scores into a matrix product.
 _SHARING = 32
+
+# Work is done in pieces that fit a processor's cache.
 _ROWS_PER_PRODUCT = 1024
-_BATCH_TOKENS = (1024, 16_384)
+_GROUPS_PER_PRODUCT = 64
 
-# Scores are held within so many bits either way, so that their powers stay finite and positive.
-_SCORE_BITS = 100
+_BATCH_TOKENS = (1024, 32_768)
 
 Weights = list[np.ndarray]
 
 
+class _RowSums:
+    """A matrix that vectors are added to by row number.
+
+    ``np.add.at`` pays by the element, so neighbouring numbers are added as one complex number.
+    """
+
+    def __init__(self, like: np.ndarray) -> None:
+        self.matrix = np.zeros(like.shape, like.dtype)
+        self._pairs = self.matrix.view(f"c{2 * like.itemsize}").ravel()
+        self._cells = np.arange(len(self._pairs)).reshape(len(like), -1)
+
+    def add(self, rows: np.ndarray, vectors: np.ndarray) -> None:
+        cells = self._cells.take(rows, axis=0).ravel()
+        np.add.at(self._pairs, cells, vectors.view(self._pairs.dtype).ravel())
+
+
 @dataclass(frozen=True)
 class LogBilinear:
     """A model over the symbols ``0 <= s < side * side``.
@@ -67,95 +85,90 @@ class LogBilinear:
     def contexts(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each symbol a row of those before it in its text, the nearest first."""
         inputs, mixing, _ = self.weights
-        places = np.arange(len(symbols))
-        depth = places - np.repeat(bounds[:-1], np.diff(bounds))
-        columns = [
-            np.where(depth >= back, symbols.take(places - back, mode="clip"), len(inputs) - 1)
-            for back in range(1, len(mixing) // inputs.shape[1] + 1)
-        ]
-        return np.stack(columns, axis=1)
+        rows = np.empty((len(symbols), len(mixing) // inputs.shape[1]), np.intp)
+        for column, nearer in zip(rows.T, [symbols, *rows.T]):
+            column[1:] = nearer[:-1]
+            column[bounds[:-1]] = len(inputs) - 1
+        return rows
 
     def log_probabilities(self, symbols: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability, normalised over all symbols."""
-        predictions = self._predictions(contexts)[1]
-        tokens, choices, bounds = self._decisions(symbols)
         outputs = self.weights[2].reshape(*self.log_priors.shape, -1).copy()
         outputs[:, :, -1] += self.log_priors
         outputs /= np.log(2)
-        bits = np.empty(len(tokens), np.float32)
-        for node, vectors in enumerate(outputs):
+        by_class, bounds = self._by_class(symbols)
+        bits = np.empty(len(symbols))
+        for node in range(self.side):
             for start in range(bounds[node], bounds[node + 1], _ROWS_PER_PRODUCT):
-                rows = slice(start, min(start + _ROWS_PER_PRODUCT, bounds[node + 1]))
-                scores = vectors @ predictions.take(tokens[rows], axis=0).T
-                scores.clip(-_SCORE_BITS, _SCORE_BITS, out=scores)
-                chosen = scores[choices[rows], np.arange(scores.shape[1])]
-                bits[rows] = chosen - np.log2(np.exp2(scores, out=scores).sum(0))
-        return np.bincount(tokens, bits, len(symbols)) * np.log(2)
+                tokens = by_class[start : min(start + _ROWS_PER_PRODUCT, bounds[node + 1])]
+                predictions = self._predictions(contexts.take(tokens, axis=0))[1].T.copy()
+                of_class = _log2_softmax_at(outputs[-1], predictions, node)
+                in_class = _log2_softmax_at(outputs[node], predictions, symbols[tokens] % self.side)
+                bits[tokens] = of_class + in_class
+        return bits * np.log(2)
 
     def gradients(
         self, symbols: np.ndarray, contexts: np.ndarray, random: np.random.Generator
     ) -> Weights:
         """The gradient of the noise-contrastive log-likelihood, for each part of the weights."""
         inputs, mixing, outputs = self.weights
-        history, predictions = self._predictions(contexts)
-        tokens, true, nodes, slots = self._groups(symbols)
-        noise = self._noise(nodes, random)
-
-        asked = predictions.take(tokens, axis=0)
-        true_vectors, noise_vectors = outputs.take(true, axis=0), outputs.take(noise, axis=0)
-        # The frequency in a score cancels against that of the noise, which leaves these odds.
-        pull = 1 - _share_of_data(np.einsum("gsd,gsd->gs", asked, true_vectors))
-        pull = np.repeat(pull, outputs.shape[1]).reshape(asked.shape)
-        push = _share_of_data(asked @ noise_vectors.transpose(0, 2, 1).copy())
-
-        by_decision = (pull * true_vectors - push @ noise_vectors).reshape(tokens.size, -1)
-        by_token = (by_decision.take(slots[0], axis=0) + by_decision.take(slots[1], axis=0))[:, :-1]
-        return [
-            _sum_rows(by_token @ mixing.T, contexts, inputs),
-            history.T @ by_token,
-            _sum_rows(pull * asked, true, outputs)
-            - _sum_rows(push.transpose(0, 2, 1) @ asked, noise, outputs),
-        ]
+        by_input, by_mixing, by_output = _RowSums(inputs), np.zeros_like(mixing), _RowSums(outputs)
+        groups, classes = self._groups(symbols)
+        all_shared = self._shared_outputs(classes, random)
+        for start in range(0, len(groups), _GROUPS_PER_PRODUCT):
+            some = slice(start, start + _GROUPS_PER_PRODUCT)
+            tokens, shared = groups[some], all_shared[some]
+            own, before = symbols.take(tokens), contexts.take(tokens.ravel(), axis=0)
+            history, predictions = self._predictions(before)
+            asked = predictions.reshape(*tokens.shape, -1)
+            own_vectors, shared_vectors = outputs.take(own, axis=0), outputs.take(shared, axis=0)
+
+            # A slope is 1 for what is true and 0 for noise, less the chance that truth is given.
+            own_slopes = 1 - _chance_of_truth(np.einsum("gsd,gsd->gs", asked, own_vectors))
+            slopes = -_chance_of_truth(asked @ shared_vectors.transpose(0, 2, 1).copy())
+            slopes[:, :, 0] += 1
+            own_slopes[tokens < 0] = slopes[tokens < 0] = 0
+            own_slopes = np.repeat(own_slopes, outputs.shape[1]).reshape(asked.shape)
+
+            by_prediction = own_slopes * own_vectors + slopes @ shared_vectors
+            by_prediction = by_prediction.reshape(predictions.shape)[:, :-1]
+            by_input.add(before, by_prediction @ mixing.T.copy())
+            by_mixing += history.T @ by_prediction
+            by_output.add(own, own_slopes * asked)
+            by_output.add(shared, slopes.transpose(0, 2, 1) @ asked)
+        return [by_input.matrix, by_mixing, by_output.matrix]
 
     def _predictions(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The context vectors side by side, and the predictions with a 1 for the bias.
-
-        One more prediction, all zero, fills groups up and so has no effect.
-        """
+        """The context vectors side by side, and the predictions with a 1 for the bias."""
         inputs, mixing, _ = self.weights
         history = inputs.take(contexts, axis=0).reshape(len(contexts), -1)
-        predictions = np.ones((len(contexts) + 1, inputs.shape[1]), inputs.dtype)
-        predictions[:-1, :-1], predictions[-1] = history @ mixing, 0
+        predictions = np.ones((len(contexts), inputs.shape[1]), inputs.dtype)
+        np.matmul(history, mixing, out=predictions[:, :-1])
         return history, predictions
 
-    def _decisions(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The token and the choice of every decision, sorted by node, and the nodes' bounds."""
-        classes, places = np.divmod(symbols, self.side)
-        by_class = np.argsort(classes.astype(np.uint16), kind="stable")
-        sizes = np.append(np.bincount(classes, minlength=self.side), len(symbols))
-        tokens = np.append(by_class, np.arange(len(symbols)))
-        return tokens, np.append(places[by_class], classes), bounds_of(sizes)
-
-    def _groups(self, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Decisions in rows of one node: tokens, outputs, the nodes, and each token's slots."""
-        tokens, choices, bounds = self._decisions(symbols)
-        groups = -(-np.diff(bounds) // _SHARING)
-        places = ranges(bounds_of(groups)[:-1] * _SHARING, np.diff(bounds))
-        nodes = np.repeat(np.arange(len(groups)), groups)
-        grouped_tokens = np.full((len(nodes), _SHARING), len(symbols))
-        true = np.repeat(nodes[:, None] * self.side, _SHARING, axis=1)
-        grouped_tokens.ravel()[places] = tokens
-        true.ravel()[places] += choices
-        slots = places.reshape(2, -1).copy()
-        slots[0, tokens[: len(symbols)]] = places[: len(symbols)]
-        return grouped_tokens, true, nodes, slots
-
-    def _noise(self, nodes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """For each of these nodes, outputs of it that are drawn by their frequency."""
+    def _by_class(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens sorted by class, and the classes' bounds."""
+        classes = (symbols // self.side).astype(np.uint16)
+        sizes = np.bincount(classes, minlength=self.side)
+        return np.argsort(classes, kind="stable"), bounds_of(sizes)
+
+    def _groups(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of tokens of one class, filled up with -1, and the class of each row."""
+        by_class, bounds = self._by_class(symbols)
+        rows = -(-np.diff(bounds) // _SHARING)
+        tokens = np.full(rows.sum() * _SHARING, -1)
+        tokens[ranges(bounds_of(rows)[:-1] * _SHARING, np.diff(bounds))] = by_class
+        return tokens.reshape(-1, _SHARING), np.repeat(np.arange(self.side), rows)
+
+    def _shared_outputs(self, classes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """For each group: its class at the root, then noise for the root and for its own node."""
         shares = np.exp(self.log_priors, dtype=float).cumsum(1)
         ladder = shares / shares[:, -1:] + np.arange(len(shares))[:, None]
-        draws = nodes[:, None] + random.random((len(nodes), NOISE_DRAWS), np.float32).astype(float)
-        return np.searchsorted(ladder.ravel(), draws, side="right")
+        nodes = np.column_stack([np.full(len(classes), self.side), classes])
+        nodes = np.repeat(nodes, NOISE_DRAWS, axis=1)
+        draws = nodes + random.random(nodes.shape, np.float32).astype(float)
+        noise = np.searchsorted(ladder.ravel(), draws, side="right")
+        return np.column_stack([self.side**2 + classes, noise])
 
 
 def train(
@@ -176,7 +189,9 @@ def train(
             gradients = model.gradients(symbols[batch], contexts.take(batch, axis=0), random)
             for part, gradient, energy, rate in zip(model.weights, gradients, energies, rates):
                 energy += gradient * gradient
-                part += rate * gradient / np.sqrt(energy)
+                gradient /= np.sqrt(energy)
+                gradient *= rate
+                part += gradient
         seen += len(symbols)
     return seen, model.weights
 
@@ -189,17 +204,17 @@ def _batches(tokens: np.ndarray, seen: int) -> Iterator[np.ndarray]:
         tokens, seen = tokens[size:], seen + size
 
 
-def _share_of_data(scores: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh((scores - float(np.log(NOISE_DRAWS))) / 2)
-
+def _chance_of_truth(scores: np.ndarray) -> np.ndarray:
+    """The frequency in a score cancels against that of the noise, so it is left out of both."""
+    return 0.5 + 0.5 * np.tanh(0.5 * (scores - float(np.log(NOISE_DRAWS))))
 
-def _sum_rows(vectors: np.ndarray, rows: np.ndarray, like: np.ndarray) -> np.ndarray:
-    """A matrix of the shape of ``like``, in which each vector is added to its row.
 
-    ``at`` pays by the element, so neighbouring numbers are added as one complex number.
-    """
-    pairs = np.ascontiguousarray(vectors).view(f"c{2 * like.itemsize}").ravel()
-    total = np.zeros(like.size // 2, pairs.dtype)
-    cells = np.arange(total.size).reshape(len(like), -1).take(rows.ravel(), axis=0)
-    np.add.at(total, cells.ravel(), pairs)
-    return total.view(like.dtype).reshape(like.shape)
+def _log2_softmax_at(vectors: np.ndarray, predictions: np.ndarray, chosen: ArrayLike) -> np.ndarray:
+    """Training keeps the sums near 1, so the slow way that cannot overflow is seldom needed."""
+    scores = vectors @ predictions
+    own = scores[chosen, np.arange(scores.shape[1])]
+    with np.errstate(over="ignore", divide="ignore"):
+        totals = np.log2(np.exp2(scores, out=scores).sum(0))
+    if not np.isfinite(totals).all():
+        totals = np.logaddexp2.reduce(vectors @ predictions)
+    return own - totals

@@ -59,19 +59,33 @@ def test_probabilities_sum_to_one_in_any_context():
         assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_huge_scores_do_not_overflow():
+    network = random_network()
+    network.weights[2] *= 5000
+    logs = network.log_probabilities(np.arange(16), np.zeros((16, 2), int))
+    assert np.isfinite(logs).all() and np.exp(logs).sum() == pytest.approx(1)
+
+
+def test_a_context_never_reaches_into_the_text_before():
+    contexts = random_network().contexts(np.array([1, 2, 3, 4, 5]), np.array([0, 3, 4, 5]))
+    assert contexts.tolist() == [[16, 16], [1, 16], [2, 1], [16, 16], [16, 16]]
+
+
 def test_gradients_are_those_of_the_noise_contrastive_objective():
     network, symbols = random_network(), np.random.default_rng(1).integers(0, 16, 50)
     contexts = network.contexts(symbols, np.array([0, 20, 50]))
-    tokens, true, nodes, _ = network._groups(symbols)
-    noise = network._noise(nodes, np.random.default_rng(2))
+    tokens, classes = network._groups(symbols)
+    shared = network._shared_outputs(classes, np.random.default_rng(2))
 
     def objective() -> float:
         inputs, mixing, outputs = network.weights
         total = 0.0
-        for group, slot in zip(*np.nonzero(tokens < len(symbols))):
-            prediction = np.append(inputs[contexts[tokens[group, slot]]].ravel() @ mixing, 1)
-            odds = np.exp(outputs[[true[group, slot], *noise[group]]] @ prediction) / NOISE_DRAWS
-            total += np.log(odds[0]) - np.log1p(odds).sum()
+        for group, slot in zip(*np.nonzero(tokens >= 0)):
+            token = tokens[group, slot]
+            prediction = np.append(inputs[contexts[token]].ravel() @ mixing, 1)
+            true = [symbols[token], 16 + symbols[token] // 4]
+            odds = np.exp(outputs[[*true, *shared[group, 1:]]] @ prediction) / NOISE_DRAWS
+            total += np.log(odds[:2]).sum() - np.log1p(odds).sum()
         return total
 
     gradients = network.gradients(symbols, contexts, np.random.default_rng(2))
