@@ -8,7 +8,8 @@ counts plus one. So probabilities sum to 1 over the whole vocabulary.
 Every training token is counted and trained on. Each task trains a copy of the model on its own
 documents, and the copies are averaged. A task that is run again gives the same copy, but another
 partitioning of the input gives a slightly different model. The counts stay in a table: tasks get
-those of a bounded number of frequent tokens, and the others are joined.
+those of a bounded number of frequent tokens, and the others are joined. Texts of any length are
+scored whole, an empty table gives no rows, and other columns play no part whatever their names.
 """
 
 from __future__ import annotations
