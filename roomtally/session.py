@@ -37,8 +37,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Unlike the default INT96, this type has the min/max statistics that time filters skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Listing a season's day folders directly is quicker than starting a job for it.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the Python call site of every column slows down the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Together the services generate more classes per micro-batch than the default cache holds, and
@@ -47,8 +45,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-_cleanup_lock = threading.Lock()
-_cleanup_users: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_override_lock = threading.Lock()
+_overridden: WeakKeyDictionary[SparkSession, dict[str, list[str]]] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -115,7 +113,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{scratch_dir(spark)}/rows"
-    with _freeing_shuffles(spark):
+    with overriding(spark, SHUFFLE_CLEANUP_SETTING, "true"):
         frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -135,14 +133,14 @@ def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) ->
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Turn the setting on until the last of the session's concurrent users is done."""
-    with _cleanup_lock:
-        earlier_values = _cleanup_users.setdefault(spark, [])
-        earlier_values.append(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a setting until the last of the threads that do so at once is done."""
+    with _override_lock:
+        earlier_values = _overridden.setdefault(spark, {}).setdefault(setting, [])
+        earlier_values.append(spark.conf.get(setting))
+        spark.conf.set(setting, value)
     try:
         yield
     finally:
-        with _cleanup_lock:
-            spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier_values.pop())
+        with _override_lock:
+            spark.conf.set(setting, earlier_values.pop())

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomtally.functions.text import quoted
-from roomtally.session import Limit, scratch_dir
+from roomtally.session import Limit, overriding, scratch_dir
 from roomtally.sources.filesystem import FileSystem
 
 # So many appends to a table, or to one day of it, are merged into one folder.
@@ -41,6 +41,9 @@ EXPIRES_AT = "expires_at"
 # Sorted tables have small pages, since a lookup reads one whole page for each value.
 _SORTED_PAGE_ROWS = 1000
 
+# Listing a season's day folders directly is quicker than starting a job for it.
+_LISTED_DIRECTLY = ("spark.sql.sources.parallelPartitionDiscovery.threshold", "256")
+
 # The folder name that Spark gives to a null partition value.
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -139,7 +142,8 @@ class Snapshot:
         if not table.folders:
             return reader.parquet().limit(0)
         paths = [f"{root}/{folder.path}" for folder in table.folders]
-        rows = reader.option("basePath", root).parquet(*paths)
+        with overriding(self.spark, *_LISTED_DIRECTLY):
+            rows = reader.option("basePath", root).parquet(*paths)
         if table.clock_us is not None and EXPIRES_AT in schema.names:
             rows = rows.where(f"{EXPIRES_AT} > timestamp_micros({table.clock_us})")
         return rows.selectExpr(*map(quoted, schema.names))
