@@ -3,7 +3,8 @@
 A window is a run of ``window_words`` words. It is a repeat if the same words start earlier: in a
 document with a smaller id, or further ahead in the same one. All repeats are found:
 
-1. Winnowing gives each window an anchor, and only the anchors are shuffled.
+1. Winnowing gives each window an anchor, and only the anchors are shuffled. Those whose words
+   their own document has already had are repeats without more ado.
 2. Each occurrence of an anchor is joined with the earliest one. That is a seed. There is one per
    occurrence, not one per pair, however many documents share a passage.
 3. Seeds that follow one another in both documents are chained into a stretch.
@@ -28,6 +29,7 @@ from roomtally.llm.documents import document_id, unused_name, with_fields
 from roomtally.llm.winnowing import extend, winnow
 from roomtally.llm.words import SPLIT_AT_SPACE, Words
 from roomtally.operators.skew import split_hot_groups
+from roomtally.operators.union import union_all
 from roomtally.session import materialize
 
 _DOC = ["doc_id", "variant"]
@@ -81,13 +83,18 @@ def _repeats(docs: DataFrame, ids_repeat: bool, window_words: int, anchor_words:
     texts = docs.select(document_id(), _variant(ids_repeat), "text").toDF(*_DOC, "text")
     if ids_repeat:
         texts = materialize(texts.distinct())
-    stretches = materialize(_stretches(_anchors(texts, window_words, anchor_words), window_words))
+    anchors = _anchors(texts, window_words, anchor_words)
+    within_text = anchors.where("shift IS NOT NULL").selectExpr(
+        *_DOC, *_DOC, "shift", "at - lead", "at - lead + size"
+    )
+    stretches = materialize(_stretches(anchors.where("shift IS NULL").drop("shift"), window_words))
     compared = materialize(_extended(stretches, texts, window_words))
 
     unmatched = compared.where("digest IS NOT NULL").select("digest", *_DOC, "start", "end")
     later = _with_earliest(unmatched, "digest", ["start"])
     rematched = later.select(*_diagonal("start"), "start", "end")
-    return compared.where("digest IS NULL").drop("digest").unionByName(rematched)
+    matched = compared.where("digest IS NULL").drop("digest")
+    return union_all([matched, rematched, within_text.toDF(*_DIAGONAL, "start", "end")])
 
 
 def _anchors(texts: DataFrame, window_words: int, anchor_words: int) -> DataFrame:
@@ -95,7 +102,7 @@ def _anchors(texts: DataFrame, window_words: int, anchor_words: int) -> DataFram
         found = winnow(chunk, window_words, anchor_words)
         return {**found, **{name: key.take(found["row"]) for name, key in zip(_DOC, keys)}}
 
-    extent = "lead int, size int, byte_start int, byte_size int"
+    extent = "lead int, size int, byte_start int, byte_size int, shift int"
     ddl = f"anchor bigint, doc_id bigint, variant int, at int, {extent}"
     return materialize(from_texts(texts, anchors, ddl, *_DOC))
 

@@ -6,7 +6,15 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from roomtally.llm.arrays import combined_hash, owners, owners_at, ranges, run_bounds
+from roomtally.llm.arrays import (
+    bounds_of,
+    combined_hash,
+    owners,
+    owners_at,
+    ranges,
+    run_bounds,
+    sums,
+)
 from roomtally.llm.chunks import Columns
 from roomtally.llm.words import SPLIT_AT_SPACE, Words, hash_each
 
@@ -19,7 +27,8 @@ def winnow(texts: list[bytes], window_words: int, anchor_words: int) -> Columns:
     place. Neighbouring windows mostly share theirs.
 
     The anchor at word ``at`` of text ``row`` serves the windows in ``size`` words that begin
-    ``lead`` words before it. Those words are the ``byte_size`` bytes from ``byte_start`` on.
+    ``lead`` words before it. Those words are the ``byte_size`` bytes from ``byte_start`` on. If
+    an anchor of the same text served the same words before, ``shift`` leads back to that one.
     """
     words = Words.of(texts, SPLIT_AT_SPACE)
     distinct, numbers = words.encode()
@@ -33,6 +42,7 @@ def winnow(texts: list[bytes], window_words: int, anchor_words: int) -> Columns:
     anchors, firsts = chosen[runs[:-1]], windows[runs[:-1]]
     sizes = np.diff(runs) + window_words - 1
     rows = owners_at(words.bounds, anchors)
+    shifts = _shifts_to_twins(numbers, rows, grams[anchors], firsts, sizes)
     return {
         "row": rows,
         "anchor": grams[anchors].view(np.int64),
@@ -41,6 +51,7 @@ def winnow(texts: list[bytes], window_words: int, anchor_words: int) -> Columns:
         "size": sizes,
         "byte_start": words.offsets[firsts],
         "byte_size": words.end_offsets(firsts + sizes - 1) - words.offsets[firsts],
+        "shift": pa.array(shifts, mask=shifts == 0),
     }
 
 
@@ -80,6 +91,21 @@ def extend(
     }
 
 
+def _shifts_to_twins(
+    numbers: np.ndarray, rows: np.ndarray, keys: np.ndarray, firsts: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """How far it is from each anchor's words to the same ones before it in its text, or 0."""
+    order = np.argsort(combined_hash(keys, rows, sizes), kind="stable")
+    before, after = order[:-1], order[1:]
+    alike = np.all([part[before] == part[after] for part in (keys, rows, sizes)], axis=0)
+    before, after = before[alike], after[alike]
+    one, other = (numbers[ranges(firsts[side], sizes[side])] for side in (before, after))
+    same = sums(one != other, bounds_of(sizes[after])) == 0
+    shifts = np.zeros(len(keys), np.int64)
+    shifts[after[same]] = (firsts[before] - firsts[after])[same]
+    return shifts
+
+
 def _least_ahead(values: np.ndarray, width: int) -> np.ndarray:
     """For each run of ``width`` values, the place in it of the first least one, by doubling."""
     places, reach = np.zeros(len(values), np.int32), 1
