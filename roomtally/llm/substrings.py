@@ -14,7 +14,9 @@ document with a smaller id, or further ahead in the same one. All repeats are fo
 
 Words are runs of anything but ASCII white space, compared exactly. A null text has none. Rows that
 repeat both id and text are one document and get the same result. Rows that share only an id are
-ordered by a hash of their text, and rows without an id come after all others.
+ordered by a hash of their text, and rows without an id come after all others. Texts of any length
+are compared whole, and an empty table gives no rows. Other columns pass through unless an added one
+has their name.
 """
 
 from __future__ import annotations
