@@ -112,7 +112,7 @@ def fit_toxicity(
     sizes = dict(sample.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.log(_LEAST_PRIOR))
-    features = _select_features(sample, sizes[True], sizes[False], training)
+    features = _select_features(sample, sizes[True], sizes[False], prior, training)
 
     def sparse_rows(texts: list[bytes]) -> Columns:
         rows = Examples.of(texts, features)
@@ -180,8 +180,10 @@ def _sample(docs: DataFrame, toxic_ids: DataFrame, size: int) -> DataFrame:
 
 
 def _select_features(
-    sample: DataFrame, toxic_docs: int, any_docs: int, training: Training
+    sample: DataFrame, toxic_docs: int, any_docs: int, prior: float, training: Training
 ) -> np.ndarray:
+    """The features that are clearly denser in toxic text. A text has few of them."""
+
     def densities(texts: list[bytes], toxic: pa.Array) -> Columns:
         docs, words, features_of = _features(texts)
         features, numbers = np.unique(features_of, return_inverse=True)
@@ -203,7 +205,9 @@ def _select_features(
     evidence = _divergence(observed, expected) + _divergence(
         toxic_docs - observed, toxic_docs - expected
     )
-    telling = both.where((observed > expected) & (evidence >= training.least_evidence))
+    # Even a word that only toxic texts have is just 1 / prior times as dense in them.
+    least_lift = min(2, prior**-0.5)
+    telling = both.where((observed > least_lift * expected) & (evidence >= training.least_evidence))
     best = telling.orderBy(evidence.desc(), "feature").limit(training.max_features)
     return np.sort(best.toArrow()["feature"].to_numpy())
 
