@@ -11,7 +11,8 @@ Spark selects the features and measures them, so that only a small sparse matrix
 
 Only the text decides a score. Null and empty texts get the score of a text without any feature.
 Copies of a text count once when features are selected, and each in the risk. Without toxic examples
-every score is near 0.
+every score is near 0. Texts of any length are scored whole, an empty table gives no rows, and other
+columns pass through unless they are named ``score``.
 """
 
 from __future__ import annotations
