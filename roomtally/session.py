@@ -31,6 +31,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a skewed join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide the skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Spare the impressions a sort where each partition of their clicks is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Keep the sketches of a few thousand groups in memory instead of sorting all their rows.
