@@ -3,7 +3,8 @@
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 In each step every node merges into whichever of itself and its neighbours has the least hash. That
 shrinks every component by a constant factor, long chains included, and finished components leave
-the graph. The data never grows, and a node's neighbours are never gathered in one place.
+the graph. The data never grows, and a node's neighbours are never gathered in one place: the joins
+salt hubs and giant components.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomtally.operators.skew import HotKeys, salted_join
 from roomtally.session import Limit, checkpoint
 
 # Once contraction leaves no more edges than this, one task finishes sooner than more shuffles.
@@ -26,27 +28,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns. Direction, repeats, nulls and links of a node to itself are ignored.
     """
     edges = _simple_edges(links)
+    edge_count = edges.count()
     steps: list[DataFrame] = []
-    while not steps or edges.count() > FINISHING_EDGES.of(links.sparkSession):
+    while not steps or edge_count > FINISHING_EDGES.of(links.sparkSession):
         leaders = checkpoint(_choose_leaders(edges, seed=len(steps)))
         steps.append(leaders)
-        edges = _simple_edges(
-            edges.join(leaders.toDF("low", "low_leader"), "low")
-            .join(leaders.toDF("high", "high_leader"), "high")
-            .select("low_leader", "high_leader")
-        )
+        edges = _contracted(edges, edge_count, leaders)
+        edge_count = edges.count()
 
     members = _finish(edges)
     for leaders in reversed(steps):
-        followed = leaders.join(members.toDF("leader", "last_leader"), "leader", "left")
+        followed = salted_join(leaders, members.toDF("leader", "last_leader"), "leader", "left")
         members = checkpoint(
             followed.select("node", F.coalesce("last_leader", "leader").alias("leader"))
         )
     components = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    # Adaptive execution splits a giant component in this join only if no aggregate feeds it.
-    return members.join(checkpoint(components), "leader").drop("leader")
+    return salted_join(members, components, "leader").drop("leader")
+
+
+def _contracted(edges: DataFrame, edge_count: int, leaders: DataFrame) -> DataFrame:
+    """The edges between the leaders of each edge's ends."""
+    led = edges
+    for end in ("low", "high"):
+        led = HotKeys.of(edges, [end], edge_count).join(led, leaders.toDF(end, f"{end}_leader"))
+    return _simple_edges(led.select("low_leader", "high_leader"))
 
 
 def _simple_edges(links: DataFrame) -> DataFrame:

@@ -11,13 +11,17 @@ from roomtally.session import Limit
 BROADCAST_KEYS = Limit("spark.roomtally.broadcastKeys", 2_000_000)
 
 
-def broadcast_if_small(frame: DataFrame, row_count: int, keys_per_row: int = 1) -> DataFrame:
-    """Broadcast a counted frame if it is within ``BROADCAST_KEYS``; else leave it to be shuffled.
+def is_small(frame: DataFrame, row_count: int, keys_per_row: int = 1) -> bool:
+    """Whether a counted frame is within ``BROADCAST_KEYS``.
 
     ``keys_per_row`` is the width of a row, in 8-byte keys.
     """
-    small = row_count * keys_per_row <= BROADCAST_KEYS.of(frame.sparkSession)
-    return F.broadcast(frame) if small else frame
+    return row_count * keys_per_row <= BROADCAST_KEYS.of(frame.sparkSession)
+
+
+def broadcast_if_small(frame: DataFrame, row_count: int, keys_per_row: int = 1) -> DataFrame:
+    """Broadcast a counted frame if it ``is_small``; else leave it to be shuffled."""
+    return F.broadcast(frame) if is_small(frame, row_count, keys_per_row) else frame
 
 
 def narrow_to_keys(

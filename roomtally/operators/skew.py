@@ -1,10 +1,12 @@
-"""Telling the few groups that are too large for one task from all the others."""
+"""Finding the few groups that are too large for one task, and sharing them among many."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.session import Limit, shuffle_partitions
@@ -16,28 +18,82 @@ HOT_GROUP_ROWS = Limit("spark.roomtally.hotGroupRows", 50_000)
 _SAMPLED_ROWS_AT_LIMIT = 100
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot groups of a frame: for the hash of each one's ``keys``, how many tasks it needs.
+
+    A group is hot if it alone would fill half a shuffle partition, so there are at most twice as
+    many as partitions. Sizes are estimated, which decides the route of a group but no result.
+    """
+
+    keys: Sequence[str]
+    tasks: Mapping[int, int]
+
+    @classmethod
+    def of(cls, frame: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
+        """Look for hot groups. A rough ``row_count`` saves counting the frame."""
+        spark = frame.sparkSession
+        least_rows = HOT_GROUP_ROWS.of(spark)
+        row_count = frame.count() if row_count is None else row_count
+        if row_count <= least_rows:
+            return cls(keys, {})
+
+        most_groups = 2 * shuffle_partitions(spark)
+        limit = max(least_rows, row_count / most_groups)
+        sampled_limit = min(limit, _SAMPLED_ROWS_AT_LIMIT)
+        groups = frame.select(F.xxhash64(*keys).alias("group"))
+        sizes = groups.sample(sampled_limit / limit, seed=0).groupBy("group").count()
+        hot = sizes.where(F.col("count") > sampled_limit).orderBy(F.desc("count")).take(most_groups)
+        return cls(keys, {group: math.ceil(size / sampled_limit) for group, size in hot})
+
+    def is_hot(self) -> Column:
+        """Whether a row belongs to a hot group."""
+        return F.xxhash64(*self.keys).isin(list(self.tasks))
+
+    def salt(self, *by: str) -> Column:
+        """Which of its group's tasks a row goes to, by its partition and the columns ``by``.
+
+        The partition spreads even rows that are all alike. Unlike a random salt, it is the same
+        when a lost task is run again and gets its rows in another order.
+        """
+        if not self.tasks:
+            return F.lit(0)
+        turn = F.spark_partition_id().cast("bigint") + F.hash(*self.keys, *by)
+        return F.pmod(turn, self._tasks())
+
+    def every_salt(self) -> Column:
+        """Repeats a row of a join's other side once for each salt of its key."""
+        return F.explode(F.sequence(F.lit(0), self._tasks() - 1)) if self.tasks else F.lit(0)
+
+    def join(self, many: DataFrame, few: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join on the keys, of which ``many`` has the hot groups."""
+        if many.select(*self.keys).dtypes != few.select(*self.keys).dtypes:
+            raise ValueError(f"{list(self.keys)} must have the same types on both sides")
+        if how not in ("inner", "left"):
+            raise ValueError(f"a salted join is inner or left, not {how}")
+        dealt = many.withColumn("_salt", self.salt())
+        repeated = few.withColumn("_salt", self.every_salt())
+        return dealt.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
+
+    def _tasks(self) -> Column:
+        entries = (F.lit(list(side)).cast("array<bigint>") for side in zip(*self.tasks.items()))
+        needed = F.map_from_arrays(*entries)[F.xxhash64(*self.keys)]
+        return F.when(self.is_hot(), needed).otherwise(1)
+
+
+def salted_join(many: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a stored frame in which any ``key`` may be hot to one with few rows for each."""
+    return HotKeys.of(many, [key]).join(many, few, how)
+
+
 def split_hot_groups(
     frame: DataFrame, keys: Sequence[str], row_count: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of hot groups or None if no group is hot.
 
-    A group is hot if it alone would fill half a shuffle partition. Sizes are estimated, which only
-    decides the route that a group takes: each group is whole on exactly one side. A caller that
-    knows roughly how many rows there are can save a count by passing ``row_count``.
+    Each group is whole on exactly one side.
     """
-    spark = frame.sparkSession
-    least_rows = HOT_GROUP_ROWS.of(spark)
-    row_count = frame.count() if row_count is None else row_count
-    if row_count <= least_rows:
-        return frame, None
-
-    most_groups = 2 * shuffle_partitions(spark)
-    limit = max(least_rows, row_count / most_groups)
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    group = F.xxhash64(*keys)
-    sizes = frame.select(group.alias("group")).sample(fraction, seed=0).groupBy("group").count()
-    largest = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    hot = [row.group for row in largest.take(most_groups)]
-    if not hot:
+    hot = HotKeys.of(frame, keys, row_count)
+    if not hot.tasks:
         return frame, None
-    return frame.where(~group.isin(hot)), frame.where(group.isin(hot))
+    return frame.where(~hot.is_hot()), frame.where(hot.is_hot())

@@ -19,7 +19,7 @@ from roomtally.operators.ordered import (
     with_position,
     with_rank,
 )
-from roomtally.operators.skew import split_hot_groups
+from roomtally.operators.skew import HotKeys, salted_join, split_hot_groups
 from roomtally.operators.suppression import suppress_repeats
 from roomtally.operators.velocity import with_sliding_count, with_streak_count
 from tests.support import assert_rows, at, frame, rows_of
@@ -148,3 +148,25 @@ def test_components_of_a_chain_a_star_a_ring_and_odd_links(either_size):
     groups = [range(100, 161), range(200, 251), range(1, 4)]
     expected = [(node, group[0], len(group)) for group in groups for node in group]
     assert_rows(connected_components(links), expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one(either_size, how):
+    many = frame(either_size, DDL, *timed_rows(0, 100)).repartition(8)
+    notes = [("hot", "first"), ("hot", "second"), (None, "null"), ("key1", "rare"), ("no", "idle")]
+    few = frame(either_size, "key STRING, note STRING", *notes)
+    assert_rows(salted_join(many, few, "key", how), rows_of(many.join(few, "key", how)))
+
+
+def test_a_salted_join_shares_out_rows_that_are_all_alike(as_if_large):
+    many = as_if_large.range(0, 9000, 1, 16).selectExpr("IF(id % 3 = 0, 0L, id) AS key")
+    joined = salted_join(many, as_if_large.range(9000).toDF("key"), "key")
+    placed = joined.select("key", F.spark_partition_id()).collect()
+    per_task = Counter(task for key, task in placed if key == 0)
+    assert per_task.total() == 3000 and max(per_task.values()) <= 1500
+
+
+@pytest.mark.parametrize(("key_type", "how"), [("INT", "inner"), ("BIGINT", "full")])
+def test_a_join_that_salt_would_falsify_is_refused(spark, key_type, how):
+    with pytest.raises(ValueError):
+        HotKeys(["key"], {}).join(frame(spark, "key BIGINT"), frame(spark, f"key {key_type}"), how)
