@@ -29,6 +29,7 @@ from roomtally.llm.chunks import Columns, chunks, count_in_texts, per_text, utf8
 from roomtally.llm.documents import with_fields
 from roomtally.llm.log_bilinear import LogBilinear, train
 from roomtally.llm.words import LOWER_SPLIT_AT_SPACE, Words
+from roomtally.operators.skew import HotKeys
 from roomtally.session import materialize
 
 # No word is empty, so this cannot be mistaken for one.
@@ -167,9 +168,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     row = {"row": F.monotonically_increasing_id(), "n_unlisted": F.size("unlisted")}
     scored = materialize(scored.withColumns(row))
 
-    # Unlisted tokens were scored as unseen, and their true counts correct that.
+    # Unlisted tokens were scored as unseen, and their true counts correct that. One that was rare
+    # in training, or is too long to be listed, may still be in every document.
     unlisted = scored.select("row", F.explode("unlisted").alias("token"))
-    per_row = unlisted.join(model.counts, "token").groupBy("row")
+    hot = HotKeys.of(unlisted, ["token"], scored.agg(F.sum("n_unlisted")).first()[0] or 0)
+    per_row = hot.join(unlisted, model.counts).groupBy("row")
     corrections = per_row.agg(
         F.count("*").alias("n_found"), F.sum(F.log10(F.col("n") + 1)).alias("correction")
     )

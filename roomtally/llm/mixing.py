@@ -25,8 +25,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtally.llm.documents import unused_name
-from roomtally.operators.joins import broadcast_if_small
+from roomtally.operators.joins import is_small
 from roomtally.operators.ordered import OrderedGroups, running_sum
+from roomtally.operators.skew import HotKeys
 from roomtally.session import materialize
 
 _BISECTION_STEPS = 50
@@ -163,9 +164,15 @@ def _place(key: Column, plan: Column, epoch: Column, seed: int) -> Column:
 
 
 def _with_plan(rows: DataFrame, plan: DataFrame, name: str) -> DataFrame:
-    packed = plan.select(F.struct("*").alias(name))
+    """Add each row's plan as the struct ``name``. Where that shuffles, hot sources are salted."""
+    packed = F.struct("*").alias(name)
     same_source = F.col("source").eqNullSafe(F.col(name).source)
-    return rows.join(broadcast_if_small(packed, plan.count(), _PLAN_ROW_KEYS), same_source)
+    if is_small(plan, plan.count(), _PLAN_ROW_KEYS):
+        return rows.join(F.broadcast(plan.select(packed)), same_source)
+    hot, salt = HotKeys.of(rows, ["source"]), unused_name(rows, "salt")
+    repeated = plan.withColumn("salt", hot.every_salt()).select(packed)
+    same_salt = F.col(salt) == F.col(name).salt
+    return rows.withColumn(salt, hot.salt()).join(repeated, same_source & same_salt).drop(salt)
 
 
 def _key() -> Column:

@@ -5,9 +5,9 @@ has fewer. A bit of its fingerprint is set if it is set in the XXH64 of more tha
 Documents are linked if their fingerprints differ in at most ``radius`` bits, and a group is all
 that links connect. Texts without words, null included, have the fingerprint 0 and so form a group.
 
-Copies are reduced to one fingerprint before the search, and no step lists the pairs of a group.
-Texts of any length are hashed whole, an empty table gives no rows, and other columns play no part
-whatever their names.
+Copies are reduced to one fingerprint before the search, no step lists the pairs of a group, and
+giant groups are salted where they meet their leader. Texts of any length are hashed whole, an empty
+table gives no rows, and other columns play no part whatever their names.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from roomtally.llm.hamming import BITS, hamming_links
 from roomtally.llm.words import LOWER_SPLIT_AT_SPACE, Words
 from roomtally.operators.components import connected_components
 from roomtally.operators.joins import broadcast_if_small
+from roomtally.operators.skew import salted_join
 from roomtally.session import materialize
 
 SHINGLE_SEED = 42
@@ -91,7 +92,6 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
             "fingerprint", "leader", F.coalesce("component", "fingerprint").alias("component")
         )
     )
-    # Adaptive execution splits a giant group in these joins only if no aggregate feeds them.
     leaders = materialize(members.groupBy("component").agg(F.min("leader").alias("leader")))
-    led = members.drop("leader").join(leaders, "component").select("fingerprint", "leader")
-    return rows.join(led, "fingerprint").withColumn("component_id", F.col("leader.id"))
+    led = salted_join(members.drop("leader"), leaders, "component").drop("component")
+    return salted_join(rows, led, "fingerprint").withColumn("component_id", F.col("leader.id"))

@@ -8,7 +8,8 @@ document with a smaller id, or further ahead in the same one. All repeats are fo
 2. Each occurrence of an anchor is joined with the earliest one. That is a seed. There is one per
    occurrence, not one per pair, however many documents share a passage.
 3. Seeds that follow one another in both documents are chained into a stretch.
-4. Both documents' words are compared outward from the seeds, which gives maximal matches.
+4. Both documents' words are compared outward from the seeds, which gives maximal matches. A text
+   that very many others repeat is handed to several tasks for this.
 5. A window that differs from the anchor's earliest occurrence can only equal others that differ
    from it too. These few are matched among themselves by a 128-bit digest.
 
@@ -30,7 +31,7 @@ from roomtally.llm.chunks import Columns, from_texts, per_text, utf8
 from roomtally.llm.documents import document_id, unused_name, with_fields
 from roomtally.llm.winnowing import extend, winnow
 from roomtally.llm.words import SPLIT_AT_SPACE, Words
-from roomtally.operators.skew import split_hot_groups
+from roomtally.operators.skew import HotKeys, split_hot_groups
 from roomtally.operators.union import union_all
 from roomtally.session import materialize
 
@@ -140,12 +141,16 @@ def _extended(stretches: DataFrame, texts: DataFrame, window_words: int) -> Data
         }
 
     def with_cut(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+        hot = HotKeys.of(stretches, keys, stretch_count)
+        whole = texts.select(*_DOC, utf8()).toDF(*keys, "whole")
         # On the left of a merge join, a text is unpacked once however many stretches it serves.
-        whole = texts.select(*_DOC, utf8()).toDF(*keys, "whole").hint("merge")
+        whole = whole.withColumn("salt", hot.every_salt()).hint("merge")
+        joined = whole.join(rows.withColumn("salt", hot.salt(*_DIAGONAL)), [*keys, "salt"])
         start, end = F.col(f"{prefix}byte_start"), F.col(f"{prefix}byte_end")
         cut = F.col("whole").substr(start + 1, end - start)
-        return whole.join(rows, keys).withColumn(f"{prefix}text", cut).drop("whole")
+        return joined.withColumn(f"{prefix}text", cut).drop("whole", "salt")
 
+    stretch_count = stretches.count()
     pairs = with_cut(with_cut(stretches, _SOURCE, "source_"), _DOC, "")
     pairs = pairs.withColumn("text", F.col("text").cast("string"))
     ddl = f"{_DIAGONAL_DDL}, start int, end int, digest binary"

@@ -74,7 +74,7 @@ def document_rows(texts: Iterable[str | None]) -> list[tuple]:
 CLASHING = """
     score n_words n_tokens kept labels matches fingerprint component_id identity fields plan epoch
     weight position key n count row own token draw toxic confirmed set_aside language repeats spans
-    variant start end item_id digest pii_spans surplus _fields dotted.name
+    variant start end item_id digest pii_spans salt surplus _fields dotted.name
 """.split()
 
 ODD_ROWS = document_rows([*ODD_TEXTS, prose(0, 40), prose(0, 40), prose(1, 40)])
