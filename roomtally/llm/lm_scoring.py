@@ -120,7 +120,7 @@ def fit_language_model(docs: DataFrame, design: Design = Design()) -> LanguageMo
     """Count and train on all documents. Without any, every token is the one unseen token."""
     counts = materialize(count_in_texts(docs, _count_tokens, "token binary"))
     total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    vocabulary = _vocabulary(counts, design)
+    vocabulary = list_vocabulary(counts, design)
     frequencies = np.zeros(vocabulary.size)
     own = vocabulary.counts[: vocabulary.size - 1] + 1
     frequencies[1 : len(own) + 1] = own
@@ -188,12 +188,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _count_tokens(texts: list[bytes]) -> Columns:
-    tokens = Tokens.of(texts)
-    return {"token": tokens.distinct, "n": np.bincount(tokens.numbers)}
-
-
-def _vocabulary(counts: DataFrame, design: Design) -> Vocabulary:
+def list_vocabulary(counts: DataFrame, design: Design) -> Vocabulary:
+    """The most frequent tokens in ``counts``; of equally frequent ones, the least go first."""
     short = counts.where(F.length("token") <= _LONGEST_LISTED_BYTES)
     # The few distinct counts give the least one that is listed, so that tasks offer no more tokens.
     by_count = short.groupBy("n").count().toArrow().sort_by([("n", "descending")])
@@ -205,6 +201,11 @@ def _vocabulary(counts: DataFrame, design: Design) -> Vocabulary:
     return Vocabulary(places, listed["n"].to_numpy(), design.classes**2)
 
 
+def _count_tokens(texts: list[bytes]) -> Columns:
+    tokens = Tokens.of(texts)
+    return {"token": tokens.distinct, "n": np.bincount(tokens.numbers)}
+
+
 def _trained(
     network: LogBilinear, vocabulary: Vocabulary, docs: DataFrame, design: Design, phase: int
 ) -> LogBilinear:
