@@ -100,6 +100,16 @@ def scratch_dir(spark: SparkSession) -> str:
     return path
 
 
+@contextmanager
+def brief_scratch_dir(spark: SparkSession) -> Iterator[str]:
+    """Make a ``scratch_dir`` that is removed as soon as the block ends."""
+    path = scratch_dir(spark)
+    try:
+        yield path
+    finally:
+        FileSystem(spark, path).release_temporary_dir(path)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives lost executors."""
     context = frame.sparkSession.sparkContext

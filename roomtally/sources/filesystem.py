@@ -53,6 +53,11 @@ class FileSystem:
         self._fs.mkdirs(self._path(path))
         self._fs.deleteOnExit(self._path(path))
 
+    def release_temporary_dir(self, path: str) -> None:
+        """Remove a folder of ``make_temporary_dir`` early. Any other path is left alone."""
+        if self._fs.cancelDeleteOnExit(self._path(path)):
+            self._fs.delete(self._path(path), True)
+
     def _entries(self, folder: str, pattern: str) -> Sequence[JavaObject]:
         literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
         return self._fs.globStatus(self._path(f"{literal_folder}/{pattern}")) or []

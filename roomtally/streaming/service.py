@@ -98,8 +98,9 @@ class Service:
             "current_timestamp() AS handled_at",
             *filter(None, [self.batch_column]),
         )
+        decoded = self._decode(stamped)
         process = partial(self._process, started_us=time.time_ns() // 1000)
-        return start_updating(stamped, f"{root}/{self.name}", process, every, self.batch_column)
+        return start_updating(decoded, f"{root}/{self.name}", process, every, self.batch_column)
 
     def catch_up(self, spark: SparkSession, data_dir: str, root: str | None = None) -> Snapshot:
         """Handle all new messages of a folder's ``booking_events`` and return the tables."""
@@ -112,11 +113,11 @@ class Service:
         return TableStore(spark, f"{root}/{self.name}").snapshot()
 
     def _process(self, messages: DataFrame, update: Update, started_us: int) -> None:
-        """Apply one micro-batch of messages to the service's tables."""
+        """Apply one micro-batch of decoded messages to the service's tables."""
         for setting, value in CACHE_SETTINGS.items():
             messages.sparkSession.conf.set(setting, value)
         with ExitStack() as cleanup:
-            decoded = _cached(self._decode(messages, update, started_us), cleanup)
+            decoded = _cached(self._ready(messages, update, started_us), cleanup)
             total, invalid, start_us, end_us = decoded.selectExpr(
                 "count(*)", "count(error)", "unix_micros(min(clock))", "unix_micros(max(clock))"
             ).first()
@@ -134,13 +135,21 @@ class Service:
         update.notes["ledger"] = [sum(counts) for counts in zip(ledger_of(update), added)]
         logger.info("%s handled a batch: %s", self.name, added)
 
-    def _decode(self, messages: DataFrame, tables: Snapshot, started_us: int) -> DataFrame:
+    def _decode(self, messages: DataFrame) -> DataFrame:
+        """Decode in the stream, so that a micro-batch holds only what the service needs."""
+        unused = [name for name in EVENT_COLUMNS if name not in self.columns]
+        decoded = decode_messages(messages).drop(*unused)
+        # ``prepare`` may yet make a dead letter of any message.
+        return decoded if self.prepare else _without_valid_payloads(decoded)
+
+    def _ready(self, decoded: DataFrame, tables: Snapshot, started_us: int) -> DataFrame:
+        """A batch's messages with their ``clock`` time and whatever ``prepare`` adds."""
         clock = "received_at"
         if self.wall_clock:
             clock = f"IF(received_at < timestamp_micros({started_us}), received_at, handled_at)"
         if "clock_us" in tables.notes:
             clock = f"greatest({clock}, timestamp_micros({tables.notes['clock_us']}))"
-        decoded = decode_messages(messages).selectExpr(
+        timed = decoded.selectExpr(
             "message_id",
             "received_at",
             "handled_at",
@@ -150,9 +159,7 @@ class Service:
             "error",
             "payload",
         )
-        prepared = self.prepare(decoded) if self.prepare else decoded
-        # Only dead letters need their payload, which is most of a message's size.
-        return prepared.withColumn("payload", F.expr("IF(error IS NULL, NULL, payload)"))
+        return _without_valid_payloads(self.prepare(timed)) if self.prepare else timed
 
     def _set_aside(self, decoded: DataFrame, update: Update) -> None:
         added = update.append(DEAD_LETTERS, dead_letters(decoded, [self.name]))
@@ -165,6 +172,11 @@ def ledger_of(tables: Snapshot) -> Ledger:
     return Ledger(*tables.notes.get("ledger", ()))
 
 
+def _without_valid_payloads(decoded: DataFrame) -> DataFrame:
+    """Only dead letters need their payload, which is most of a message's size."""
+    return decoded.withColumn("payload", F.expr("IF(error IS NULL, NULL, payload)"))
+
+
 def _cached(frame: DataFrame, cleanup: ExitStack) -> DataFrame:
     cleanup.callback(frame.unpersist)
     return frame.persist()

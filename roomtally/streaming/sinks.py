@@ -7,16 +7,20 @@ is there and ends; with an interval such as ``"10 seconds"`` it runs until it is
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roomtally.operators.lookups import column_values
-from roomtally.session import scratch_dir
+from roomtally.session import brief_scratch_dir, overriding, scratch_dir, small_frame
 from roomtally.sources.store import TableStore, Update
 
+# A task sorts its rows by folder only if it has more folders to write than this.
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "16")
+
 
 def start_updating(
     stream: DataFrame,
@@ -36,15 +40,19 @@ def start_updating(
     def process(rows: DataFrame, batch_id: int) -> None:
         store.spark = rows.sparkSession
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        for number, part in enumerate(_parts(rows, batch_column)):
-            with store.update() as update:
-                if update.notes.get("query_id", query_id) != query_id:
-                    raise RuntimeError(f"the tables at {location} do not match the saved progress")
-                if [batch_id, number] > update.notes.get("batch", []):
-                    apply(part, update)
-                    for name in list(update.tables):
-                        update.compact(name)
-                    update.notes.update(query_id=query_id, batch=[batch_id, number])
+        with ExitStack() as cleanup:
+            for number, part in enumerate(_parts(rows, batch_column, cleanup)):
+                apply_once(part, query_id, [batch_id, number])
+
+    def apply_once(rows: DataFrame, query_id: str, batch: list[int]) -> None:
+        with store.update() as update:
+            if update.notes.get("query_id", query_id) != query_id:
+                raise RuntimeError(f"the tables at {location} do not match the saved progress")
+            if batch > update.notes.get("batch", []):
+                apply(rows, update)
+                for name in list(update.tables):
+                    update.compact(name)
+                update.notes.update(query_id=query_id, batch=batch)
 
     return _start(stream.writeStream.foreachBatch(process), location, every)
 
@@ -75,12 +83,31 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
         raise ExceptionGroup("some streaming queries failed", failures)
 
 
-def _parts(rows: DataFrame, column: str | None) -> Iterator[DataFrame]:
-    values = column_values(rows, column, order_by=F.min(column), ascending=True) if column else []
-    if not values:
+def _parts(rows: DataFrame, column: str | None, cleanup: ExitStack) -> Iterator[DataFrame]:
+    """A micro-batch's rows for each value of ``column``, or else all of them at once.
+
+    Filters on a micro-batch do not reach its source, so each would read all of it again. Instead
+    one pass deals the rows out to a scratch folder per value, and notes the values on its way.
+    """
+    if not column:
         yield rows
+        return
+    spark, data_type, seen = rows.sparkSession, rows.schema[column].dataType, Observation()
+    path = f"{cleanup.enter_context(brief_scratch_dir(spark))}/rows"
+    # Folders are named by hash, since their names cannot tell null from empty text.
+    dealt = rows.withColumn("_folder", F.xxhash64(column))
+    noted = dealt.observe(seen, F.collect_set(F.struct(column)).alias("rows"))
+    with overriding(spark, *_OPEN_FILES):
+        noted.write.parquet(path, partitionBy="_folder")
+
+    stored = spark.read.schema(dealt.schema).parquet(path)
+    distinct = small_frame(spark, seen.get["rows"], rows.select(column).schema.toDDL())
+    values = column_values(distinct, column, order_by=F.min(column), ascending=True)
+    if not values:
+        yield stored.drop("_folder")
     for value in values:
-        yield rows.where(F.col(column).eqNullSafe(value))
+        folder = stored.where(F.col("_folder") == F.xxhash64(F.lit(value).cast(data_type)))
+        yield folder.where(F.col(column).eqNullSafe(value)).drop("_folder")
 
 
 def _start(writer: DataStreamWriter, location: str, every: str | None) -> StreamingQuery:
