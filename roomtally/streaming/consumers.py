stream_restart_recovery: read the log and each stored output once per step

Symptom: Four services each read, shuffled, decoded and cached the same messages, and stored confirmations and scores were scanned again only to be counted.
Evidence: On 180,749 messages the job read 2,812,131 rows in 148 stages. 722,996 were the services' four reads of the log, and decoding those took 46 of 109 task CPU seconds.
Fix: With share_reader, run_services feeds its services from one query, and each still publishes its own tables and last batch. They then share their place in the log, so separate readers stay the default. Accepted rows and velocity spikes are counted in the scans that already read them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1448 -> 1047 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 10.72 -> 11.99 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 3710 -> 2441 s, shuffle 10.65 -> 10.64 GB, spill 0.00 -> 0.00 GB, read 57.41 -> 60.97 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1644 -> 1155 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 10.74 -> 11.94 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -21,7 +21,7 @@ from roomtally.streaming.events import EVENT_COLUMNS, decode_messages, field_err
 from roomtally.streaming.fraud import FRAUD, SCORES
 from roomtally.streaming.notifications import NOTIFICATIONS, OUTBOX
 from roomtally.streaming.service import Service, ledger_of
-from roomtally.streaming.sinks import append_available, await_all
+from roomtally.streaming.sinks import append_available, await_all, has_progress
 from roomtally.streaming.warehouse import BOOKINGS, WAREHOUSE
 
 SERVICES = (NOTIFICATIONS, FRAUD, ANALYTICS, WAREHOUSE)
@@ -32,10 +32,23 @@ def run_services(
     root: str,
     services: Sequence[Service] = SERVICES,
     dead_letter_topic: Topic | None = None,
+    share_reader: bool = False,
 ) -> None:
-    """Catch all services up with a log, each on its own. One that fails holds up no other."""
-    configured = (replace(one, dead_letter_topic=dead_letter_topic) for one in services)
-    await_all([service.start(log, root) for service in configured])
+    """Catch all services up with a log, each on its own. One that fails holds up no other.
+
+    With ``share_reader`` the log is read and decoded once for all that have no progress of their
+    own yet, and these must always be run together. If one of them fails, the others still finish
+    the micro-batch, but get no further one until it has caught up.
+    """
+    queries, sharing = [], []
+    for service in (replace(one, dead_letter_topic=dead_letter_topic) for one in services):
+        if share_reader and not has_progress(log.sparkSession, f"{root}/{service.name}"):
+            sharing.append(service)
+        else:
+            queries.append(service.start(log, root))
+    if sharing:
+        queries.append(sharing[0].start(log, root, companions=sharing[1:]))
+    await_all(queries)
 
 
 def start_live_services(
@@ -62,19 +75,22 @@ def daily_outcomes(log: DataFrame, root: str) -> DataFrame:
     spark = log.sparkSession
     notifications = NOTIFICATIONS.tables(spark, root)
     scores = FRAUD.tables(spark, root).read(SCORES)
-    spikes = scores.where(FraudRule().velocity_spike("user_booking_count"))
-    outcomes = {
-        "dead_letters": (notifications.read(DEAD_LETTERS), "received_at"),
-        "notified": (notifications.read(OUTBOX), "sent_at"),
-        "scored": (scores, "scored_at"),
-        "velocity_spikes": (spikes, "scored_at"),
-        "stored": (WAREHOUSE.tables(spark, root).read(BOOKINGS), "received_at"),
-    }
+    spike = FraudRule().velocity_spike("user_booking_count")
+    sources = [
+        (log, "received_at", "received"),
+        (notifications.read(DEAD_LETTERS), "received_at", "dead_letters"),
+        (notifications.read(OUTBOX), "sent_at", "notified"),
+        (scores, "scored_at", F.when(spike, "velocity_spikes").otherwise("scored")),
+        (WAREHOUSE.tables(spark, root).read(BOOKINGS), "received_at", "stored"),
+    ]
     labelled = union_all(
-        rows.select(utc_day(time).alias("received_day"), F.lit(name).alias("outcome"))
-        for name, (rows, time) in {"received": (log, "received_at"), **outcomes}.items()
+        rows.select(utc_day(time).alias("received_day"), F.lit(outcome).alias("outcome"))
+        for rows, time, outcome in sources
     )
-    return labelled.groupBy("received_day").agg(*pivot_columns("outcome", outcomes))
+    outcomes = ["dead_letters", "notified", "scored", "velocity_spikes", "stored"]
+    counts = labelled.groupBy("received_day").agg(*pivot_columns("outcome", outcomes))
+    # A score has only one label, so that the scores are read once, but spikes are scored too.
+    return counts.withColumn("scored", F.expr("scored + velocity_spikes"))
 
 
 def stream_all_services(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,13 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roomtally.functions.times import microseconds
 from roomtally.operators.joins import narrow_to_keys
 from roomtally.operators.suppression import suppress_repeats
-from roomtally.session import run_concurrently
 from roomtally.sources.store import EXPIRES_AT, Snapshot, Update
 from roomtally.streaming.events import LOG_ORDER
 from roomtally.streaming.service import Batch
@@ -47,17 +46,13 @@ class BookingMemory:
     def remember(self, batch: Batch, update: Update, accepted: DataFrame) -> int:
         """Add the accepted rows that outlive the batch, and return how many were accepted."""
         expiry = F.timestamp_micros(F.unix_micros("clock") + microseconds(self.period))
-        alive = accepted.where(_younger_than(self.period, batch.end_us))
+        seen = Observation()
+        counted = accepted.observe(seen, F.count("*").alias("rows"))
+        alive = counted.where(_younger_than(self.period, batch.end_us))
         alive = alive.withColumn(EXPIRES_AT, expiry)
         expires_us = batch.end_us + microseconds(self.period)
-        count, _ = run_concurrently(
-            update.spark,
-            [
-                accepted.count,
-                lambda: update.append_expiring(self.table, alive, batch.end_us, expires_us),
-            ],
-        )
-        return count
+        update.append_expiring(self.table, alive, batch.end_us, expires_us)
+        return seen.get["rows"]
 
     def alive(self, tables: Snapshot, now: datetime | None = None) -> DataFrame:
         """The rows that hold by the service's clock, and at ``now`` if that is given."""

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -45,6 +45,16 @@ class Ledger(NamedTuple):
     skipped: int = 0
 
 
+class _Messages(NamedTuple):
+    """The cached messages of one micro-batch, with their counts and first and last clock time."""
+
+    decoded: DataFrame
+    total: int
+    invalid: int
+    start_us: int
+    end_us: int
+
+
 @dataclass(frozen=True)
 class Batch:
     """The valid events of one micro-batch, each with the ``clock`` time at which it takes effect.
@@ -88,8 +98,19 @@ class Service:
     prepare: Callable[[DataFrame], DataFrame] | None = None
     batch_column: str | None = None
 
-    def start(self, log: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-        """Go on from the saved progress: to the log's present end, or on and on at intervals."""
+    def start(
+        self,
+        log: DataFrame,
+        root: str,
+        every: str | None = None,
+        companions: Sequence[Service] = (),
+    ) -> StreamingQuery:
+        """Go on from the saved progress: to the log's present end, or on and on at intervals.
+
+        The log is read, decoded and cached once for this service and its ``companions``. Each keeps
+        its own tables, but they share their place in the log and must be restarted together.
+        """
+        reader = self._reader_with(companions)
         # Taken in the stream, this time is saved with the progress and so survives a replay.
         stamped = log.selectExpr(
             "message_id",
@@ -98,9 +119,14 @@ class Service:
             "current_timestamp() AS handled_at",
             *filter(None, [self.batch_column]),
         )
-        decoded = self._decode(stamped)
-        process = partial(self._process, started_us=time.time_ns() // 1000)
-        return start_updating(decoded, f"{root}/{self.name}", process, every, self.batch_column)
+        decoded = reader._decode(stamped)
+        outputs = {
+            f"{root}/{one.name}": partial(one._process, unused={*reader.columns} - {*one.columns})
+            for one in (self, *companions)
+        }
+        open_batch = partial(reader._open, started_us=time.time_ns() // 1000)
+        location = f"{root}/{reader.name}"
+        return start_updating(decoded, location, outputs, every, self.batch_column, open_batch)
 
     def catch_up(self, spark: SparkSession, data_dir: str, root: str | None = None) -> Snapshot:
         """Handle all new messages of a folder's ``booking_events`` and return the tables."""
@@ -112,20 +138,38 @@ class Service:
         """The service's tables as of its last finished batch."""
         return TableStore(spark, f"{root}/{self.name}").snapshot()
 
-    def _process(self, messages: DataFrame, update: Update, started_us: int) -> None:
-        """Apply one micro-batch of decoded messages to the service's tables."""
+    def _reader_with(self, companions: Sequence[Service]) -> Service:
+        """This service with the columns and names of its companions too."""
+        reading = (self.wall_clock, self.prepare, self.batch_column)
+        for other in companions:
+            if (other.wall_clock, other.prepare, other.batch_column) != reading:
+                raise ValueError(f"{self.name} and {other.name} do not read the log alike")
+        services = (self, *companions)
+        columns = tuple(dict.fromkeys(name for one in services for name in one.columns))
+        return replace(self, name="+".join(sorted(one.name for one in services)), columns=columns)
+
+    @contextmanager
+    def _open(self, messages: DataFrame, tables: Snapshot, started_us: int) -> Iterator[_Messages]:
+        """Cache and count one micro-batch of decoded messages."""
         for setting, value in CACHE_SETTINGS.items():
             messages.sparkSession.conf.set(setting, value)
         with ExitStack() as cleanup:
-            decoded = _cached(self._ready(messages, update, started_us), cleanup)
-            total, invalid, start_us, end_us = decoded.selectExpr(
+            decoded = _cached(self._ready(messages, tables, started_us), cleanup)
+            summary = decoded.selectExpr(
                 "count(*)", "count(error)", "unix_micros(min(clock))", "unix_micros(max(clock))"
             ).first()
-            if total:
-                update.notes["clock_us"] = end_us
-            else:
-                start_us = end_us = update.notes.get("clock_us", 0)
-            batch = Batch(valid_events(decoded), total - invalid, start_us, end_us, cleanup)
+            yield _Messages(decoded, *summary)
+
+    def _process(self, messages: _Messages, update: Update, unused: set[str]) -> None:
+        """Apply one micro-batch, less its ``unused`` columns, to the service's tables."""
+        decoded, total, invalid, start_us, end_us = messages
+        if total:
+            update.notes["clock_us"] = end_us
+        else:
+            start_us = end_us = update.notes.get("clock_us", 0)
+        with ExitStack() as cleanup:
+            events = valid_events(decoded).drop(*unused)
+            batch = Batch(events, total - invalid, start_us, end_us, cleanup)
             actions = [lambda: self.handle(batch, update)]
             if invalid or DEAD_LETTERS not in update:
                 actions.append(lambda: self._set_aside(decoded, update))

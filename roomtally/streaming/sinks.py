@@ -6,8 +6,10 @@ is there and ends; with an interval such as ``"10 seconds"`` it runs until it is
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import ExitStack
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, ExitStack, nullcontext
+from functools import partial
+from typing import TypeVar
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, Observation
@@ -15,8 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roomtally.operators.lookups import column_values
-from roomtally.session import brief_scratch_dir, overriding, scratch_dir, small_frame
-from roomtally.sources.store import TableStore, Update
+from roomtally.session import (
+    brief_scratch_dir,
+    overriding,
+    run_concurrently,
+    scratch_dir,
+    small_frame,
+)
+from roomtally.sources.filesystem import FileSystem
+from roomtally.sources.store import Snapshot, TableStore, Update
+
+T = TypeVar("T")
 
 # A task sorts its rows by folder only if it has more folders to write than this.
 _OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "16")
@@ -25,38 +36,63 @@ _OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "16")
 def start_updating(
     stream: DataFrame,
     location: str,
-    apply: Callable[[DataFrame, Update], None],
+    apply: Callable[[T, Update], None] | Mapping[str, Callable[[T, Update], None]],
     every: str | None = None,
     batch_column: str | None = None,
+    open_batch: Callable[[DataFrame, Snapshot], AbstractContextManager[T]] | None = None,
 ) -> StreamingQuery:
     """Let ``apply`` change the tables at ``location`` for each micro-batch.
 
     A batch's outputs, state and number are published in one step. So a batch that Spark replays
     after a stop has either left no trace, or is complete and is skipped. With a ``batch_column``,
     each of its values in a micro-batch is a batch of its own, in ascending order.
+
+    To feed several locations from one read, ``apply`` maps each of them to its function. If one
+    fails, the others finish the micro-batch before the query does too. In place of a batch's rows
+    they all get what ``open_batch`` makes of them, once, given tables that still lack the batch.
     """
-    store = TableStore(stream.sparkSession, location)
+    outputs = apply if isinstance(apply, Mapping) else {location: apply}
+    stores = {TableStore(stream.sparkSession, place): outputs[place] for place in outputs}
+    failures: dict[TableStore, Exception] = {}
 
     def process(rows: DataFrame, batch_id: int) -> None:
-        store.spark = rows.sparkSession
-        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        for store in stores:
+            store.spark = rows.sparkSession
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with ExitStack() as cleanup:
             for number, part in enumerate(_parts(rows, batch_column, cleanup)):
                 apply_once(part, query_id, [batch_id, number])
+        if len(failures) > 1:
+            raise ExceptionGroup("several outputs failed", list(failures.values()))
+        if failures:
+            raise next(iter(failures.values()))
 
     def apply_once(rows: DataFrame, query_id: str, batch: list[int]) -> None:
-        with store.update() as update:
-            if update.notes.get("query_id", query_id) != query_id:
-                raise RuntimeError(f"the tables at {location} do not match the saved progress")
-            if batch > update.notes.get("batch", []):
-                apply(rows, update)
+        tables = {store: store.snapshot() for store in stores if store not in failures}
+        due = [store for store in tables if _lacks_batch(tables[store], query_id, batch)]
+        if due:
+            with open_batch(rows, tables[due[0]]) if open_batch else nullcontext(rows) as opened:
+                actions = [partial(publish, store, opened, query_id, batch) for store in due]
+                run_concurrently(rows.sparkSession, actions)
+
+    def publish(store: TableStore, opened: T, query_id: str, batch: list[int]) -> None:
+        try:
+            with store.update() as update:
+                stores[store](opened, update)
                 for name in list(update.tables):
                     update.compact(name)
                 update.notes.update(query_id=query_id, batch=batch)
+        except Exception as failure:
+            failures[store] = failure
 
     return _start(stream.writeStream.foreachBatch(process), location, every)
 
 
+def has_progress(spark: SparkSession, location: str) -> bool:
+    """Whether a query has saved its progress at ``location``."""
+    return FileSystem(spark, location).exists(f"{location}/_progress")
+
+
 def start_appending(stream: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Append a stream to the Parquet table ``rows`` at ``location``, through Spark's file sink."""
     writer = stream.writeStream.format("parquet").option("path", f"{location}/rows")
@@ -83,6 +119,12 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
         raise ExceptionGroup("some streaming queries failed", failures)
 
 
+def _lacks_batch(tables: Snapshot, query_id: str, batch: list[int]) -> bool:
+    if tables.notes.get("query_id", query_id) != query_id:
+        raise RuntimeError(f"the tables at {tables.location} do not match the saved progress")
+    return batch > tables.notes.get("batch", [])
+
+
 def _parts(rows: DataFrame, column: str | None, cleanup: ExitStack) -> Iterator[DataFrame]:
     """A micro-batch's rows for each value of ``column``, or else all of them at once.
 
