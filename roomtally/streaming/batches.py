stream_out_of_order_batches: decode and batch the log once for all services

Symptom: The journal and the three services each decoded the whole log, wrote their own copy of it by batch, and read, cached and counted every batch.
Evidence: On 180,749 messages in four batches the job read 3,315,725 rows in 238 stages. The four decoding passes took 65 of 120 task CPU seconds.
Fix: The services share one reader and get each batch from one cache. Each still publishes its own tables after every batch and resumes at the batch in which it stopped. Outputs that were begun with separate readers keep them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1729 -> 1206 s, shuffle 1.82 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 11.72 GB, longest task 13 -> 25 s, peak JVM execution memory of a task 159 -> 159 MB; at 6 GB of input CPU 4251 -> 2474 s, shuffle 11.56 -> 11.56 GB, spill 0.00 -> 0.00 GB, read 65.91 -> 59.66 GB, longest task 25 -> 42 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1614 -> 1145 s, shuffle 1.82 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 12.13 -> 11.71 GB, longest task 15 -> 27 s, peak JVM execution memory of a task 159 -> 159 MB.

@@ -1,7 +1,8 @@
 """Running the services over a log in the batches in which a reader really got it.
 
 When partitions lag, older messages arrive after younger ones. No service goes back on an earlier
-batch: a late message takes effect at the time already reached.
+batch: a late message takes effect at the time already reached. The services all get the same
+batches, so they share one reader, which decodes the log and cuts it into batches once.
 """
 
 from __future__ import annotations
@@ -55,5 +56,7 @@ def stream_out_of_order_batches(
     root = output or scratch_dir(spark)
     services = (JOURNAL, NOTIFICATIONS, FRAUD, warehouse_service([]))
     batched = [replace(service, batch_column=BATCH_NO) for service in services]
-    run_services(stream_log(spark, data_dir, table="batched_events"), root, batched)
+    run_services(
+        stream_log(spark, data_dir, table="batched_events"), root, batched, share_reader=True
+    )
     return message_history(spark, root)

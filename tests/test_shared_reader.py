@@ -10,11 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roomtally.sources.inputs import read_table, stream_table
-from roomtally.streaming import consumers
+from roomtally.streaming import batches, consumers
 from roomtally.streaming.analytics import ANALYTICS, COUNTERS
+from roomtally.streaming.batches import BATCH_NO, HANDLED, JOURNAL, stream_out_of_order_batches
 from roomtally.streaming.consumers import SERVICES, daily_outcomes, run_services
 from roomtally.streaming.dead_letters import DEAD_LETTERS, open_envelopes
-from roomtally.streaming.fraud import SCORES
+from roomtally.streaming.fraud import FRAUD, SCORES
 from roomtally.streaming.service import Ledger, ledger_of
 from tests.records import event, message
 from tests.support import assert_rows, at, deliver, rows_of, session_with
@@ -109,3 +110,39 @@ def test_daily_outcomes_read_the_scores_once(spark, send, folders, run_sharing,
     outcomes.explain()
     assert capsys.readouterr().out.count(f"/{SCORES}/") == 1
     assert_rows(outcomes, [(date(2024, 1, 10), 0, 5, 5, 2, 5)])
+
+
+def test_odd_batches_are_read_once_for_all_services(spark, tmp_path, folders, rows_streamed):
+    # Made up for the test: no batch number, no payload, a copy and a straggler.
+    records = [
+        message(0, at(hours=2), event("b1")) | {BATCH_NO: None},
+        message(1, at(hours=3), None) | {BATCH_NO: None},
+        *[message(2, at(), event("b1")) | {BATCH_NO: 1}] * 2,
+        message(3, at(), event("b2")) | {BATCH_NO: 1},
+    ]
+    deliver(tmp_path, "batched_events", records)
+    expected = [
+        (0, None, "b1", at(hours=2), True, 1, "LOW", True),
+        *[(2, 1, "b1", at(hours=3), False, None, None, False)] * 2,
+        (3, 1, "b2", at(hours=3), True, 1, "LOW", True),
+    ]
+    for _ in range(2):
+        assert_rows(stream_out_of_order_batches(spark, *folders), expected)
+    assert rows_streamed == [len(records), 0]
+
+
+def test_a_service_that_stops_between_batches_resumes_there(spark, tmp_path, folders, monkeypatch):
+    def stop_in_second(batch, update):
+        if HANDLED in update:
+            raise OSError("the machine was lost")
+        return JOURNAL.handle(batch, update)
+
+    records = [message(n, at(hours=-n), event(f"b{n}")) | {BATCH_NO: n} for n in range(3)]
+    deliver(tmp_path, "batched_events", records)
+    with monkeypatch.context() as patch, pytest.raises(ExceptionGroup):
+        patch.setattr(batches, "JOURNAL", replace(JOURNAL, handle=stop_in_second))
+        stream_out_of_order_batches(spark, *folders)
+    assert [ledger_of(one.tables(spark, folders[1])).messages for one in (JOURNAL, FRAUD)] == [1, 3]
+
+    expected = [(n, n, f"b{n}", at(), True, n + 1, "LOW", True) for n in range(3)]
+    assert_rows(stream_out_of_order_batches(spark, *folders), expected)
