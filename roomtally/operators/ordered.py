@@ -111,7 +111,11 @@ def with_position(
     frame: DataFrame, order: Sequence[ColumnOrName], keys: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows from 1 in ``position``, within each group or over the whole table."""
-    return OrderedGroups.of(frame, keys, order).scan(position=row_number()).rows()
+    groups = OrderedGroups.of(frame, keys, order)
+    numbered = replace(groups, sliced=None).scan(position=row_number())
+    if groups.sliced is not None:
+        numbered = replace(numbered, sliced=_number_by_place(groups.sliced))
+    return numbered.rows()
 
 
 def with_rank(frame: DataFrame, measure: str, tie_breakers: Sequence[str]) -> DataFrame:
@@ -176,6 +180,21 @@ def _slice(
     return checkpoint(ranges.withColumns(labels).drop("_tie"))
 
 
+def _number_by_place(sliced: DataFrame) -> DataFrame:
+    """Add ``position`` without shuffling and sorting the slices again.
+
+    Places go up by one within a slice, and its last row's position is the number of rows so far.
+    """
+    place = F.col("_place")
+    shift = Scan(
+        within=lambda window: place,
+        summary=F.struct(F.count("*").alias("rows"), F.max(place).alias("last")),
+        across=lambda summary, window: F.sum(summary["rows"]).over(window) - summary["last"],
+        combine=lambda own, carried: own + carried,
+    )
+    return _carry_over(sliced.withColumn("position", place), sliced, {"position": shift})
+
+
 def _scan_within(frame: DataFrame, window: WindowSpec, scans: Mapping[str, Scan]) -> DataFrame:
     return frame.withColumns({name: scan.within(window) for name, scan in scans.items()})
 

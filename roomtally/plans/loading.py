@@ -9,7 +9,7 @@ UTC day of their events, so that later jobs can read single days and see which h
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -42,6 +42,10 @@ class Delivery:
     as_received: list[str]
     rows: DataFrame
 
+    @property
+    def good_rows(self) -> DataFrame:
+        return self.rows.where("reject_reason IS NULL")
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -82,24 +86,33 @@ def screen_impressions(lines: DataFrame) -> Delivery:
     return Delivery("ad_impressions", "line_id", lines.columns, checkpoint(rows))
 
 
-def screen_clicks(lines: DataFrame, impressions: DataFrame) -> Delivery:
-    """Partners' CSV click lines; bad ones and those on unknown ``impressions`` are rejected."""
+def parse_clicks(lines: DataFrame) -> Delivery:
+    """Partners' CSV click lines; those that do not fit the table's types are rejected."""
     parsed = checkpoint(parse_csv_lines(lines.where("feed = 'clicks'"), _line_schema("ad_clicks")))
-    readable = parsed.where("reject_reason IS NULL")
-    clicked = narrow_to_keys(impressions, "impression_id", readable.select("impression_id"))
-    known = clicked.selectExpr("impression_id", "true AS is_known")
+    return Delivery("ad_clicks", "line_id", lines.columns, parsed)
+
+
+def screen_clicks(clicks: Delivery, impressions: DataFrame) -> Delivery:
+    """Parsed ``clicks``, of which those on unknown ``impressions`` are rejected as well."""
+    known = impressions.selectExpr("impression_id", "true AS is_known")
     reason = F.when(F.isnull("is_known"), "impression_id is unknown")
-    linked = readable.join(known, "impression_id", "left").withColumn("reject_reason", reason)
-    rows = checkpoint(linked.drop("is_known")).unionByName(parsed.dropna(subset="reject_reason"))
-    return Delivery("ad_clicks", "line_id", lines.columns, rows)
+    linked = clicks.good_rows.join(known, "impression_id", "left")
+    judged = checkpoint(linked.withColumn("reject_reason", reason).drop("is_known"))
+    return replace(clicks, rows=judged.unionByName(clicks.rows.dropna(subset="reject_reason")))
 
 
-def load(update: Update, delivery: Delivery, initial: DataFrame | None = None) -> None:
-    """Add a delivery to its table, which starts out as ``initial`` if it is not stored yet."""
-    run_concurrently(
-        update.spark,
-        [lambda: _insert_new(update, delivery, initial), lambda: _set_aside(update, delivery)],
-    )
+def load(
+    update: Update,
+    delivery: Delivery,
+    initial: DataFrame | None = None,
+    taken_ids: DataFrame | None = None,
+) -> None:
+    """Add a delivery to its table, which starts out as ``initial`` if it is not stored yet.
+
+    A caller that knows which delivered ids the table has can save a scan by passing ``taken_ids``.
+    """
+    insert = partial(_insert_new, update, delivery, initial, taken_ids)
+    run_concurrently(update.spark, [insert, partial(_set_aside, update, delivery)])
 
 
 def load_deliveries(
@@ -117,20 +130,28 @@ def load_deliveries(
     feed = partial(intake.feed, spark, data_dir)
     with store.update() as update:
 
-        def add(delivery: Delivery) -> None:
-            start = intake.table_prefix + delivery.table
+        def initial(table: str) -> DataFrame | None:
+            start = intake.table_prefix + table
             has_start = has_table(spark, data_dir, start)
-            load(update, delivery, read_table(spark, data_dir, start) if has_start else None)
+            return read_table(spark, data_dir, start) if has_start else None
+
+        def add(delivery: Delivery) -> None:
+            load(update, delivery, initial(delivery.table))
 
         def add_bookings() -> None:
             if "bookings" in tables:
                 add(screen_bookings(feed("booking_feed")))
 
         def add_ads() -> None:
-            if "ad_impressions" in tables or "ad_clicks" in tables:
-                add(screen_impressions(feed("ad_feed_lines")))
             if "ad_clicks" in tables:
-                add(screen_clicks(feed("ad_feed_lines"), update.read("ad_impressions")))
+                lines, start = feed("ad_feed_lines"), initial("ad_impressions")
+                impressions, clicks = screen_impressions(lines), parse_clicks(lines)
+                stored = _stored(update, impressions.table, start)
+                taken_ids, known_ids = _look_up_impressions(stored, impressions, clicks)
+                load(update, impressions, start, taken_ids)
+                add(screen_clicks(clicks, known_ids))
+            elif "ad_impressions" in tables:
+                add(screen_impressions(feed("ad_feed_lines")))
 
         run_concurrently(spark, [add_bookings, add_ads])
 
@@ -157,12 +178,14 @@ def load_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     read = partial(read_table, spark, data_dir)
     impressions = screen_impressions(read("ad_feed_lines"))
     stored = read("ad_impressions").select("impression_id")
-    offered = impressions.rows.where("reject_reason IS NULL").select("impression_id")
+    offered = impressions.good_rows.select("impression_id")
     known = stored.union(unmatched(offered, "impression_id", stored).distinct())
+    clicks = parse_clicks(read("ad_feed_lines"))
+    clicked = narrow_to_keys(known, "impression_id", clicks.good_rows.select("impression_id"))
     deliveries = [
         screen_bookings(read("booking_feed")),
         impressions,
-        screen_clicks(read("ad_feed_lines"), known),
+        screen_clicks(clicks, clicked),
     ]
     reasons = union_tables(
         {delivery.table: delivery.rows for delivery in deliveries},
@@ -184,17 +207,45 @@ def _line_schema(table: str) -> StructType:
     return StructType([field for field in declared_schema(table) if field.name != "loaded_at"])
 
 
-def _insert_new(update: Update, delivery: Delivery, initial: DataFrame | None) -> None:
+def _stored(update: Update, table: str, initial: DataFrame | None) -> DataFrame | None:
+    return update.read(table) if table in update else initial
+
+
+def _look_up_impressions(
+    stored: DataFrame | None, impressions: Delivery, clicks: Delivery
+) -> tuple[DataFrame, DataFrame]:
+    """The offered ids that are stored already, and the clicked ids that will be after the load.
+
+    One scan of the stored ids answers both, and only ids that the deliveries name are kept of it.
+    """
+    key = "impression_id"
+    offered = impressions.good_rows.selectExpr(key, "true AS offered")
+    clicked = clicks.good_rows.selectExpr(key, "true AS clicked")
+    named = offered.unionByName(clicked, allowMissingColumns=True)
+    likely = named.limit(0) if stored is None else narrow_to_keys(stored, key, named.select(key))
+    is_taken, is_known = "offered AND stored", "clicked AND (offered OR stored)"
+    found = checkpoint(
+        named.unionByName(likely.selectExpr(key, "true AS stored"), allowMissingColumns=True)
+        .groupBy(key)
+        .agg(*(F.bool_or(flag).alias(flag) for flag in ("offered", "clicked", "stored")))
+        .where(f"({is_taken}) OR ({is_known})")
+    )
+    return found.where(is_taken).select(key), found.where(is_known).select(key)
+
+
+def _insert_new(
+    update: Update, delivery: Delivery, initial: DataFrame | None, taken_ids: DataFrame | None
+) -> None:
     table, key = delivery.table, PRIMARY_KEYS[delivery.table]
-    offered = (
-        delivery.rows.where("reject_reason IS NULL")
-        .withColumnRenamed("delivered_at", "loaded_at")
-        .selectExpr(*declared_schema(table).names, delivery.number)
+    offered = delivery.good_rows.withColumnRenamed("delivered_at", "loaded_at").selectExpr(
+        *declared_schema(table).names, delivery.number
     )
     rows = first_per_key(offered, [key], ["loaded_at", delivery.number]).drop(delivery.number)
-    stored = update.read(table) if table in update else initial
+    stored = _stored(update, table, initial)
     if stored is not None:
-        rows = rows.join(narrow_to_keys(stored, key, offered.select(key)), key, "left_anti")
+        if taken_ids is None:
+            taken_ids = narrow_to_keys(stored, key, offered.select(key))
+        rows = rows.join(taken_ids, key, "left_anti")
         if table not in update:
             rows = stored.unionByName(rows)
     update.append(table, rows, ByDay("event_day", of=utc_day("event_timestamp")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -71,6 +72,20 @@ def test_no_task_gets_much_of_a_hot_group(as_if_large, order, many_ties):
     assert max(Counter(task for _, task in tasks).values()) < 1500
 
 
+@pytest.mark.parametrize("keys", [[], ["key"]])
+@pytest.mark.parametrize("copies", [0, 2])
+def test_slices_are_numbered_without_another_shuffle(as_if_large, capsys, keys, copies):
+    rows, seen, expected = timed_rows(0, 100) * copies, Counter(), []
+    for row in sorted(rows, key=lambda row: row[2]):
+        group = row[: len(keys)]
+        seen[group] += 1
+        expected.append((*row, seen[group]))
+    numbered = with_position(frame(as_if_large, DDL, *rows), ["id"], keys)
+    assert_rows(numbered, expected)
+    numbered.explain()
+    assert not re.search(r"Sort \[.*_place", capsys.readouterr().out)
+
+
 def test_scans_carry_over_from_slice_to_slice(either_size):
     rows, groups, expected = timed_rows(0, 100), defaultdict(list), []
     for row in rows:

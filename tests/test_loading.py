@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from roomtally.plans import loading
 from roomtally.plans.loading import (
     load_deliveries,
     load_raw_bookings,
@@ -68,6 +71,36 @@ def test_tables_start_out_empty_and_a_click_may_precede_its_impression(spark, tm
     assert_rows(load_raw_clicks(spark, str(tmp_path)), [("c1", "i1", at(), "guest", None, at())])
 
 
+def test_one_lookup_of_the_impressions_serves_both_loads(either_size, tmp_path, monkeypatch):
+    # Made up for the test: null and repeated ids, a malformed bid and a line without text.
+    stored = ["old", "old", "again", "unnamed", None]
+    bids = [("again", 2), ("new", 3), ("new", 4), ("bad", "x"), ("", 5)]
+    clicked = ["old", "old", "again", "new", "bad", "absent", ""]
+    shown = "2024-01-10T12:00:00Z,P1,Adwise,map_pin,Harbour Inn,Norland"
+    lines = [
+        *(("impressions", f"{name},{shown},{bid}") for name, bid in bids),
+        *(("clicks", f"c{n},{name},2024-01-10T12:00:00Z,guest,") for n, name in enumerate(clicked)),
+        ("clicks", None),
+    ]
+    records = [
+        {"line_id": n, "feed": feed, "file_name": "a.csv", "delivered_at": at(), "line": line}
+        for n, (feed, line) in enumerate(lines)
+    ]
+    deliver(tmp_path, "ad_impressions", map(impression, stored))
+    deliver(tmp_path, "ad_feed_lines", records * 2)
+    lookup = Mock(wraps=loading.narrow_to_keys)
+    monkeypatch.setattr(loading, "narrow_to_keys", lookup)
+
+    store = TableStore(either_size, str(tmp_path / "raw"))
+    for loads in (1, 2):
+        load_deliveries(store, str(tmp_path), ["ad_clicks"])
+        impressions = store.read("ad_impressions").select("impression_id", "bid_amount_usd")
+        assert_rows(impressions, [*((name, 1) for name in stored), ("new", 3)])
+        assert_rows(store.read("ad_clicks").select("impression_id"), zip(clicked[:4]))
+        assert_rows(store.read(rejects_table("ad_clicks")).select("line_id"), zip(range(9, 13)))
+        assert [call.args[1] for call in lookup.call_args_list].count("impression_id") == loads
+
+
 def test_impressions_are_not_kept_if_the_clicks_cannot_be_loaded(spark, tmp_path):
     deliver(tmp_path, "ad_impressions", [impression("i1")])
     deliver(tmp_path, "ad_feed_lines", [])
